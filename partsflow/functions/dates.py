@@ -40,7 +40,7 @@ def month_end(number: Column | str) -> Column:
 
 def in_year(day: str, year: int) -> Column:
     """Written as a date range, because a range reaches the file scan and ``year(day)`` does not."""
-    return F.col(day).between(year_start(year), year_end(year))
+    return F.expr(f"{day} >= DATE'{year_start(year)}' AND {day} <= DATE'{year_end(year)}'")
 
 
 def valid_between(first: date, last: date) -> Column:

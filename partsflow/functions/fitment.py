@@ -23,7 +23,7 @@ def lane_name(number: Column | str) -> Column:
 
 def market_in_scope(rule_market: str, vehicle_market: str) -> Column:
     """A rule without a market holds in every market."""
-    return F.isnull(rule_market) | (F.col(rule_market) == F.col(vehicle_market))
+    return F.expr(f"{rule_market} IS NULL OR {rule_market} = {vehicle_market}")
 
 
 def option_list(options: Column | str) -> Column:
@@ -45,13 +45,12 @@ def options_satisfied(required: str, installed: str) -> Column:
 
     Most rules require one option or none, so those are settled without building a set.
     """
-    has_first = F.array_contains(installed, F.get(required, 0))
-    count = F.size(option_list(required))
-    return (
-        F.when(count == 0, True)
-        .when(~has_first, False)
-        .when((count == 1) & has_first, True)
-        .otherwise(F.size(missing_options(required, installed)) == 0)
+    has_first = f"array_contains({installed}, get({required}, 0))"
+    return F.expr(
+        f"""CASE WHEN {required} IS NULL OR size({required}) = 0 THEN true
+                 WHEN {installed} IS NULL OR NOT {has_first} THEN false
+                 WHEN size({required}) = 1 AND {has_first} THEN true
+                 ELSE size(array_except({required}, {installed})) = 0 END"""
     )
 
 

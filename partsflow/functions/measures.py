@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 
 def share_pct(sold: str, potential: str) -> Column:
     """Sales as a percentage of potential, uncapped; null without sales or positive potential."""
-    return F.when(F.col(potential) > 0, 100 * F.col(sold) / F.col(potential))
+    return F.expr(f"IF({potential} > 0, 100 * {sold} / {potential}, NULL)")
 
 
 def reduction_pct(fitting_pairs: str, all_pairs: str) -> Column:
     """The percentage of vehicle and part pairs that do not fit; 0 without pairs."""
-    return F.coalesce(100 * (1 - F.try_divide(fitting_pairs, all_pairs)), F.lit(0.0))
+    return F.expr(f"coalesce(100 * (1 - try_divide({fitting_pairs}, {all_pairs})), 0D)")
 
 
 def is_finite(value: Column | str) -> Column:

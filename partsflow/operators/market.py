@@ -161,13 +161,13 @@ def attach_sales(potential: DataFrame, sales: DataFrame | None, year: int) -> Da
     if sales is None:
         sold = potential.withColumn("commercial_sales_qty", F.lit(None).cast("double"))
     else:
-        sold = join_on(potential, sales_totals(sales, year), MARKET_PART, "left")
+        sold = potential.join(sales_totals(sales, year), list(MARKET_PART), "left")
     return sold.select("*", captured_share())
 
 
 def attach_actuals(potential: DataFrame, claims: DataFrame, sales: DataFrame | None, year: int) -> DataFrame:
     """Complete potential to market metrics. Actuals without a potential row are left out."""
-    claimed = join_on(potential, claim_totals(claims, year), MARKET_PART, "left")
+    claimed = potential.join(claim_totals(claims, year), list(MARKET_PART), "left")
     return (
         attach_sales(claimed, sales, year)
         .withColumns({"reporting_year": F.lit(year), "warranty_claim_qty": F.expr("coalesce(warranty_claim_qty, 0D)")})

@@ -1,7 +1,5 @@
 """Views of the sized market: rankings, roll-ups, attribution, outlook, and what the metrics leave out."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

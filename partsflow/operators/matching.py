@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from partsflow.functions.dates import valid_on
 from partsflow.functions.fitment import LANES, lane_name, lane_number, market_in_scope, option_list, options_satisfied
-from partsflow.operators.joins import is_small, join_on, tiled_join
+from partsflow.operators.joins import is_small, join_on, spread, tiled_join
 from partsflow.sources.schemas import require_columns
 
 log = logging.getLogger(__name__)
@@ -90,27 +90,32 @@ def candidates(
 
     Besides the columns asked for, each pair has its ``lane`` number, the vehicle's ``market_code``
     and both option lists. Copies on either side are removed first, so that they do not multiply.
+    A side is broadcast only if its size allows; otherwise both are shuffled, with hot keys split.
     """
     lookups = keyed_rules(rules, rule_columns)
     builds = vehicles.where("model_type IS NOT NULL").select(*vehicle_columns, *VEHICLE_CODES, "installed_options")
-    probes = builds.distinct().selectExpr(
-        *vehicle_columns,
-        "model_type",
-        "market_code",
-        "installed_options",
-        "stack(4, 0, bm_type, br_type, 1, bm_type, '', 2, '', br_type, 3, '', '') AS (lane, bm_key, br_key)",
-    )
+    builds = builds.distinct()
+    few_vehicles = is_small(builds)
     if is_small(lookups) or (broadcast_rules and _measures_small(lookups)):
-        pairs = probes.join(F.broadcast(lookups), _LOOKUP_KEY)
-    elif is_small(builds):
-        pairs = F.broadcast(probes).join(lookups, _LOOKUP_KEY)
+        # Spark would give few vehicles to a single task, although each yields many matches.
+        shared_out = spread(builds, *vehicle_columns, "market_code") if few_vehicles else builds
+        pairs = _probes(shared_out).join(F.broadcast(lookups), _LOOKUP_KEY)
+    elif few_vehicles:
+        pairs = F.broadcast(_probes(builds)).join(lookups, _LOOKUP_KEY)
     else:
-        pairs = tiled_join(probes, lookups, _LOOKUP_KEY)
+        pairs = tiled_join(_probes(builds), lookups, _LOOKUP_KEY)
     return pairs.where(market_in_scope("rule_market", "market_code")).select(
         *vehicle_columns, *rule_columns, "market_code", "lane", "required_options", "installed_options"
     )
 
 
+def _probes(vehicles: DataFrame) -> DataFrame:
+    """Each vehicle under its lookup key in every lane. Where it lacks a code, the key is null and finds nothing."""
+    return vehicles.selectExpr("*", f"explode(sequence(0, {len(LANES) - 1})) AS lane").selectExpr(
+        "* EXCEPT (bm_type, br_type)", "IF(lane < 2, bm_type, '') AS bm_key", "IF(lane % 2 = 0, br_type, '') AS br_key"
+    )
+
+
 def _measures_small(rules: DataFrame) -> bool:
     size = rules.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size > MAX_BROADCAST_BYTES:

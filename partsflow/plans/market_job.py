@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 
 from partsflow.functions.dates import year_end
 from partsflow.operators.market import calculate_market_metrics
-from partsflow.operators.matching import resolve_applicability
-from partsflow.operators.reconciliation import bounded_sample, reconcile_matchers, require_agreement
+from partsflow.operators.market_reports import top_potential
+from partsflow.operators.matching import resolve_applicability, rules_for_parts
+from partsflow.operators.reconciliation import Sample, bounded_sample, reconcile_matchers, require_agreement
+from partsflow.plans.sizing import MATCH_SOURCES, year_metrics
 from partsflow.session import side_by_side
 from partsflow.sources import demo
 from partsflow.sources.inputs import Sources
+from partsflow.sources.scratch import materialize
 from partsflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 REPORTING_YEAR = 2025
+DEMO_VEHICLES = 10_000
+DEMO_PARTS = 500
 
 APPLICABILITY_TABLE = "silver_parts_applicability"
 METRICS_TABLE = "gold_market_potential_share"
@@ -47,10 +52,20 @@ class MarketRun:
     def summary_json(self) -> str:
         return json.dumps(self.summary)
 
+    def top(self, k: int = 50) -> DataFrame:
+        return top_potential(self.metrics, k)
+
+
+def audit_sample(sources: Sources) -> Sample:
+    """The bounded sample of the sources, drawn once: each later use would otherwise scan the whole tables."""
+    drawn = bounded_sample(*sources.tables(*MATCH_SOURCES))
+    parts, vehicles = side_by_side(sources.spark, lambda: materialize(drawn.parts), lambda: materialize(drawn.vehicles))
+    return Sample(parts, vehicles, rules_for_parts(sources.rules, parts))
+
 
 def reconcile_sample(sources: Sources, as_of_date: date) -> DataFrame:
-    """The report of both matchers on the bounded sample of the sources."""
-    return reconcile_matchers(*bounded_sample(sources.parts, sources.vehicles, sources.rules), as_of_date)
+    """The report of both matchers on the audit sample."""
+    return reconcile_matchers(*audit_sample(sources), as_of_date)
 
 
 def record_reconciliation(sources: Sources, warehouse: Warehouse, as_of_date: date) -> DataFrame:
@@ -61,23 +76,20 @@ def record_reconciliation(sources: Sources, warehouse: Warehouse, as_of_date: da
 
 
 def publish_applicability(sources: Sources, warehouse: Warehouse, as_of_date: date, broadcast_rules: bool = False) -> DataFrame:
-    matches = resolve_applicability(sources.parts, sources.vehicles, sources.rules, as_of_date, broadcast_rules)
+    matches = resolve_applicability(*sources.tables(*MATCH_SOURCES), as_of_date, broadcast_rules)
     return warehouse.overwrite(APPLICABILITY_TABLE, matches)
 
 
-def _metrics(sources: Sources, applicability: DataFrame, year: int) -> DataFrame:
-    return calculate_market_metrics(applicability, sources.fleet, sources.rates, sources.claims, sources.sales, year)
-
-
 def publish_layers(sources: Sources, warehouse: Warehouse, year: int = REPORTING_YEAR) -> None:
-    """Overwrite the nine tables. The metrics are taken from the stored matches, so matching runs once."""
-    copies = {table: sources.table(source) for table, source in SOURCE_COPIES.items()}
-
-    def publish_results() -> None:
-        applicability = publish_applicability(sources, warehouse, year_end(year))
-        warehouse.overwrite(METRICS_TABLE, _metrics(sources, applicability, year))
-
-    side_by_side(warehouse.spark, publish_results, lambda: warehouse.overwrite_all(copies))
+    """Overwrite the nine tables. Gold is computed from the stored layers below it, so they always agree."""
+    copies = dict(zip(SOURCE_COPIES, sources.tables(*SOURCE_COPIES.values())))
+    applicability, stored = side_by_side(
+        warehouse.spark,
+        lambda: publish_applicability(sources, warehouse, year_end(year)),
+        lambda: warehouse.overwrite_all(copies),
+    )
+    inputs = [stored[table] for table in ("bronze_fleet", "silver_replacement_rates", "silver_claims", "silver_sales")]
+    warehouse.overwrite(METRICS_TABLE, calculate_market_metrics(applicability, *inputs, year))
 
 
 def audit_layers(warehouse: Warehouse) -> DataFrame:
@@ -91,16 +103,15 @@ def run_market_job(sources: Sources, warehouse: Warehouse, year: int = REPORTING
 
     Nothing is published unless ``write`` is set, every source has its columns, and the two matchers agree.
     """
-    for source in SOURCE_COPIES.values():
-        sources.table(source)
+    sources.tables(*SOURCE_COPIES.values())
     reconciliation = require_agreement(reconcile_sample(sources, year_end(year)))
     if write:
         publish_layers(sources, warehouse, year)
         applicability, metrics = warehouse.read(APPLICABILITY_TABLE), warehouse.read(METRICS_TABLE)
         row_counts = dict(warehouse.row_counts(LAYER_TABLES).collect())
     else:
-        applicability = resolve_applicability(sources.parts, sources.vehicles, sources.rules, year_end(year))
-        metrics, row_counts = _metrics(sources, applicability, year), {}
+        applicability = resolve_applicability(*sources.tables(*MATCH_SOURCES), year_end(year))
+        metrics, row_counts = year_metrics(sources, year), {}
     summary = {
         "status": "success",
         "reporting_year": year,
@@ -118,13 +129,16 @@ def demo_sources(spark: SparkSession, vehicle_count: int, part_count: int, year:
     """Invented sources, with claims and sales drawn from their own matches."""
     tables = demo.build_synthetic_sources(spark, vehicle_count, part_count)
     matches = resolve_applicability(tables["parts_master"], tables["vehicles"], tables["fitment_rules"], year_end(year))
-    return Sources.of(
-        **tables, warranty_claims=demo.sample_claims(matches, year), commercial_sales=demo.sample_sales(matches, year)
-    )
+    claims, sales = demo.sample_claims(matches, year), demo.sample_sales(matches, year)
+    return Sources.of(spark, **tables, warranty_claims=claims, commercial_sales=sales)
 
 
 def run_demo_job(
-    warehouse: Warehouse, vehicle_count: int = 10_000, part_count: int = 500, year: int = REPORTING_YEAR, write: bool = False
+    warehouse: Warehouse,
+    vehicle_count: int = DEMO_VEHICLES,
+    part_count: int = DEMO_PARTS,
+    year: int = REPORTING_YEAR,
+    write: bool = False,
 ) -> MarketRun:
     """The market job on invented sources of the given size."""
     return run_market_job(demo_sources(warehouse.spark, vehicle_count, part_count, year), warehouse, year, write)

@@ -7,16 +7,19 @@ from partsflow.operators import market, matching, sketches
 from partsflow.sources.inputs import Sources
 from partsflow.sources.warehouse import Warehouse
 
+# In the order in which the matchers take them.
+MATCH_SOURCES = ("parts_master", "vehicles", "fitment_rules")
+
 SKETCH_TABLE = "gold_eligible_vehicle_sketches"
 
 
 def year_rules(sources: Sources, year: int) -> DataFrame:
     """The rules that are live on the year's last day."""
-    return matching.live_rules(sources.parts, sources.rules, year_end(year))
+    return matching.live_rules(*sources.tables("parts_master", "fitment_rules"), year_end(year))
 
 
 def year_fitments(sources: Sources, year: int) -> DataFrame:
-    return matching.resolve_fitments(sources.parts, sources.vehicles, sources.rules, year_end(year))
+    return matching.resolve_fitments(*sources.tables(*MATCH_SOURCES), year_end(year))
 
 
 def year_eligible(sources: Sources, year: int) -> DataFrame:

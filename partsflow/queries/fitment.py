@@ -18,9 +18,7 @@ def resolve_applicability(spark: SparkSession, folder: str) -> DataFrame:
 
 def exhaustive_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The matches of the audit sample, by the independent matcher."""
-    sources = Sources.in_folder(spark, folder)
-    sample = reconciliation.bounded_sample(sources.parts, sources.vehicles, sources.rules)
-    return reconciliation.exhaustive_matches(*sample, AS_OF)
+    return reconciliation.exhaustive_matches(*market_job.audit_sample(Sources.in_folder(spark, folder)), AS_OF)
 
 
 def reconcile_matchers(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,18 +19,18 @@ def _merged(snapshot: str, log: str, key: tuple[str, ...]) -> str:
                 UNION ALL BY NAME {upserts(log, key)})"""
 
 
-_MERGED_RULES = _merged("fitment_rules", "rule_changes", _RULE_KEY)
-_MERGED_VEHICLES = _merged("vehicles", "vehicle_changes", ("vin",))
+MERGED_RULES = _merged("fitment_rules", "rule_changes", _RULE_KEY)
+MERGED_VEHICLES = _merged("vehicles", "vehicle_changes", ("vin",))
 
 MERGE_RULE_CHANGES = f"""
     SELECT rule_id, rule_version, part_number, model_type, bm_type, br_type, market_code, fitment_position,
            {option_text("required_options")} AS option_codes, valid_from, valid_to, is_active, last_change_id
-    FROM {_MERGED_RULES}"""
+    FROM {MERGED_RULES}"""
 
 MERGE_VEHICLE_CHANGES = f"""
     SELECT vin, market_code, model_type, bm_type, br_type, {option_text("installed_options")} AS option_codes,
            last_change_id
-    FROM {_MERGED_VEHICLES}"""
+    FROM {MERGED_VEHICLES}"""
 
 UPSERT_CLAIM_LINES = """
     SELECT *, count(*) OVER (PARTITION BY claim_id) AS version_count FROM (SELECT DISTINCT * FROM warranty_claims)
@@ -54,14 +54,14 @@ RULE_AUDIT_HISTORY = """
 
 REFRESH_APPLICABILITY = f"""
     WITH earlier AS (SELECT {MATCH_KEY} FROM ({RESOLVE_APPLICABILITY})),
-         later AS (SELECT {MATCH_KEY} FROM ({matches(live_rules(rules=_MERGED_RULES), _MERGED_VEHICLES)}))
+         later AS (SELECT {MATCH_KEY} FROM ({matches(live_rules(rules=MERGED_RULES), MERGED_VEHICLES)}))
     SELECT *, 'added' AS change_kind FROM (FROM later EXCEPT FROM earlier)
     UNION ALL
     SELECT *, 'removed' FROM (FROM earlier EXCEPT FROM later)"""
 
 RULE_CHANGE_IMPACT = f"""
     WITH earlier AS (SELECT DISTINCT vin, market_code, part_number, true AS was FROM ({pairs()})),
-         later AS (SELECT DISTINCT vin, market_code, part_number, true AS becomes FROM ({pairs(rules=_MERGED_RULES)})),
+         later AS (SELECT DISTINCT vin, market_code, part_number, true AS becomes FROM ({pairs(rules=MERGED_RULES)})),
          moved AS (
              SELECT market_code, part_number, count(was) AS vehicles_before, count(becomes) AS vehicles_after,
                     count(*) - count(was) AS vehicles_gained, count(*) - count(becomes) AS vehicles_lost
@@ -69,7 +69,7 @@ RULE_CHANGE_IMPACT = f"""
     SELECT moved.*, coalesce(b.total_market_potential_qty, 0) AS potential_before,
            coalesce(a.total_market_potential_qty, 0) AS potential_after
     FROM moved LEFT JOIN ({potential()}) b USING (market_code, part_number)
-               LEFT JOIN ({potential(rules=_MERGED_RULES)}) a USING (market_code, part_number)
+               LEFT JOIN ({potential(rules=MERGED_RULES)}) a USING (market_code, part_number)
     WHERE vehicles_gained + vehicles_lost > 0"""
 
 INGEST_SALES_EXTRACTS = r"""

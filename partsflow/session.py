@@ -7,21 +7,22 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results never depend on these. A value given to spark-submit or in spark-defaults.conf wins.
+# Results never depend on these settings, only speed does.
 PREFERRED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One job generates more classes than the default cache of 100 holds, and would keep recompiling them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column operation slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
 
 
 def get_session(app_name: str = "partsflow", settings: Mapping[str, str] | None = None) -> SparkSession:
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    for name, value in PREFERRED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    """A session with the preferred settings, overridden by ``settings``. Any other session works too."""
+    return SparkSession.builder.appName(app_name).config(map={**PREFERRED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,13 +1,22 @@
 """The few questions about folders that DataFrames cannot answer, asked of the cluster's file system."""
 
+from functools import lru_cache
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
+@lru_cache(maxsize=1)
+def _hadoop(spark: SparkSession):
+    """Finding a JVM class by name takes far longer than the questions asked of it."""
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    new_path, configuration = _hadoop(spark)
+    location = new_path(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:

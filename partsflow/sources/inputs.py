@@ -1,14 +1,17 @@
 """Opens the source tables, each held to its declared schema."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partsflow.session import side_by_side
 from partsflow.sources.schemas import SCHEMAS, checked_schema, require_columns
 
 
 def _conformed(rows: DataFrame, table: str) -> DataFrame:
-    return rows.to(checked_schema(rows, table))
+    declared = checked_schema(rows, table)
+    return rows if rows.schema == declared else rows.select(*declared.names)
 
 
 def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -34,28 +37,34 @@ def _source(table: str) -> property:
 class Sources:
     """The inputs of a job. A table is opened on first use, so a job needs only those it reads."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+        self.spark = spark
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Sources":
-        return cls(lambda table: read_source(spark, folder, table))
+        return cls(spark, lambda table: read_source(spark, folder, table))
 
     @classmethod
     def in_schema(cls, spark: SparkSession, schema: str) -> "Sources":
         """The catalog tables ``<schema>.<table>``."""
-        return cls(lambda table: _conformed(spark.table(f"{schema}.{table}"), table))
+        return cls(spark, lambda table: _conformed(spark.table(f"{schema}.{table}"), table))
 
     @classmethod
-    def of(cls, **tables: DataFrame) -> "Sources":
-        return cls(lambda table: _conformed(tables[table], table))
+    def of(cls, spark: SparkSession, **tables: DataFrame) -> "Sources":
+        return cls(spark, lambda table: _conformed(tables[table], table))
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._open_table(name)
         return self._opened[name]
 
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables, whose files are listed and checked at the same time."""
+        side_by_side(self.spark, *[partial(self.table, name) for name in names if name not in self._opened])
+        return [self.table(name) for name in names]
+
     parts = _source("parts_master")
     rules = _source("fitment_rules")
     vehicles = _source("vehicles")

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterable, Mapping
 from functools import cached_property, partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,11 +65,11 @@ class Warehouse:
         return f"{self._namespace}.`{plain_identifier(table, 'table')}`"
 
     @cached_property
-    def _root(self) -> str | None:
+    def _root(self) -> str:
         """Creates the schema if it is absent. Some catalogs do not say where its files are."""
         placement = f" LOCATION {sql_text(self._location)}" if self._location else ""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace}{placement}")
-        return self.spark.catalog.getDatabase(self._namespace).locationUri
+        return unquote(self.spark.catalog.getDatabase(self._namespace).locationUri or "")
 
     def folder(self, table: str) -> str:
         if not self._root:

@@ -54,3 +54,8 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     actual, expected = ([(field.name, field.type.id) for field in table.schema] for table in tables)
     assert actual == expected, f"{actual} != {expected}"
     assert_same_rows(*[list(zip(*table.to_pydict().values())) for table in tables])
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text. After the rows have been collected, it is the one that ran."""
+    return rows._jdf.queryExecution().executedPlan().toString()
