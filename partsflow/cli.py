@@ -54,7 +54,8 @@ class Jobs:
 
     def market(self) -> dict:
         """Match, check the matcher, size the market and publish the nine layer tables."""
-        return self._previewed(market_job.run_market_job(self.sources, self.warehouse, self.options.year, self.options.write))
+        options = self.options
+        return self._previewed(market_job.run_market_job(self.sources, self.warehouse, options.year, options.write))
 
     def demo(self) -> dict:
         """Run the market job on invented sources."""
@@ -175,7 +176,8 @@ def _instant(text: str) -> datetime:
 
 
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    shared = {name: argparse.ArgumentParser(add_help=False) for name in ("folder", "sources", "target", "year", "day", "run")}
+    groups = ("folder", "sources", "target", "year", "day", "run")
+    shared = {name: argparse.ArgumentParser(add_help=False) for name in groups}
     folder_help = "folder that holds <table>.parquet for each source"
     shared["folder"].add_argument("--sources", required=True, help=folder_help)
     origin = shared["sources"].add_mutually_exclusive_group(required=True)

@@ -5,6 +5,7 @@ Among the entries for a key, the one made last decides, whenever it arrived.
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,11 +47,18 @@ def unchanged(snapshot: DataFrame) -> DataFrame:
     return snapshot.selectExpr("*", "bigint(NULL) AS last_change_id", "CAST(NULL AS timestamp_ltz) AS last_changed_at")
 
 
-def apply_changes(snapshot: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The snapshot as the whole log leaves it. An upsert replaces all rows of its key."""
-    decided = deciding_changes(changes, key)
-    kept = join_on(snapshot, decided.select(*key), key, "left_anti")
-    return kept.union(decided.where("NOT is_deleted").select(*snapshot.columns))
+class Revision(NamedTuple):
+    """A table as its whole change log leaves it. An upsert replaces all rows of its key."""
+
+    changed_keys: DataFrame
+    untouched: DataFrame
+    upserted: DataFrame
+
+
+def revise(snapshot: DataFrame, changes: DataFrame, key: Sequence[str]) -> Revision:
+    changed_keys = changes.select(*key).distinct()
+    upserted = deciding_changes(changes, key).where("NOT is_deleted").select(*snapshot.columns)
+    return Revision(changed_keys, join_on(snapshot, changed_keys, key, "left_anti"), upserted)
 
 
 def newer_than_stored(decided: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -58,7 +66,8 @@ def newer_than_stored(decided: DataFrame, stored: DataFrame, key: Sequence[str])
     versions = stored.where("last_change_id IS NOT NULL").selectExpr(
         *key, "struct(last_changed_at, last_change_id) AS stored_version"
     )
-    return join_on(decided, versions, key, "left_anti", F.expr("stored_version >= struct(last_changed_at, last_change_id)"))
+    is_outdated = F.expr("stored_version >= struct(last_changed_at, last_change_id)")
+    return join_on(decided, versions, key, "left_anti", is_outdated)
 
 
 def rule_history(changes: DataFrame) -> DataFrame:
@@ -82,29 +91,21 @@ def rule_history(changes: DataFrame) -> DataFrame:
 
 
 def applicability_changes(
-    stored: DataFrame,
-    parts: DataFrame,
-    vehicles: DataFrame,
-    rules: DataFrame,
-    changed_vehicles: DataFrame,
-    changed_rules: DataFrame,
-    as_of_date: date,
+    stored: DataFrame, parts: DataFrame, vehicles: Revision, rules: Revision, as_of_date: date
 ) -> DataFrame:
     """The match keys to insert, or with ``is_deleted`` to delete, to bring ``stored`` up to date.
 
-    ``vehicles`` and ``rules`` are the tables as they are now. Only the vehicles and rules whose keys
-    are in ``changed_vehicles`` and ``changed_rules`` are matched again.
+    An untouched vehicle is never matched against an untouched rule.
     """
-    vins = changed_vehicles.select(*VEHICLE_KEY).distinct()
-    rule_keys = changed_rules.select(*RULE_KEY).distinct()
-    traces = rule_keys.withColumnsRenamed(TRACE_NAMES)
-    marked = mark_present(mark_present(stored, vins, VEHICLE_KEY, "by_vehicle"), traces, traces.columns, "by_rule")
-
-    live = live_rules(parts, rules, as_of_date)
-    of_rules = traced_matches(join_on(live, rule_keys, RULE_KEY, "left_semi"), vehicles)
-    of_vehicles = traced_matches(live, join_on(vehicles, vins, VEHICLE_KEY, "left_semi"))
+    traces = rules.changed_keys.withColumnsRenamed(TRACE_NAMES)
+    marked = mark_present(stored, vehicles.changed_keys, VEHICLE_KEY, "by_vehicle")
+    affected = mark_present(marked, traces, traces.columns, "by_rule").where("by_vehicle OR by_rule")
+
+    all_rules = live_rules(parts, rules.untouched.union(rules.upserted), as_of_date)
+    of_vehicles = traced_matches(all_rules, vehicles.upserted)
+    of_rules = traced_matches(live_rules(parts, rules.upserted, as_of_date), vehicles.untouched)
     return (
-        presence(marked.where("by_vehicle OR by_rule"), of_rules.union(of_vehicles), MATCH_KEY)
+        presence(affected, of_vehicles.union(of_rules), MATCH_KEY)
         .where("in_left <> in_right")
         .selectExpr(*MATCH_KEY, "in_left AS is_deleted")
     )

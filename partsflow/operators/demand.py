@@ -87,7 +87,8 @@ def all_series(history: DataFrame, settings: ForecastSettings = DEFAULT_SETTINGS
     ``observed`` is like ``demand``, but null rather than 0 in the months without a usable value.
     """
     require_columns(history, "demand_history")
-    dated = history.select("series_id", utc_date("ds").alias("day"), F.when(is_finite("y_demand"), F.col("y_demand")).alias("y"))
+    usable = F.when(is_finite("y_demand"), F.col("y_demand"))
+    dated = history.select("series_id", utc_date("ds").alias("day"), usable.alias("y"))
     months = dated.groupBy("series_id", month_number("day").alias("month")).agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(y) AS value_count"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partsflow.functions.digests import set_digest
-from partsflow.operators.joins import join_on
+from partsflow.operators.joins import join_on, mark_present
 from partsflow.sources.scratch import materialize
 
 
@@ -19,10 +19,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Returns ``node``, ``chain_end`` and ``hops``. The last two are null where the walk never ends.
     Each pass doubles the distance that the unfinished walks have covered.
     """
-    linked = links.selectExpr("node AS target", "true AS goes_on")
-    walks = materialize(
-        join_on(links, linked, ["target"], "left").selectExpr("node", "target", "1L AS hops", "goes_on IS NULL AS ended")
-    )
+    first_hops = mark_present(links, links.selectExpr("node AS target"), ["target"], "goes_on")
+    walks = materialize(first_hops.selectExpr("node", "target", "1L AS hops", "NOT goes_on AS ended"))
     ended, walking = [walks.where("ended")], walks.where("NOT ended")
     remaining, before = walking.count(), None
     # A finite walk always has shorter ones ahead of it, so after a pass that ends none only rings are left.

@@ -19,9 +19,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` lie under the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def is_small(rows: DataFrame, copies: int = 1) -> bool:
+    """Whether so many copies of ``rows`` lie under the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return copies * estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
@@ -71,8 +71,11 @@ def tiled_join(
 
     Adaptive execution weighs a partition by its input, and so misses keys that are heavy because
     of what they emit. Here both sides are counted per key. The rows of a heavy key are cut into
-    slices on each side, and every pair of slices, a tile, becomes a join key of its own.
+    slices on each side, and every pair of slices, a tile, becomes a join key of its own. None of
+    that is needed where ``right`` is small enough to be broadcast.
     """
+    if is_small(right):
+        return left.join(F.broadcast(right), list(keys))
     max_slices = 4 * _shuffle_partitions(left)
 
     def slices(own: str, other: str) -> Column:

@@ -123,7 +123,9 @@ def with_prior_year_share(metrics: DataFrame) -> DataFrame:
     return metrics.withColumn("prior_year_share_pct", F.max("captured_market_share_pct").over(year_before))
 
 
-def unmatched_actuals(eligible: DataFrame, parts: DataFrame, claims: DataFrame, sales: DataFrame, year: int) -> DataFrame:
+def unmatched_actuals(
+    eligible: DataFrame, parts: DataFrame, claims: DataFrame, sales: DataFrame, year: int
+) -> DataFrame:
     """The year's sales and approved claims for markets and parts that are not in ``eligible``, and why."""
     sold = sales_in_year(sales, year).selectExpr(*MARKET_PART, "true AS is_sale", "sold_qty AS qty")
     claimed = approved_claims(claims, year).selectExpr(*MARKET_PART, "false", "replacement_qty")

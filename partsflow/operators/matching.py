@@ -95,12 +95,12 @@ def candidates(
     lookups = keyed_rules(rules, rule_columns)
     builds = vehicles.where("model_type IS NOT NULL").select(*vehicle_columns, *VEHICLE_CODES, "installed_options")
     builds = builds.distinct()
-    few_vehicles = is_small(builds)
     if is_small(lookups) or (broadcast_rules and _measures_small(lookups)):
         # Spark would give few vehicles to a single task, although each yields many matches.
-        shared_out = spread(builds, *vehicle_columns, "market_code") if few_vehicles else builds
-        pairs = _probes(shared_out).join(F.broadcast(lookups), _LOOKUP_KEY)
-    elif few_vehicles:
+        if is_small(builds):
+            builds = spread(builds, *(vehicle_columns or VEHICLE_CODES), "market_code")
+        pairs = _probes(builds).join(F.broadcast(lookups), _LOOKUP_KEY)
+    elif is_small(builds, copies=len(LANES)):
         pairs = F.broadcast(_probes(builds)).join(lookups, _LOOKUP_KEY)
     else:
         pairs = tiled_join(_probes(builds), lookups, _LOOKUP_KEY)

@@ -76,7 +76,8 @@ def similar_fitment_parts(fitments: DataFrame) -> DataFrame:
     Parts with identical sets are folded into one, so none of those pairs is missed and none of them
     is compared. MinHash bands then propose pairs among the distinct sets, and each is counted exactly.
     """
-    fits = materialize(fitments.select("part_number", "vin").distinct())
+    # Stored part by part, so that a task shuffles one wide signature per part rather than one per row.
+    fits = materialize(fitments.select("part_number", "vin").distinct().hint("rebalance", "part_number"))
     minima = ", ".join(f"min(xxhash64(vin_hash + {seed}))" for seed in range(BANDS * HASHES_PER_BAND))
     parts = materialize(
         fits.withColumn("vin_hash", F.shiftright(F.xxhash64("vin"), 1))
@@ -85,8 +86,10 @@ def similar_fitment_parts(fitments: DataFrame) -> DataFrame:
     )
     sets = parts.groupBy("set_id", "size", "signature").agg(F.min("part_number").alias("part_number"))
 
-    identical = sets.selectExpr("set_id AS set_id_a", "set_id AS set_id_b", "size AS shared_vehicles", "1D AS similarity")
-    alike = identical.union(_measured(_proposed_pairs(sets), fits))
+    identical = sets.selectExpr(
+        "set_id AS set_id_a", "set_id AS set_id_b", "size AS shared_vehicles", "1D AS similarity"
+    )
+    alike = identical.union(materialize(_measured(materialize(_proposed_pairs(sets)), fits)))
     # Both joins emit exactly the rows asked for, which for a large family of parts are many.
     with_first = tiled_join(alike, parts.selectExpr("set_id AS set_id_a", "part_number AS one"), ["set_id_a"])
     return (
@@ -99,7 +102,8 @@ def similar_fitment_parts(fitments: DataFrame) -> DataFrame:
 def _proposed_pairs(sets: DataFrame) -> DataFrame:
     """The pairs of distinct sets that share a band, and whose sizes and signatures leave them a chance."""
     band = f"xxhash64(band, slice(signature, band * {HASHES_PER_BAND} + 1, {HASHES_PER_BAND}))"
-    buckets = sets.selectExpr("set_id", "size", f"explode(transform(sequence(0, {BANDS - 1}), band -> {band})) AS bucket")
+    bands = sets.selectExpr("*", f"explode(sequence(0, {BANDS - 1})) AS band")
+    buckets = bands.selectExpr("set_id", "size", f"{band} AS bucket")
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:
         return rows.withColumnsRenamed({column: f"{column}_{suffix}" for column in sets.columns})
@@ -117,7 +121,7 @@ def _proposed_pairs(sets: DataFrame) -> DataFrame:
 
 def _measured(pairs: DataFrame, fits: DataFrame) -> DataFrame:
     """Count the vehicles that each proposed pair shares, and keep the pairs that reach the threshold."""
-    of_first = tiled_join(fits.withColumnRenamed("part_number", "part_number_a"), materialize(pairs), ["part_number_a"])
+    of_first = tiled_join(fits.withColumnRenamed("part_number", "part_number_a"), pairs, ["part_number_a"])
     return (
         of_first.join(fits.withColumnRenamed("part_number", "part_number_b"), ["part_number_b", "vin"], "left_semi")
         .groupBy("set_id_a", "set_id_b")

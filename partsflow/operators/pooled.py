@@ -18,6 +18,11 @@ from partsflow.operators.demand import DEFAULT_SETTINGS, ForecastSettings, cut_s
 from partsflow.sources.scratch import materialize
 
 # Each feature is a quantity of demand, and counts as 0 where the history is too short to give it.
+#   level, recent, long_run: the mean over the last season, the last few months and all history
+#   level_before, recent_before: the first two as they were one season earlier
+#   swing: how far the month to forecast lay above the level in the last two seasons
+#   neighbours: the mean of the months on either side of it in the last season
+#   steadiness: from 0 to 1, how well the last season repeated the one before
 FEATURES = {
     "level": "level",
     "long_run_gap": "long_run - level",
@@ -38,13 +43,15 @@ MIN_RELATIVE_SPREAD = 0.1
 RECENT_MONTHS = 3
 
 
-def pooled_forecast(series: DataFrame, held_out: Sequence[int], settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
+def pooled_forecast(
+    series: DataFrame, held_out: Sequence[int], settings: ForecastSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Forecasts from one model per number of months held out, each learned only from the months before."""
     series = materialize(series.select("series_id", "first_month", "last_month", "demand"))
     weights = _learn(series, held_out, settings)
     correction = F.coalesce(
         *[
-            F.when(F.col("held_out") == months, sum(float(weight) * F.col(name) for name, weight in zip(FEATURES, learned)))
+            F.when(F.col("held_out") == months, sum(weight * F.col(name) for name, weight in learned.items()))
             for months, learned in weights.items()
         ],
         F.lit(0.0),
@@ -58,7 +65,7 @@ def pooled_forecast(series: DataFrame, held_out: Sequence[int], settings: Foreca
     )
 
 
-def _learn(series: DataFrame, held_out: Sequence[int], settings: ForecastSettings) -> dict[int, np.ndarray]:
+def _learn(series: DataFrame, held_out: Sequence[int], settings: ForecastSettings) -> dict[int, dict[str, float]]:
     """The feature weights for each number of months held out that leaves anything to learn from."""
     horizon = settings.horizon
     earlier_origins = F.expr(f"sequence(model + {horizon}, model + {horizon} + size(demand), {horizon})")
@@ -74,7 +81,8 @@ def _learn(series: DataFrame, held_out: Sequence[int], settings: ForecastSetting
         gram = np.zeros((len(terms), len(terms)))
         gram[np.triu_indices(len(terms))] = sums
         gram += np.triu(gram, 1).T
-        weights[months] = np.linalg.solve(gram[:-1, :-1] + RIDGE * np.eye(len(FEATURES)), gram[:-1, -1])
+        solution = np.linalg.solve(gram[:-1, :-1] + RIDGE * np.eye(len(FEATURES)), gram[:-1, -1])
+        weights[months] = dict(zip(FEATURES, solution.tolist()))
     return weights
 
 
@@ -106,10 +114,11 @@ def _examples(cuts: DataFrame, settings: ForecastSettings) -> DataFrame:
             }
         )
         .withColumn("variance", F.expr("greatest(square - level * level, 0D)"))
+        .withColumn("correlation", F.expr("(echo - level * level_before) / (variance + 1e-9)"))
         .selectExpr(
             "*",
             f"sqrt(variance + pow({MIN_RELATIVE_SPREAD} * long_run, 2)) AS spread",
-            "IF(echo IS NULL, NULL, least(1D, greatest(0D, (echo - level * level_before) / (variance + 1e-9)))) AS steadiness",
+            "IF(echo IS NULL, NULL, least(1D, greatest(0D, correlation))) AS steadiness",
             f"explode(sequence(0, {settings.horizon - 1})) AS step",
         )
     )

@@ -84,7 +84,8 @@ def overlapping_rate_bands(rates: DataFrame) -> DataFrame:
 def split_rates(rates: DataFrame, overlapping_bands: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The clean and the overlapping rate rows, which together are exactly the input."""
     bands = overlapping_bands.select(*BAND_KEY)
-    clean, overlapping = (join_on(rates, bands, BAND_KEY, how, F.col("is_active")) for how in ("left_anti", "left_semi"))
+    clean = join_on(rates, bands, BAND_KEY, "left_anti", F.col("is_active"))
+    overlapping = join_on(rates, bands, BAND_KEY, "left_semi", F.col("is_active"))
     return clean, overlapping
 
 

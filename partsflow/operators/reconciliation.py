@@ -102,7 +102,9 @@ def candidate_pairs(parts: DataFrame, vehicles: DataFrame) -> DataFrame:
     )
 
 
-def check_candidate_pairs(parts: DataFrame, vehicles: DataFrame, max_pairs: int = MAX_CANDIDATE_PAIRS) -> CandidateSpace:
+def check_candidate_pairs(
+    parts: DataFrame, vehicles: DataFrame, max_pairs: int = MAX_CANDIDATE_PAIRS
+) -> CandidateSpace:
     """Refuse inputs with more than ``max_pairs`` pairs, which only the keyed matcher can afford."""
     space = CandidateSpace(**candidate_pairs(parts, vehicles).first().asDict())
     if space.naive_candidate_pairs > max_pairs:
@@ -190,7 +192,8 @@ def require_agreement(report: DataFrame) -> dict:
 def candidate_reduction(parts: DataFrame, vehicles: DataFrame, applicable: DataFrame) -> DataFrame:
     """One row that says how sparse applicability is among all vehicle and part pairs."""
     matched = applicable.selectExpr(
-        "count(*) AS match_count", f"count(DISTINCT struct({', '.join(FITMENT_KEY)})) AS unique_vehicle_part_match_count"
+        "count(*) AS match_count",
+        f"count(DISTINCT struct({', '.join(FITMENT_KEY)})) AS unique_vehicle_part_match_count",
     )
     halves = candidate_pairs(parts, vehicles).drop("pair_checksum").unionByName(matched, allowMissingColumns=True)
     return _with_reduction(halves.agg(*[F.max(name).alias(name) for name in halves.columns]))
@@ -210,7 +213,7 @@ def audit_decisions(
     fit, or that they give one, and ``rule_id`` names the closest rule where there is one.
     """
     asked = decisions.where("trusted_fits IS NOT NULL").select(*FITMENT_KEY, "trusted_fits").distinct()
-    asked_vehicles = join_on(vehicles, asked.select("vin", "market_code").distinct(), ["vin", "market_code"], "left_semi")
+    asked_vehicles = join_on(vehicles, asked.select("vin").distinct(), ["vin"], "left_semi")
     asked_rules = rules_for_parts(rules, asked).withColumn("in_force", F.coalesce(valid_on(as_of_date), F.lit(False)))
     has_options = options_satisfied("required_options", "installed_options")
     closest = (

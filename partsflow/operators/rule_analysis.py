@@ -26,7 +26,8 @@ def rule_lane_profile(live_rules: DataFrame, vehicles: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("match_count"), F.count_distinct("vin").alias("vehicle_count"))
     )
     lanes = vehicles.sparkSession.range(len(LANES), numPartitions=1).selectExpr("CAST(id AS int) AS lane")
-    return lanes.join(rules, "lane", "left").join(matches, "lane", "left").fillna(0).withColumn("lane", lane_name("lane"))
+    profile = lanes.join(rules, "lane", "left").join(matches, "lane", "left").fillna(0)
+    return profile.withColumn("lane", lane_name("lane"))
 
 
 def _with_wildcards(rows: DataFrame) -> DataFrame:

@@ -61,7 +61,10 @@ def frequent_parts(sales: DataFrame, min_share: float = 0.005, max_error: float
     return (
         sales.dropna(subset=list(MARKET_PART))
         .groupBy("market_code")
-        .agg(F.expr("count(*) AS market_lines"), F.expr(f"approx_top_k(part_number, {most_reported}, {tracked}) AS top"))
+        .agg(
+            F.expr("count(*) AS market_lines"),
+            F.expr(f"approx_top_k(part_number, {most_reported}, {tracked}) AS top"),
+        )
         .selectExpr("market_code", "inline(top) AS (part_number, approx_lines)", "market_lines")
         .where(F.col("approx_lines") >= bar * F.col("market_lines"))
     )

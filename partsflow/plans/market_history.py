@@ -29,10 +29,15 @@ from partsflow.sources.warehouse import Warehouse
 YEARS_TABLE = "gold_market_potential_share_by_year"
 RESTATED_TABLE = "gold_market_potential_share_restated"
 
+# Enough to keep a cluster busy, and few enough that a stop loses little.
+YEARS_AT_ONCE = 3
+
 _ACTUALS = ("warranty_claims", "commercial_sales")
 
 
-def backfill_years(sources: Sources, warehouse: Warehouse, first_year: int, last_year: int, redo: bool = False) -> DataFrame:
+def backfill_years(
+    sources: Sources, warehouse: Warehouse, first_year: int, last_year: int, redo: bool = False
+) -> DataFrame:
     """Store the metrics of each year as its own partition, and return them with the prior year's share.
 
     Finished years are skipped unless ``redo`` is set, so a stopped run resumes where it left off.
@@ -49,7 +54,7 @@ def backfill_years(sources: Sources, warehouse: Warehouse, first_year: int, last
             eligible = eligible_fleet(fitments.where(f"fits_{year}").select(*FITMENT_KEY), fleet, year)
             table.replace(year, attach_actuals(market_potential(eligible, rates), claims, sales, year))
 
-        side_by_side(warehouse.spark, *[partial(store, year) for year in years])
+        side_by_side(warehouse.spark, *[partial(store, year) for year in years], at_once=YEARS_AT_ONCE)
     stored = table.read().select(*MARKET_METRICS.names)
     return with_prior_year_share(stored).where(F.col("reporting_year").between(first_year, last_year))
 
@@ -91,8 +96,8 @@ def restate_late_actuals(sources: Sources, table: KeyedTable, year: int, closed_
     are summed afresh rather than added to, so a rerun counts no line twice.
     """
     claims, sales = (_loaded(sources, name) for name in _ACTUALS)
-    lines = [rows.select(*MARKET_PART, "loaded_at") for rows in (approved_claims(claims, year), sales_in_year(sales, year))]
-    late = DataFrame.union(*lines).where(F.col("loaded_at") >= closed_at).groupBy(*MARKET_PART).agg(F.count("*").alias("late_rows"))
+    lines = approved_claims(claims, year).unionByName(sales_in_year(sales, year), allowMissingColumns=True)
+    late = lines.where(F.col("loaded_at") >= closed_at).groupBy(*MARKET_PART).agg(F.count("*").alias("late_rows"))
     closed = join_on(table.seeded(), late, MARKET_PART)
     potential = closed.select(*MARKET_PART, "eligible_vehicle_count", "total_market_potential_qty")
     batch_id = table.next_batch()

@@ -75,7 +75,9 @@ def record_reconciliation(sources: Sources, warehouse: Warehouse, as_of_date: da
     return report
 
 
-def publish_applicability(sources: Sources, warehouse: Warehouse, as_of_date: date, broadcast_rules: bool = False) -> DataFrame:
+def publish_applicability(
+    sources: Sources, warehouse: Warehouse, as_of_date: date, broadcast_rules: bool = False
+) -> DataFrame:
     matches = resolve_applicability(*sources.tables(*MATCH_SOURCES), as_of_date, broadcast_rules)
     return warehouse.overwrite(APPLICABILITY_TABLE, matches)
 
@@ -98,7 +100,9 @@ def audit_layers(warehouse: Warehouse) -> DataFrame:
     return counts.select("table_name", F.substring_index("table_name", "_", 1).alias("layer"), "row_count")
 
 
-def run_market_job(sources: Sources, warehouse: Warehouse, year: int = REPORTING_YEAR, write: bool = False) -> MarketRun:
+def run_market_job(
+    sources: Sources, warehouse: Warehouse, year: int = REPORTING_YEAR, write: bool = False
+) -> MarketRun:
     """Size the market of ``year`` by the rules in force on its last day.
 
     Nothing is published unless ``write`` is set, every source has its columns, and the two matchers agree.

@@ -26,7 +26,8 @@ def quarantine_overlapping_rates(sources: Sources, warehouse: Warehouse) -> Data
 
 
 def quarantine_uncovered_ages(sources: Sources, warehouse: Warehouse, year: int) -> DataFrame:
-    return warehouse.overwrite(UNCOVERED_AGES_TABLE, quality.uncovered_ages(year_eligible(sources, year), sources.rates))
+    uncovered = quality.uncovered_ages(year_eligible(sources, year), sources.rates)
+    return warehouse.overwrite(UNCOVERED_AGES_TABLE, uncovered)
 
 
 def publish_strict_metrics(sources: Sources, warehouse: Warehouse, year: int) -> DataFrame:

@@ -31,7 +31,7 @@ RULE_HISTORY_TABLE = "fitment_rule_history"
 BATCHES = 3
 
 
-def arrival_batches(rows: DataFrame, arrival: Column, after: int | None, batches: int = BATCHES) -> dict[int, DataFrame]:
+def arrival_batches(rows: DataFrame, arrival: Column, after: int | None, batches: int) -> dict[int, DataFrame]:
     """Cut the rows whose ``arrival`` number lies beyond ``after`` into equal ranges, by last number."""
     if batches < 1:
         raise ValueError(f"The number of batches must be at least 1, not {batches}")
@@ -137,11 +137,9 @@ def refresh_applicability(sources: Sources, warehouse: Warehouse, as_of_date: da
     matches = resolve_applicability(sources.parts, sources.vehicles, sources.rules, as_of_date)
     table = KeyedTable(warehouse, f"{APPLICABILITY_TABLE}_{as_of_date:%Y%m%d}", matches.schema, MATCH_KEY)
     table.seed(matches)
-    rules = changes.apply_changes(sources.rules, sources.rule_changes, RULE_KEY)
-    vehicles = changes.apply_changes(sources.vehicles, sources.vehicle_changes, VEHICLE_KEY)
-    delta = changes.applicability_changes(
-        table.current(), sources.parts, vehicles, rules, sources.vehicle_changes, sources.rule_changes, as_of_date
-    )
+    rules = changes.revise(sources.rules, sources.rule_changes, RULE_KEY)
+    vehicles = changes.revise(sources.vehicles, sources.vehicle_changes, VEHICLE_KEY)
+    delta = changes.applicability_changes(table.current(), sources.parts, vehicles, rules, as_of_date)
     batch_id = table.next_batch()
     table.apply(batch_id, delta.withColumn("is_applicable", F.lit(True)))
     return table.batch(batch_id).selectExpr(*MATCH_KEY, "IF(is_deleted, 'removed', 'added') AS change_kind")

@@ -63,7 +63,8 @@ def backtest_seasonal_naive(spark: SparkSession, folder: str) -> DataFrame:
 
 def _automatic_forecast(spark: SparkSession, folder: str, model: str) -> DataFrame:
     predictions = forecasting.run_models(_accepted_series(spark, folder), BACKTEST_AND_FUTURE, [model])
-    return forecasting.forecast_months(predictions).select("series_id", "cutoff", "ds", "y_hat", "model_form", "used_fallback")
+    months = forecasting.forecast_months(predictions)
+    return months.select("series_id", "cutoff", "ds", "y_hat", "model_form", "used_fallback")
 
 
 def forecast_auto_ets(spark: SparkSession, folder: str) -> DataFrame:

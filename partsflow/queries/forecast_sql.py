@@ -9,7 +9,7 @@ def monthly_demand(sales: str = "commercial_sales") -> str:
 
 
 def _prepared(history: str = "demand_history") -> str:
-    """Defines ``quality``, the gapless ``filled``, and ``accepted`` with each month's ``months_ago`` and ``last_year``."""
+    """Defines ``quality``, the gapless ``filled``, its ``accepted`` series and their ``next_year``."""
     return f"""
     WITH RECURSIVE dated AS (SELECT series_id, timezone('UTC', ds)::DATE AS day, y_demand FROM {history}),
          latest AS (SELECT last_day(max(day)) AS last_month FROM dated),
@@ -54,12 +54,14 @@ _PATTERNS = """patterns AS (
                    WHEN round(size_cv2, 9) < 0.49 THEN 'intermittent' ELSE 'lumpy' END AS pattern
     FROM (SELECT series_id, count(*)::INT AS month_count, count(size)::INT AS demand_months,
                  count(*) / nullif(count(size), 0) AS mean_interval,
-                 CASE WHEN var_pop(size) / avg(size) ^ 2 < 1e-12 THEN 0 ELSE var_pop(size) / avg(size) ^ 2 END AS size_cv2
+                 CASE WHEN var_pop(size) / avg(size) ^ 2 < 1e-12 THEN 0
+                      ELSE var_pop(size) / avg(size) ^ 2 END AS size_cv2
           FROM (SELECT series_id, nullif(y_demand, 0) AS size FROM accepted) GROUP BY ALL))"""
 
 MONTHLY_DEMAND = f"SELECT series_id, ds, y_demand FROM ({monthly_demand()})"
 
-SERIES_QUALITY = f"{_PREPARED} SELECT series_id, row_count, span_months, reason IS NULL AS accepted, reason FROM quality"
+SERIES_QUALITY = f"""{_PREPARED}
+    SELECT series_id, row_count, span_months, reason IS NULL AS accepted, reason FROM quality"""
 
 RESAMPLE_MONTHLY = f"{_PREPARED} FROM filled"
 

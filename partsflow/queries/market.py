@@ -11,7 +11,8 @@ from partsflow.sources.warehouse import Warehouse
 
 def market_potential_share(spark: SparkSession, folder: str) -> DataFrame:
     """Run the main job, and return the metrics that it published."""
-    return market_job.run_market_job(Sources.in_folder(spark, folder), Warehouse.scratch(spark), YEAR, write=True).metrics
+    sources = Sources.in_folder(spark, folder)
+    return market_job.run_market_job(sources, Warehouse.scratch(spark), YEAR, write=True).metrics
 
 
 def publish_layer_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,14 +47,16 @@ def top_potential(spark: SparkSession, folder: str) -> DataFrame:
 def uncaptured_top_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's ten parts with the most potential left unsold."""
     sources = Sources.in_folder(spark, folder)
-    return market_reports.uncaptured_top_parts(market.attach_sales(sizing.year_potential(sources, YEAR), sources.sales, YEAR))
+    metrics = market.attach_sales(sizing.year_potential(sources, YEAR), sources.sales, YEAR)
+    return market_reports.uncaptured_top_parts(metrics)
 
 
 def market_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics per market, per part and for the whole business."""
     sources = Sources.in_folder(spark, folder)
     eligible = sizing.year_eligible(sources, YEAR)
-    metrics = market.attach_actuals(market.market_potential(eligible, sources.rates), sources.claims, sources.sales, YEAR)
+    potential = market.market_potential(eligible, sources.rates)
+    metrics = market.attach_actuals(potential, sources.claims, sources.sales, YEAR)
     return market_reports.market_rollup(metrics, eligible)
 
 

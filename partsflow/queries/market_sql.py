@@ -154,7 +154,8 @@ FLEET_IN_OPERATION = """
              FROM generate_series(DATE '2020-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) calendar(month)),
          states AS (
              SELECT market_code, month_end, vin,
-                    bool_or(is_active AND month_end BETWEEN valid_from AND coalesce(valid_to, month_end)) IS TRUE AS here,
+                    bool_or(is_active AND month_end BETWEEN valid_from AND coalesce(valid_to, month_end)) IS TRUE
+                        AS here,
                     bool_or(is_active AND month_before BETWEEN valid_from AND coalesce(valid_to, month_end)) IS TRUE
                         AS was_here
              FROM fleet, months WHERE market_code IS NOT NULL GROUP BY ALL)

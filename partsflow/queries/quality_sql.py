@@ -15,7 +15,10 @@ _KEYED_ROWS = {
 }
 
 _FAULTY_ROWS = [
-    *[(table, "repeated_key", f"({keys}) EXCEPT ALL SELECT DISTINCT * FROM ({keys})") for table, keys in _KEYED_ROWS.items()],
+    *[
+        (table, "repeated_key", f"({keys}) EXCEPT ALL SELECT DISTINCT * FROM ({keys})")
+        for table, keys in _KEYED_ROWS.items()
+    ],
     ("fitment_rules", "missing_model_type", "FROM fitment_rules WHERE model_type IS NULL"),
     ("fitment_rules", "inverted_interval", "FROM fitment_rules WHERE valid_to < valid_from"),
     ("fleet", "inverted_interval", "FROM fleet WHERE valid_to < valid_from"),

@@ -15,7 +15,8 @@ def resolve_supersessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def superseded_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales carried over to each part's current successor."""
-    return part_relations.superseded_demand(Sources.in_folder(spark, folder).sales, resolve_supersessions(spark, folder))
+    successors = resolve_supersessions(spark, folder)
+    return part_relations.superseded_demand(Sources.in_folder(spark, folder).sales, successors)
 
 
 def shared_part_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,4 +27,5 @@ def shared_part_groups(spark: SparkSession, folder: str) -> DataFrame:
 def similar_fitment_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of parts that fit nearly the same vehicles."""
     sources = Sources.in_folder(spark, folder)
-    return part_relations.similar_fitment_parts(matching.match(year_rules(sources, YEAR), sources.vehicles, ["part_number"]))
+    fitments = matching.match(year_rules(sources, YEAR), sources.vehicles, ["part_number"])
+    return part_relations.similar_fitment_parts(fitments)

@@ -6,7 +6,8 @@ RESOLVE_SUPERSESSIONS = """
     WITH RECURSIVE links AS (
              SELECT old_part_number, new_part_number FROM part_supersessions
              WHERE effective_date <= DATE '2025-12-31' AND new_part_number <> old_part_number
-             QUALIFY row_number() OVER (PARTITION BY old_part_number ORDER BY effective_date DESC, new_part_number) = 1),
+             QUALIFY row_number() OVER (PARTITION BY old_part_number
+                                        ORDER BY effective_date DESC, new_part_number) = 1),
          walks AS (
              SELECT old_part_number AS part_number, new_part_number AS reached, [old_part_number] AS visited FROM links
              UNION ALL

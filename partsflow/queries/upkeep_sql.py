@@ -15,7 +15,8 @@ def upserts(log: str, key: tuple[str, ...]) -> str:
 
 def _merged(snapshot: str, log: str, key: tuple[str, ...]) -> str:
     same_key = " AND ".join(f"s.{column} IS NOT DISTINCT FROM c.{column}" for column in key)
-    return f"""(SELECT *, NULL::BIGINT AS last_change_id FROM {snapshot} s WHERE NOT EXISTS (FROM {log} c WHERE {same_key})
+    return f"""(SELECT *, NULL::BIGINT AS last_change_id FROM {snapshot} s
+                WHERE NOT EXISTS (FROM {log} c WHERE {same_key})
                 UNION ALL BY NAME {upserts(log, key)})"""
 
 
@@ -48,7 +49,8 @@ RULE_AUDIT_HISTORY = """
                                               ORDER BY changed_at) AS recorded_to
              FROM entries)
     SELECT change_id, rule_id, rule_version, fitment_position, part_number, is_active,
-           row_number() OVER (PARTITION BY rule_id, rule_version, fitment_position ORDER BY changed_at)::INT AS revision,
+           row_number() OVER (PARTITION BY rule_id, rule_version, fitment_position
+                              ORDER BY changed_at)::INT AS revision,
            changed_at AS recorded_from, recorded_to, recorded_to IS NULL AS is_current
     FROM periods WHERE change_type <> 'DELETE'"""
 
@@ -81,7 +83,8 @@ INGEST_SALES_EXTRACTS = r"""
                             WHEN cells[1] IS NULL THEN 'missing_id'
                             WHEN cells[4] IS NOT NULL AND (regexp_full_match(cells[4], '\d{4}-\d\d-\d\d')
                                 AND year(TRY_CAST(cells[4] AS DATE)) > 0) IS NOT TRUE THEN 'bad_date'
-                            WHEN NOT regexp_full_match(cells[5], '-?\d+(\.\d+)?') THEN 'bad_quantity' END AS reject_reason
+                            WHEN NOT regexp_full_match(cells[5], '-?\d+(\.\d+)?') THEN 'bad_quantity'
+                       END AS reject_reason
              FROM split WHERE cells[1] IS DISTINCT FROM 'sale_id')
     SELECT line_id, reject_reason, kept[1] AS sale_id, kept[2] AS market_code, kept[3] AS part_number,
            kept[4]::DATE AS sale_date, kept[5]::DOUBLE AS sold_qty

@@ -5,7 +5,8 @@ from partsflow.queries.market_sql import HOLDS_AGE, SINGLE_AGE_PAIRS, approved_c
 from partsflow.queries.upkeep_sql import UPSERT_CLAIM_LINES
 
 CLAIM_ELIGIBILITY = f"""
-    SELECT *, CASE WHEN vin IS NULL OR market_code IS NULL OR part_number IS NULL OR claim_date IS NULL THEN 'incomplete'
+    SELECT *, CASE
+        WHEN vin IS NULL OR market_code IS NULL OR part_number IS NULL OR claim_date IS NULL THEN 'incomplete'
         WHEN vin NOT IN (SELECT vin FROM vehicles) THEN 'unknown_vehicle'
         WHEN part_number NOT IN (SELECT part_number FROM parts_master WHERE is_active) THEN 'no_active_part'
         WHEN NOT EXISTS (FROM fleet f WHERE f.is_active AND f.vin = c.vin AND f.market_code = c.market_code

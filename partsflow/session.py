@@ -17,16 +17,14 @@ PREFERRED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-MAX_CONCURRENT_ACTIONS = 8
-
 
 def get_session(app_name: str = "partsflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the preferred settings, overridden by ``settings``. Any other session works too."""
     return SparkSession.builder.appName(app_name).config(map={**PREFERRED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -36,7 +36,10 @@ FITMENTS_PER_SALE = 23
 def _table(rows: DataFrame, table: str, **values) -> DataFrame:
     """Rows in a source's declared schema. A column that is not given is taken from ``rows``."""
     return rows.select(
-        *[F.lit(values.get(field.name, F.col(field.name))).cast(field.dataType).alias(field.name) for field in SCHEMAS[table]]
+        *[
+            F.lit(values.get(field.name, F.col(field.name))).cast(field.dataType).alias(field.name)
+            for field in SCHEMAS[table]
+        ]
     )
 
 
@@ -102,7 +105,8 @@ def rate_grid(
     """The same rate bands for every part in each of the markets."""
     cells = [F.struct(*map(F.lit, (market, *band))) for market in markets for band in bands]
     columns = ("market_code", "age_min_years", "age_max_years", "annual_replacement_rate")
-    return _table(parts.select("part_number", F.inline(F.array(*cells)).alias(*columns)), "replacement_rates", is_active=True)
+    grid = parts.select("part_number", F.inline(F.array(*cells)).alias(*columns))
+    return _table(grid, "replacement_rates", is_active=True)
 
 
 def _one_in(applicable: DataFrame, count: int) -> DataFrame:

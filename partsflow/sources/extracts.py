@@ -29,10 +29,11 @@ def parse_vehicle_lines(lines: DataFrame) -> DataFrame:
         return F.try_variant_get("parsed", path, kind)
 
     is_one_object = (field("$[1]", "string") == marker) & F.col("line_text").rlike(r"\A\s*\{")
-    fields = {column.name: field(f"$[0].{column.name}", column.dataType.simpleString()) for column in SCHEMAS["vehicles"]}
+    declared = SCHEMAS["vehicles"]
+    fields = {column.name: field(f"$[0].{column.name}", column.dataType.simpleString()) for column in declared}
     mistyped = [
         ~F.schema_of_variant(field(f"$[0].{column.name}", "variant")).isin(*JSON_TYPES[column.dataType])
-        for column in SCHEMAS["vehicles"]
+        for column in declared
     ]
     reason = (
         F.when(~F.coalesce(is_one_object, F.lit(False)), "malformed")

@@ -19,7 +19,8 @@ def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
     The stored schema is checked first, since Parquet would read a missing column as nulls.
     """
-    return _conformed(spark.read.parquet(f"{folder}/{table}.parquet"), table)
+    path = f"{folder}/{table}.parquet"
+    return spark.read.schema(checked_schema(spark.read.parquet(path), table)).parquet(path)
 
 
 def stream_source(spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int = 2**36) -> DataFrame:

@@ -71,7 +71,8 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
 
     def codes(wildcards: int) -> tuple:
         missing = [None] * wildcards
-        return pick(["F"] * 7 + ["G", "", None]), pick(["B1", "B1", "B2", "", *missing]), pick(["R1", "R1", "R2", "", *missing])
+        model_type = pick(["F"] * 7 + ["G", "", None])
+        return model_type, pick(["B1", "B1", "B2", "", *missing]), pick(["R1", "R1", "R2", "", *missing])
 
     def rule() -> tuple:
         identity = f"X{chance.randrange(25)}", pick(["1", "9", "10", None]), pick([*PARTS[:3], *PARTS, "gone", None])
@@ -126,5 +127,5 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         "part_supersessions": rows(36, lambda: (pick(numbers), pick([*numbers, None]), pick([*DAYS[-4:], None]))),
         "rule_changes": log(120, rule),
         "vehicle_changes": log(45, vehicle),
-        "extract_lines": [(number, "commercial_sales", "sales.csv", text) for number, text in enumerate(SALES_LINES * 2)],
+        "extract_lines": [(at, "commercial_sales", "sales.csv", text) for at, text in enumerate(SALES_LINES * 2)],
     }

@@ -50,7 +50,7 @@ def test_scan_in_order_carries_across_ranges(spark, configure):
         ordered = list(group)
         notes = [None, *[row[2] for row in ordered], None]
         totals = accumulate(row[3] for row in ordered)
-        expected += [(*row, before, after, total) for row, before, after, total in zip(ordered, notes, notes[2:], totals)]
+        expected += [(*row, *added) for row, *added in zip(ordered, notes, notes[2:], totals)]
     scanned = scan_in_order(
         frame(spark, "key string, at int, note int, weight int", chance.sample(rows, len(rows))),
         ["key"],

@@ -49,7 +49,8 @@ def test_frequent_parts_of_a_small_catalog_are_exact(spark, messy, messy_folder)
 
 def test_frequent_parts_among_more_parts_than_the_sketch_holds(spark):
     part = "CASE WHEN id % 1000 < 5 THEN 'just in' WHEN id % 1000 < 8 THEN 'out' WHEN id % 1000 < 340 THEN 'hot' END"
-    sales = spark.range(200_000, numPartitions=4).selectExpr("'NA' AS market_code", f"coalesce({part}, string(id)) AS part_number")
+    columns = ("'NA' AS market_code", f"coalesce({part}, string(id)) AS part_number")
+    sales = spark.range(200_000, numPartitions=4).selectExpr(*columns)
     found = {row.part_number: row.approx_lines for row in sketches.frequent_parts(sales).collect()}
     assert found == pytest.approx({"just in": 1_000, "hot": 66_400}, abs=100)
 

@@ -86,7 +86,7 @@ def test_models_beat_the_baseline_on_a_held_out_year(spark, medium_folder, model
 @pytest.mark.parametrize("model", LEARNED)
 def test_backtests_do_not_see_past_the_cutoff(spark, tmp_path, messy, messy_forecasts, model):
     cutoff = month_end(35)
-    altered = [(name, day, 3 * value + 1 if day and day > cutoff else value) for name, day, value in messy["demand_history"]]
+    altered = [(name, day, 3 * y + 1 if day and day > cutoff else y) for name, day, y in messy["demand_history"]]
     predictions = LEARNED[model](spark, write_tables(tmp_path, {"demand_history": altered[::-1]})).collect()
     backtests = [[row for row in rows if row.cutoff == cutoff.date()] for rows in (predictions, messy_forecasts[model])]
     assert backtests[0]
@@ -109,8 +109,10 @@ def test_pooled_model_with_nothing_to_learn_from_gives_the_mean(spark, tmp_path)
 
 def test_jobs_agree_with_the_single_models(spark, messy_folder, messy_forecasts):
     actuals, tables = filled_demand(messy_folder), connect(messy_folder)
-    errors = {"seasonal_naive": {row[0]: row[3] for row in tables.sql(forecast_sql.BACKTEST_SEASONAL_NAIVE).fetchall() if row[2] == 12}}
-    future = [(name, "seasonal_naive", day, value, False) for name, day, value in tables.sql(forecast_sql.FORECAST_SEASONAL_NAIVE).fetchall()]
+    folds = tables.sql(forecast_sql.BACKTEST_SEASONAL_NAIVE).fetchall()
+    errors = {"seasonal_naive": {name: error for name, _, points, error in folds if points == 12}}
+    baseline = tables.sql(forecast_sql.FORECAST_SEASONAL_NAIVE).fetchall()
+    future = [(name, "seasonal_naive", day, value, False) for name, day, value in baseline]
     for model in AUTOMATIC:
         errors[model] = backtest_errors(messy_forecasts[model], actuals)
         ahead = [row for row in messy_forecasts[model] if row.ds not in actuals[row.series_id]]
@@ -120,11 +122,13 @@ def test_jobs_agree_with_the_single_models(spark, messy_folder, messy_forecasts)
     assert_same_rows(published, future)
     assert published == sorted(published, key=lambda row: (row.series_id, row.ds))
 
-    scores = [(name, model, month_end(35).date(), 12, error) for model in errors for name, error in errors[model].items()]
+    cutoff = month_end(35).date()
+    scores = [(name, model, cutoff, 12, error) for model in errors for name, error in errors[model].items()]
     assert_same_rows(forecast.forecast_evaluation(spark, messy_folder), scores)
 
     means = {model: float(np.mean(list(found.values()))) for model, found in errors.items()}
-    ranking = [(model, len(errors[model]), mean, 1 + sorted(means.values()).index(mean)) for model, mean in means.items()]
+    in_order = sorted(means.values())
+    ranking = [(model, len(errors[model]), mean, 1 + in_order.index(mean)) for model, mean in means.items()]
     assert_same_rows(forecast.compare_models(spark, messy_folder), ranking)
 
     best = [
@@ -151,7 +155,8 @@ def test_a_failing_series_falls_back_and_the_others_go_on(spark):
 @pytest.mark.parametrize("module", [ets, arima])
 def test_a_fit_does_not_depend_on_the_rest_of_its_batch(module):
     chance = np.random.default_rng(2)
-    series = [(1 + chance.random(length)) * PATTERN[np.arange(length) % 12] for length in chance.integers(24, 73, len(module.FORMS))]
+    lengths = chance.integers(24, 73, len(module.FORMS))
+    series = [(1 + chance.random(length)) * PATTERN[np.arange(length) % 12] for length in lengths]
 
     def fit(chosen: list[int]):
         forms = {name: np.array([module.FORMS[at][name] for at in chosen]) for name in module.FORMS[0]}

@@ -59,7 +59,9 @@ def read_with_python(text: str | None) -> tuple:
         return rejected("malformed")
     codes = [value.get(name) for name in ("vin", "market_code", "model_type", "bm_type", "br_type")]
     options = value.get("installed_options")
-    if not isinstance(options, list | None) or not all(isinstance(code, str | None) for code in codes + (options or [])):
+    if not isinstance(options, list | None):
+        return rejected("bad_type")
+    if not all(isinstance(code, str | None) for code in codes + (options or [])):
         return rejected("bad_type")
     if not codes[0]:
         return rejected("missing_vin")

@@ -75,7 +75,8 @@ def test_demo_metrics_equal_a_loop_over_all_pairs(spark, messy, messy_folder):
             if j % 3 or not i % 3:
                 vin, part = f"VIN{i:010}", f"PART-{j:06}"
                 rate, draw = 0.035 if spark_hash(vin) % 21 < 10 else 0.075, spark_hash(vin, part)
-                totals[("US", "DE", "FR", "UK")[i % 4], part].append((1, rate, float(draw % 37 == 0), float(draw % 23 == 0)))
+                market = ("US", "DE", "FR", "UK")[i % 4]
+                totals[market, part].append((1, rate, float(draw % 37 == 0), float(draw % 23 == 0)))
     expected = []
     for key, fits in totals.items():
         vehicles, potential, claimed, sold = map(sum, zip(*fits))
@@ -100,10 +101,12 @@ def test_stand_in_rows_follow_the_hash_of_their_keys(spark, messy, messy_folder)
 
 def test_strict_metrics_account_for_all_that_they_set_aside(spark, warehouse, messy):
     metrics = quarantine.publish_strict_metrics(sources_of(spark, messy), warehouse, 2025).collect()
-    clean, quarantined = (warehouse.read(table).collect() for table in (quarantine.CLEAN_RATES_TABLE, quarantine.OVERLAPPING_RATES_TABLE))
+    clean = warehouse.read(quarantine.CLEAN_RATES_TABLE).collect()
+    quarantined = warehouse.read(quarantine.OVERLAPPING_RATES_TABLE).collect()
     assert_same_rows(clean + quarantined, messy["replacement_rates"])
     assert len(quarantined) == sum(band.row_count for band in warehouse.read(quarantine.OVERLAP_REPORT_TABLE).collect())
-    assert warehouse.read(quarantine.UNRATED_VEHICLES_TABLE).count() == sum(row.unrated_vehicle_count for row in metrics)
+    unrated = warehouse.read(quarantine.UNRATED_VEHICLES_TABLE)
+    assert unrated.count() == sum(row.unrated_vehicle_count for row in metrics)
 
 
 def test_backfill_resumes_and_redoes_single_years(spark, warehouse, monkeypatch):

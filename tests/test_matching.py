@@ -29,7 +29,8 @@ def test_worked_example(example, matcher):
 
 CODES = st.sampled_from(["a", "a", "", None, None])
 OPTION_LISTS = st.none() | st.lists(st.sampled_from(["x", "y", None]), max_size=3)
-CONDITIONS = st.lists(st.tuples(st.sampled_from(["F", "F", None]), CODES, CODES, CODES, OPTION_LISTS), min_size=15, max_size=40)
+MODEL_TYPES = st.sampled_from(["F", "F", None])
+CONDITIONS = st.lists(st.tuples(MODEL_TYPES, CODES, CODES, CODES, OPTION_LISTS), min_size=15, max_size=40)
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
@@ -56,7 +57,7 @@ def test_large_sides_are_shuffled_in_tiles(spark, messy_folder, configure):
 
 
 def test_few_vehicles_are_broadcast_to_many_rules(spark, messy_folder, monkeypatch):
-    monkeypatch.setattr(matching, "is_small", lambda rows: "vin" in rows.columns)
+    monkeypatch.setattr(matching, "is_small", lambda rows, copies=1: "vin" in rows.columns)
     matches = resolve_applicability(*Sources.in_folder(spark, messy_folder).tables(*MATCH_SOURCES), YEAR_END)
     assert "Inner, BuildLeft" in plan_of(matches)
     assert_matches_sql(matches, RESOLVE_APPLICABILITY, messy_folder)
@@ -98,4 +99,5 @@ def test_thousands_of_equal_rules_are_ranked_rather_than_paired(spark):
     ids = [f"X{number:05}" for number in range(20_000)]
     rules = frame(spark, "fitment_rules", [rule(rule_id, "P") for rule_id in ids] + [rule("A", "P", bm_type="B1")])
     found = redundant_rules(rules).select("rule_id", "covered_by", "covering_rule_count")
-    assert_same_rows(found, [(rule_id, ids[0], rank) for rank, rule_id in enumerate(ids) if rank] + [("A", ids[0], len(ids))])
+    covered_by_lower_ids = [(rule_id, ids[0], rank) for rank, rule_id in enumerate(ids) if rank]
+    assert_same_rows(found, [*covered_by_lower_ids, ("A", ids[0], len(ids))])

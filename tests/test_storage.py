@@ -22,7 +22,8 @@ def placed(spark, warehouse, tmp_path) -> Warehouse:
 
 def leave_unfinished(spark, folder: str) -> None:
     """What a write leaves behind when it is stopped just before its end."""
-    frame(spark, COLUMNS, [("partial", 0)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    writer = frame(spark, COLUMNS, [("partial", 0)]).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
 
 
 @pytest.mark.parametrize("name", ["", "1st", "a-b", "a.b", "a b", "ä", "a\n", "x`; DROP TABLE y"])

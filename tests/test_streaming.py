@@ -30,7 +30,9 @@ STREAMS = {
     ),
     "share": (
         "commercial_sales",
-        lambda rows, sources, warehouse: stream_market_share(rows, sizing.year_potential(sources, 2025), warehouse, 2025),
+        lambda rows, sources, warehouse: stream_market_share(
+            rows, sizing.year_potential(sources, 2025), warehouse, 2025
+        ),
         streams_sql.STREAM_MARKET_SHARE,
     ),
     "claims": (

@@ -48,7 +48,8 @@ def test_claim_loads_in_any_order_and_after_a_stop(spark, warehouse, messy, mess
 
 def test_a_late_entry_corrects_the_stored_periods(spark, warehouse):
     def entries(*made: tuple):
-        return frame(spark, "rule_changes", [(number, utc(2026, 1, day), kind, *rule(key, "P")) for number, day, kind, key in made])
+        rows = [(number, utc(2026, 1, day), kind, *rule(key, "P")) for number, day, kind, key in made]
+        return frame(spark, "rule_changes", rows)
 
     history = upkeep.rule_history_table(warehouse)
     history.absorb(1, entries((1, 1, "UPSERT", "X"), (2, 9, "UPSERT", "X"), (3, 1, "UPSERT", "Y")))

@@ -16,7 +16,9 @@ TABLES = {
         ("V5", "US", "AF", "B1", "R1", ["A"]),
     ],
     "fitment_rules": [
-        rule("X1", "P1", bm_type="B1", br_type="R1", market_code="US", required_options=["A", "A"], valid_from=YEAR_END),
+        rule(
+            "X1", "P1", bm_type="B1", br_type="R1", market_code="US", required_options=["A", "A"], valid_from=YEAR_END
+        ),
         rule("X2", "P1", bm_type="B1", fitment_position="REAR", valid_to=YEAR_END),
         rule("X3", "P2", br_type="R1", market_code="DE", required_options=[]),
         rule("X4", "P5"),
