@@ -101,7 +101,9 @@ def candidates(
             builds = spread(builds, *(vehicle_columns or VEHICLE_CODES), "market_code")
         pairs = _probes(builds).join(F.broadcast(lookups), _LOOKUP_KEY)
     elif is_small(builds, copies=len(LANES)):
-        pairs = F.broadcast(_probes(builds)).join(lookups, _LOOKUP_KEY)
+        # The semi join is pushed down to the rules' scan, so only the rules that are asked for get shuffled.
+        probes = F.broadcast(_probes(builds))
+        pairs = probes.join(lookups.join(probes, _LOOKUP_KEY, "left_semi"), _LOOKUP_KEY)
     else:
         pairs = tiled_join(_probes(builds), lookups, _LOOKUP_KEY)
     return pairs.where(market_in_scope("rule_market", "market_code")).select(

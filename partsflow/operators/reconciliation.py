@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from partsflow.functions.dates import valid_on
 from partsflow.functions.fitment import options_satisfied
 from partsflow.functions.measures import reduction_pct
-from partsflow.operators.joins import join_on, mark_present, presence
+from partsflow.operators.joins import join_on, mark_present, presence, spread
 from partsflow.operators.matching import (
     FITMENT_KEY,
     MATCH_KEY,
@@ -25,6 +25,9 @@ SAMPLE_VEHICLES = 5_000
 SAMPLE_PARTS = 400
 MAX_CANDIDATE_PAIRS = 2_000_000
 
+# Each task sends its own first rows to a single last one, so their number bounds what that one reads.
+MAX_SAMPLING_TASKS = 2_000
+
 CHECKSUM_PRIME = 2**31 - 1
 
 RECONCILIATION_COLUMNS = (
@@ -71,7 +74,8 @@ def bounded_sample(
     """
 
     def first_rows(rows: DataFrame, table: str, count: int) -> DataFrame:
-        return rows.select(*SCHEMAS[table].names).orderBy(*SCHEMAS[table].names).limit(count)
+        columns = SCHEMAS[table].names
+        return rows.select(*columns).coalesce(MAX_SAMPLING_TASKS).orderBy(*columns).limit(count)
 
     parts = first_rows(parts, "parts_master", n_parts)
     return Sample(parts, first_rows(vehicles, "vehicles", n_vehicles), rules_for_parts(rules, parts))
@@ -140,12 +144,12 @@ def _judge_directly(parts: DataFrame, vehicles: DataFrame, rules: DataFrame, as_
           AND (r.bm_type IS NULL OR r.bm_type = v.bm_type)
           AND (r.br_type IS NULL OR r.br_type = v.br_type)
           AND (r.market_code IS NULL OR r.market_code = v.market_code)
-          AND forall(r.required_options,
-                     needed -> exists(v.installed_options, fitted -> fitted <=> needed) IS TRUE) IS NOT FALSE
+          AND coalesce(array_size(array_intersect(r.required_options, v.installed_options)), 0)
+              = coalesce(array_size(array_distinct(r.required_options)), 0)
         """,
         parts=parts,
         vehicles=vehicles,
-        rules=rules,
+        rules=spread(rules.distinct()),
         day=as_of_date.isoformat(),
     )
 

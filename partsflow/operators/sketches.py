@@ -14,6 +14,9 @@ VEHICLE_SKETCH_BITS = 13
 
 QUANTILE_LEVELS = (10, 25, 50, 75, 90, 99)
 
+# Markets are few, so the sketches of a large scan are merged in this many groups before they meet.
+MERGE_GROUPS = 256
+
 
 def vehicle_sketches(eligible: DataFrame) -> DataFrame:
     """A HyperLogLog summary of the VINs per market and part. Repeated rows change nothing."""
@@ -33,7 +36,7 @@ def estimate_vehicles(sketches: DataFrame) -> DataFrame:
     )
 
 
-def share_quantiles(metrics: DataFrame, levels: Sequence[int] = QUANTILE_LEVELS, accuracy: int = 10_000) -> DataFrame:
+def share_quantiles(metrics: DataFrame, levels: Sequence[int] = QUANTILE_LEVELS, accuracy: int = 1_000) -> DataFrame:
     """Percentiles of the captured share over each market's parts, exact to 1/``accuracy`` of the ranks."""
     fractions = [level / 100 for level in levels]
     return (
@@ -60,11 +63,12 @@ def frequent_parts(sales: DataFrame, min_share: float = 0.005, max_error: float
     tracked = math.ceil(3.5 / max_error)
     return (
         sales.dropna(subset=list(MARKET_PART))
+        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("market_code", "merge_group")
+        .agg(F.expr("count(*) AS line_count"), F.expr(f"approx_top_k_accumulate(part_number, {tracked}) AS sketch"))
         .groupBy("market_code")
-        .agg(
-            F.expr("count(*) AS market_lines"),
-            F.expr(f"approx_top_k(part_number, {most_reported}, {tracked}) AS top"),
-        )
+        .agg(F.expr("sum(line_count) AS market_lines"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {most_reported})"))
         .selectExpr("market_code", "inline(top) AS (part_number, approx_lines)", "market_lines")
         .where(F.col("approx_lines") >= bar * F.col("market_lines"))
     )

@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from partsflow.session import side_by_side
 from partsflow.sources.extracts import LINE_COLUMNS, parse_sales_lines, parse_vehicle_lines
@@ -42,8 +43,15 @@ def load_extracts(lines: DataFrame, warehouse: Warehouse, kind: str) -> Loaded:
     shapes = split(parse(lines))
     bronze = PartitionedTable(warehouse, f"bronze_{kind}_extracts", shapes.accepted.schema)
     quarantine = PartitionedTable(warehouse, f"quarantine_{kind}_extracts", shapes.rejected.schema)
-    known = bronze.read().select("line_id").union(quarantine.read().select("line_id"))
-    new = split(materialize(parse(lines.join(known, "line_id", "left_anti"))))
     load = max(bronze.finished() + quarantine.finished(), default=0) + 1
+    if load > 1:
+        lines = _without(lines, bronze.read().select("line_id").union(quarantine.read().select("line_id")))
+    new = split(materialize(parse(lines)))
     side_by_side(warehouse.spark, lambda: bronze.add(load, new.accepted), lambda: quarantine.add(load, new.rejected))
     return Loaded(bronze.read().drop(BATCH_ID), quarantine.read().drop(BATCH_ID))
+
+
+def _without(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """Drop the known lines. The range of the incoming ids lets the scan skip the files of most earlier loads."""
+    lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    return lines.join(known.where(F.col("line_id").between(lowest, highest)), "line_id", "left_anti")

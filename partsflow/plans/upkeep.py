@@ -1,7 +1,6 @@
 """Keeps stored rules, vehicles, claims and matches current, batch by batch as changes arrive.
 
-A batch is numbered after the last arrival in it. The tables thus record how far they have come,
-and a job that is run again carries on from there.
+The tables themselves record what they have taken in, so a job that is run again carries on from there.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +18,7 @@ from partsflow.operators.warranty import current_claims
 from partsflow.sources.incremental import BATCH_ID, KeyedTable, PartitionedTable
 from partsflow.sources.inputs import Sources
 from partsflow.sources.schemas import CURRENT_CLAIMS, RULE_HISTORY, SCHEMAS, require_columns
+from partsflow.sources.scratch import materialize
 from partsflow.sources.warehouse import Warehouse
 
 RULES_TABLE = "current_fitment_rules"
@@ -31,12 +31,11 @@ RULE_HISTORY_TABLE = "fitment_rule_history"
 BATCHES = 3
 
 
-def arrival_batches(rows: DataFrame, arrival: Column, after: int | None, batches: int) -> dict[int, DataFrame]:
-    """Cut the rows whose ``arrival`` number lies beyond ``after`` into equal ranges, by last number."""
+def arrival_batches(rows: DataFrame, arrival: Column, batches: int) -> dict[int, DataFrame]:
+    """Cut the rows into equal ranges of their ``arrival`` number, in order, each under its last number."""
     if batches < 1:
         raise ValueError(f"The number of batches must be at least 1, not {batches}")
-    pending = rows if after is None else rows.where(arrival > after)
-    first, last = pending.agg(F.min(arrival), F.max(arrival)).first()
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return {}
     ends = sorted({first + (last - first) * step // batches for step in range(1, batches + 1)})
@@ -53,11 +52,15 @@ def merge_batch(table: KeyedTable, batch_id: int, log_entries: DataFrame) -> Non
 def merge_change_log(
     warehouse: Warehouse, name: str, snapshot: DataFrame, log: DataFrame, key: Sequence[str], batches: int = BATCHES
 ) -> KeyedTable:
-    """Bring a table up to the end of its change log, starting it from ``snapshot`` if it is new."""
+    """Bring a table up to the end of its change log, starting it from ``snapshot`` if it is new.
+
+    Change ids rise with arrival. A batch is numbered after its last one, which marks where to resume.
+    """
     snapshot = changes.unchanged(snapshot)
     table = KeyedTable(warehouse, name, snapshot.schema, key)
     table.seed(snapshot)
-    for batch_id, entries in arrival_batches(log, F.col("change_id"), table.last_batch(), batches).items():
+    pending = log.where(F.col("change_id") > table.last_batch())
+    for batch_id, entries in arrival_batches(pending, F.col("change_id"), batches).items():
         merge_batch(table, batch_id, entries)
     return table
 
@@ -92,18 +95,26 @@ class DerivedTable:
         self._derive = derive
 
     def absorb(self, batch_id: int, rows: DataFrame) -> None:
-        self._arrivals.add(batch_id, rows)
-        self.table.replace_keys(batch_id, self._keys(batch_id), self._derive(self.arrivals_behind(batch_id)))
+        """Take in one batch, unless it was finished before."""
+        if self.table.awaits(batch_id):
+            self._arrivals.replace(batch_id, rows)
+            self.table.replace_keys(batch_id, self._keys(batch_id), self._derive(self.arrivals_behind(batch_id)))
 
     def absorb_all(self, rows: DataFrame, arrival: Column, batches: int = BATCHES) -> DataFrame:
-        for batch_id, batch in arrival_batches(rows, arrival, self.table.last_batch(), batches).items():
-            self.absorb(batch_id, batch)
+        """Take in those of ``rows`` that have not been seen yet, in order of ``arrival``, and return the table."""
+        last = self.table.last_batch()
+        if last is not None:
+            rows = materialize(join_on(rows, self._arrivals_through(last).distinct(), rows.columns, "left_anti"))
+        for batch in arrival_batches(rows, arrival, batches).values():
+            self.absorb(self.table.next_batch(), batch)
         return self.table.current()
 
     def arrivals_behind(self, batch_id: int) -> DataFrame:
         """All that had arrived by this batch for the keys that it names."""
-        so_far = self._arrivals.read().where(F.col(BATCH_ID) <= batch_id).drop(BATCH_ID)
-        return join_on(so_far, self._keys(batch_id), self.table.key, "left_semi")
+        return join_on(self._arrivals_through(batch_id), self._keys(batch_id), self.table.key, "left_semi")
+
+    def _arrivals_through(self, batch_id: int) -> DataFrame:
+        return self._arrivals.read().where(F.col(BATCH_ID) <= batch_id).drop(BATCH_ID)
 
     def _keys(self, batch_id: int) -> DataFrame:
         return self._arrivals.partition(batch_id).select(*self.table.key).distinct()
@@ -118,7 +129,7 @@ def rule_history_table(warehouse: Warehouse) -> DerivedTable:
 
 
 def upsert_claim_lines(sources: Sources, warehouse: Warehouse, batches: int = BATCHES) -> DataFrame:
-    """Take in the claim lines loaded since the last run, and return one current row per claim."""
+    """Take in the claim lines that are new since the last run, and return one current row per claim."""
     require_columns(sources.claims, "warranty_claims", ["loaded_at"])
     return claims_table(warehouse).absorb_all(sources.claims, F.unix_micros("loaded_at"), batches)
 

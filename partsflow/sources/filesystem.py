@@ -1,4 +1,4 @@
-"""The few questions about folders that DataFrames cannot answer, asked of the cluster's file system."""
+"""The few dealings with folders that DataFrames do not cover, through the cluster's own file system."""
 
 from functools import lru_cache
 
@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

@@ -21,7 +21,7 @@ class PartitionedTable:
     """A catalog table whose partitions are written one by one, each all or nothing.
 
     A partition joins the table only after its write has finished. What a stopped write left behind
-    is therefore never read, and the next attempt replaces it.
+    is therefore never read, and the next attempt replaces it. A table takes one writer at a time.
     """
 
     def __init__(
@@ -36,22 +36,24 @@ class PartitionedTable:
         self.name = warehouse.qualified(name)
         self.column = column
         self._folder = warehouse.folder(name)
-        self._value_of = unquote if column_type == "string" else int
         self._columns = [field.name for field in schema if field.name != column]
         fields = ", ".join(f"`{field}` {schema[field].dataType.simpleString()}" for field in self._columns)
+        filesystem.make_folder(self.spark, self._folder)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({fields}, {column} {column_type}) "
             f"USING parquet PARTITIONED BY ({column}) LOCATION {sql_text(self._folder)}"
         )
-        self._register(self.finished())
+        value_of = unquote if column_type == "string" else int
+        folders = filesystem.finished_subfolders(self.spark, self._folder)
+        self._finished: set = set()
+        self._register([value_of(folder.removeprefix(f"{column}=")) for folder in folders])
 
     def finished(self) -> list:
         """The values of the partitions that were written to the end, in ascending order."""
-        folders = filesystem.finished_subfolders(self.spark, self._folder)
-        return sorted(self._value_of(folder.removeprefix(f"{self.column}=")) for folder in folders)
+        return sorted(self._finished)
 
     def has(self, value: int | str) -> bool:
-        return filesystem.is_finished(self.spark, self._path(value))
+        return value in self._finished
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -62,6 +64,7 @@ class PartitionedTable:
     def replace(self, value: int | str, rows: DataFrame) -> None:
         """Write one partition and leave the others untouched."""
         if self.has(value):
+            self._finished.remove(value)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {self._spec(value)}")
             self.spark.catalog.refreshTable(self.name)
         rows.select(*self._columns).write.mode("overwrite").parquet(self._path(value))
@@ -82,6 +85,7 @@ class PartitionedTable:
         if values:
             specs = " ".join(f"{self._spec(value)} LOCATION {sql_text(self._path(value))}" for value in values)
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
+            self._finished.update(values)
 
 
 class KeyedTable:
@@ -116,8 +120,14 @@ class KeyedTable:
         """The highest batch number that the table has taken in; None for a new table."""
         return max(self._snapshots.finished() + self._changes.finished(), default=None)
 
-    def has_batch(self, batch_id: int) -> bool:
-        return self._changes.has(batch_id)
+    def awaits(self, batch_id: int) -> bool:
+        """False for a batch that was applied before. One that has missed its turn raises."""
+        last = self.last_batch()
+        if last is None or batch_id > last:
+            return True
+        if not self._changes.has(batch_id):
+            raise ValueError(f"{self.name} is at batch {last}, so batch {batch_id} comes out of order")
+        return False
 
     def next_batch(self) -> int:
         """A number for a batch that has no natural one."""
@@ -134,11 +144,8 @@ class KeyedTable:
 
         A row flagged ``is_deleted`` only names its key, so a key with no other row disappears.
         """
-        if self.has_batch(batch_id):
+        if not self.awaits(batch_id):
             return
-        last = self.last_batch()
-        if last is not None and batch_id <= last:
-            raise ValueError(f"{self.name} is at batch {last}, so batch {batch_id} comes out of order")
         if IS_DELETED not in rows.columns:
             rows = rows.withColumn(IS_DELETED, F.lit(False))
         self._changes.add(batch_id, rows)

@@ -103,6 +103,10 @@ class Warehouse:
         writer.saveAsTable(name)
         return self.spark.table(name)
 
+    def write_once(self, table: str, rows: DataFrame) -> DataFrame:
+        """The stored table, which is made from ``rows`` only if it does not exist yet."""
+        return self.read(table) if self.exists(table) else self.overwrite(table, rows)
+
     def overwrite_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables that do not depend on each other."""
         writes = [partial(self.overwrite, table, rows) for table, rows in tables.items()]

@@ -33,9 +33,7 @@ def stream_market_share(
     and stands still from then on.
     """
     name = f"{SHARE_TABLE}_{year}"
-    if not warehouse.exists(f"{name}_potential"):
-        warehouse.overwrite(f"{name}_potential", potential.select(*MARKET_PART, "total_market_potential_qty"))
-    potential = warehouse.read(f"{name}_potential")
+    potential = warehouse.write_once(f"{name}_potential", potential.select(*MARKET_PART, "total_market_potential_qty"))
 
     by_month = [F.sum(F.when(F.month("sale_date") == month, F.col("sold_qty"))) for month in MONTHS]
     sold = sales_in_year(sales, year).groupBy(*MARKET_PART).agg(F.array(*by_month).alias("by_month"))

@@ -59,11 +59,11 @@ def start_updates(
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
+        if table.awaits(batch_id):
+            write_batch(batch_id, rows)
+        else:
             # Spark only saves a batch's state once its rows have been read.
             rows.write.format("noop").mode("append").save()
-        else:
-            write_batch(batch_id, rows)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)

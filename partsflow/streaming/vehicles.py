@@ -17,8 +17,10 @@ def stream_applicability(
     """Replace a vehicle's matches whenever a change to it arrives.
 
     The stream's state holds each VIN's deciding change, so one that arrives late cannot undo a
-    newer one. A batch is stored before it is matched, which tells the matcher how small it is.
+    newer one. A batch is stored before it is matched, which tells the matcher how small it is. The
+    rules are stored by the first run and stand still from then on.
     """
+    live_rules = warehouse.write_once(f"{APPLICABILITY_TABLE}_rules", live_rules)
     decided = deciding_changes(vehicle_changes, VEHICLE_KEY)
     landed = PartitionedTable(warehouse, f"{APPLICABILITY_TABLE}_arrivals", decided.schema)
 

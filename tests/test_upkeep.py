@@ -36,14 +36,14 @@ def test_merging_resumes_where_the_last_run_ended(spark, warehouse, messy, messy
 
 
 def test_claim_loads_in_any_order_and_after_a_stop(spark, warehouse, messy, messy_folder, monkeypatch):
-    loads = [frame(spark, "warranty_claims", messy["warranty_claims"][start::2]) for start in (1, 0, 1)]
+    loads = [sources_of(spark, {"warranty_claims": messy["warranty_claims"][start::2]}) for start in (1, 0, 1)]
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(KeyedTable, "apply", lambda *arguments: 1 / 0)
-        upkeep.claims_table(warehouse).absorb(0, loads[0])
-    claims = upkeep.claims_table(warehouse)
-    for batch_id, load in enumerate(loads):
-        claims.absorb(batch_id, load)
-    assert_matches_sql(claims.table.current(), upkeep_sql.UPSERT_CLAIM_LINES, messy_folder)
+        upkeep.upsert_claim_lines(loads[1], warehouse)
+    for load in loads:
+        current = upkeep.upsert_claim_lines(load, warehouse, batches=1)
+    assert_matches_sql(current, upkeep_sql.UPSERT_CLAIM_LINES, messy_folder)
+    assert upkeep.claims_table(warehouse).table.last_batch() == 2
 
 
 def test_a_late_entry_corrects_the_stored_periods(spark, warehouse):
