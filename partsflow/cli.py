@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from partsflow.functions.dates import year_end
 from partsflow.operators.demand import ForecastSettings
 from partsflow.operators.forecasting import MODELS
-from partsflow.plans import forecast_job, ingest, market_history, market_job, quarantine, sizing, upkeep
+from partsflow.plans import fitment_review, forecast_job, ingest, market_history, market_job, quarantine, sizing, upkeep
 from partsflow.queries import fitment, forecast, market, quality, relations, steps, streams, warranty
 from partsflow.queries import upkeep as upkeep_queries
 from partsflow.session import get_session
@@ -78,6 +78,14 @@ class Jobs:
         """Check the matcher against the exhaustive one on the audit sample."""
         return market_job.record_reconciliation(self.sources, self.warehouse, self.options.as_of).first().asDict()
 
+    def audit(self) -> dict:
+        """Explain where the decisions of a trusted system differ from the rules."""
+        return _rows(fitment_review.publish_decision_audit(self.sources, self.warehouse, self.options.as_of))
+
+    def exclusions(self) -> dict:
+        """Publish the matches of one day, marking those that an exclusion rule withdraws."""
+        return _rows(fitment_review.publish_after_exclusions(self.sources, self.warehouse, self.options.as_of))
+
     def strict(self) -> dict:
         """Quarantine faulty rates and unrated vehicles, and publish metrics without them."""
         sources, warehouse, year = self.sources, self.warehouse, self.options.year
@@ -215,6 +223,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--small-rules", action="store_true", help="broadcast the live rules if they prove small")
 
     command(Jobs.reconcile, "sources", "target", "day")
+    command(Jobs.audit, "sources", "target", "day")
+    command(Jobs.exclusions, "sources", "target", "day")
     command(Jobs.strict, "sources", "target", "year")
     command(Jobs.sketches, "sources", "target", "year")
 

@@ -56,6 +56,10 @@ class Sources:
     def of(cls, spark: SparkSession, **tables: DataFrame) -> "Sources":
         return cls(spark, lambda table: _conformed(tables[table], table))
 
+    def with_tables(self, **tables: DataFrame) -> "Sources":
+        """These sources with some tables added or replaced."""
+        return Sources(self.spark, lambda name: _conformed(tables[name], name) if name in tables else self.table(name))
+
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._open_table(name)
@@ -78,3 +82,5 @@ class Sources:
     rule_changes = _source("rule_changes")
     vehicle_changes = _source("vehicle_changes")
     extract_lines = _source("extract_lines")
+    exclusions = _source("exclusion_rules")
+    trusted_decisions = _source("trusted_decisions")

@@ -68,6 +68,8 @@ _TABLES = {
     "rule_changes": _LOG_ENTRY + _RULE,
     "vehicle_changes": _LOG_ENTRY + _VEHICLE,
     "extract_lines": _fields(line_id=LONG, source_name=TEXT, file_name=TEXT, line_text=TEXT),
+    "exclusion_rules": _RULE,
+    "trusted_decisions": _fields(vin=TEXT, part_number=TEXT, market_code=TEXT, trusted_fits=FLAG),
 }
 
 SCHEMAS = {table: T.StructType(fields) for table, fields in _TABLES.items()}

@@ -3,6 +3,8 @@ import json
 import pytest
 
 from partsflow import cli
+from tests.tables import rule, write_tables
+from tests.worked_example import TABLES
 
 
 @pytest.fixture
@@ -33,3 +35,13 @@ def test_from_sales_to_a_forecast(run, small_folder):
 def test_a_query_can_be_saved(spark, small_folder, tmp_path):
     cli.main(["query", "active_parts", "--sources", small_folder, "--output", str(tmp_path / "parts")])
     assert spark.read.parquet(str(tmp_path / "parts")).columns == ["part_number"]
+
+
+def test_jobs_that_need_knowledge_from_outside(run, tmp_path_factory):
+    outside = {
+        "exclusion_rules": [rule("E1", "P5", bm_type="B2")],
+        "trusted_decisions": [("V1", "P1", "US", True), ("V1", "P3", "US", True)],
+    }
+    folder = write_tables(tmp_path_factory.mktemp("sources"), TABLES | outside)
+    assert run("audit", "--sources", folder)["rows"] == 1
+    assert run("exclusions", "--sources", folder)["rows"] == 8

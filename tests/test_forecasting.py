@@ -69,7 +69,7 @@ def test_exact_histories_are_continued(spark, tmp_path, model):
     assert len(predictions) == len(EXACT_SHAPES) * 3 * 24
     for row in predictions:
         shape = EXACT_SHAPES[row.series_id.split("|")[0]]
-        assert row.y_hat == pytest.approx(shape((row.ds.year - 2020) * 12 + row.ds.month - 1), rel=1e-12, abs=1e-6), row
+        assert row.y_hat == pytest.approx(shape((row.ds.year - 2020) * 12 + row.ds.month - 1), rel=1e-12, abs=0), row
         assert not row.used_fallback
 
 
