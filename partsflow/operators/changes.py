@@ -18,9 +18,11 @@ from partsflow.operators.matching import (
     MATCH_KEY,
     RULE_KEY,
     TRACE_NAMES,
+    active_parts,
     live_rules,
     match,
     rules_for_parts,
+    rules_in_force,
     traced_matches,
 )
 from partsflow.operators.ordering import last_per_key, scan_in_order
@@ -129,9 +131,10 @@ def rule_change_impact(
         *rules.columns, "true AS before", "NOT replaced AS after"
     )
     new = decided.where("NOT is_deleted").selectExpr(*rules.columns, "false AS before", "true AS after")
-    live = live_rules(parts, old.union(new), year_end(year))
+    in_force = rules_in_force(old.union(new), year_end(year))
+    touched_parts = rules_for_parts(in_force.where("before <> after"), active_parts(parts))
     fitments = (
-        match(rules_for_parts(live, live.where("before <> after")), vehicles, ["part_number", "before", "after"])
+        match(rules_for_parts(in_force, touched_parts), vehicles, ["part_number", "before", "after"])
         .groupBy(*FITMENT_KEY)
         .agg(F.expr("bool_or(before) AS before"), F.expr("bool_or(after) AS after"))
     )

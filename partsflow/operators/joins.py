@@ -31,8 +31,8 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 def spread(rows: DataFrame, *columns: str, bytes_per_task: int = 2**20) -> DataFrame:
     """Repartition for work that costs far more than its bytes suggest, which Spark would pack too tightly."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, min(estimated_bytes(rows) // bytes_per_task, _shuffle_partitions(rows)))
-    return rows.repartition(tasks, *columns)
+    waves = min(estimated_bytes(rows) // bytes_per_task, _shuffle_partitions(rows)) // cores
+    return rows.repartition(cores * max(waves, 1), *columns)
 
 
 def join_on(
@@ -43,7 +43,7 @@ def join_on(
     This is also the join to use when ``right`` was grouped by ``keys`` and ``left`` may have a hot
     key. Adaptive execution only splits a skewed partition if both sides come straight from a
     shuffle. A plain join would reuse the grouping's partitions and prevent that; null-safe keys
-    are shuffled afresh.
+    are shuffled afresh. For the same reason, avoid two of these joins in a row on the same keys.
     """
     aliases = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))

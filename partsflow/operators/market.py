@@ -121,16 +121,17 @@ def market_potential(eligible: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def strict_market_potential(eligible: DataFrame, clean_rates: DataFrame) -> DataFrame:
-    """Like :func:`market_potential`, but each vehicle counts once and those without a rate are shown."""
-    return (
-        attach_rates(age_cohorts(eligible.where("is_current")), clean_rates)
-        .groupBy(*MARKET_PART)
-        .agg(
-            F.expr("sum(vehicles) AS eligible_vehicle_count"),
-            F.expr("sum(IF(annual_rate IS NULL, vehicles, 0)) AS unrated_vehicle_count"),
-            F.expr("coalesce(sum(vehicles * annual_rate), 0D) AS total_market_potential_qty"),
-        )
+def rated_once(eligible: DataFrame, rates: DataFrame) -> DataFrame:
+    """One row per eligible vehicle and part, rated at the vehicle's current age."""
+    return attach_rates(eligible.where("is_current").drop("fleet_rows", "is_current"), rates)
+
+
+def strict_market_potential(rated: DataFrame) -> DataFrame:
+    """Like :func:`market_potential`, but from :func:`rated_once`, and showing the vehicles without a rate."""
+    return rated.groupBy(*MARKET_PART).agg(
+        F.expr("count(*) AS eligible_vehicle_count"),
+        F.expr("count_if(annual_rate IS NULL) AS unrated_vehicle_count"),
+        F.expr("coalesce(sum(annual_rate), 0D) AS total_market_potential_qty"),
     )
 
 

@@ -94,9 +94,9 @@ def uncovered_ages(eligible: DataFrame, rates: DataFrame) -> DataFrame:
     return _explained(attach_rates(eligible, rates).where("band_count = 0"))
 
 
-def unrated_vehicles(eligible: DataFrame, rates: DataFrame) -> DataFrame:
-    """The eligible vehicles and parts without a rate at the vehicle's current age, with the ``reason``."""
-    return _explained(attach_rates(eligible.where("is_current"), rates).where("annual_rate IS NULL"))
+def unrated_vehicles(rated: DataFrame) -> DataFrame:
+    """The vehicles and parts for which the rate lookup found nothing, with the ``reason``."""
+    return _explained(rated.where("annual_rate IS NULL"))
 
 
 def _explained(unrated: DataFrame) -> DataFrame:

@@ -6,19 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partsflow.functions.dates import valid_between, valid_on, year_end
 from partsflow.operators.joins import join_on
-from partsflow.operators.market import (
-    MARKET_PART,
-    approved_claims,
-    attach_actuals,
-    eligible_fleet,
-    market_potential,
-    sales_in_year,
-)
+from partsflow.operators.market import MARKET_PART, approved_claims, attach_actuals, sales_in_year
 from partsflow.operators.market_reports import with_prior_year_share
-from partsflow.operators.matching import FITMENT_KEY, active_parts, match, rules_for_parts
-from partsflow.plans.sizing import year_potential
+from partsflow.operators.market_years import potential_by_year
+from partsflow.plans.sizing import MATCH_SOURCES, year_potential
 from partsflow.session import side_by_side
 from partsflow.sources.incremental import KeyedTable, PartitionedTable
 from partsflow.sources.inputs import Sources
@@ -29,9 +21,6 @@ from partsflow.sources.warehouse import Warehouse
 YEARS_TABLE = "gold_market_potential_share_by_year"
 RESTATED_TABLE = "gold_market_potential_share_restated"
 
-# Enough to keep a cluster busy, and few enough that a stop loses little.
-YEARS_AT_ONCE = 3
-
 _ACTUALS = ("warranty_claims", "commercial_sales")
 
 
@@ -47,30 +36,17 @@ def backfill_years(
     table = PartitionedTable(warehouse, YEARS_TABLE, MARKET_METRICS, "reporting_year", "int")
     years = [year for year in range(first_year, last_year + 1) if redo or not table.has(year)]
     if years:
-        fleet, rates, claims, sales = sources.fleet, sources.rates, sources.claims, sources.sales
-        fitments = materialize(_fitments_by_year(sources, years))
+        *inputs, claims, sales = sources.tables(*MATCH_SOURCES, "fleet", "replacement_rates", *_ACTUALS)
+        potential = materialize(potential_by_year(*inputs, years))
 
         def store(year: int) -> None:
-            eligible = eligible_fleet(fitments.where(f"fits_{year}").select(*FITMENT_KEY), fleet, year)
-            table.replace(year, attach_actuals(market_potential(eligible, rates), claims, sales, year))
+            table.replace(year, attach_actuals(potential.where(F.col("reporting_year") == year), claims, sales, year))
 
-        side_by_side(warehouse.spark, *[partial(store, year) for year in years], at_once=YEARS_AT_ONCE)
+        side_by_side(warehouse.spark, *[partial(store, year) for year in years])
     stored = table.read().select(*MARKET_METRICS.names)
     return with_prior_year_share(stored).where(F.col("reporting_year").between(first_year, last_year))
 
 
-def _fitments_by_year(sources: Sources, years: list[int]) -> DataFrame:
-    """The fitments of all the years from one match, with a flag ``fits_<year>`` for each."""
-    flags = {f"fits_{year}": valid_on(year_end(year)) for year in years}
-    in_range = sources.rules.where(valid_between(year_end(min(years)), year_end(max(years))))
-    rules = rules_for_parts(in_range, active_parts(sources.parts)).withColumns(flags)
-    return (
-        match(rules, sources.vehicles, ["part_number", *flags])
-        .groupBy(*FITMENT_KEY)
-        .agg(*[F.bool_or(flag).alias(flag) for flag in flags])
-    )
-
-
 def restated_table(warehouse: Warehouse, year: int) -> KeyedTable:
     return KeyedTable(warehouse, f"{RESTATED_TABLE}_{year}", MARKET_METRICS, MARKET_PART)
 

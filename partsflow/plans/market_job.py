@@ -5,7 +5,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partsflow.functions.dates import year_end
@@ -13,7 +13,7 @@ from partsflow.operators.market import calculate_market_metrics
 from partsflow.operators.market_reports import top_potential
 from partsflow.operators.matching import resolve_applicability, rules_for_parts
 from partsflow.operators.reconciliation import Sample, bounded_sample, reconcile_matchers, require_agreement
-from partsflow.plans.sizing import MATCH_SOURCES, year_metrics
+from partsflow.plans.sizing import MATCH_SOURCES, year_matches, year_metrics
 from partsflow.session import side_by_side
 from partsflow.sources import demo
 from partsflow.sources.inputs import Sources
@@ -82,16 +82,25 @@ def publish_applicability(
     return warehouse.overwrite(APPLICABILITY_TABLE, matches)
 
 
+def _publish_copies(sources: Sources, warehouse: Warehouse) -> None:
+    warehouse.overwrite_all(dict(zip(SOURCE_COPIES, sources.tables(*SOURCE_COPIES.values()))))
+
+
+def _publish_metrics(warehouse: Warehouse, year: int) -> None:
+    """Gold is computed from the stored layers below it, so that they always agree."""
+    inputs = (APPLICABILITY_TABLE, "bronze_fleet", "silver_replacement_rates", "silver_claims", "silver_sales")
+    warehouse.overwrite(METRICS_TABLE, calculate_market_metrics(*map(warehouse.read, inputs), year))
+
+
 def publish_layers(sources: Sources, warehouse: Warehouse, year: int = REPORTING_YEAR) -> None:
-    """Overwrite the nine tables. Gold is computed from the stored layers below it, so they always agree."""
-    copies = dict(zip(SOURCE_COPIES, sources.tables(*SOURCE_COPIES.values())))
-    applicability, stored = side_by_side(
+    """Overwrite the nine tables, once every source has been found with its columns."""
+    sources.tables(*SOURCE_COPIES.values())
+    side_by_side(
         warehouse.spark,
         lambda: publish_applicability(sources, warehouse, year_end(year)),
-        lambda: warehouse.overwrite_all(copies),
+        lambda: _publish_copies(sources, warehouse),
     )
-    inputs = [stored[table] for table in ("bronze_fleet", "silver_replacement_rates", "silver_claims", "silver_sales")]
-    warehouse.overwrite(METRICS_TABLE, calculate_market_metrics(applicability, *inputs, year))
+    _publish_metrics(warehouse, year)
 
 
 def audit_layers(warehouse: Warehouse) -> DataFrame:
@@ -111,30 +120,7 @@ def run_market_job(
     reconciliation = require_agreement(reconcile_sample(sources, year_end(year)))
     if write:
         publish_layers(sources, warehouse, year)
-        applicability, metrics = warehouse.read(APPLICABILITY_TABLE), warehouse.read(METRICS_TABLE)
-        row_counts = dict(warehouse.row_counts(LAYER_TABLES).collect())
-    else:
-        applicability = resolve_applicability(*sources.tables(*MATCH_SOURCES), year_end(year))
-        metrics, row_counts = year_metrics(sources, year), {}
-    summary = {
-        "status": "success",
-        "reporting_year": year,
-        "target_schema": str(warehouse),
-        "tables_written": write,
-        "reconciliation": reconciliation,
-        "row_counts": row_counts,
-    }
-    run = MarketRun(applicability, metrics, summary)
-    log.info(run.summary_json())
-    return run
-
-
-def demo_sources(spark: SparkSession, vehicle_count: int, part_count: int, year: int = REPORTING_YEAR) -> Sources:
-    """Invented sources, with claims and sales drawn from their own matches."""
-    tables = demo.build_synthetic_sources(spark, vehicle_count, part_count)
-    matches = resolve_applicability(tables["parts_master"], tables["vehicles"], tables["fitment_rules"], year_end(year))
-    claims, sales = demo.sample_claims(matches, year), demo.sample_sales(matches, year)
-    return Sources.of(spark, **tables, warranty_claims=claims, commercial_sales=sales)
+    return _finished_run(sources, warehouse, year, write, reconciliation)
 
 
 def run_demo_job(
@@ -144,5 +130,32 @@ def run_demo_job(
     year: int = REPORTING_YEAR,
     write: bool = False,
 ) -> MarketRun:
-    """The market job on invented sources of the given size."""
-    return run_market_job(demo_sources(warehouse.spark, vehicle_count, part_count, year), warehouse, year, write)
+    """The market job on invented sources of the given size, with claims and sales drawn from its own matches."""
+    sources = Sources.of(warehouse.spark, **demo.build_synthetic_sources(warehouse.spark, vehicle_count, part_count))
+    reconciliation = require_agreement(reconcile_sample(sources, year_end(year)))
+    matches = publish_applicability(sources, warehouse, year_end(year)) if write else year_matches(sources, year)
+    sources = sources.with_tables(
+        warranty_claims=demo.sample_claims(matches, year), commercial_sales=demo.sample_sales(matches, year)
+    )
+    if write:
+        _publish_copies(sources, warehouse)
+        _publish_metrics(warehouse, year)
+    return _finished_run(sources, warehouse, year, write, reconciliation)
+
+
+def _finished_run(sources: Sources, warehouse: Warehouse, year: int, written: bool, reconciliation: dict) -> MarketRun:
+    """Read back what was published, or else leave the results to be computed on use, and log the summary."""
+    summary = {
+        "status": "success",
+        "reporting_year": year,
+        "target_schema": str(warehouse),
+        "tables_written": written,
+        "reconciliation": reconciliation,
+        "row_counts": dict(warehouse.row_counts(LAYER_TABLES).collect()) if written else {},
+    }
+    if written:
+        run = MarketRun(warehouse.read(APPLICABILITY_TABLE), warehouse.read(METRICS_TABLE), summary)
+    else:
+        run = MarketRun(year_matches(sources, year), year_metrics(sources, year), summary)
+    log.info(run.summary_json())
+    return run

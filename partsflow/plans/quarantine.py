@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from partsflow.operators import market, quality
 from partsflow.plans.sizing import year_eligible
-from partsflow.session import side_by_side
 from partsflow.sources.inputs import Sources
 from partsflow.sources.scratch import materialize
 from partsflow.sources.warehouse import Warehouse
@@ -32,14 +31,11 @@ def quarantine_uncovered_ages(sources: Sources, warehouse: Warehouse, year: int)
 
 def publish_strict_metrics(sources: Sources, warehouse: Warehouse, year: int) -> DataFrame:
     """Potential and share with each vehicle counted once and only clean rates applied."""
-    eligible, _ = side_by_side(
-        warehouse.spark,
-        lambda: materialize(year_eligible(sources, year).where("is_current")),
-        lambda: quarantine_overlapping_rates(sources, warehouse),
-    )
-    clean = warehouse.read(CLEAN_RATES_TABLE)
+    eligible = year_eligible(sources, year)
+    quarantine_overlapping_rates(sources, warehouse)
+    rated = materialize(market.rated_once(eligible, warehouse.read(CLEAN_RATES_TABLE)))
     tables = {
-        UNRATED_VEHICLES_TABLE: quality.unrated_vehicles(eligible, clean),
-        STRICT_METRICS_TABLE: market.attach_sales(market.strict_market_potential(eligible, clean), sources.sales, year),
+        UNRATED_VEHICLES_TABLE: quality.unrated_vehicles(rated),
+        STRICT_METRICS_TABLE: market.attach_sales(market.strict_market_potential(rated), sources.sales, year),
     }
     return warehouse.overwrite_all(tables)[STRICT_METRICS_TABLE]

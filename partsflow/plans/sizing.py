@@ -18,6 +18,10 @@ def year_rules(sources: Sources, year: int) -> DataFrame:
     return matching.live_rules(*sources.tables("parts_master", "fitment_rules"), year_end(year))
 
 
+def year_matches(sources: Sources, year: int, broadcast_rules: bool = False) -> DataFrame:
+    return matching.resolve_applicability(*sources.tables(*MATCH_SOURCES), year_end(year), broadcast_rules)
+
+
 def year_fitments(sources: Sources, year: int) -> DataFrame:
     return matching.resolve_fitments(*sources.tables(*MATCH_SOURCES), year_end(year))
 

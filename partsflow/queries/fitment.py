@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from partsflow.functions.dates import year_end
-from partsflow.operators import applicability, matching, reconciliation, rule_analysis
+from partsflow.operators import applicability, reconciliation, rule_analysis
 from partsflow.plans import market_job
-from partsflow.plans.sizing import year_rules
+from partsflow.plans.sizing import year_matches, year_rules
 from partsflow.queries import AS_OF, YEAR
 from partsflow.sources.inputs import Sources
 from partsflow.sources.warehouse import Warehouse
@@ -30,7 +30,7 @@ def reconcile_matchers(spark: SparkSession, folder: str) -> DataFrame:
 def candidate_reduction(spark: SparkSession, folder: str) -> DataFrame:
     """How few of all vehicle and part pairs fit."""
     sources = Sources.in_folder(spark, folder)
-    matches = matching.resolve_applicability(sources.parts, sources.vehicles, sources.rules, AS_OF)
+    matches = year_matches(sources, YEAR)
     return reconciliation.candidate_reduction(sources.parts, sources.vehicles, matches)
 
 

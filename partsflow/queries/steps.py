@@ -2,21 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partsflow.functions.dates import year_end
 from partsflow.functions.fitment import LANES
 from partsflow.operators import market, matching, reconciliation
 from partsflow.plans import sizing
-from partsflow.plans.sizing import MATCH_SOURCES
 from partsflow.queries import AS_OF, YEAR
 from partsflow.queries.upkeep import with_option_codes
 from partsflow.sources import demo
 from partsflow.sources.inputs import Sources
 
 
-def _matches(sources: Sources, year: int = YEAR, broadcast_rules: bool = False) -> DataFrame:
-    return matching.resolve_applicability(*sources.tables(*MATCH_SOURCES), year_end(year), broadcast_rules)
-
-
 def _lane(sources: Sources, lane: str) -> DataFrame:
     return matching.match_lane(sizing.year_rules(sources, YEAR), sources.vehicles, lane)
 
@@ -73,13 +67,13 @@ def union_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def applicability_broadcast(spark: SparkSession, folder: str) -> DataFrame:
     """All matches, with the rules flagged as small."""
-    return _matches(Sources.in_folder(spark, folder), broadcast_rules=True)
+    return sizing.year_matches(Sources.in_folder(spark, folder), YEAR, broadcast_rules=True)
 
 
 def match_differences(spark: SparkSession, folder: str) -> DataFrame:
     """The match keys that only last year end (left) or only this one (right) has."""
     sources = Sources.in_folder(spark, folder)
-    return reconciliation.match_differences(_matches(sources, YEAR - 1), _matches(sources))
+    return reconciliation.match_differences(sizing.year_matches(sources, YEAR - 1), sizing.year_matches(sources, YEAR))
 
 
 def candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,9 +134,9 @@ def rate_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Stand-in claims for a repeatable sample of the fitments."""
-    return demo.sample_claims(_matches(Sources.in_folder(spark, folder)), YEAR)
+    return demo.sample_claims(sizing.year_matches(Sources.in_folder(spark, folder), YEAR), YEAR)
 
 
 def sample_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Stand-in sales for a repeatable sample of the fitments."""
-    return demo.sample_sales(_matches(Sources.in_folder(spark, folder)), YEAR)
+    return demo.sample_sales(sizing.year_matches(Sources.in_folder(spark, folder), YEAR), YEAR)
