@@ -52,6 +52,9 @@ class Jobs:
         options = self.options
         return Warehouse(self.spark, options.catalog, options.schema, options.location, options.format)
 
+    def _published(self, table: str) -> DataFrame | None:
+        return self.warehouse.read(table) if self.options.from_published else None
+
     def market(self) -> dict:
         """Match, check the matcher, size the market and publish the nine layer tables."""
         options = self.options
@@ -104,7 +107,8 @@ class Jobs:
     def restate(self) -> dict:
         """Restate a closed year for the lines that were loaded after the close."""
         sources, year, closed_at = self.sources, self.options.year, self.options.closed_at
-        closed = market_history.close_year(sources, self.warehouse, year, closed_at)
+        published = self._published(market_job.METRICS_TABLE)
+        closed = market_history.close_year(sources, self.warehouse, year, closed_at, published)
         return _rows(market_history.restate_late_actuals(sources, closed, year, closed_at))
 
     def demand(self) -> dict:
@@ -131,7 +135,8 @@ class Jobs:
 
     def refresh(self) -> dict:
         """Update the stored matches for the rule and vehicle changes."""
-        return _rows(upkeep.refresh_applicability(self.sources, self.warehouse, self.options.as_of))
+        published = self._published(market_job.APPLICABILITY_TABLE)
+        return _rows(upkeep.refresh_applicability(self.sources, self.warehouse, self.options.as_of, published))
 
     def stream(self) -> dict:
         """Keep a table current as files are added to a source."""
@@ -184,7 +189,7 @@ def _instant(text: str) -> datetime:
 
 
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    groups = ("folder", "sources", "target", "year", "day", "run")
+    groups = ("folder", "sources", "target", "year", "day", "run", "start")
     shared = {name: argparse.ArgumentParser(add_help=False) for name in groups}
     folder_help = "folder that holds <table>.parquet for each source"
     shared["folder"].add_argument("--sources", required=True, help=folder_help)
@@ -199,6 +204,9 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     shared["day"].add_argument("--as-of", type=date.fromisoformat, default=year_end(market_job.REPORTING_YEAR))
     shared["run"].add_argument("--write", action="store_true", help="publish the tables; off by default")
     shared["run"].add_argument("--show", type=int, default=0, metavar="N", help="print the N rows with most potential")
+    shared["start"].add_argument(
+        "--from-published", action="store_true", help="start from the market job's table instead of rebuilding it"
+    )
     return shared
 
 
@@ -232,7 +240,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--years", type=int, nargs=2, required=True, metavar=("FIRST", "LAST"))
     options.add_argument("--redo", action="store_true", help="build finished years again")
 
-    options = command(Jobs.restate, "sources", "target", "year")
+    options = command(Jobs.restate, "sources", "target", "year", "start")
     options.add_argument("--closed-at", type=_instant, required=True, help="ISO time of the close; UTC unless it says")
 
     command(Jobs.demand, "sources", "target")
@@ -251,7 +259,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("table", choices=list(_MERGES))
     options.add_argument("--batches", type=int, default=upkeep.BATCHES)
 
-    command(Jobs.refresh, "sources", "target", "day")
+    command(Jobs.refresh, "sources", "target", "day", "start")
 
     options = command(Jobs.stream, "folder", "target", "year")
     options.add_argument("table", choices=list(_STREAMED_SOURCES))

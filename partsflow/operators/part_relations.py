@@ -89,8 +89,9 @@ def similar_fitment_parts(fitments: DataFrame) -> DataFrame:
     identical = sets.selectExpr(
         "set_id AS set_id_a", "set_id AS set_id_b", "size AS shared_vehicles", "1D AS similarity"
     )
-    alike = identical.union(materialize(_measured(materialize(_proposed_pairs(sets)), fits)))
-    # Both joins emit exactly the rows asked for, which for a large family of parts are many.
+    proposed = materialize(_proposed_pairs(sets))
+    alike = identical.union(materialize(_measured(proposed, fits)))
+    # Only here do pairs of sets become pairs of parts, which for a large family of copies are many.
     with_first = tiled_join(alike, parts.selectExpr("set_id AS set_id_a", "part_number AS one"), ["set_id_a"])
     return (
         tiled_join(with_first, parts.selectExpr("set_id AS set_id_b", "part_number AS other"), ["set_id_b"])
@@ -102,7 +103,9 @@ def similar_fitment_parts(fitments: DataFrame) -> DataFrame:
 def _proposed_pairs(sets: DataFrame) -> DataFrame:
     """The pairs of distinct sets that share a band, and whose sizes and signatures leave them a chance."""
     band = f"xxhash64(band, slice(signature, band * {HASHES_PER_BAND} + 1, {HASHES_PER_BAND}))"
-    bands = sets.selectExpr("*", f"explode(sequence(0, {BANDS - 1})) AS band")
+    # A set that falls below the threshold by gaining one vehicle can only resemble its own copies.
+    comparable = sets.where(f"size / (size + 1) >= {MIN_SIMILARITY}")
+    bands = comparable.selectExpr("*", f"explode(sequence(0, {BANDS - 1})) AS band")
     buckets = bands.selectExpr("set_id", "size", f"{band} AS bucket")
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:

@@ -10,7 +10,7 @@ from partsflow.operators.joins import join_on
 from partsflow.operators.market import MARKET_PART, approved_claims, attach_actuals, sales_in_year
 from partsflow.operators.market_reports import with_prior_year_share
 from partsflow.operators.market_years import potential_by_year
-from partsflow.plans.sizing import MATCH_SOURCES, year_potential
+from partsflow.plans.sizing import ACTUAL_SOURCES, POTENTIAL_SOURCES, year_potential
 from partsflow.session import side_by_side
 from partsflow.sources.incremental import KeyedTable, PartitionedTable
 from partsflow.sources.inputs import Sources
@@ -21,8 +21,6 @@ from partsflow.sources.warehouse import Warehouse
 YEARS_TABLE = "gold_market_potential_share_by_year"
 RESTATED_TABLE = "gold_market_potential_share_restated"
 
-_ACTUALS = ("warranty_claims", "commercial_sales")
-
 
 def backfill_years(
     sources: Sources, warehouse: Warehouse, first_year: int, last_year: int, redo: bool = False
@@ -36,7 +34,7 @@ def backfill_years(
     table = PartitionedTable(warehouse, YEARS_TABLE, MARKET_METRICS, "reporting_year", "int")
     years = [year for year in range(first_year, last_year + 1) if redo or not table.has(year)]
     if years:
-        *inputs, claims, sales = sources.tables(*MATCH_SOURCES, "fleet", "replacement_rates", *_ACTUALS)
+        *inputs, claims, sales = sources.tables(*POTENTIAL_SOURCES, *ACTUAL_SOURCES)
         potential = materialize(potential_by_year(*inputs, years))
 
         def store(year: int) -> None:
@@ -47,15 +45,22 @@ def backfill_years(
     return with_prior_year_share(stored).where(F.col("reporting_year").between(first_year, last_year))
 
 
-def restated_table(warehouse: Warehouse, year: int) -> KeyedTable:
-    return KeyedTable(warehouse, f"{RESTATED_TABLE}_{year}", MARKET_METRICS, MARKET_PART)
-
+def close_year(
+    sources: Sources, warehouse: Warehouse, year: int, closed_at: datetime, published: DataFrame | None = None
+) -> KeyedTable:
+    """Keep the year's metrics as they stood at the close, unless that was done before.
 
-def close_year(sources: Sources, warehouse: Warehouse, year: int, closed_at: datetime) -> KeyedTable:
-    """Store the metrics from the lines loaded before ``closed_at``, unless the year is closed already."""
-    table = restated_table(warehouse, year)
-    if table.last_batch() is None:
-        claims, sales = (_loaded(sources, name).where(F.col("loaded_at") < closed_at) for name in _ACTUALS)
+    They are the ``published`` gold rows if given, or else rebuilt from the lines loaded before ``closed_at``.
+    """
+    table = KeyedTable(warehouse, f"{RESTATED_TABLE}_{year}", MARKET_METRICS, MARKET_PART)
+    if table.last_batch() is not None:
+        return table
+    if published is not None:
+        if not published.where(F.col("reporting_year") != year).isEmpty():
+            raise ValueError(f"The published metrics are not those of {year}")
+        table.seed(published)
+    else:
+        claims, sales = (_loaded(sources, name).where(F.col("loaded_at") < closed_at) for name in ACTUAL_SOURCES)
         table.seed(attach_actuals(year_potential(sources, year), claims, sales, year))
     return table
 
@@ -71,7 +76,7 @@ def restate_late_actuals(sources: Sources, table: KeyedTable, year: int, closed_
     Potential is kept as stored, so nothing is matched again. Claims and sales of the affected rows
     are summed afresh rather than added to, so a rerun counts no line twice.
     """
-    claims, sales = (_loaded(sources, name) for name in _ACTUALS)
+    claims, sales = (_loaded(sources, name) for name in ACTUAL_SOURCES)
     lines = approved_claims(claims, year).unionByName(sales_in_year(sales, year), allowMissingColumns=True)
     late = lines.where(F.col("loaded_at") >= closed_at).groupBy(*MARKET_PART).agg(F.count("*").alias("late_rows"))
     closed = join_on(table.seeded(), late, MARKET_PART)

@@ -7,8 +7,10 @@ from partsflow.operators import market, matching, sketches
 from partsflow.sources.inputs import Sources
 from partsflow.sources.warehouse import Warehouse
 
-# In the order in which the matchers take them.
+# In the order in which the operators take them. Opening a step's sources together saves waiting for each in turn.
 MATCH_SOURCES = ("parts_master", "vehicles", "fitment_rules")
+POTENTIAL_SOURCES = (*MATCH_SOURCES, "fleet", "replacement_rates")
+ACTUAL_SOURCES = ("warranty_claims", "commercial_sales")
 
 SKETCH_TABLE = "gold_eligible_vehicle_sketches"
 
@@ -31,11 +33,13 @@ def year_eligible(sources: Sources, year: int) -> DataFrame:
 
 
 def year_potential(sources: Sources, year: int) -> DataFrame:
-    return market.market_potential(year_eligible(sources, year), sources.rates)
+    *_, rates = sources.tables(*POTENTIAL_SOURCES)
+    return market.market_potential(year_eligible(sources, year), rates)
 
 
 def year_metrics(sources: Sources, year: int) -> DataFrame:
-    return market.attach_actuals(year_potential(sources, year), sources.claims, sources.sales, year)
+    *_, claims, sales = sources.tables(*POTENTIAL_SOURCES, *ACTUAL_SOURCES)
+    return market.attach_actuals(year_potential(sources, year), claims, sales, year)
 
 
 def operating_matches(sources: Sources, year: int, vehicle_columns: tuple[str, ...] = ("vin",)) -> DataFrame:

@@ -139,15 +139,17 @@ def record_rule_history(sources: Sources, warehouse: Warehouse, batches: int = B
     return rule_history_table(warehouse).absorb_all(sources.rule_changes, F.col("change_id"), batches)
 
 
-def refresh_applicability(sources: Sources, warehouse: Warehouse, as_of_date: date) -> DataFrame:
+def refresh_applicability(
+    sources: Sources, warehouse: Warehouse, as_of_date: date, published: DataFrame | None = None
+) -> DataFrame:
     """Update the stored matches for the two change logs, and return the matches added and removed.
 
-    A new table starts from the matches of the snapshots. Changes are found by comparing with what
-    is stored, so a rerun finds none.
+    A new table starts from the matches of the snapshots on that day, which are resolved unless they
+    are given as ``published``. Changes are found by comparing with what is stored, so a rerun finds none.
     """
     matches = resolve_applicability(sources.parts, sources.vehicles, sources.rules, as_of_date)
     table = KeyedTable(warehouse, f"{APPLICABILITY_TABLE}_{as_of_date:%Y%m%d}", matches.schema, MATCH_KEY)
-    table.seed(matches)
+    table.seed(matches if published is None else published)
     rules = changes.revise(sources.rules, sources.rule_changes, RULE_KEY)
     vehicles = changes.revise(sources.vehicles, sources.vehicle_changes, VEHICLE_KEY)
     delta = changes.applicability_changes(table.current(), sources.parts, vehicles, rules, as_of_date)

@@ -11,7 +11,7 @@ from partsflow.sources.inputs import Sources
 from partsflow.sources.scratch import materialize
 from partsflow.sources.warehouse import Warehouse
 
-# A held-out year to judge a model by, and the year to come.
+# A held-out year to score a model on, and the year to come.
 BACKTEST_AND_FUTURE = (DEFAULT_SETTINGS.backtest, 0)
 
 

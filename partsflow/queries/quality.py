@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from partsflow.operators import quality
 from partsflow.plans import quarantine
 from partsflow.queries import YEAR
-from partsflow.sources.inputs import Sources
+from partsflow.sources.inputs import Sources, read_stored
 from partsflow.sources.warehouse import Warehouse
 
 
 def contract_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of each source that break its grain or its row checks."""
-    sources = Sources.in_folder(spark, folder)
-    return reduce(DataFrame.union, [quality.contract_violations(sources.table(name), name) for name in quality.GRAINS])
+    """The rows of each source that break its grain or its row checks. Stored types must be the declared ones."""
+    checks = [quality.contract_violations(read_stored(spark, folder, table), table) for table in quality.GRAINS]
+    return reduce(DataFrame.union, checks)
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:

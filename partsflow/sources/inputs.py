@@ -3,32 +3,47 @@
 from collections.abc import Callable
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from partsflow.session import side_by_side
-from partsflow.sources.schemas import SCHEMAS, checked_schema, require_columns
+from partsflow.sources.schemas import SCHEMAS, conformed, require_columns
 
 
-def _conformed(rows: DataFrame, table: str) -> DataFrame:
-    declared = checked_schema(rows, table)
-    return rows if rows.schema == declared else rows.select(*declared.names)
+def read_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """``<folder>/<table>.parquet`` as it is stored, whether one file or a folder of files."""
+    return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read ``<folder>/<table>.parquet``, which may be one file or a folder of files.
+def _reading_schema(spark: SparkSession, folder: str, table: str) -> StructType:
+    """The declared schema, once the files are found to hold it: Parquet would read a missing column as nulls.
 
-    The stored schema is checked first, since Parquet would read a missing column as nulls.
+    A column that needs converting keeps its stored type here.
     """
-    path = f"{folder}/{table}.parquet"
-    return spark.read.schema(checked_schema(spark.read.parquet(path), table)).parquet(path)
+    stored = read_stored(spark, folder, table)
+    return StructType([stored.schema[column] for column in conformed(stored, table).columns])
+
+
+def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table in its declared schema."""
+    reader = spark.read.schema(_reading_schema(spark, folder, table))
+    return conformed(reader.parquet(f"{folder}/{table}.parquet"), table)
 
 
 def stream_source(spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int = 2**36) -> DataFrame:
-    """The same table as a stream, which picks up files as they are added to it."""
-    require_columns(read_source(spark, folder, table), table, SCHEMAS[table].names)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_bytes_per_batch)
+    """A table as a stream in its declared schema, which picks up files as they are added. It may have none yet."""
+    try:
+        schema = _reading_schema(spark, folder, table)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        schema = SCHEMAS[table]
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_batch)
     # A stream only accepts a single file through a glob, which serves a folder just as well.
-    return reader.parquet(f"{folder}/{{{table}.parquet}}")
+    stream = reader.parquet(f"{folder}/{{{table}.parquet}}")
+    require_columns(stream, table, SCHEMAS[table].names)
+    return conformed(stream, table)
 
 
 def _source(table: str) -> property:
@@ -50,15 +65,15 @@ class Sources:
     @classmethod
     def in_schema(cls, spark: SparkSession, schema: str) -> "Sources":
         """The catalog tables ``<schema>.<table>``."""
-        return cls(spark, lambda table: _conformed(spark.table(f"{schema}.{table}"), table))
+        return cls(spark, lambda table: conformed(spark.table(f"{schema}.{table}"), table))
 
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> "Sources":
-        return cls(spark, lambda table: _conformed(tables[table], table))
+        return cls(spark, lambda table: conformed(tables[table], table))
 
     def with_tables(self, **tables: DataFrame) -> "Sources":
         """These sources with some tables added or replaced."""
-        return Sources(self.spark, lambda name: _conformed(tables[name], name) if name in tables else self.table(name))
+        return Sources(self.spark, lambda name: conformed(tables[name], name) if name in tables else self.table(name))
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -98,6 +99,17 @@ RULE_HISTORY = T.StructType(
 # Only the jobs that follow arrivals need the load time, and they ask for it themselves.
 OPTIONAL_COLUMNS = {"loaded_at"}
 
+_WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
+
+# How a column of another type becomes the declared one, where that keeps its meaning. Times are UTC.
+CONVERSIONS = {
+    **{(stored, "int"): "int({})" for stored in _WHOLE_NUMBERS},
+    **{(stored, "bigint"): "bigint({})" for stored in _WHOLE_NUMBERS},
+    **{(stored, "double"): "double({})" for stored in (*_WHOLE_NUMBERS, "float", "decimal")},
+    ("date", "timestamp"): "timestamp_seconds(unix_date({}) * 86400L)",
+    ("timestamp_ntz", "timestamp"): "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', {}))",
+}
+
 
 class SchemaError(ValueError):
     """A table lacks a required column or holds it with the wrong type."""
@@ -123,3 +135,14 @@ def checked_schema(rows: DataFrame, table: str) -> T.StructType:
         if found[field.name] != declared:
             raise SchemaError(f"{table}.{field.name} must be {declared}, but is {found[field.name]}")
     return T.StructType(fields)
+
+
+def conformed(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` in the declared schema of ``table``. A column that is missing or cannot be converted raises."""
+    stored = {name: kind.partition("(")[0] for name, kind in rows.dtypes}
+    for field in SCHEMAS[table]:
+        found, declared = stored.get(field.name), field.dataType.simpleString()
+        if found != declared and (found, declared) in CONVERSIONS:
+            rows = rows.withColumn(field.name, F.expr(CONVERSIONS[found, declared].format(field.name)))
+    schema = checked_schema(rows, table)
+    return rows if rows.columns == schema.names else rows.select(*schema.names)

@@ -41,7 +41,10 @@ def write_tables(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow(SCHEMAS[name], rows), table / f"{len(list(table.iterdir()))}.parquet")
+        # A running stream must never see a file that is half written.
+        unfinished, number = table / "_unfinished", len(list(table.iterdir()))
+        pq.write_table(_arrow(SCHEMAS[name], rows), unfinished)
+        unfinished.rename(table / f"{number}.parquet")
     return str(folder)
 
 

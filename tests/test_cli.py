@@ -3,7 +3,7 @@ import json
 import pytest
 
 from partsflow import cli
-from tests.tables import rule, write_tables
+from tests.tables import YEAR_END, rule, utc, write_tables
 from tests.worked_example import TABLES
 
 
@@ -45,3 +45,39 @@ def test_jobs_that_need_knowledge_from_outside(run, tmp_path_factory):
     folder = write_tables(tmp_path_factory.mktemp("sources"), TABLES | outside)
     assert run("audit", "--sources", folder)["rows"] == 1
     assert run("exclusions", "--sources", folder)["rows"] == 8
+
+
+@pytest.mark.parametrize(
+    ("arguments", "expected"),
+    [
+        (["applicability", "--as-of", "2025-12-30", "--small-rules"], {"rows": 11}),
+        (["reconcile"], {"optimized_match_count": 8}),
+        (["strict"], {"rows": 4, "uncovered": 4}),
+        (["sketches"], {"rows": 4}),
+        (["backfill", "--years", "2025", "2025"], {"rows": 4}),
+        (["restate", "--closed-at", "2026-01-01"], {"rows": 3}),
+        (["merge", "claims", "--batches", "1"], {"rows": 3}),
+        (["stream", "demand"], {"rows": 4}),
+    ],
+    ids=lambda value: value[0] if isinstance(value, list) else "",
+)
+def test_jobs_on_the_worked_example(run, tmp_path_factory, arguments, expected):
+    summary = run(*arguments, "--sources", write_tables(tmp_path_factory.mktemp("sources"), TABLES))
+    assert expected.items() <= summary.items()
+
+
+def test_updates_can_start_from_the_published_tables(run, warehouse, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("sources")
+    sources = ("--sources", write_tables(folder, TABLES))
+    run("market", *sources, "--write")
+    since = {
+        "commercial_sales": [("SL9", "DE", "P5", YEAR_END, 1.0, utc(2026, 2, 1))],
+        "rule_changes": [(1, utc(2026, 2, 1), "DELETE", *rule("X3", "P2"))],
+        "vehicle_changes": [],
+    }
+    write_tables(folder, since)
+    with pytest.raises(ValueError, match="not those of 2024"):
+        run("restate", *sources, "--from-published", "--closed-at", "2025-01-10", "--year", "2024")
+    assert run("restate", *sources, "--from-published", "--closed-at", "2026-01-10")["rows"] == 1
+    assert run("refresh", *sources, "--from-published")["rows"] == 1
+    assert warehouse.read("current_parts_applicability_20251231").count() == 7

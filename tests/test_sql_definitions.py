@@ -8,6 +8,8 @@ import pytest
 from partsflow.cli import QUERY_MODULES, all_queries
 from partsflow.session import side_by_side
 from tests.comparison import assert_matches_sql
+from tests.messy import messy_tables
+from tests.tables import write_tables
 
 
 def definitions(module) -> dict[str, str]:
@@ -16,11 +18,7 @@ def definitions(module) -> dict[str, str]:
     return {name: getattr(sql, name.upper()) for name in names if hasattr(sql, name.upper())}
 
 
-@pytest.mark.parametrize("module", QUERY_MODULES, ids=lambda module: module.__name__.rpartition(".")[2])
-@pytest.mark.parametrize("tables", ["small_folder", "messy_folder"])
-def test_queries_match_their_sql(spark, request, tables, module):
-    folder = request.getfixturevalue(tables)
-
+def assert_module_matches_its_sql(spark, module, folder: str) -> None:
     def difference(name: str, sql: str) -> str | None:
         try:
             assert_matches_sql(getattr(module, name)(spark, folder), sql, folder)
@@ -31,3 +29,18 @@ def test_queries_match_their_sql(spark, request, tables, module):
     checks = [partial(difference, name, sql) for name, sql in definitions(module).items()]
     assert checks
     assert [found for found in side_by_side(spark, *checks) if found] == []
+
+
+each_module = pytest.mark.parametrize("module", QUERY_MODULES, ids=lambda module: module.__name__.rpartition(".")[2])
+
+
+@each_module
+@pytest.mark.parametrize("tables", ["small_folder", "messy_folder"])
+def test_queries_match_their_sql(spark, request, tables, module):
+    assert_module_matches_its_sql(spark, module, request.getfixturevalue(tables))
+
+
+@each_module
+def test_plans_for_large_tables_give_the_same_rows(spark, configure, tmp_path, module):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.ansi.enabled": "false"})
+    assert_module_matches_its_sql(spark, module, write_tables(tmp_path, messy_tables(seed=2)))

@@ -4,11 +4,12 @@ from types import SimpleNamespace
 import pytest
 
 from partsflow import Sources, Warehouse
+from partsflow.operators.quality import contract_violations
 from partsflow.sources import scratch
 from partsflow.sources.incremental import KeyedTable, PartitionedTable
 from partsflow.sources.schemas import SchemaError
 from tests.comparison import assert_same_rows
-from tests.tables import frame
+from tests.tables import frame, utc
 from tests.worked_example import TABLES
 
 COLUMNS = "name string, value int"
@@ -108,6 +109,17 @@ def test_sources_are_held_to_their_schema(spark, warehouse, tmp_path):
     assert_same_rows(Sources.in_schema(spark, str(warehouse)).sales, sales.drop("loaded_at"))
 
 
+def test_types_with_the_same_meaning_are_converted(spark):
+    declared = frame(spark, "demand_history", [("a", utc(2025, 3, 31), 2.0)])
+    for month, quantity in (("DATE'2025-03-31'", "2"), ("TIMESTAMP_NTZ'2025-03-31 00:00'", "2.0BD")):
+        stored = spark.sql(f"SELECT {quantity} AS y_demand, 'a' AS series_id, {month} AS ds")
+        history = Sources.of(spark, demand_history=stored).history
+        assert history.dtypes == declared.dtypes
+        assert_same_rows(history, declared)
+        with pytest.raises(SchemaError, match="demand_history.ds must be timestamp"):
+            contract_violations(stored, "demand_history")
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     (path,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert scratch.shared_folder(spark).removeprefix("file:") in path

@@ -68,3 +68,16 @@ def test_no_input_is_lost_or_repeated(spark, warehouse, messy, messy_folder, tmp
     write_tables(tmp_path, {source: rows[2::3]})
     assert_matches_sql(run(), expected, messy_folder)
     assert not any(spark.conf.get(setting, None) for setting in STATE_SETTINGS)
+
+
+def test_a_running_stream_waits_for_files_and_follows_them(spark, warehouse, messy, tmp_path):
+    (tmp_path / "commercial_sales.parquet").mkdir()
+    sales = stream_source(spark, str(tmp_path), "commercial_sales")
+    live = stream_monthly_demand(sales, warehouse, every="100 milliseconds")
+    try:
+        for piece in range(2):
+            write_tables(tmp_path, {"commercial_sales": messy["commercial_sales"][piece::2]})
+            live.query.processAllAvailable()
+            assert_matches_sql(live.table.current(), streams_sql.STREAM_MONTHLY_DEMAND, str(tmp_path))
+    finally:
+        live.query.stop()
