@@ -13,19 +13,20 @@ def _hadoop(spark: SparkSession):
     return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     new_path, configuration = _hadoop(spark)
     location = new_path(path)
     return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     filesystem.mkdirs(location)
 
 
@@ -36,5 +37,5 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly under ``folder`` whose write ran to its end."""
-    filesystem, pattern = _locate(spark, f"{folder}/*/{SUCCESS_MARKER}")
+    filesystem, pattern = locate(spark, f"{folder}/*/{SUCCESS_MARKER}")
     return [marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or []]

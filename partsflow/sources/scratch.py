@@ -5,7 +5,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partsflow.sources.filesystem import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +33,44 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Written files also give the optimizer the true size, which estimates lose after a few joins.
     """
-    spark = rows.sparkSession
-    path = new_scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_at(rows, new_scratch_path(rows.sparkSession))
+
+
+def _stored_at(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate results that last as long as a ``with`` block.
+
+    Each write also frees the shuffle files that led to it, so a job of many steps needs the disk
+    space of its largest step rather than of all.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_scratch_path(spark)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        filesystem, own_folder = locate(self._spark, self._folder)
+        filesystem.delete(own_folder, True)
+
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Like ``materialize``, until the block ends."""
+        return self._write(rows, f"{self._folder}/{uuid.uuid4().hex}", *partition_by)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store a result that outlives the block."""
+        return self._write(rows, new_scratch_path(self._spark))
+
+    def _write(self, rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+        before = self._spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            return _stored_at(rows, path, *partition_by)
+        finally:
+            self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
