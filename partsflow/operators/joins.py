@@ -6,12 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partsflow.sources.scratch import materialize
+
 # What one task of a many-to-many join should take on for a single key.
 TILE_ROWS = 100_000
-TILE_PAIRS = 4_000_000
-
-# Bounds the broadcast list of hot keys. Lighter keys are joined in full, only without being split.
-MAX_HOT_KEYS = 20_000
+TILE_PAIRS = 100_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -71,37 +70,35 @@ def tiled_join(
 
     Adaptive execution weighs a partition by its input, and so misses keys that are heavy because
     of what they emit. Here both sides are counted per key. The rows of a heavy key are cut into
-    slices on each side, and every pair of slices, a tile, becomes a join key of its own. None of
-    that is needed where ``right`` is small enough to be broadcast.
+    slices on each side, and every pair of slices, a tile, becomes a join key of its own. Tiles are
+    dealt to a fixed number of tasks, which Spark would otherwise merge again because they are small.
     """
-    if is_small(right):
-        return left.join(F.broadcast(right), list(keys))
-    max_slices = 4 * _shuffle_partitions(left)
 
     def slices(own: str, other: str) -> Column:
         size = f"least({tile_rows}, greatest({math.isqrt(tile_pairs)}, {tile_pairs} / greatest({other}_rows, 1)))"
-        return F.expr(f"CAST(least({max_slices}, greatest(1, ceil({own}_rows / {size}))) AS int) AS {own}_slices")
+        return F.expr(f"greatest(1L, bigint(ceil({own}_rows / {size}))) AS {own}_slices")
 
-    hot_keys = (
+    hot_keys = materialize(
         left.select(*keys, F.lit(True).alias("is_left"))
         .union(right.select(*keys, F.lit(False)))
         .dropna(subset=list(keys))
         .groupBy(*keys)
         .agg(F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows"))
-        .select("*", slices("left", "right"), slices("right", "left"))
+        .select(*keys, slices("left", "right"), slices("right", "left"))
         .where("left_slices > 1 OR right_slices > 1")
-        .orderBy(F.expr("(left_rows + 1D) * (right_rows + 1D)").desc(), *keys)
-        .limit(MAX_HOT_KEYS)
-        .drop("left_rows", "right_rows")
     )
+    if is_small(hot_keys):
+        hot_keys = F.broadcast(hot_keys)
+    tile = ["left_slice", "right_slice"]
+    tasks = max(_shuffle_partitions(left), left.sparkSession.sparkContext.defaultParallelism)
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_slice = F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_slices")).cast("int")
-        return rows.join(F.broadcast(hot_keys), list(keys), "left").select(
-            *rows.columns,
-            F.coalesce(own_slice, F.lit(0)).alias(f"{own}_slice"),
-            F.expr(f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS {other}_slice"),
+        own_slice = F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"{own}_slices", F.lit(1)))
+        other_slices = F.expr(f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS {other}_slice")
+        return (
+            rows.join(hot_keys, list(keys), "left")
+            .select(*rows.columns, own_slice.alias(f"{own}_slice"), other_slices)
+            .repartition(tasks, *keys, *tile)
         )
 
-    tile = ["left_slice", "right_slice"]
     return tiled(left, "left", "right").join(tiled(right, "right", "left"), [*keys, *tile]).drop(*tile)

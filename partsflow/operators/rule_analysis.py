@@ -1,11 +1,13 @@
 """Upkeep of the rule catalog: what each lane and rule contributes, and which rules are dead or needless."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partsflow.functions.digests import row_digest, set_digest
 from partsflow.functions.fitment import LANES, lane_name, lane_number, option_set, options_satisfied
-from partsflow.operators.joins import join_on
+from partsflow.operators.joins import join_on, tiled_join
 from partsflow.operators.matching import RULE_CONDITIONS, RULE_KEY, RULE_TRACE, VEHICLE_CODES, match
 from partsflow.operators.ordering import scan_in_order
 from partsflow.operators.spans import day_spans, merge_spans, span_date
@@ -30,9 +32,9 @@ def rule_lane_profile(live_rules: DataFrame, vehicles: DataFrame) -> DataFrame:
     return profile.withColumn("lane", lane_name("lane"))
 
 
-def _with_wildcards(rows: DataFrame) -> DataFrame:
-    """Each row once for every way in which a rule could name its BM, BR and market: by value or as null."""
-    for code in _WILDCARD_CODES:
+def with_wildcards(rows: DataFrame, codes: Sequence[str] = _WILDCARD_CODES) -> DataFrame:
+    """Each row once for every way in which a rule could name these codes of it: by value or as null."""
+    for code in codes:
         rows = rows.withColumn(code, F.expr(f"explode(array_distinct(array({code}, NULL)))"))
     return rows
 
@@ -45,7 +47,7 @@ def rule_reach(live_rules: DataFrame, vehicles: DataFrame) -> DataFrame:
     """
     reached = match(live_rules, vehicles, RULE_KEY).groupBy(*RULE_KEY).agg(F.count_distinct("vin").alias("reached"))
     codes = vehicles.where("model_type IS NOT NULL").select(*VEHICLE_CODES).distinct()
-    satisfiable = _with_wildcards(codes).distinct().withColumn("is_met", F.lit(True))
+    satisfiable = with_wildcards(codes).distinct().withColumn("is_met", F.lit(True))
     steps = live_rules.selectExpr("*", f"explode(sequence(1, {len(VEHICLE_CODES)})) AS step").selectExpr(
         *RULE_KEY, "step", *[f"IF(step > {index}, {code}, NULL) AS {code}" for index, code in enumerate(VEHICLE_CODES)]
     )
@@ -97,16 +99,23 @@ def redundant_rules(live_rules: DataFrame) -> DataFrame:
 def _wider_terms(terms: DataFrame) -> DataFrame:
     """Each of the distinct ``terms`` with all ``wider_terms`` that ask for no more, itself included.
 
-    Wider terms are filed under their codes and their first option, so nearly every lookup is a hit.
+    Wider terms are filed under their codes and their rarest option within the part and position, or
+    under none if they have none. So a lookup finds few terms that do not hold, and a key that stays heavy is tiled.
     """
-    lookup = ["part_number", "fitment_position", *VEHICLE_CODES]
-    filed = terms.selectExpr(
-        *lookup, "slice(required_options, 1, 1) AS lead", "required_options AS wider_options", "terms AS wider_terms"
+    slot = ["part_number", "fitment_position"]
+    listed = "transform(required_options, code -> array(code))"
+    leads = terms.withColumn("lead", F.expr(f"explode(array_append({listed}, CAST(array() AS array<string>)))"))
+    lookup = row_digest(*slot, *VEHICLE_CODES, "lead").alias("lookup")
+    uses = leads.groupBy(*slot, "lead").agg(F.expr("count(*) AS uses"))
+    filed = (
+        join_on(leads.where("size(lead) = least(size(required_options), 1)"), uses, [*slot, "lead"])
+        .groupBy("terms", "required_options")
+        .agg(F.min(F.struct("uses", lookup)).alias("rarest"))
+        .selectExpr("rarest.lookup", "required_options AS wider_options", "terms AS wider_terms")
     )
-    leads = "explode(array_append(transform(required_options, code -> array(code)), CAST(array() AS array<string>)))"
-    probes = _with_wildcards(terms).withColumn("lead", F.expr(leads))
+    probes = with_wildcards(leads).select(lookup, "required_options", "terms")
     contained = options_satisfied("wider_options", "required_options")
-    return join_on(probes, filed, [*lookup, "lead"], where=contained).select("terms", "wider_terms")
+    return tiled_join(probes, materialize(filed), ["lookup"]).where(contained).select("terms", "wider_terms")
 
 
 def _covering_members(covering_families: DataFrame, members: DataFrame) -> DataFrame:

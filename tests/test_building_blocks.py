@@ -5,11 +5,13 @@ from itertools import accumulate, groupby
 
 from pyspark.sql import functions as F
 
+from partsflow.operators import rule_analysis
 from partsflow.operators.graphs import connected_groups, follow_chains
 from partsflow.operators.joins import join_on, tiled_join
 from partsflow.operators.ordering import scan_in_order
+from partsflow.operators.part_relations import similar_fitment_parts
 from tests.comparison import assert_same_rows, plan_of
-from tests.tables import frame
+from tests.tables import frame, rule
 
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -25,6 +27,28 @@ def test_tiled_join_is_exact_and_spreads_a_hot_key(spark, configure):
     assert max(sum(row.task == task for row in rows) for task in range(8)) < len(rows) / 3
 
 
+def test_the_pairs_of_identical_parts_are_spread_under_default_settings(spark):
+    fitments = spark.range(3000).selectExpr("string(id) AS part_number", "explode(array('V1', 'V2')) AS vin")
+    per_task = [pairs for _, pairs in similar_fitment_parts(fitments).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3000 * 2999 // 2 and max(per_task) < sum(per_task) / 3
+
+
+def test_rules_that_share_an_option_are_not_compared_with_each_other(spark, monkeypatch):
+    rules = [rule(f"X{number:05}", "P", required_options=["A", f"B{number}"]) for number in range(20_000)]
+    rules.append(rule("Y", "P", required_options=["B7", "A", "B5"]))
+    compared = []
+
+    def counting_join(*arguments):
+        pairs = tiled_join(*arguments)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(rule_analysis, "tiled_join", counting_join)
+    redundant = rule_analysis.redundant_rules(frame(spark, "fitment_rules", rules))
+    assert_same_rows(redundant, [("Y", "1", None, "P", "X00005", 2)])
+    assert sum(compared) < 2 * len(rules)
+
+
 def test_a_lookup_in_grouped_rows_can_be_split(spark, configure):
     configure(NO_SHORTCUTS)
     configure(
