@@ -1,5 +1,6 @@
 """A catalog schema that jobs publish whole tables to."""
 
+import logging
 import re
 import uuid
 from collections.abc import Iterable, Mapping
@@ -13,8 +14,13 @@ from partsflow.session import side_by_side
 from partsflow.sources import filesystem
 from partsflow.sources.scratch import new_scratch_path
 
+log = logging.getLogger(__name__)
+
 SESSION_CATALOG = "spark_catalog"
 
+# Formats without a transaction log, in which Spark drops a table before it writes it again.
+PLAIN_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+
 
 def plain_identifier(name: str, role: str) -> str:
     """Names end up in SQL text, so only ASCII identifiers are let through."""
@@ -77,15 +83,11 @@ class Warehouse:
         return f"{self._root.rstrip('/')}/{plain_identifier(table, 'table').lower()}"
 
     def exists(self, table: str) -> bool:
-        """Whether the table is there.
-
-        Spark's in-memory catalog forgets tables between sessions, so one whose files are complete
-        is registered again.
-        """
-        if self.spark.catalog.tableExists(self.qualified(table)):
+        """Whether the table is there. One that a stopped swap had put aside is brought back."""
+        if self._is_found(table):
             return True
-        if self._root and filesystem.is_finished(self.spark, self.folder(table)):
-            self.spark.catalog.createTable(self.qualified(table), self.folder(table), self.table_format)
+        if self._is_found(_previous(table)):
+            self._rename(_previous(table), table)
             return True
         return False
 
@@ -95,13 +97,22 @@ class Warehouse:
         return self.spark.table(self.qualified(table))
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a managed table with ``rows`` and return the stored table."""
-        name = self.qualified(table)
-        writer = rows.write.format(self.table_format).mode("overwrite")
-        if self._left_behind(table):
-            writer = writer.option("path", self.folder(table))
-        writer.saveAsTable(name)
-        return self.spark.table(name)
+        """Replace a managed table with ``rows`` and return the stored table.
+
+        Readers keep the old rows until the new ones are complete, and for good if the write fails. In a plain
+        file format that takes a staging table, which is then renamed. Other formats see to it themselves.
+        """
+        writer = rows.write.format(self.table_format)
+        if not (self._root and self.catalog == SESSION_CATALOG and self.table_format.lower() in PLAIN_FORMATS):
+            writer.mode("overwrite").saveAsTable(self.qualified(table))
+        elif self.exists(table):
+            staging = f"{table}__{uuid.uuid4().hex[:12]}"
+            writer.saveAsTable(self.qualified(staging))
+            self._swap(staging, table)
+        else:
+            self._clear_the_way(table)
+            writer.saveAsTable(self.qualified(table))
+        return self.spark.table(self.qualified(table))
 
     def write_once(self, table: str, rows: DataFrame) -> DataFrame:
         """The stored table, which is made from ``rows`` only if it does not exist yet."""
@@ -119,13 +130,47 @@ class Warehouse:
         ]
         return reduce(DataFrame.unionByName, counts)
 
-    def _left_behind(self, table: str) -> bool:
-        """A stopped write leaves a folder without a table, and Spark only reuses it when told to."""
-        return (
-            bool(self._root)
-            and filesystem.exists(self.spark, self.folder(table))
-            and not (
-                self.spark.catalog.tableExists(self.qualified(table))
-                and self.spark.catalog.getTable(self.qualified(table)).tableType == "MANAGED"
-            )
-        )
+    def _is_found(self, table: str) -> bool:
+        """Spark's in-memory catalog forgets tables between sessions, so a complete one is registered again."""
+        if self.spark.catalog.tableExists(self.qualified(table)):
+            return True
+        is_complete = bool(self._root) and filesystem.is_finished(self.spark, self.folder(table))
+        if is_complete:
+            self.spark.catalog.createTable(self.qualified(table), self.folder(table), self.table_format)
+        return is_complete
+
+    def _swap(self, staging: str, table: str) -> None:
+        previous = _previous(table)
+        if self._is_found(previous):
+            self._rename(previous, _previous(staging))
+            self._drop(_previous(staging))
+        self._rename(table, previous)
+        self._rename(staging, table)
+        self._drop(previous)
+
+    def _rename(self, table: str, new_name: str) -> None:
+        """Move a table with its files. One that was registered again is external, and becomes managed here."""
+        name = self.qualified(table)
+        is_external = self.spark.catalog.getTable(name).tableType == "EXTERNAL"
+        if is_external and filesystem.is_finished(self.spark, self.folder(table)):
+            # A managed table cannot be created on existing files, but it can be pointed at them.
+            schema, name = self.spark.table(name).schema, self.qualified(f"{table}__found")
+            self._drop(table)
+            self.spark.catalog.createTable(name, source=self.table_format, schema=schema)
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(self.folder(table))}")
+        self._clear_the_way(new_name)
+        self.spark.sql(f"ALTER TABLE {name} RENAME TO `{self.schema}`.`{new_name}`")
+
+    def _drop(self, table: str) -> None:
+        self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+
+    def _clear_the_way(self, table: str) -> None:
+        """Files that lie in a table's place without being a table, as after a stopped write, are kept aside."""
+        if filesystem.exists(self.spark, self.folder(table)):
+            aside = self.folder(f"{table}__leftover_{uuid.uuid4().hex[:12]}")
+            log.warning("The files at %s belong to no table, and are moved to %s", self.folder(table), aside)
+            filesystem.rename(self.spark, self.folder(table), aside)
+
+
+def _previous(table: str) -> str:
+    return f"{table}__previous"

@@ -5,7 +5,7 @@ import pytest
 
 from partsflow import Sources, Warehouse
 from partsflow.operators.quality import contract_violations
-from partsflow.sources import scratch
+from partsflow.sources import filesystem, scratch
 from partsflow.sources.incremental import KeyedTable, PartitionedTable
 from partsflow.sources.schemas import SchemaError
 from tests.comparison import assert_same_rows
@@ -34,11 +34,45 @@ def test_names_must_be_plain_identifiers(spark, name):
             Warehouse(spark, catalog, schema)
 
 
-def test_overwrite_takes_over_the_folder_of_a_stopped_write(spark, placed):
+def table_types(warehouse: Warehouse) -> dict[str, str]:
+    return {table.name: table.tableType for table in warehouse.spark.catalog.listTables(warehouse.schema)}
+
+
+def test_overwrite_keeps_the_files_of_a_stopped_write_aside(spark, placed, tmp_path):
     leave_unfinished(spark, placed.folder("things"))
     assert not placed.exists("things")
     for value in (1, 2):
         assert_same_rows(placed.overwrite("things", frame(spark, COLUMNS, [("a", value)])), [("a", value)])
+        assert table_types(placed) == {"things": "MANAGED"}
+    assert list(tmp_path.glob("*/things__leftover_*/*.parquet"))
+
+
+def test_a_write_that_fails_midway_leaves_the_old_rows(spark, placed):
+    placed.overwrite("things", frame(spark, COLUMNS, [("a", 1)]))
+    failing = spark.range(4, numPartitions=4).selectExpr("IF(id = 3, raise_error('stop'), 'b') AS name", "2 AS value")
+    with pytest.raises(Exception, match="stop"):
+        placed.overwrite("things", failing)
+    assert_same_rows(spark.table(f"{placed}.things"), [("a", 1)])
+    assert table_types(placed) == {"things": "MANAGED"}
+
+
+@pytest.mark.parametrize("renames, readable", [(1, "old"), (2, "new")])
+def test_a_later_session_recovers_from_a_stop_during_the_swap(spark, placed, tmp_path, monkeypatch, renames, readable):
+    placed.overwrite("things", frame(spark, COLUMNS, [("old", 1)]))
+    rename, done = Warehouse._rename, []
+
+    def rename_and_stop(*arguments):
+        done.append(rename(*arguments))
+        if len(done) == renames:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "_rename", rename_and_stop)
+        placed.overwrite("things", frame(spark, COLUMNS, [("new", 1)]))
+    later = Warehouse(spark, placed.catalog, f"{placed.schema}_later", str(tmp_path / "it's here"))
+    assert_same_rows(later.read("things"), [(readable, 1)])
+    assert_same_rows(later.overwrite("things", later.read("things").selectExpr("name", "2 AS value")), [(readable, 2)])
+    assert table_types(later) == {"things": "MANAGED"}
 
 
 def test_tables_are_found_again_by_a_catalog_that_forgot_them(spark, placed, tmp_path):
@@ -125,6 +159,15 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in path
 
 
+def test_scratch_tables_go_with_their_block_unless_kept(spark):
+    with scratch.Scratch(spark) as space:
+        stored = space.store(spark.range(3, numPartitions=1))
+        kept = space.keep(stored.where("id > 0"))
+    assert not filesystem.exists(spark, stored.inputFiles()[0])
+    assert_same_rows(kept, [(1,), (2,)])
+    assert spark.conf.get(scratch.SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
