@@ -50,17 +50,24 @@ def unchanged(snapshot: DataFrame) -> DataFrame:
 
 
 class Revision(NamedTuple):
-    """A table as its whole change log leaves it. An upsert replaces all rows of its key."""
+    """A table as its change log leaves it, in two parts: the rows that new entries ``upserted``, and all others."""
 
     changed_keys: DataFrame
     untouched: DataFrame
     upserted: DataFrame
 
 
-def revise(snapshot: DataFrame, changes: DataFrame, key: Sequence[str]) -> Revision:
-    changed_keys = changes.select(*key).distinct()
-    upserted = deciding_changes(changes, key).where("NOT is_deleted").select(*snapshot.columns)
-    return Revision(changed_keys, join_on(snapshot, changed_keys, key, "left_anti"), upserted)
+def revise(snapshot: DataFrame, changes: DataFrame, key: Sequence[str], seen_through: int | None = None) -> Revision:
+    """An upsert replaces all rows of its key. A key has changed if its deciding entry lies after ``seen_through``."""
+    decided = deciding_changes(changes, key)
+    is_new = F.lit(True) if seen_through is None else F.col("last_change_id") > seen_through
+    standing = decided.where("NOT is_deleted")
+    never_changed = join_on(snapshot, changes.select(*key).distinct(), key, "left_anti")
+    return Revision(
+        changed_keys=decided.where(is_new).select(*key),
+        untouched=never_changed.union(standing.where(~is_new).select(*snapshot.columns)),
+        upserted=standing.where(is_new).select(*snapshot.columns),
+    )
 
 
 def newer_than_stored(decided: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

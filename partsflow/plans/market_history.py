@@ -21,6 +21,8 @@ from partsflow.sources.warehouse import Warehouse
 YEARS_TABLE = "gold_market_potential_share_by_year"
 RESTATED_TABLE = "gold_market_potential_share_restated"
 
+_POTENTIAL = (*MARKET_PART, "eligible_vehicle_count", "total_market_potential_qty")
+
 
 def backfill_years(
     sources: Sources, warehouse: Warehouse, first_year: int, last_year: int, redo: bool = False
@@ -50,21 +52,24 @@ def close_year(
 ) -> KeyedTable:
     """Keep the year's metrics as they stood at the close, unless that was done before.
 
-    They are the ``published`` gold rows if given, or else rebuilt from the lines loaded before ``closed_at``.
+    Potential is that of the ``published`` gold rows if given, which spares matching again. Claims and
+    sales are always summed from the lines loaded before ``closed_at``, as those rows may hold later ones.
     """
     table = KeyedTable(warehouse, f"{RESTATED_TABLE}_{year}", MARKET_METRICS, MARKET_PART)
     if table.last_batch() is not None:
         return table
-    if published is not None:
-        if not published.where(F.col("reporting_year") != year).isEmpty():
-            raise ValueError(f"The published metrics are not those of {year}")
-        table.seed(published)
-    else:
-        claims, sales = (_loaded(sources, name).where(F.col("loaded_at") < closed_at) for name in ACTUAL_SOURCES)
-        table.seed(attach_actuals(year_potential(sources, year), claims, sales, year))
+    if published is not None and not published.where(F.col("reporting_year") != year).isEmpty():
+        raise ValueError(f"The published metrics are not those of {year}")
+    potential = year_potential(sources, year) if published is None else published.select(*_POTENTIAL)
+    claims, sales = (loaded_before(sources, name, closed_at) for name in ACTUAL_SOURCES)
+    table.seed(attach_actuals(potential, claims, sales, year))
     return table
 
 
+def loaded_before(sources: Sources, name: str, instant: datetime) -> DataFrame:
+    return _loaded(sources, name).where(F.col("loaded_at") < instant)
+
+
 def _loaded(sources: Sources, name: str) -> DataFrame:
     require_columns(sources.table(name), name, ["loaded_at"])
     return sources.table(name)
@@ -80,9 +85,8 @@ def restate_late_actuals(sources: Sources, table: KeyedTable, year: int, closed_
     lines = approved_claims(claims, year).unionByName(sales_in_year(sales, year), allowMissingColumns=True)
     late = lines.where(F.col("loaded_at") >= closed_at).groupBy(*MARKET_PART).agg(F.count("*").alias("late_rows"))
     closed = join_on(table.seeded(), late, MARKET_PART)
-    potential = closed.select(*MARKET_PART, "eligible_vehicle_count", "total_market_potential_qty")
     batch_id = table.next_batch()
-    table.apply(batch_id, attach_actuals(potential, claims, sales, year))
+    table.apply(batch_id, attach_actuals(closed.select(*_POTENTIAL), claims, sales, year))
 
     def actuals(side: str) -> list[str]:
         return [

@@ -78,8 +78,16 @@ def record_reconciliation(sources: Sources, warehouse: Warehouse, as_of_date: da
 def publish_applicability(
     sources: Sources, warehouse: Warehouse, as_of_date: date, broadcast_rules: bool = False
 ) -> DataFrame:
+    """Publish the matches of a day. That day is noted in their schema, which is stored in the same files."""
     matches = resolve_applicability(*sources.tables(*MATCH_SOURCES), as_of_date, broadcast_rules)
-    return warehouse.overwrite(APPLICABILITY_TABLE, matches)
+    dated = matches.withMetadata("is_applicable", {"as_of_date": f"{as_of_date:%Y-%m-%d}"})
+    return warehouse.overwrite(APPLICABILITY_TABLE, dated)
+
+
+def published_day(matches: DataFrame) -> date | None:
+    """The day for which :func:`publish_applicability` stored these matches, if they say."""
+    noted = matches.schema["is_applicable"].metadata.get("as_of_date")
+    return date.fromisoformat(noted) if noted else None
 
 
 def _publish_copies(sources: Sources, warehouse: Warehouse) -> None:

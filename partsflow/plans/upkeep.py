@@ -10,14 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from partsflow.functions.dates import utc_date
 from partsflow.operators import changes
 from partsflow.operators.changes import VEHICLE_KEY
 from partsflow.operators.joins import join_on
 from partsflow.operators.matching import MATCH_KEY, RULE_KEY, resolve_applicability
 from partsflow.operators.warranty import current_claims
-from partsflow.sources.incremental import BATCH_ID, KeyedTable, PartitionedTable
+from partsflow.plans.market_job import published_day
+from partsflow.sources.incremental import BATCH_ID, KeyedTable, PartitionedTable, near_keys
 from partsflow.sources.inputs import Sources
-from partsflow.sources.schemas import CURRENT_CLAIMS, RULE_HISTORY, SCHEMAS, require_columns
+from partsflow.sources.schemas import CURRENT_CLAIMS, RULE_HISTORY, SCHEMAS, one_row, require_columns
 from partsflow.sources.scratch import materialize
 from partsflow.sources.warehouse import Warehouse
 
@@ -30,6 +32,12 @@ RULE_HISTORY_TABLE = "fitment_rule_history"
 # A backlog is worked off in so many steps, and a stop loses at most one of them.
 BATCHES = 3
 
+# So many consecutive entries of a change log are recorded as one load.
+ENTRIES_PER_LOAD = 128
+
+_LOADS = "load long, digest decimal(38, 0)"
+_LOG_POSITIONS = "rule_change_id long, vehicle_change_id long"
+
 
 def arrival_batches(rows: DataFrame, arrival: Column, batches: int) -> dict[int, DataFrame]:
     """Cut the rows into equal ranges of their ``arrival`` number, in order, each under its last number."""
@@ -74,11 +82,18 @@ def merge_vehicle_changes(sources: Sources, warehouse: Warehouse, batches: int =
     return merge_change_log(warehouse, VEHICLES_TABLE, sources.vehicles, log, VEHICLE_KEY, batches).current()
 
 
+def _load_digests(rows: DataFrame, load: Column) -> DataFrame:
+    """A number per load that changes whenever one of its rows does."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38, 0)")
+    return rows.groupBy(load.cast("long").alias("load")).agg(F.sum(row_hash).alias("digest"))
+
+
 class DerivedTable:
     """A keyed table in which each key's rows follow from everything that has arrived for that key.
 
     Arrivals are kept in ``<name>_arrivals``, and a batch derives its keys again from all of theirs.
-    So late, repeated and reordered input needs no special handling.
+    So late, repeated and reordered input needs no special handling. They are stored in order of their
+    key, so that a batch reads only those near its own. ``<name>_loads`` records what was taken in.
     """
 
     def __init__(
@@ -92,32 +107,39 @@ class DerivedTable:
     ):
         self.table = KeyedTable(warehouse, name, schema, key)
         self._arrivals = PartitionedTable(warehouse, f"{name}_arrivals", SCHEMAS[source])
+        self._loads = PartitionedTable(warehouse, f"{name}_loads", T.StructType.fromDDL(_LOADS))
         self._derive = derive
 
-    def absorb(self, batch_id: int, rows: DataFrame) -> None:
-        """Take in one batch, unless it was finished before."""
-        if self.table.awaits(batch_id):
-            self._arrivals.replace(batch_id, rows)
-            self.table.replace_keys(batch_id, self._keys(batch_id), self._derive(self.arrivals_behind(batch_id)))
-
-    def absorb_all(self, rows: DataFrame, arrival: Column, batches: int = BATCHES) -> DataFrame:
-        """Take in those of ``rows`` that have not been seen yet, in order of ``arrival``, and return the table."""
-        last = self.table.last_batch()
-        if last is not None:
-            rows = materialize(join_on(rows, self._arrivals_through(last).distinct(), rows.columns, "left_anti"))
-        for batch in arrival_batches(rows, arrival, batches).values():
-            self.absorb(self.table.next_batch(), batch)
+    def absorb(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Take in one batch, unless it was finished before.
+
+        Returns all that had arrived by then for the keys that it names, each row with its ``batch_id``.
+        """
+        is_due = self.table.awaits(batch_id)
+        if is_due:
+            self._arrivals.replace(batch_id, rows.orderBy(*self.table.key))
+        keys = self._arrivals.partition(batch_id).select(*self.table.key).distinct()
+        behind = materialize(self.arrivals_of(keys).where(F.col(BATCH_ID) <= batch_id))
+        if is_due:
+            self.table.replace_keys(batch_id, keys, self._derive(behind.drop(BATCH_ID)))
+        return behind
+
+    def absorb_all(self, rows: DataFrame, load: Column, batches: int = BATCHES) -> DataFrame:
+        """Take in the rows of each ``load``, a number that rises with arrival, and return the table.
+
+        A load is passed over if it was taken in before with the same rows. Finding that out takes one scan
+        of ``rows`` and no shuffle of them, and it lets an old load count however late it turns up.
+        """
+        pending = materialize(join_on(_load_digests(rows, load), self._loads.read(), ["load", "digest"], "left_anti"))
+        for loads in arrival_batches(pending, F.col("load"), batches).values():
+            batch_id = self.table.next_batch()
+            self.absorb(batch_id, rows.join(loads, load == loads.load, "left_semi"))
+            self._loads.add(batch_id, loads)
         return self.table.current()
 
-    def arrivals_behind(self, batch_id: int) -> DataFrame:
-        """All that had arrived by this batch for the keys that it names."""
-        return join_on(self._arrivals_through(batch_id), self._keys(batch_id), self.table.key, "left_semi")
-
-    def _arrivals_through(self, batch_id: int) -> DataFrame:
-        return self._arrivals.read().where(F.col(BATCH_ID) <= batch_id).drop(BATCH_ID)
-
-    def _keys(self, batch_id: int) -> DataFrame:
-        return self._arrivals.partition(batch_id).select(*self.table.key).distinct()
+    def arrivals_of(self, keys: DataFrame) -> DataFrame:
+        nearby = self._arrivals.read().where(near_keys(keys, self.table.key[0]))
+        return join_on(nearby, keys, self.table.key, "left_semi")
 
 
 def claims_table(warehouse: Warehouse, name: str = CLAIMS_TABLE) -> DerivedTable:
@@ -129,14 +151,15 @@ def rule_history_table(warehouse: Warehouse) -> DerivedTable:
 
 
 def upsert_claim_lines(sources: Sources, warehouse: Warehouse, batches: int = BATCHES) -> DataFrame:
-    """Take in the claim lines that are new since the last run, and return one current row per claim."""
+    """Take in the days of claim loads that are new or have grown, and return one current row per claim."""
     require_columns(sources.claims, "warranty_claims", ["loaded_at"])
-    return claims_table(warehouse).absorb_all(sources.claims, F.unix_micros("loaded_at"), batches)
+    return claims_table(warehouse).absorb_all(sources.claims, F.unix_date(utc_date("loaded_at")), batches)
 
 
 def record_rule_history(sources: Sources, warehouse: Warehouse, batches: int = BATCHES) -> DataFrame:
     """Extend the history of rule revisions. A late entry corrects the periods around it."""
-    return rule_history_table(warehouse).absorb_all(sources.rule_changes, F.col("change_id"), batches)
+    load = F.expr(f"change_id DIV {ENTRIES_PER_LOAD}")
+    return rule_history_table(warehouse).absorb_all(sources.rule_changes, load, batches)
 
 
 def refresh_applicability(
@@ -145,14 +168,25 @@ def refresh_applicability(
     """Update the stored matches for the two change logs, and return the matches added and removed.
 
     A new table starts from the matches of the snapshots on that day, which are resolved unless they
-    are given as ``published``. Changes are found by comparing with what is stored, so a rerun finds none.
+    are given as ``published``; matches published for another day are refused. Only the keys that log
+    entries have changed since the last refresh are matched. Changes are found by comparing with what is
+    stored, so a rerun finds none, even if it was stopped before it could record its place in the logs.
     """
+    if published is not None and published_day(published) != as_of_date:
+        day = published_day(published) or "an unknown day"
+        raise ValueError(f"The published matches are those of {day}, not of {as_of_date}")
+    name = f"{APPLICABILITY_TABLE}_{as_of_date:%Y%m%d}"
     matches = resolve_applicability(sources.parts, sources.vehicles, sources.rules, as_of_date)
-    table = KeyedTable(warehouse, f"{APPLICABILITY_TABLE}_{as_of_date:%Y%m%d}", matches.schema, MATCH_KEY)
+    table = KeyedTable(warehouse, name, matches.schema, MATCH_KEY)
     table.seed(matches if published is None else published)
-    rules = changes.revise(sources.rules, sources.rule_changes, RULE_KEY)
-    vehicles = changes.revise(sources.vehicles, sources.vehicle_changes, VEHICLE_KEY)
+
+    positions = PartitionedTable(warehouse, f"{name}_positions", T.StructType.fromDDL(_LOG_POSITIONS))
+    seen = positions.partition(positions.finished()[-1]).first() if positions.finished() else (None, None)
+    ends = [log.agg(F.max("change_id")).first()[0] for log in (sources.rule_changes, sources.vehicle_changes)]
+    rules = changes.revise(sources.rules, sources.rule_changes, RULE_KEY, seen[0])
+    vehicles = changes.revise(sources.vehicles, sources.vehicle_changes, VEHICLE_KEY, seen[1])
     delta = changes.applicability_changes(table.current(), sources.parts, vehicles, rules, as_of_date)
     batch_id = table.next_batch()
     table.apply(batch_id, delta.withColumn("is_applicable", F.lit(True)))
+    positions.add(batch_id, one_row(warehouse.spark, _LOG_POSITIONS, ends))
     return table.batch(batch_id).selectExpr(*MATCH_KEY, "IF(is_deleted, 'removed', 'added') AS change_kind")

@@ -1,9 +1,11 @@
 """Parquet tables that grow by one partition at a time, so an update never rewrites what is stored."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +18,18 @@ IS_DELETED = "is_deleted"
 # A table's first rows come before any batch, whatever numbers the batches use.
 SEED_BATCH = -(2**63) + 1
 
+KEY_RANGES = 32
+
+
+def near_keys(rows: DataFrame, column: str) -> Column:
+    """A filter that every value of ``column`` in ``rows`` passes, as a fixed number of ranges.
+
+    Unlike a join, it reaches the scan of a table, which skips the files and pages that lie outside it.
+    """
+    values = rows.select(column).distinct().repartitionByRange(KEY_RANGES, column)
+    ranges = values.dropna().groupBy(F.spark_partition_id()).agg(F.min(column), F.max(column)).collect()
+    return reduce(or_, (F.col(column).between(first, last) for _, first, last in ranges), F.isnull(column))
+
 
 class PartitionedTable:
     """A catalog table whose partitions are written one by one, each all or nothing.

@@ -1,8 +1,8 @@
 """The declared schema of every source table, and the checks that hold inputs to them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,6 +115,13 @@ class SchemaError(ValueError):
     """A table lacks a required column or holds it with the wrong type."""
 
 
+def one_row(spark: SparkSession, ddl: str, values: Sequence) -> DataFrame:
+    """A single row of literals, which needs no Python on the executors."""
+    fields = zip(T.StructType.fromDDL(ddl), values, strict=True)
+    columns = [F.lit(value).cast(field.dataType).alias(field.name) for field, value in fields]
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def require_columns(rows: DataFrame, table: str, columns: Iterable[str] | None = None) -> None:
     """Fail unless ``rows`` has ``columns``, by default all that the source ``table`` requires."""
     if columns is None:

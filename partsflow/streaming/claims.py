@@ -1,11 +1,14 @@
 """Approved warranty quantities, kept current as claims are approved, corrected and cancelled."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from partsflow.functions.measures import is_finite
 from partsflow.operators.joins import join_on
-from partsflow.operators.warranty import CLAIM_TOTAL_KEY, countable_claims, yearly_claim_totals
+from partsflow.operators.warranty import CLAIM_TOTAL_KEY, current_claims, yearly_claim_totals
 from partsflow.plans.upkeep import claims_table
-from partsflow.sources.incremental import KeyedTable
+from partsflow.sources.incremental import BATCH_ID, IS_DELETED, KeyedTable
+from partsflow.sources.scratch import materialize
 from partsflow.sources.warehouse import Warehouse
 from partsflow.streaming.sink import LiveTable, start_updates
 
@@ -16,16 +19,26 @@ TOTALS_TABLE = "live_claim_totals"
 def stream_claim_totals(claim_lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> LiveTable:
     """Keep a total per market, part and year over each claim's current version.
 
-    A new version can move a claim out of one total and into another. So every total that any
-    version of an arriving claim has counted in is summed again, and deleted if nothing is left.
+    A new version can move a claim out of one total and into another. So what the arriving claims counted
+    before is taken off the stored totals, what they count now is added, and an emptied total is deleted.
     """
     claims = claims_table(warehouse, CLAIMS_TABLE)
     totals = KeyedTable(warehouse, TOTALS_TABLE, yearly_claim_totals(claims.table.current()).schema, CLAIM_TOTAL_KEY)
 
     def write_batch(batch_id: int, lines: DataFrame) -> None:
-        claims.absorb(batch_id, lines)
-        touched = countable_claims(claims.arrivals_behind(batch_id)).select(*CLAIM_TOTAL_KEY).distinct()
-        counting = join_on(countable_claims(claims.table.current()), touched, CLAIM_TOTAL_KEY, "left_semi")
-        totals.replace_keys(batch_id, touched, yearly_claim_totals(counting))
+        versions = claims.absorb(batch_id, lines)
+        before = yearly_claim_totals(current_claims(versions.where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)))
+        after = yearly_claim_totals(claims.table.batch(batch_id))
+        moves = after.union(before.selectExpr(*CLAIM_TOTAL_KEY, "-claim_count", "-warranty_claim_qty"))
+        stored = join_on(totals.current(), moves.select(*CLAIM_TOTAL_KEY), CLAIM_TOTAL_KEY, "left_semi")
+        sums = [F.sum(column).alias(column) for column in ("claim_count", "warranty_claim_qty")]
+        changed = materialize(stored.union(moves).groupBy(*CLAIM_TOTAL_KEY).agg(*sums))
+        # A quantity that is not finite cannot be taken off again, so such a total is summed afresh.
+        is_spoiled = ~is_finite("warranty_claim_qty") & (F.col("claim_count") > 0)
+        spoiled = changed.where(is_spoiled).select(*CLAIM_TOTAL_KEY)
+        if not spoiled.isEmpty():
+            afresh = join_on(yearly_claim_totals(claims.table.current()), spoiled, CLAIM_TOTAL_KEY, "left_semi")
+            changed = changed.where(~is_spoiled).union(afresh)
+        totals.apply(batch_id, changed.withColumn(IS_DELETED, F.col("claim_count") == 0))
 
     return start_updates(claim_lines, totals, write_batch, every)

@@ -59,3 +59,16 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text. After the rows have been collected, it is the one that ran."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(rows: DataFrame, column: str) -> int:
+    """Run ``rows``, and count what the file scans that read ``column`` took from their files."""
+    rows.collect()
+    nodes, count = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        children = node.children()
+        nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+        if node.nodeName().startswith("Scan parquet") and f"{column}#" in node.output().toString():
+            count += node.metrics().apply("numOutputRows").value()
+    return count

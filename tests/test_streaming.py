@@ -14,8 +14,8 @@ from partsflow.streaming.claims import stream_claim_totals
 from partsflow.streaming.sales import stream_market_share, stream_monthly_demand
 from partsflow.streaming.sink import STATE_SETTINGS
 from partsflow.streaming.vehicles import stream_applicability
-from tests.comparison import assert_matches_sql
-from tests.tables import write_tables
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.tables import YEAR_END, utc, write_tables
 
 STREAMS = {
     "applicability": (
@@ -81,3 +81,13 @@ def test_a_running_stream_waits_for_files_and_follows_them(spark, warehouse, mes
             assert_matches_sql(live.table.current(), streams_sql.STREAM_MONTHLY_DEMAND, str(tmp_path))
     finally:
         live.query.stop()
+
+
+def test_a_corrected_quantity_that_was_not_a_number_leaves_no_trace(spark, warehouse, tmp_path):
+    def line(claim_id: str, quantity: float, day: int) -> tuple:
+        return claim_id, "V1", "US", "P1", YEAR_END, "APPROVED", quantity, utc(2026, 1, day)
+
+    for load in ([line("C1", float("nan"), 1), line("C2", 2.0, 1)], [line("C1", 1.0, 2)]):
+        lines = stream_source(spark, write_tables(tmp_path, {"warranty_claims": load}), "warranty_claims")
+        totals = stream_claim_totals(lines, warehouse).result()
+    assert_same_rows(totals, [("US", "P1", 2025, 2, 3.0)])

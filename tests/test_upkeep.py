@@ -3,12 +3,13 @@
 import pytest
 
 from partsflow import Sources
+from partsflow.operators import changes
 from partsflow.operators.changes import VEHICLE_KEY
 from partsflow.plans import upkeep
 from partsflow.queries import fitment_sql, upkeep_sql
 from partsflow.queries.upkeep import with_option_codes
 from partsflow.sources.incremental import KeyedTable
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_scanned
 from tests.tables import YEAR_END, frame, rule, sources_of, utc
 
 
@@ -46,6 +47,46 @@ def test_claim_loads_in_any_order_and_after_a_stop(spark, warehouse, messy, mess
     assert upkeep.claims_table(warehouse).table.last_batch() == 2
 
 
+def test_a_small_load_costs_little_however_much_is_stored(spark, warehouse, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "100"})
+
+    def line(number: int, status: str, day: int) -> tuple:
+        return f"C{number:04}", "V1", "US", "P1", YEAR_END, status, 1.0, utc(2026, 1, day)
+
+    history = [line(number * 7 % 3000, "PENDING", 10 + number % 2) for number in range(3000)]
+    upkeep.upsert_claim_lines(sources_of(spark, {"warranty_claims": history}), warehouse, batches=1)
+    grown = sources_of(spark, {"warranty_claims": [*history, line(5, "APPROVED", 20), line(2900, "CANCELLED", 1)]})
+    current = upkeep.upsert_claim_lines(grown, warehouse, batches=1).where("version_count = 2")
+    assert_same_rows(current.select("claim_id", "claim_status"), [("C0005", "APPROVED"), ("C2900", "PENDING")])
+
+    taken_in = warehouse.read(f"{upkeep.CLAIMS_TABLE}_arrivals").where("batch_id = 2").select("claim_id")
+    assert taken_in.count() == 2
+    assert 4 <= rows_scanned(upkeep.claims_table(warehouse).arrivals_of(taken_in), "claim_status") <= 202
+
+
+def test_a_second_refresh_matches_only_new_log_entries(spark, warehouse, monkeypatch):
+    def vehicle(vin: str) -> tuple:
+        return vin, "US", "F", None, None, None
+
+    logs = {
+        "rule_changes": [(number, utc(2026, 1, 1), "UPSERT", *rule(f"X{number}", "P1")) for number in (1, 2)],
+        "vehicle_changes": [(number, utc(2026, 1, 1), "UPSERT", *vehicle(f"V{number}")) for number in (1, 2)],
+    }
+    snapshots = {"parts_master": [("P1", True)], "vehicles": [], "fitment_rules": []}
+    first_entries = {name: entries[:1] for name, entries in logs.items()}
+    upkeep.refresh_applicability(sources_of(spark, snapshots | first_entries), warehouse, YEAR_END)
+    matched, match = [], changes.traced_matches
+
+    def recording_match(rules, vehicles):
+        matched.extend(match(rules, vehicles).select("vin", "matched_rule_id").collect())
+        return match(rules, vehicles)
+
+    monkeypatch.setattr(changes, "traced_matches", recording_match)
+    added = upkeep.refresh_applicability(sources_of(spark, snapshots | logs), warehouse, YEAR_END)
+    assert_same_rows(matched, [("V1", "X2"), ("V2", "X1"), ("V2", "X2")])
+    assert_same_rows(added.select("vin", "matched_rule_id"), matched)
+
+
 def test_a_late_entry_corrects_the_stored_periods(spark, warehouse):
     def entries(*made: tuple):
         rows = [(number, utc(2026, 1, day), kind, *rule(key, "P")) for number, day, kind, key in made]
