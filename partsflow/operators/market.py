@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from partsflow.functions.dates import in_year, valid_between, year_end, year_start
 from partsflow.functions.measures import share_pct
 from partsflow.operators.joins import join_on
-from partsflow.operators.matching import distinct_fitments
-from partsflow.sources.schemas import MARKET_METRICS, require_columns
+from partsflow.operators.matching import FITMENT_KEY, distinct_fitments, match
+from partsflow.sources.schemas import MARKET_METRICS, SCHEMAS, require_columns
 
 MARKET_PART = ("market_code", "part_number")
 VEHICLE_IN_MARKET = ("vin", "market_code")
@@ -52,6 +52,18 @@ def eligible_fleet(fitments: DataFrame, fleet: DataFrame, year: int) -> DataFram
     return join_on(fitments, fleet_ages(fleet_in_year(fleet, year)), VEHICLE_IN_MARKET)
 
 
+def match_fleet(live_rules: DataFrame, vehicles: DataFrame, fleet: DataFrame, year: int) -> DataFrame:
+    """The rows of :func:`eligible_fleet`, for fitments that are still to be matched.
+
+    The vehicles get their ages first and carry them through the match. So the many fitments are shuffled
+    once rather than twice, and a vehicle that is out of the fleet is not matched at all.
+    """
+    require_columns(vehicles, "vehicles")
+    ages = [AGE, "fleet_rows", "is_current"]
+    aged = eligible_fleet(vehicles.select(*SCHEMAS["vehicles"].names), fleet, year)
+    return match(live_rules, aged, ["part_number"], ["vin", *ages]).select(*FITMENT_KEY, *ages).distinct()
+
+
 def vehicles_in_fleet(vehicles: DataFrame, fleet: DataFrame, year: int) -> DataFrame:
     """The vehicle rows that are in their market's fleet that year, for work that needs no ages."""
     operating = fleet_in_year(fleet, year).select(*VEHICLE_IN_MARKET).dropna().distinct()

@@ -29,7 +29,7 @@ def year_fitments(sources: Sources, year: int) -> DataFrame:
 
 
 def year_eligible(sources: Sources, year: int) -> DataFrame:
-    return market.eligible_fleet(year_fitments(sources, year), sources.fleet, year)
+    return market.match_fleet(year_rules(sources, year), sources.vehicles, sources.fleet, year)
 
 
 def year_potential(sources: Sources, year: int) -> DataFrame:

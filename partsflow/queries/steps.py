@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partsflow.functions.fitment import LANES
 from partsflow.operators import market, matching, reconciliation
-from partsflow.plans import sizing
+from partsflow.plans import sizing, stand_ins
 from partsflow.queries import AS_OF, YEAR
 from partsflow.queries.upkeep import with_option_codes
 from partsflow.sources import demo
@@ -84,7 +84,7 @@ def candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_fitments(spark: SparkSession, folder: str) -> DataFrame:
     """One row per fitting vehicle, part and market."""
-    return sizing.year_fitments(Sources.in_folder(spark, folder), YEAR)
+    return matching.distinct_fitments(sizing.year_matches(Sources.in_folder(spark, folder), YEAR))
 
 
 def fleet_in_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +94,8 @@ def fleet_in_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def eligible_fleet(spark: SparkSession, folder: str) -> DataFrame:
     """The fitments of vehicles in operation, at each age that the fleet gives them."""
-    return sizing.year_eligible(Sources.in_folder(spark, folder), YEAR)
+    sources = Sources.in_folder(spark, folder)
+    return market.eligible_fleet(sizing.year_fitments(sources, YEAR), sources.fleet, YEAR)
 
 
 def market_potential(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,12 +115,15 @@ def sales_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def calculate_market_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics of the main job, without its check and without publishing."""
-    return sizing.year_metrics(Sources.in_folder(spark, folder), YEAR)
+    sources = Sources.in_folder(spark, folder)
+    matches = sizing.year_matches(sources, YEAR)
+    return market.calculate_market_metrics(matches, sources.fleet, sources.rates, sources.claims, sources.sales, YEAR)
 
 
 def generate_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """A stand-in rule for every catalog row, for a deployment that has no rules yet."""
-    return _readable(demo.generate_rules(Sources.in_folder(spark, folder).parts))
+    """For a deployment without rules yet, a stand-in that ties every catalog row to one build of its vehicles."""
+    sources = Sources.in_folder(spark, folder)
+    return _readable(stand_ins.rules_for_vehicles(sources.parts, sources.vehicles))
 
 
 def derive_fleet(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,8 +132,9 @@ def derive_fleet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rate_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Stand-in rate bands for every catalog row."""
-    return demo.rate_grid(Sources.in_folder(spark, folder).parts)
+    """Stand-in rate bands for every catalog row in each market of the vehicles."""
+    sources = Sources.in_folder(spark, folder)
+    return stand_ins.rates_for_vehicles(sources.parts, sources.vehicles)
 
 
 def sample_claims(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,16 +55,8 @@ SALES_TOTALS = f"""SELECT market_code, part_number, sum(sold_qty) AS commercial_
 
 CALCULATE_MARKET_METRICS = market_sql.MARKET_POTENTIAL_SHARE
 
-GENERATE_RULES = """
-    SELECT 'RULE-' || part_number AS rule_id, 'synthetic-v1' AS rule_version, part_number,
-           ['F', 'AF'][n % 2 + 1] AS model_type, 'BM-00' || (n % 8 + 1) AS bm_type, 'BR-0' || (n % 4 + 1) AS br_type,
-           CASE WHEN n % 5 > 0 THEN ['US', 'DE', 'FR', 'UK'][n % 4 + 1] END AS market_code,
-           ['ENGINE', 'FRONT', 'REAR'][n % 3 + 1] AS fitment_position, ['OPT-A', '', ''][n % 3 + 1] AS option_codes,
-           DATE '2020-01-01' AS valid_from, NULL::DATE AS valid_to, true AS is_active
-    FROM (SELECT part_number, TRY_CAST(regexp_extract(part_number, '[0-9]+$') AS BIGINT) AS n FROM parts_master)"""
-
 RATE_GRID = """
     SELECT part_number, markets.*, bands.*, true AS is_active
-    FROM parts_master, (VALUES ('US'), ('DE'), ('FR'), ('UK')) markets(market_code),
+    FROM parts_master, (SELECT DISTINCT market_code FROM vehicles WHERE market_code IS NOT NULL) markets,
          (VALUES (0::BIGINT, 9::BIGINT, 0.035::DOUBLE), (10, 20, 0.075))
              bands(age_min_years, age_max_years, annual_replacement_rate)"""

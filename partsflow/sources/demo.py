@@ -103,10 +103,10 @@ def rate_grid(
     parts: DataFrame, markets: Sequence[str] = MARKETS, bands: Sequence[tuple[int, int, float]] = RATE_BANDS
 ) -> DataFrame:
     """The same rate bands for every part in each of the markets."""
-    cells = [F.struct(*map(F.lit, (market, *band))) for market in markets for band in bands]
-    columns = ("market_code", "age_min_years", "age_max_years", "annual_replacement_rate")
-    grid = parts.select("part_number", F.inline(F.array(*cells)).alias(*columns))
-    return _table(grid, "replacement_rates", is_active=True)
+    cells = F.array(*[F.struct(*map(F.lit, band)) for band in bands])
+    banded = parts.select("part_number", F.inline(cells).alias("age_min_years", "age_max_years", "rate"))
+    grid = banded.withColumn("market_code", F.explode(F.lit(list(markets))))
+    return _table(grid, "replacement_rates", annual_replacement_rate=F.col("rate"), is_active=True)
 
 
 def _one_in(applicable: DataFrame, count: int) -> DataFrame:

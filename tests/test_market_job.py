@@ -2,12 +2,15 @@ import json
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from partsflow import Sources, run_demo_job, run_market_job
 from partsflow.operators import reconciliation
-from partsflow.plans import market_history, market_job, quarantine
+from partsflow.operators.matching import active_parts
+from partsflow.plans import market_history, market_job, quarantine, sizing, stand_ins
 from partsflow.queries import CLOSED_AT, market_sql, steps, steps_sql
 from partsflow.queries.market import demo_market_job
+from partsflow.sources import demo
 from partsflow.sources.incremental import PartitionedTable
 from partsflow.sources.schemas import SchemaError
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
@@ -35,6 +38,37 @@ def test_a_rerun_after_a_stop_leaves_nine_complete_tables(spark, warehouse, monk
     assert_same_rows(run.metrics, METRICS)
 
 
+def test_a_failure_in_mid_write_keeps_the_last_good_tables(spark, warehouse):
+    sources = sources_of(spark, TABLES)
+    market_job.publish_layers(sources, warehouse)
+    broken = sources.sales.withColumn("sold_qty", F.expr("double(raise_error(sale_id || ' is unreadable'))"))
+    with pytest.raises(Exception, match="is unreadable"):
+        market_job.publish_layers(sources.with_tables(commercial_sales=broken), warehouse)
+    assert spark.table(f"{warehouse}.silver_sales").count() == len(TABLES["commercial_sales"])
+    assert_same_rows(spark.table(f"{warehouse}.{market_job.METRICS_TABLE}"), METRICS)
+    market_job.publish_layers(sources, warehouse)
+    assert [table.tableType for table in spark.catalog.listTables(warehouse.schema)] == ["MANAGED"] * 9
+
+
+def test_restating_from_metrics_that_were_published_after_the_close(spark, warehouse, messy_folder):
+    sources = Sources.in_folder(spark, messy_folder)
+    published = warehouse.overwrite(market_job.METRICS_TABLE, sizing.year_metrics(sources, 2025))
+    closed = market_history.close_year(sources, warehouse, 2025, CLOSED_AT, published)
+    restated = market_history.restate_late_actuals(sources, closed, 2025, CLOSED_AT)
+    assert_matches_sql(restated, market_sql.RESTATE_LATE_ACTUALS, messy_folder)
+    assert_same_rows(closed.current(), published)
+
+
+def test_stand_in_rules_and_rates_give_real_vehicles_a_potential(spark, small_folder):
+    given = Sources.in_folder(spark, small_folder)
+    rules = stand_ins.rules_for_vehicles(given.parts, given.vehicles)
+    rates = stand_ins.rates_for_vehicles(given.parts, given.vehicles)
+    sources = given.with_tables(fitment_rules=rules, replacement_rates=rates, fleet=demo.derive_fleet(given.vehicles))
+    assert rules.count() == given.parts.count()
+    assert_same_rows(sizing.year_fitments(sources, 2025).select("part_number").distinct(), active_parts(given.parts))
+    assert sizing.year_potential(sources, 2025).agg(F.min("total_market_potential_qty")).first()[0] > 0
+
+
 def test_a_mismatch_stops_the_job_before_it_publishes(spark, warehouse, monkeypatch):
     sound = reconciliation.resolve_applicability
     monkeypatch.setattr(reconciliation, "resolve_applicability", lambda *inputs: sound(*inputs).where("vin <> 'V3'"))

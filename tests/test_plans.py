@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from partsflow import Sources
 from partsflow.cli import all_queries
-from tests.comparison import plan_of
+from partsflow.operators import market
+from partsflow.plans import sizing
+from tests.comparison import assert_same_rows, plan_of
 
 LAZY_QUERIES = [
     "applicability_between_dates",
@@ -31,12 +34,22 @@ def test_joins_have_keys_and_nothing_runs_in_python(spark, small_folder, configu
 
 def test_filters_and_columns_reach_the_scans(spark, small_folder, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
-    plan = plan_of(all_queries()["calculate_market_metrics"](spark, small_folder))
+    plan = plan_of(sizing.year_metrics(Sources.in_folder(spark, small_folder), 2025))
     for pushed in ("GreaterThanOrEqual(sale_date,2025-01-01)", "EqualTo(claim_status,APPROVED)", "IsNull(valid_to)"):
         assert pushed in plan
     assert not re.search("sale_id|claim_id|loaded_at|rule_id", plan)
 
 
+def test_joining_the_fleet_first_saves_a_shuffle_of_the_fitments(spark, small_folder, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sources = Sources.in_folder(spark, small_folder)
+    fleet_first = sizing.year_eligible(sources, 2025)
+    fleet_last = market.eligible_fleet(sizing.year_fitments(sources, 2025), sources.fleet, 2025)
+    after_the_match = [plan_of(rows).partition("Join [model_type")[0] for rows in (fleet_first, fleet_last)]
+    assert [plan.count("Exchange") for plan in after_the_match] == [1, 2]
+    assert_same_rows(fleet_first, fleet_last)
+
+
 def test_model_fits_are_spread_over_the_cores(spark, small_folder):
     assert "REPARTITION_BY_NUM" in plan_of(all_queries()["forecast_auto_ets"](spark, small_folder))
 
