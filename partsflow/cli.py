@@ -13,6 +13,7 @@ from partsflow.functions.dates import year_end
 from partsflow.operators.demand import ForecastSettings
 from partsflow.operators.forecasting import MODELS
 from partsflow.plans import fitment_review, forecast_job, ingest, market_history, market_job, quarantine, sizing, upkeep
+from partsflow.plans.release import MAX_FAULTY_SHARE, release_metrics
 from partsflow.queries import fitment, forecast, market, quality, relations, steps, streams, warranty
 from partsflow.queries import upkeep as upkeep_queries
 from partsflow.session import get_session
@@ -52,6 +53,11 @@ class Jobs:
         options = self.options
         return Warehouse(self.spark, options.catalog, options.schema, options.location, options.format)
 
+    @property
+    def _history(self) -> tuple[str, tuple[str, str, str]]:
+        options = self.options
+        return options.history_table, (options.series_column, options.date_column, options.target_column)
+
     def _published(self, table: str) -> DataFrame | None:
         return self.warehouse.read(table) if self.options.from_published else None
 
@@ -111,6 +117,12 @@ class Jobs:
         closed = market_history.close_year(sources, self.warehouse, year, closed_at, published)
         return _rows(market_history.restate_late_actuals(sources, closed, year, closed_at))
 
+    def release(self) -> dict:
+        """Release the metrics as of each cutoff, unless too many of the newly loaded lines are faulty."""
+        options = self.options
+        log = release_metrics(self.sources, self.warehouse, options.year, options.cutoffs, options.max_faulty_share)
+        return {"releases": {row.cutoff.isoformat(): row.status for row in log.orderBy("cutoff").collect()}}
+
     def demand(self) -> dict:
         """Publish the monthly demand history from sale lines."""
         return _rows(forecast_job.publish_monthly_demand(self.sources.sales, self.warehouse))
@@ -120,10 +132,14 @@ class Jobs:
         options = self.options
         settings = ForecastSettings(**{field.name: getattr(options, field.name) for field in fields(ForecastSettings)})
         run = forecast_job.run_forecast_job(
-            self.warehouse, options.models, settings, options.run_id, options.use_case, options.history_table
+            self.warehouse, options.models, settings, options.run_id, options.use_case, *self._history, options.floor
         )
         return {"run_id": run.run_id, "models": [row.asDict() for row in run.ranking.orderBy("model_rank").collect()]}
 
+    def plan(self) -> dict:
+        """Publish forecasts for the series, the markets and their total that add up."""
+        return _rows(forecast_job.publish_demand_plan(self.warehouse, *self._history))
+
     def ingest(self) -> dict:
         """Load new extract lines into the bronze and quarantine tables."""
         loaded = ingest.load_extracts(self.sources.extract_lines, self.warehouse, self.options.kind)
@@ -189,7 +205,7 @@ def _instant(text: str) -> datetime:
 
 
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    groups = ("folder", "sources", "target", "year", "day", "run", "start")
+    groups = ("folder", "sources", "target", "year", "day", "run", "start", "history")
     shared = {name: argparse.ArgumentParser(add_help=False) for name in groups}
     folder_help = "folder that holds <table>.parquet for each source"
     shared["folder"].add_argument("--sources", required=True, help=folder_help)
@@ -207,6 +223,9 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     shared["start"].add_argument(
         "--from-published", action="store_true", help="start from the market job's table instead of rebuilding it"
     )
+    shared["history"].add_argument("--history-table", default=forecast_job.HISTORY_TABLE)
+    for role, column in zip(("series", "date", "target"), forecast_job.HISTORY_COLUMNS):
+        shared["history"].add_argument(f"--{role}-column", default=column)
     return shared
 
 
@@ -243,16 +262,21 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(Jobs.restate, "sources", "target", "year", "start")
     options.add_argument("--closed-at", type=_instant, required=True, help="ISO time of the close; UTC unless it says")
 
+    options = command(Jobs.release, "sources", "target", "year")
+    options.add_argument("--cutoffs", type=date.fromisoformat, nargs="+", required=True, metavar="DAY")
+    options.add_argument("--max-faulty-share", type=float, default=MAX_FAULTY_SHARE)
+
     command(Jobs.demand, "sources", "target")
 
-    options = command(Jobs.forecast, "target")
+    options = command(Jobs.forecast, "target", "history")
     options.add_argument("--models", nargs="+", choices=list(MODELS), default=list(MODELS))
-    options.add_argument("--history-table", default=forecast_job.HISTORY_TABLE)
+    options.add_argument("--floor", type=float, help="publish no forecast below this; off by default")
     options.add_argument("--run-id")
     options.add_argument("--use-case", default=forecast_job.USE_CASE)
     for field in fields(ForecastSettings):
         options.add_argument(f"--{field.name.replace('_', '-')}", type=int, default=field.default)
 
+    command(Jobs.plan, "target", "history")
     command(Jobs.ingest, "sources", "target").add_argument("kind", choices=list(ingest.PARSERS))
 
     options = command(Jobs.merge, "sources", "target")

@@ -215,19 +215,24 @@ def audit_decisions(
 
     Returns the decisions on which the two differ. ``reason`` says how close the rules come to a
     fit, or that they give one, and ``rule_id`` names the closest rule where there is one.
+
+    The audit runs both ways. Where the rules give a fit for a VIN that the other system lists at all,
+    and that system has no verdict on it, the reason is ``not_in_trusted`` and ``trusted_fits`` is null.
     """
     asked = decisions.where("trusted_fits IS NOT NULL").select(*FITMENT_KEY, "trusted_fits").distinct()
-    asked_vehicles = join_on(vehicles, asked.select("vin").distinct(), ["vin"], "left_semi")
-    asked_rules = rules_for_parts(rules, asked).withColumn("in_force", F.coalesce(valid_on(as_of_date), F.lit(False)))
+    covered = join_on(vehicles, decisions.select("vin").distinct(), ["vin"], "left_semi")
+    dated_rules = rules.withColumn("in_force", F.coalesce(valid_on(as_of_date), F.lit(False)))
     has_options = options_satisfied("required_options", "installed_options")
     closest = (
-        candidates(asked_rules, asked_vehicles, ["part_number", "rule_id", "in_force"])
+        candidates(dated_rules, covered, ["part_number", "rule_id", "in_force"])
         .groupBy(*FITMENT_KEY)
         .agg(F.min(F.struct((~has_options).alias("lacks_option"), F.expr("NOT in_force AS lapsed"), "rule_id")))
         .toDF(*FITMENT_KEY, "closest")
     )
     catalog = parts.groupBy("part_number").agg(F.expr("bool_or(is_active IS TRUE) AS part_is_active"))
-    judged = join_on(join_on(asked, closest, FITMENT_KEY, "left"), catalog, ["part_number"], "left")
+    unasked = join_on(closest.where("NOT (closest.lacks_option OR closest.lapsed)"), asked, FITMENT_KEY, "left_anti")
+    compared = join_on(asked, closest, FITMENT_KEY, "left").unionByName(unasked, allowMissingColumns=True)
+    judged = join_on(compared, catalog, ["part_number"], "left")
     return (
         mark_present(judged, vehicles, ["vin", "market_code"], "vehicle_is_known")
         .selectExpr(
@@ -239,8 +244,9 @@ def audit_decisions(
                     WHEN closest IS NULL THEN 'no_rule_for_vehicle'
                     WHEN closest.lacks_option THEN 'missing_option'
                     WHEN closest.lapsed THEN 'rule_not_in_force'
+                    WHEN trusted_fits IS NULL THEN 'not_in_trusted'
                     ELSE 'rule_fits' END AS reason""",
             "closest.rule_id",
         )
-        .where("trusted_fits <> (reason = 'rule_fits')")
+        .where("trusted_fits <> (reason = 'rule_fits') OR reason = 'not_in_trusted'")
     )

@@ -16,7 +16,7 @@ AFTER_EXCLUSIONS_TABLE = "silver_parts_applicability_after_exclusions"
 
 
 def publish_decision_audit(sources: Sources, warehouse: Warehouse, as_of_date: date) -> DataFrame:
-    """Store every trusted decision that the rules contradict, with the reason."""
+    """Store every trusted decision that the rules contradict, and every fit that it lacks, with the reason."""
     mismatches = audit_decisions(sources.trusted_decisions, *sources.tables(*MATCH_SOURCES), as_of_date)
     return warehouse.overwrite(AUDIT_TABLE, mismatches)
 

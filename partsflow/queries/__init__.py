@@ -4,7 +4,7 @@ They use the reporting year below, and those that publish do so to a new scratch
 each module, ``<module>_sql`` states the same results in plain DuckDB SQL, which the tests compare with.
 """
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from partsflow.functions.dates import year_end
 from partsflow.plans.market_job import REPORTING_YEAR
@@ -13,3 +13,4 @@ YEAR = REPORTING_YEAR
 AS_OF = year_end(YEAR)
 FIRST_YEAR = 2020
 CLOSED_AT = datetime(2026, 1, 10, tzinfo=timezone.utc)
+RELEASE_CUTOFFS = tuple(date(YEAR + quarter // 4, quarter % 4 * 3 + 1, 1) for quarter in range(1, 7))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from partsflow.functions.dates import year_end
-from partsflow.operators import applicability, reconciliation, rule_analysis
-from partsflow.plans import market_job
+from partsflow.operators import applicability, reconciliation, rule_analysis, rule_proposals
+from partsflow.plans import fitment_review, market_job
 from partsflow.plans.sizing import year_matches, year_rules
 from partsflow.queries import AS_OF, YEAR
 from partsflow.sources.inputs import Sources
@@ -92,3 +92,20 @@ def redundant_rules(spark: SparkSession, folder: str) -> DataFrame:
 def rule_version_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Versions of one rule that are in force at the same time."""
     return rule_analysis.rule_version_conflicts(Sources.in_folder(spark, folder).rules)
+
+
+def trusted_decision_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish where the trusted system and the rules differ, in either direction, with the reason."""
+    return fitment_review.publish_decision_audit(Sources.in_folder(spark, folder), Warehouse.scratch(spark), AS_OF)
+
+
+def propose_missing_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules that would give the fits which only the trusted system knows, with the evidence for and against."""
+    sources = Sources.in_folder(spark, folder)
+    rules = year_rules(sources, YEAR)
+    return rule_proposals.propose_rules(sources.trusted_decisions, sources.parts, sources.vehicles, rules)
+
+
+def fitment_exclusions(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every match, marking those that an exclusion rule withdraws."""
+    return fitment_review.publish_after_exclusions(Sources.in_folder(spark, folder), Warehouse.scratch(spark), AS_OF)

@@ -208,3 +208,69 @@ RULE_VERSION_CONFLICTS = """
     FROM dated a JOIN dated b ON a.rule_id = b.rule_id AND a.fitment_position IS NOT DISTINCT FROM b.fitment_position
     WHERE a.rule_version < b.rule_version AND a.valid_from <= b.last_day AND b.valid_from <= a.last_day
     GROUP BY ALL"""
+
+
+def same(columns: str, one: str, other: str) -> str:
+    """Equality of the space-separated ``columns`` of two tables, with nulls equal."""
+    return " AND ".join(f"{one}.{column} IS NOT DISTINCT FROM {other}.{column}" for column in columns.split())
+
+
+IN_FORCE = "(is_active AND DATE '2025-12-31' BETWEEN valid_from AND coalesce(valid_to, DATE 'infinity')) IS TRUE"
+
+TRUSTED_DECISION_AUDIT = f"""
+    WITH verdicts AS (SELECT DISTINCT * FROM trusted_decisions WHERE trusted_fits IS NOT NULL),
+         fits AS (SELECT vin, part_number, market_code, min(matched_rule_id) AS rule_id
+                  FROM ({RESOLVE_APPLICABILITY}) GROUP BY ALL),
+         closest AS (
+             SELECT vin, part_number, v.market_code, rule_id, {IN_FORCE} AS in_force,
+                    {contains("installed_options", "required_options")} AS has_options
+             FROM fitment_rules r JOIN vehicles v ON {CODES_AGREE}
+             QUALIFY row_number() OVER (PARTITION BY vin, part_number, v.market_code
+                                        ORDER BY has_options DESC, in_force DESC, rule_id) = 1)
+    SELECT d.*,
+           CASE WHEN NOT EXISTS (FROM vehicles v WHERE {same("vin market_code", "v", "d")}) THEN 'unknown_vehicle'
+                WHEN (d.part_number IN (SELECT part_number FROM parts_master)) IS NOT TRUE THEN 'unknown_part'
+                WHEN d.part_number NOT IN (SELECT part_number FROM parts_master WHERE is_active) THEN 'inactive_part'
+                WHEN rule_id IS NULL THEN 'no_rule_for_vehicle'
+                WHEN NOT has_options THEN 'missing_option' ELSE 'rule_not_in_force' END AS reason,
+           rule_id
+    FROM verdicts d LEFT JOIN closest c ON {same("vin part_number market_code", "c", "d")}
+    WHERE trusted_fits AND NOT EXISTS (FROM fits f WHERE {same("vin part_number market_code", "f", "d")})
+    UNION ALL
+    SELECT f.* EXCLUDE rule_id, trusted_fits, IF(trusted_fits IS NULL, 'not_in_trusted', 'rule_fits'), rule_id
+    FROM fits f LEFT JOIN verdicts d ON {same("vin part_number market_code", "f", "d")}
+    WHERE trusted_fits IS NOT TRUE AND f.vin IN (SELECT vin FROM trusted_decisions)"""
+
+PROPOSE_MISSING_RULES = f"""
+    WITH fits AS ({RESOLVE_APPLICABILITY}),
+         cases AS (
+             SELECT vin, part_number, market_code, min(trusted_fits) AS confirmed FROM trusted_decisions
+             WHERE part_number IN (SELECT part_number FROM parts_master WHERE is_active)
+             GROUP BY ALL HAVING count(DISTINCT trusted_fits) = 1),
+         configured AS (
+             SELECT c.*, model_type, bm_type, br_type, list_distinct(coalesce(installed_options, [])) AS options,
+                    confirmed AND NOT EXISTS (FROM fits f WHERE {same("vin part_number market_code", "f", "c")}) AS gap
+             FROM cases c JOIN vehicles v ON {same("vin market_code", "v", "c")} WHERE model_type IS NOT NULL),
+         proposals AS (
+             SELECT part_number, model_type, bm_type, br_type,
+                    list_sort(list_reduce(list(options), lambda a, b: list_intersect(a, b))) AS required
+             FROM configured WHERE confirmed GROUP BY part_number, model_type, bm_type, br_type HAVING bool_or(gap))
+    SELECT p.* EXCLUDE required, coalesce(array_to_string(required, ','), '') AS option_codes,
+           count(DISTINCT [vin, market_code]) FILTER (confirmed) AS confirmed_count,
+           count(DISTINCT [vin, market_code]) FILTER (gap) AS gap_count,
+           count(DISTINCT [vin, market_code]) FILTER (NOT confirmed) AS refused_count
+    FROM proposals p JOIN configured c USING (part_number, model_type)
+    WHERE (p.bm_type IS NULL OR p.bm_type = c.bm_type) AND (p.br_type IS NULL OR p.br_type = c.br_type)
+      AND list_has_all(options, required)
+    GROUP BY ALL"""
+
+FITMENT_EXCLUSIONS = f"""
+    WITH withdrawn AS (
+        SELECT vin, part_number, v.market_code, fitment_position, rule_id
+        FROM (FROM exclusion_rules WHERE {IN_FORCE}) r JOIN vehicles v ON {RULE_FITS})
+    SELECT m.vin, m.part_number, m.market_code, m.fitment_position, min(rule_id) IS NULL AS is_applicable,
+           matched_rule_id, matched_rule_version, min(rule_id) AS excluded_by
+    FROM ({RESOLVE_APPLICABILITY}) m
+    LEFT JOIN withdrawn w ON {same("vin part_number market_code", "w", "m")}
+                         AND (w.fitment_position IS NULL OR w.fitment_position = m.fitment_position)
+    GROUP BY ALL"""

@@ -96,6 +96,13 @@ def demand_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_job.run_forecast_job(warehouse).forecast
 
 
+def coherent_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish one demand plan whose series, market and company figures add up."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.overwrite(forecast_job.HISTORY_TABLE, Sources.in_folder(spark, folder).history)
+    return forecast_job.publish_demand_plan(warehouse)
+
+
 def best_model_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """One forecast per series, from the model that backtested best on it."""
     series = materialize(_accepted_series(spark, folder))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from partsflow.operators import fleet, market, market_reports, sketches
-from partsflow.plans import market_history, market_job, quarantine, sizing
-from partsflow.queries import CLOSED_AT, FIRST_YEAR, YEAR
+from partsflow.plans import market_history, market_job, quarantine, release, sizing
+from partsflow.queries import CLOSED_AT, FIRST_YEAR, RELEASE_CUTOFFS, YEAR
 from partsflow.sources.inputs import Sources
 from partsflow.sources.warehouse import Warehouse
 
@@ -103,6 +103,11 @@ def restate_late_actuals(spark: SparkSession, folder: str) -> DataFrame:
     return market_history.restate_late_actuals(sources, closed, YEAR, CLOSED_AT)
 
 
+def controlled_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempt six quarterly releases of the metrics behind a check of the new lines, and show their log."""
+    return release.release_metrics(Sources.in_folder(spark, folder), Warehouse.scratch(spark), YEAR, RELEASE_CUTOFFS)
+
+
 def approx_eligible_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct eligible vehicles at four levels, estimated from stored summaries."""
     stored = sizing.publish_vehicle_sketches(Sources.in_folder(spark, folder), Warehouse.scratch(spark), YEAR)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partsflow.operators import warranty
-from partsflow.plans.sizing import year_eligible
-from partsflow.queries import YEAR
+from partsflow.functions.dates import year_start
+from partsflow.operators import survival, warranty
+from partsflow.plans.sizing import year_eligible, year_rules
+from partsflow.queries import AS_OF, FIRST_YEAR, YEAR
 from partsflow.sources.inputs import Sources
 
 
@@ -29,3 +30,11 @@ def replacement_rate_model(spark: SparkSession, folder: str) -> DataFrame:
     """How claim frequency rises with vehicle age in each market."""
     sources = Sources.in_folder(spark, folder)
     return warranty.replacement_rate_model(year_eligible(sources, YEAR), sources.claims, YEAR)
+
+
+def part_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each part lasts until its first warranty replacement, on vehicles as new as the claim records."""
+    sources = Sources.in_folder(spark, folder)
+    service = survival.service_periods(sources.fleet, year_start(FIRST_YEAR), AS_OF)
+    lifetimes = survival.part_lifetimes(year_rules(sources, YEAR), sources.vehicles, service, sources.claims)
+    return survival.survival_curves(lifetimes)

@@ -1,6 +1,6 @@
 """The warranty queries in plain DuckDB SQL."""
 
-from partsflow.queries.fitment_sql import DATED_FITS
+from partsflow.queries.fitment_sql import DATED_FITS, RESOLVE_APPLICABILITY
 from partsflow.queries.market_sql import HOLDS_AGE, SINGLE_AGE_PAIRS, approved_claims
 from partsflow.queries.upkeep_sql import UPSERT_CLAIM_LINES
 
@@ -38,3 +38,22 @@ OBSERVED_REPLACEMENT_RATES = f"""
     JOIN (SELECT * EXCLUDE annual_replacement_rate, max(annual_replacement_rate) AS assumed_rate
           FROM replacement_rates GROUP BY ALL) b ON {HOLDS_AGE}
     GROUP BY ALL"""
+
+PART_SURVIVAL = f"""
+    WITH service AS (
+             SELECT vin, min(valid_from) AS began,
+                    least(max(coalesce(valid_to, DATE 'infinity')), DATE '2025-12-31') AS ended
+             FROM fleet WHERE is_active AND valid_from IS NOT NULL
+             GROUP BY vin HAVING began BETWEEN DATE '2020-01-01' AND ended),
+         subjects AS (
+             SELECT *, (SELECT min(claim_date) FROM ({UPSERT_CLAIM_LINES}) c
+                        WHERE claim_status = 'APPROVED' AND c.vin = f.vin AND c.part_number = f.part_number
+                          AND claim_date BETWEEN began AND ended) AS failed_on
+             FROM (SELECT DISTINCT vin, part_number FROM ({RESOLVE_APPLICABILITY})) f JOIN service USING (vin)),
+         lifetimes AS (SELECT *, (coalesce(failed_on, ended) - began)::INT AS service_days FROM subjects),
+         failures AS (
+             SELECT part_number, service_days, count(*) AS failed_count FROM lifetimes
+             WHERE failed_on IS NOT NULL GROUP BY ALL)
+    SELECT *, product(1 - failed_count / at_risk_count) OVER (PARTITION BY part_number ORDER BY service_days) survival
+    FROM (SELECT part_number, f.service_days, count(*) AS at_risk_count, failed_count
+          FROM failures f JOIN lifetimes l USING (part_number) WHERE l.service_days >= f.service_days GROUP BY ALL)"""

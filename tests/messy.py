@@ -97,6 +97,10 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         identity = f"S{chance.randrange(300)}", pick(MARKETS), pick([*PARTS, "gone", None])
         return *identity, pick([*DAYS, None]), pick(QUANTITIES), pick(LOADS)
 
+    def decision() -> tuple:
+        case = pick([*VINS[:25], "stray"]), pick([*PARTS, "gone", None]), pick(MARKETS)
+        return *case, pick([True, True, True, False, False, None])
+
     def log(count: int, make) -> list[tuple]:
         kinds = ["UPSERT", "UPSERT", "DELETE", "delete"]
         return [(3 * number - 20, pick(LOADS), pick(kinds), *make()) for number in range(count)]
@@ -128,4 +132,6 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         "rule_changes": log(120, rule),
         "vehicle_changes": log(45, vehicle),
         "extract_lines": [(at, "commercial_sales", "sales.csv", text) for at, text in enumerate(SALES_LINES * 2)],
+        "exclusion_rules": rows(60, rule),
+        "trusted_decisions": rows(700, decision),
     }

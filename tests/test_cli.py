@@ -3,7 +3,8 @@ import json
 import pytest
 
 from partsflow import cli
-from tests.tables import YEAR_END, rule, utc, write_tables
+from tests.messy import month_end
+from tests.tables import YEAR_END, frame, rule, utc, write_tables
 from tests.worked_example import TABLES
 
 
@@ -32,6 +33,17 @@ def test_from_sales_to_a_forecast(run, small_folder):
     assert [model["model"] for model in summary["models"]] == ["seasonal_naive"]
 
 
+def test_forecasts_from_a_table_with_other_column_names(spark, run, warehouse):
+    orders = frame(spark, "demand_history", [("P1|NA", month_end(month), 2.0) for month in range(36)])
+    warehouse.overwrite("orders", orders.toDF("item", "month", "units"))
+    history = ("--history-table", "orders", "--series-column", "item", "--date-column", "month")
+    with pytest.raises(ValueError, match="orders lacks .* y_demand"):
+        run("plan", *history)
+    summary = run("forecast", *history, "--target-column", "units", "--models", "seasonal_naive")
+    assert summary["models"][0]["series_count"] == 1
+    assert run("plan", *history, "--target-column", "units")["rows"] == 3 * 12
+
+
 def test_a_query_can_be_saved(spark, small_folder, tmp_path):
     cli.main(["query", "active_parts", "--sources", small_folder, "--output", str(tmp_path / "parts")])
     assert spark.read.parquet(str(tmp_path / "parts")).columns == ["part_number"]
@@ -40,7 +52,7 @@ def test_a_query_can_be_saved(spark, small_folder, tmp_path):
 def test_jobs_that_need_knowledge_from_outside(run, tmp_path_factory):
     outside = {
         "exclusion_rules": [rule("E1", "P5", bm_type="B2")],
-        "trusted_decisions": [("V1", "P1", "US", True), ("V1", "P3", "US", True)],
+        "trusted_decisions": [("V1", "P1", "US", True), ("V1", "P3", "US", True), ("V1", "P5", "US", True)],
     }
     folder = write_tables(tmp_path_factory.mktemp("sources"), TABLES | outside)
     assert run("audit", "--sources", folder)["rows"] == 1
@@ -56,6 +68,7 @@ def test_jobs_that_need_knowledge_from_outside(run, tmp_path_factory):
         (["sketches"], {"rows": 4}),
         (["backfill", "--years", "2025", "2025"], {"rows": 4}),
         (["restate", "--closed-at", "2026-01-01"], {"rows": 3}),
+        (["release", "--cutoffs", "2020-01-01"], {"releases": {"2020-01-01": "held"}}),
         (["merge", "claims", "--batches", "1"], {"rows": 3}),
         (["stream", "demand"], {"rows": 4}),
     ],
@@ -79,5 +92,7 @@ def test_updates_can_start_from_the_published_tables(run, warehouse, tmp_path_fa
     with pytest.raises(ValueError, match="not those of 2024"):
         run("restate", *sources, "--from-published", "--closed-at", "2025-01-10", "--year", "2024")
     assert run("restate", *sources, "--from-published", "--closed-at", "2026-01-10")["rows"] == 1
+    with pytest.raises(ValueError, match="those of 2025-12-31, not of 2024-12-31"):
+        run("refresh", *sources, "--from-published", "--as-of", "2024-12-31")
     assert run("refresh", *sources, "--from-published")["rows"] == 1
     assert warehouse.read("current_parts_applicability_20251231").count() == 7

@@ -1,5 +1,8 @@
+import re
 from collections import defaultdict
 from datetime import date
+from itertools import product
+from statistics import multimode
 
 import numpy as np
 import pytest
@@ -152,31 +155,114 @@ def test_a_failing_series_falls_back_and_the_others_go_on(spark):
     assert_same_rows(predictions.select("series_id", "y_hat", "used_fallback"), expected)
 
 
-@pytest.mark.parametrize("module", [ets, arima])
-def test_a_fit_does_not_depend_on_the_rest_of_its_batch(module):
-    chance = np.random.default_rng(2)
-    lengths = chance.integers(24, 73, len(module.FORMS))
-    series = [(1 + chance.random(length)) * PATTERN[np.arange(length) % 12] for length in lengths]
+def fitted(module, series: list[np.ndarray], forms: list[dict]) -> tuple:
+    with np.errstate(all="ignore"):
+        return module.fit(Panel(series, 12, 12), {name: np.array([form[name] for form in forms]) for name in forms[0]})
+
+
+def arima_forms(orders, plain: int = 0, seasonal: int = 0) -> list[dict]:
+    return [{"plain": plain, "seasonal": seasonal, **dict(zip(arima.ORDERS, own))} for own in orders]
+
 
-    def fit(chosen: list[int]):
-        forms = {name: np.array([module.FORMS[at][name] for at in chosen]) for name in module.FORMS[0]}
-        with np.errstate(all="ignore"):
-            return module.fit(Panel([series[at] for at in chosen], 12, 12), forms)
+def simulated(ar: list[float], ma: list[float], months: int, seed: int) -> np.ndarray:
+    values, shocks = np.zeros(months), np.random.default_rng(seed).normal(size=months)
+    for month in range(max(len(ar), len(ma)), months):
+        past = np.dot(ar[::-1], values[month - len(ar) : month]) + np.dot(ma[::-1], shocks[month - len(ma) : month])
+        values[month] = past + shocks[month]
+    return values
 
-    together = fit(list(range(len(series))))
+
+each_family = pytest.mark.parametrize(
+    "module, forms",
+    [(ets, ets.FORMS), (arima, arima_forms(product(range(4), range(3), range(2), range(2)), seasonal=1))],
+    ids=["ets", "arima"],
+)
+
+
+@each_family
+def test_a_fit_does_not_depend_on_the_rest_of_its_batch(module, forms):
+    chance = np.random.default_rng(2)
+    lengths = chance.integers(24, 73, len(forms))
+    series = [(1 + chance.random(length)) * PATTERN[np.arange(length) % 12] for length in lengths]
+    together = fitted(module, series, forms)
     for at in range(2, len(series), 3):
-        for alone, shared in zip(fit([at]), together):
+        for alone, shared in zip(fitted(module, [series[at]], [forms[at]]), together):
             np.testing.assert_array_equal(alone[0], shared[at])
 
 
-def test_arima_finds_a_known_autoregression():
-    values = np.zeros(2000)
-    for month, shock in enumerate(np.random.default_rng(4).normal(size=len(values))):
-        values[month] = -0.6 * values[month - 1] + shock
-    form = {name: np.array([int(name == "ar")]) for name in arima.FORMS[0]}
-    _, names, forecasts = arima.fit(Panel([values], 2, 12), form)
+@each_family
+def test_searching_longer_changes_no_chosen_form(medium_folder, monkeypatch, module, forms):
+    histories = [[value for _, value in sorted(own.items())] for _, own in sorted(filled_demand(medium_folder).items())]
+    steady = [np.array(history) for history in histories if len(history) >= 36 and min(history) > 0]
+
+    def chosen() -> list[int]:
+        criteria = fitted(module, [history for history in steady for _ in forms], forms * len(steady))[0]
+        return criteria.reshape(len(steady), -1).argmin(axis=1).tolist()
+
+    as_shipped = chosen()
+    monkeypatch.setattr(module, "TOLERANCE", module.TOLERANCE / 100)
+    monkeypatch.setattr(ets, "FINEST_STEP", ets.FINEST_STEP / 10)
+    assert len(steady) >= 50 and chosen() == as_shipped
+
+
+def test_arima_finds_known_coefficients():
+    values = simulated([-0.6], [], 2000, seed=4)
+    _, names, forecasts = fitted(arima, [values], arima_forms([(1, 0, 0, 0)]))
     assert names == ["ARIMA(1,0,0)(0,0,0)[12]"]
-    assert forecasts[0] / values[-1] == pytest.approx([-0.6, 0.36], abs=0.05)
+    assert forecasts[0, :2] / values[-1] == pytest.approx([-0.6, 0.36], abs=0.05)
+
+
+def test_the_stepwise_search_finds_planted_orders_and_no_neighbour_is_better(spark):
+    # AICc now and then pays for an order too many, so the planted ones need only be the commonest answer.
+    processes = {(2, 1, 0, 0): ([0.9, -0.6], [0.6]), (4, 0, 0, 0): ([0.3, -0.4, 0.3, -0.6], [])}
+    draws = [(orders, 50 + simulated(*terms, 240, seed)) for orders, terms in processes.items() for seed in range(12)]
+    rows = [row for number, (_, values) in enumerate(draws) for row in history_rows(str(number), values)]
+    series = demand.accepted_series(demand.all_series(frame(spark, "demand_history", rows)))
+    answers = defaultdict(list)
+    for row in forecasting.run_models(series, [0], ["auto_arima"]).collect():
+        planted, values = draws[int(row.series_id)]
+        ar, plain, ma, seasonal_ar, seasonal, seasonal_ma, _ = map(int, re.findall(r"\d+", row.model_form))
+        answers[planted].append((ar, ma, seasonal_ar, seasonal_ma))
+        nearby = [own for own in np.add(answers[planted][-1], [(0, 0, 0, 0), *arima.STEPS]) if min(own) >= 0]
+        assert fitted(arima, [values] * len(nearby), arima_forms(nearby, plain, seasonal))[0].argmin() == 0
+    assert [multimode(answers[planted]) for planted in processes] == [[planted] for planted in processes]
+
+
+def test_a_floor_is_applied_only_when_asked_for(spark, warehouse):
+    warehouse.overwrite(forecast_job.HISTORY_TABLE, frame(spark, "demand_history", history_rows("a", range(40, 4, -1))))
+    for floor, expected in ((None, range(4, -8, -1)), (0, [4, 3, 2, 1, *[0] * 8])):
+        run = run_forecast_job(warehouse, ["auto_ets"], floor=floor)
+        assert [row.y_hat for row in run.forecast.collect()] == pytest.approx(list(expected))
+
+
+def test_the_demand_plan_is_the_nearest_one_that_adds_up(spark, tmp_path):
+    chance = np.random.default_rng(3)
+    starts = {"A|NA": 0, "B|NA": 7, "C|x|NO": 12, "plain": 3, "D|": 0, "short|DE": 30}
+    values = {name: chance.poisson(PATTERN[np.arange(start, 48) % 12] * (1 + start)) for name, start in starts.items()}
+    rows = [row for name, start in starts.items() for row in history_rows(name, values[name], start)]
+    plan = forecast.coherent_forecast(spark, write_tables(tmp_path / "series", {"demand_history": rows})).collect()
+
+    markets = {"A|NA": "NA", "B|NA": "NA", "C|x|NO": "NO", "plain": "", "D|": ""}
+    members = defaultdict(list)
+    for name, market in markets.items():
+        for node in (("series", market, name), ("market", market, None), ("total", None, None)):
+            members[node].append(name)
+    sums = {node: sum(np.pad(values[name], (starts[name], 0)) for name in names) for node, names in members.items()}
+    firsts = {node: min(starts[name] for name in names) for node, names in members.items()}
+    rows = [row for node, first in firsts.items() for row in history_rows(str(node), sums[node][first:], first)]
+    alone = forecast.forecast_auto_ets(spark, write_tables(tmp_path / "nodes", {"demand_history": rows}))
+    alone = {(row.series_id, row.ds): row.y_hat for row in alone.collect()}
+
+    summing = np.array([[name in names for name in markets] for names in members.values()], float)
+    scale = np.sqrt([1 + sums[node][-12:].sum() for node in members])
+    expected = []
+    for month in range(48, 60):
+        day = month_end(month).date()
+        base = np.array([alone[str(node), day] for node in members])
+        nearest = summing @ np.linalg.lstsq(summing / scale[:, None], base / scale)[0]
+        for (node, names), own, moved in zip(members.items(), base.tolist(), nearest.tolist()):
+            expected.append((*node, day, len(names), float(sums[node][month - 12]), own, moved))
+    assert_same_rows(plan, expected)
 
 
 def test_a_missing_history_names_the_expected_columns(warehouse):

@@ -4,7 +4,7 @@ from partsflow import exhaustive_matches, reconcile_matchers, resolve_applicabil
 from partsflow.operators import reconciliation
 from partsflow.plans.sizing import MATCH_SOURCES
 from tests.comparison import assert_same_rows
-from tests.tables import YEAR_END, frame, sources_of, spark_hash
+from tests.tables import YEAR_END, frame, rule, sources_of, spark_hash
 from tests.worked_example import TABLES
 
 
@@ -66,4 +66,15 @@ def test_audit_explains_each_disagreement(spark, example):
     columns = "vin string, part_number string, market_code string, trusted_fits boolean"
     decisions = frame(spark, columns, [*disputed, *disputed, *undisputed])
     audit = reconciliation.audit_decisions(decisions, parts, vehicles, rules, YEAR_END)
-    assert_same_rows(audit, [(*decision, *why) for decision, why in disputed.items()])
+    assert_same_rows(audit.dropna(subset="trusted_fits"), [(*decision, *why) for decision, why in disputed.items()])
+
+
+def test_audit_reports_the_fits_that_a_list_of_fits_lacks(spark):
+    parts = frame(spark, "parts_master", [("P1", True), ("P2", True), ("P3", True), ("retired", False)])
+    vehicles = frame(spark, "vehicles", [(vin, "US", "F", None, None, None) for vin in ("listed", "never listed")])
+    rules = frame(spark, "fitment_rules", [rule(f"X{part}", part) for part in ("P1", "P2", "P3", "retired")])
+    decisions = frame(spark, "trusted_decisions", [("listed", "P1", "US", True), ("listed", "P3", "US", None)])
+    assert_same_rows(
+        reconciliation.audit_decisions(decisions, parts, vehicles, rules, YEAR_END),
+        [("listed", "P2", "US", None, "not_in_trusted", "XP2"), ("listed", "P3", "US", None, "not_in_trusted", "XP3")],
+    )
