@@ -4,10 +4,13 @@ Every stage takes a session, the documents that the stage before it kept, and th
 All but the last return the columns that they were given. An empty table stays empty throughout.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsflow.llm import bpe, minhash, mixing, quality, queries, sentence_dedup
+from partsflow.session import get_session
 from partsflow.sources.scratch import Scratch
 
 
@@ -60,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return scratch.keep(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode a training corpus.")
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder to save the token ids to as Parquet")
+    options = parser.parse_args()
+    run(get_session("corpus-pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
