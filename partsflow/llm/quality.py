@@ -21,7 +21,7 @@ from partsflow.sources.scratch import Scratch
 GOOD_SCORE = 0.7
 
 # A long text soon becomes its own dictionary. In segments, the given one matters as much at any length.
-SEGMENT_BYTES = 1024
+SEGMENT_BYTES = 512
 # The saving of a short text is mostly noise. It is drawn towards a learned prior that weighs this many bytes.
 PRIOR_BYTES = 100
 COMPRESSION_LEVEL = 3
