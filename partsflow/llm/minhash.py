@@ -106,7 +106,9 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashS
         distinct = scratch.store(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
         copies = linkable.join(distinct.selectExpr("digest", "doc AS lowest"), "digest")
         copies = copies.selectExpr("doc AS node", "lowest").where("node > lowest")
-        lowest = _link(_listings(distinct, scratch), copies, texts, settings, scratch)
+        listed = _listed_documents(distinct, scratch)
+        candidates = texts.drop("doc_id").dropDuplicates(DOCUMENT_KEY).join(listed.select(DOCUMENT_KEY), DOCUMENT_KEY)
+        lowest = _link(_listings(listed), copies, scratch.store(candidates), settings, scratch)
         members = sketches.join(lowest.toDF("doc_id", "lowest"), "doc_id", "left")
         classes = scratch.keep(members.selectExpr("doc_id", "n_shingles", "coalesce(lowest, doc_id) AS component_id"))
     return classes.withColumn("kept", F.expr("doc_id <=> component_id"))
@@ -152,8 +154,8 @@ def _sketch(rows: pa.RecordBatch, settings: MinHashSettings) -> list:
     ]
 
 
-def _listings(distinct: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each document under each ``list`` that it must be found in, with its ``sketch`` and its ``earlier`` lists.
+def _listed_documents(distinct: DataFrame, scratch: Scratch) -> DataFrame:
+    """The documents that may have a near copy, with their ``sketch`` and the ``lists`` that they must be found in.
 
     Values are ordered by how many sketches hold them. Two sketches with ``needed`` values in common
     share one that is not among the last ``needed - 1`` of either. Values with the same holders are
@@ -166,7 +168,11 @@ def _listings(distinct: DataFrame, scratch: Scratch) -> DataFrame:
     shared = shared.agg(F.expr("sort_array(collect_list(struct(holders, list))).list AS shared"))
     listed = distinct.join(shared, DOCUMENT_KEY).where("size(shared) >= needed")
     lists = "array_distinct(slice(shared, 1, size(shared) - needed + 1)) AS lists"
-    listed = scratch.store(listed.selectExpr(*DOCUMENT_KEY, "n_bytes", "sketch", lists))
+    return scratch.store(listed.selectExpr(*DOCUMENT_KEY, "n_bytes", "sketch", lists))
+
+
+def _listings(listed: DataFrame) -> DataFrame:
+    """Each document under each ``list`` of its own, with those that come ``earlier``."""
     return listed.select("*", F.posexplode("lists").alias("place", "list")).selectExpr(
         "list", *DOCUMENT_KEY, "n_bytes", "sketch", "slice(lists, 1, place) AS earlier"
     )
@@ -236,7 +242,7 @@ def _confirmed(tiles: DataFrame, texts: DataFrame, settings: MinHashSettings, sc
         partial(_estimate_tile, settings=settings, needed=settings.needed(np.arange(settings.sketch_size + 1))),
         "tile long, doc long, variant long, seat int, partners array<int>",
     )
-    seated = scratch.store(paired).join(texts.drop("doc_id").dropDuplicates(DOCUMENT_KEY), DOCUMENT_KEY)
+    seated = scratch.store(paired).join(texts, DOCUMENT_KEY)
     return map_tiles(seated, ["tile"], partial(_confirm_tile, settings=settings), "node long, lowest long")
 
 
