@@ -9,7 +9,7 @@ Terms are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -36,15 +36,17 @@ from partsflow.operators.joins import join_on
 from partsflow.operators.ordering import scan_in_order
 from partsflow.sources.scratch import Scratch, materialize, new_scratch_path
 
-SHARD_POSTINGS = 2_500_000
+SHARD_POSTINGS = 2_000_000
 QUERY_BLOCK_BYTES = 32 * 2**20
 
 # Each term adds a whole number of these units, so that scores and ties do not depend on the order of a sum.
 SCORE_UNIT = 2.0**-30
 
-_BLOCK_DOCS = 8
+# The maxima of a block add up over all terms of a query, so long queries need small blocks.
+_BLOCK_DOCS = 4
 # A list is long if more than one in so many documents of its shard are on it.
-_LONG_LIST_SHARE = 16
+_LONG_LIST_SHARE = 10
+_CEILINGS_AT_ONCE = 2**19
 _MERGE_FAN_IN = 1024
 # What a query term takes beside its spelling: an offset, the number of its query and a weight.
 _TERM_OVERHEAD_BYTES = 20
@@ -190,14 +192,12 @@ def _search_shards(
     """The best hits of each query among a task's shards. What one shard found sets the bar for the next."""
     queries, offsets, codes, vocabulary, weights = terms.value
     scores, doc_ids = np.zeros((len(queries), k)), np.zeros((len(queries), k), np.int64)
+    tops = list(map(TopHits, scores, doc_ids))
     for row in (batch[number : number + 1] for batch in batches for number in range(len(batch))):
         shard = Shard(row, bm25, mean_length)
         lists = pc.index_in(vocabulary, row["terms"].flatten()).fill_null(-1).to_numpy()[codes]
         present = np.flatnonzero(lists >= 0)
-        for query, own in enumerate(np.split(present, np.searchsorted(present, offsets[1:]))[:-1]):
-            top = TopHits(scores[query], doc_ids[query])
-            shard.search(lists[own], weights[own], top)
-            scores[query], doc_ids[query] = top.scores, top.doc_ids
+        shard.search(lists[present], weights[present], np.searchsorted(present, offsets), tops)
     is_hit = scores > 0
     hits = pa.StructArray.from_arrays([-scores[is_hit], doc_ids[is_hit]], ["cost", "doc_id"])
     found = record_batch([queries, list_array(offsets_of(is_hit.sum(axis=1)), hits)], schema)
@@ -217,72 +217,99 @@ class TopHits:
         return max(self.scores[-1], 1)
 
     def offer(self, scores: np.ndarray, doc_ids: np.ndarray) -> None:
-        scores, doc_ids = np.concatenate([self.scores, scores]), np.concatenate([self.doc_ids, doc_ids])
+        enters = scores >= self.threshold
+        scores, doc_ids = np.concatenate([self.scores, scores[enters]]), np.concatenate([self.doc_ids, doc_ids[enters]])
         best = np.lexsort([doc_ids, -scores])[: len(self.scores)]
-        self.scores, self.doc_ids = scores[best], doc_ids[best]
+        self.scores[:], self.doc_ids[:] = scores[best], doc_ids[best]
 
 
 class Shard:
     """The posting lists of one shard, with each posting's share of its term's weight and the maxima of those."""
 
     def __init__(self, row: pa.RecordBatch, bm25: Bm25, mean_length: float):
-        self._doc_ids, lengths, self._sizes = (flat_list(row[name])[0] for name in ("doc_ids", "lengths", "list_sizes"))
-        self._docs, counts = (np.frombuffer(row[name][0].as_buffer(), "<i4") for name in ("docs", "counts"))
+        doc_ids, lengths, self._sizes = (flat_list(row[name])[0] for name in ("doc_ids", "lengths", "list_sizes"))
+        docs, counts = (np.frombuffer(row[name][0].as_buffer(), "<i4") for name in ("docs", "counts"))
         self._starts = offsets_of(self._sizes)[:-1]
         saturation = bm25.k1 * (1 - bm25.b + bm25.b * lengths / mean_length)
-        self._impacts = counts * (bm25.k1 + 1) / (counts + saturation[self._docs])
+        self._impacts = counts * (bm25.k1 + 1) / (counts + saturation[docs])
         self._list_maxima = np.maximum.reduceat(self._impacts, self._starts)
 
-        # Long lists are laid out by document, so that a cursor can jump to any without searching.
+        # The documents are renumbered such that every block is one column of a wide array.
+        n_blocks = math.ceil(len(lengths) / _BLOCK_DOCS)
+        places = np.arange(_BLOCK_DOCS * n_blocks).reshape(_BLOCK_DOCS, -1).T.ravel()[: len(lengths)]
+        self._docs, self._doc_ids = places[docs], np.zeros(_BLOCK_DOCS * n_blocks, np.int64)
+        self._doc_ids[places] = doc_ids
+
+        # Long lists are laid out by document, so that any can be looked up in them without searching.
         long = np.flatnonzero(self._sizes.astype(np.int64) * _LONG_LIST_SHARE > len(lengths))
-        self._long_rows = np.full(len(self._sizes), -1)
-        self._long_rows[long] = np.arange(len(long))
-        self._n_blocks = math.ceil(len(lengths) / _BLOCK_DOCS)
-        self._long_impacts = np.zeros((len(long), self._n_blocks * _BLOCK_DOCS))
+        self._long_columns = np.full(len(self._sizes), -1, np.int32)
+        self._long_columns[long] = np.arange(len(long))
+        self._long_impacts = np.zeros((len(self._doc_ids), len(long)))
         postings = ranges(self._starts[long], self._sizes[long])
-        rows = np.repeat(np.arange(len(long)), self._sizes[long])
-        self._long_impacts[rows, self._docs[postings]] = self._impacts[postings]
-        self._block_maxima = self._long_impacts.reshape(len(long), self._n_blocks, _BLOCK_DOCS).max(axis=2)
+        columns = np.repeat(np.arange(len(long)), self._sizes[long])
+        self._long_impacts[self._docs[postings], columns] = self._impacts[postings]
+        self._block_maxima = self._long_impacts.reshape(_BLOCK_DOCS, n_blocks, len(long)).max(axis=0).astype(np.float32)
+
+    def search(self, lists: np.ndarray, weights: np.ndarray, offsets: np.ndarray, tops: Sequence[TopHits]) -> int:
+        """Offer each query's ``tops`` every document that can enter them, and return how many were scored in full.
+
+        The ``lists`` of a query's terms and their ``weights`` lie between two of the ``offsets``.
+        """
+        scored, step = 0, max(_CEILINGS_AT_ONCE // max(self._block_maxima.shape), 1)
+        for first in range(0, len(tops), step):
+            edges = offsets[first : first + step + 1]
+            own = slice(edges[0], edges[-1])
+            ceilings = self._block_ceilings(lists[own], weights[own], np.diff(edges))
+            for start, end, by_block, top in zip(edges, edges[1:], ceilings, tops[first : first + step]):
+                scored += self._search_one(lists[start:end], weights[start:end], by_block, top)
+        return scored
+
+    def _block_ceilings(self, lists: np.ndarray, weights: np.ndarray, n_terms: np.ndarray) -> np.ndarray:
+        """For each query and block, the most that the long lists can add to the score of a document in it."""
+        columns, queries = self._long_columns[lists], np.repeat(np.arange(len(n_terms)), n_terms)
+        by_list = np.zeros((len(n_terms), self._block_maxima.shape[1]), np.float32)
+        # Allow for single precision, and below for each term being rounded up to a whole unit.
+        weights = weights * (1 + (n_terms[queries] + 3) * float(np.finfo(np.float32).eps))
+        by_list[queries[columns >= 0], columns[columns >= 0]] = weights[columns >= 0]
+        ceilings = by_list @ self._block_maxima.T
+        ceilings += np.sign(ceilings) * n_terms[:, None].astype(np.float32)
+        return ceilings
 
-    def search(self, lists: np.ndarray, weights: np.ndarray, top: TopHits) -> int:
-        """Offer ``top`` every document that can enter it, and return how many were scored in full.
+    def _search_one(self, lists: np.ndarray, weights: np.ndarray, block_ceilings: np.ndarray, top: TopHits) -> int:
+        """The *pivot* is the first list, in order of their maxima, at which those add up to the threshold.
 
-        The *pivot* is the first list, in order of their maxima, at which those add up to the threshold.
         A hit must be on the pivot or a list after it, so the long lists before it propose no candidates.
         Long lists are not read for the others either: a candidate's ceiling takes their maxima in its
         block. Candidates are scored from the highest ceiling down, while the rising threshold drops the rest.
         """
         maxima = np.ceil(weights * self._list_maxima[lists])
-        order = np.argsort(maxima)
-        lists, weights = lists[order], weights[order]
-        pivot = np.searchsorted(np.cumsum(maxima[order]), top.threshold)
+        order = maxima.argsort()
+        pivot = maxima[order].cumsum().searchsorted(top.threshold)
         if pivot == len(lists):
             return 0
-        rows = self._long_rows[lists]
-        is_long = rows >= 0
+        columns = self._long_columns[lists]
+        is_long = columns >= 0
         partial_scores = self._walk(lists[~is_long], weights[~is_long])
-        rows, weights = rows[is_long], weights[is_long]
-        block_ceilings = weights @ self._block_maxima[rows]
-        block_ceilings[block_ceilings > 0] += 2 * len(rows)
-        ceilings = (partial_scores.reshape(-1, _BLOCK_DOCS) + block_ceilings[:, None]).ravel()[: len(self._doc_ids)]
-        candidates = np.flatnonzero(ceilings >= top.threshold)
-        if not is_long[pivot:].any():
-            candidates = candidates[partial_scores[candidates] > 0]
+        columns, weights = columns[is_long], weights[is_long]
+        ceilings = (partial_scores.reshape(_BLOCK_DOCS, -1) + block_ceilings).ravel()
+        if not is_long[order[pivot:]].any():
+            ceilings *= partial_scores > 0
 
         scored, batch = 0, 4 * len(top.scores)
-        while len(candidates):
-            if len(candidates) > batch:
-                candidates = candidates[np.argpartition(ceilings[candidates], -batch)]
-            candidates, chosen = candidates[:-batch], candidates[-batch:]
-            on_long_lists = np.ceil(weights[:, None] * self._long_impacts[rows[:, None], chosen]).sum(axis=0)
-            top.offer(partial_scores[chosen] + on_long_lists, self._doc_ids[chosen])
-            candidates = candidates[ceilings[candidates] >= top.threshold]
-            scored, batch = scored + len(chosen), 4 * batch
+        while n_candidates := np.count_nonzero(ceilings >= top.threshold):
+            bar = np.partition(ceilings, -batch)[-batch] if n_candidates > batch else top.threshold
+            chosen = np.flatnonzero(ceilings >= bar)
+            ceilings[chosen] = 0
+            added = self._long_impacts.take(chosen[:, None] * self._long_impacts.shape[1] + columns)
+            added *= weights
+            top.offer(partial_scores[chosen] + np.ceil(added, out=added).sum(axis=1), self._doc_ids[chosen])
+            scored, batch = scored + len(chosen), 8 * batch
         return scored
 
     def _walk(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """What the given lists add to the score of each document."""
         sizes = self._sizes[lists]
         postings = ranges(self._starts[lists], sizes)
-        added = np.ceil(np.repeat(weights, sizes) * self._impacts[postings])
-        return np.bincount(self._docs[postings], added, self._n_blocks * _BLOCK_DOCS).astype(float, copy=False)
+        added = self._impacts.take(postings)
+        added *= weights.repeat(sizes)
+        return np.bincount(self._docs.take(postings), np.ceil(added, out=added), len(self._doc_ids))

@@ -34,7 +34,8 @@ def test_bounds_spare_most_documents_a_full_score(spark):
     terms, sizes = row["terms"][0].as_py(), np.array(row["list_sizes"][0].as_py())
     lists = np.array([terms.index(term.encode()) for term in set(brute_force.terms(prose(3, 80)))])
     top = TopHits(np.zeros(10), np.zeros(10, np.int64))
-    scored = Shard(row, Bm25(), 80.0).search(lists, np.log(2001 / (sizes[lists] + 0.5)) / SCORE_UNIT, top)
+    weights = np.log(2001 / (sizes[lists] + 0.5)) / SCORE_UNIT
+    scored = Shard(row, Bm25(), 80.0).search(lists, weights, np.array([0, len(lists)]), [top])
     assert top.doc_ids[0] == 3 and 10 <= scored <= 200
 
 
