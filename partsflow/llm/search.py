@@ -81,10 +81,10 @@ def build_index(docs: DataFrame, shard_postings: int = SHARD_POSTINGS) -> DataFr
             pending.append(record_batch(_term_counts(rows), counts_schema))
             size += len(rows) + len(pending[-1]["counts"].values)
             if size >= shard_postings:
-                yield record_batch(_invert(pa.concat_batches(pending)), shard_schema)
+                yield record_batch(_invert(pending), shard_schema)
                 pending, size = [], 0
         if pending:
-            yield record_batch(_invert(pa.concat_batches(pending)), shard_schema)
+            yield record_batch(_invert(pending), shard_schema)
 
     return materialize(document_texts(docs).dropna(subset="doc_id").mapInArrow(index, _SHARDS))
 
@@ -133,16 +133,23 @@ def _term_counts(rows: pa.RecordBatch) -> list:
     return [rows["doc_id"], lengths, list_array(offsets, terms), list_array(offsets, counts)]
 
 
-def _invert(docs: pa.RecordBatch) -> list:
+def _invert(parts: Sequence[pa.RecordBatch]) -> list:
     """One shard. Its documents are numbered by length, which keeps the maxima of a block near its scores."""
-    docs = docs.sort_by("length")
-    counts, offsets = flat_list(docs["counts"])
-    coded = docs["terms"].flatten().dictionary_encode()
+    docs = pa.Table.from_batches(parts)
+    by_length = np.argsort(docs["length"].to_numpy(), kind="stable")
+    owners = np.repeat(np.argsort(by_length).astype("<i4"), pc.list_value_length(docs["terms"]))
+    counts = pc.list_flatten(docs["counts"]).to_numpy().astype("<i4", copy=False)
+    coded = pc.list_flatten(docs["terms"]).dictionary_encode().combine_chunks()
+    # Arrow would keep the memory of its hash table, which NumPy cannot use.
+    pa.default_memory_pool().release_unused()
     terms = coded.indices.to_numpy()
-    by_term = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms))) & 2**32 - 1
-    owners = np.repeat(np.arange(len(docs), dtype="<i4"), np.diff(offsets))
-    arrays = [docs["doc_id"], docs["length"], coded.dictionary, np.bincount(terms)]
-    postings = [[owners[by_term].tobytes()], [counts[by_term].astype("<i4").tobytes()]]
+    by_term = np.left_shift(terms, 32, dtype=np.int64)
+    by_term |= np.arange(len(terms), dtype=np.int32)
+    by_term.sort()
+    by_term &= 2**32 - 1
+    doc_ids, lengths = (docs[name].to_numpy()[by_length] for name in ("doc_id", "length"))
+    arrays = [doc_ids, lengths, coded.dictionary, np.bincount(terms)]
+    postings = [[values[by_term].tobytes()] for values in (owners, counts)]
     return [list_array(np.array([0, len(values)]), values) for values in arrays] + postings
 
 
@@ -194,10 +201,10 @@ def _search_shards(
     scores, doc_ids = np.zeros((len(queries), k)), np.zeros((len(queries), k), np.int64)
     tops = list(map(TopHits, scores, doc_ids))
     for row in (batch[number : number + 1] for batch in batches for number in range(len(batch))):
-        shard = Shard(row, bm25, mean_length)
         lists = pc.index_in(vocabulary, row["terms"].flatten()).fill_null(-1).to_numpy()[codes]
         present = np.flatnonzero(lists >= 0)
-        shard.search(lists[present], weights[present], np.searchsorted(present, offsets), tops)
+        pa.default_memory_pool().release_unused()
+        Shard(row, bm25, mean_length).search(lists[present], weights[present], np.searchsorted(present, offsets), tops)
     is_hit = scores > 0
     hits = pa.StructArray.from_arrays([-scores[is_hit], doc_ids[is_hit]], ["cost", "doc_id"])
     found = record_batch([queries, list_array(offsets_of(is_hit.sum(axis=1)), hits)], schema)
