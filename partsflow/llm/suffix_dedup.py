@@ -192,7 +192,7 @@ def _locate(positions: np.ndarray, suffixes: SuffixArray, shard: pa.RecordBatch)
 
 
 def _sorted_runs(earliest: np.ndarray, suffixes: SuffixArray, shard: pa.RecordBatch, data: bytes, window: int) -> list:
-    """The distinct windows of sliced anchors, still in suffix order, dealt by content into a bucket per slice."""
+    """The distinct windows of sliced anchors, in suffix order, dealt by content into buckets of a shard's size."""
     anchors, slices = numbers(shard, "anchor", "slices")
     if slices.max() == 1:
         return [[], [], []]
@@ -202,7 +202,8 @@ def _sorted_runs(earliest: np.ndarray, suffixes: SuffixArray, shard: pa.RecordBa
     found["window"] = np.ndarray(len(data) - window + 1, f"S{window}", data, strides=1)[earliest - pieces]
     found["doc"], found["variant"], found["start"] = _locate(earliest, suffixes, shard)
     anchors = anchors[pieces]
-    buckets = np.fromiter(map(zlib.crc32, found["window"].tolist()), np.int64) % slices[pieces]
+    # Written out one by one, the windows of a piece take about a quarter of a window per byte of it.
+    buckets = np.fromiter(map(zlib.crc32, found["window"].tolist()), np.int64) % (slices[pieces] * window // 4)
     dealt = np.lexsort([buckets, anchors])
     heads = np.flatnonzero(run_heads(anchors[dealt], buckets[dealt]))
     runs = [run.tobytes() for run in np.split(found[dealt], heads[1:])]
