@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from partsflow.llm.arrays import offsets_of
-from partsflow.llm.batches import binary_array, flat_bytes, flat_list, list_array, map_portions
+from partsflow.llm.batches import binary_array, flat_bytes, flat_list, list_array, map_portions, portions
 from partsflow.llm.documents import document_texts
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -28,6 +28,8 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # The chunks that a task remembers are hashed again with every portion, so portions are larger than usual.
 ENCODING_PORTION_BYTES = 4 * 2**20
 REMEMBERED_BYTES = 16 * 2**20
+# New chunks are merged so many bytes at a time, which keeps the rounds within the processor's cache.
+MERGED_BYTES = 2**17
 
 _NO_MERGE = np.iinfo(np.int32).max
 _WHITESPACE = [character.encode() for character in map(chr, range(0x3001)) if character.isspace()]
@@ -183,7 +185,8 @@ class Encoder:
         cuts, n_known = _chunk_offsets(data, offsets), len(self._known_chunks)
         chunks = pa.concat_arrays([self._known_chunks, binary_array(cuts, data)]).dictionary_encode()
         self._known_chunks = chunks.dictionary
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_chunks(chunks.dictionary[n_known:])])
+        fresh = portions([pa.record_batch({"chunk": chunks.dictionary[n_known:]})], "chunk", MERGED_BYTES)
+        self._known_ids = pa.concat_arrays([self._known_ids, *(self._encode_chunks(rows["chunk"]) for rows in fresh)])
         ids, chunk_offsets = flat_list(self._known_ids.take(chunks.indices[n_known:]))
         return list_array(chunk_offsets[np.searchsorted(cuts, offsets)], ids)
 
