@@ -1,7 +1,7 @@
 """Exact token counts, with huge documents spread over many tasks.
 
-A huge document is cut into overlapping windows, which are encoded apart and with offsets. Tokens
-near a cut are unreliable, so two neighbours are spliced at a *landmark* in their overlap: a word
+A huge document is cut into overlapping windows, which are encoded apart, with offsets in the overlaps.
+Tokens near a cut are unreliable, so two neighbours are spliced at a *landmark* in their overlap: a word
 that both found at the same place with the same ids, well away from both cuts.
 
 That splice is exact. The first window starts where the document does, so its words are the true ones
@@ -11,6 +11,7 @@ true ones too, and so on. Where an overlap has no landmark, as inside one enormo
 is tried again with wider overlaps, at worst until it fits into one window.
 """
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -31,13 +32,17 @@ from partsflow.sources.scratch import Scratch
 
 WIDENING = 8
 
+# Offsets cost several times as much as ids, so they are found only for the encoder's chunks that hold an overlap.
+_NEXT_CHUNK = re.compile(r"(?<=\S) ")
+_WHOLE_CHUNKS = re.compile(r"(.*\S(?= ))?", re.DOTALL)
+
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, window: int = 16_384, overlap: int = 128) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of the whole ``text`` of each row, and the ``n_windows`` it took.
 
     Windows start every ``window`` characters and reach ``overlap`` characters into the next. Neither
-    setting changes a count. A text of at most ``window`` bytes has no seam and needs no offsets, so
-    it is counted where it lies by the batched encoder. No begin or end token is counted. A null or
+    setting changes a count. A text of at most ``window`` bytes is a single window, and
+    is counted where it lies. No begin or end token is counted. A null or
     empty text has no tokens. Repeated rows and null ids come back as they are.
     """
     if not 0 < overlap <= window:
@@ -57,7 +62,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, window: int = 16_384, ove
         huge = texts.where(F.col("n_bytes") > window)
         pending = scratch.store(huge.withColumn("row", F.monotonically_increasing_id()))
         while not pending.isEmpty():
-            windows = _Windows(definition, max(window, overlap), overlap)
+            windows = _Windows(encoder, definition, max(window, overlap), overlap)
             spliced = scratch.keep(_splice(_encode_windows(pending, windows)))
             counts.append(spliced.where("aligned").select(*counts[0].columns))
             failed = spliced.where("NOT aligned")
@@ -80,6 +85,7 @@ def _encode_windows(texts: DataFrame, windows: "_Windows") -> DataFrame:
 
 @dataclass
 class _Windows:
+    encoder: Encoder
     definition: str
     stride: int
     overlap: int
@@ -100,38 +106,34 @@ class _Windows:
             self._tokenizer = Tokenizer.from_str(self.definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
+        n_tokens, texts = self.encoder.encode(rows["text"]).value_lengths(), rows["text"].to_pylist()
+        overlaps = [[self._head(text) for text in texts], [self._tail(text) for text in texts]]
+        return [*rows.select(["row", "doc_id", "n_bytes", "begin"]).columns, n_tokens, *overlaps]
+
+    def _head(self, text: str) -> list[tuple[str, int]]:
+        after = _NEXT_CHUNK.search(text, self.overlap)
+        encoding = self._tokenizer.encode(text[: after.start()] if after else text, add_special_tokens=False)
+        return self._landmarks(encoding, 0)
+
+    def _tail(self, text: str) -> list[tuple[str, int]]:
+        before = _WHOLE_CHUNKS.match(text, 0, self.stride + 1).end()
+        encoding = self._tokenizer.encode(text[before:], add_special_tokens=False)
+        return [(word, len(encoding) - first) for word, first in self._landmarks(encoding, self.stride - before)]
+
+    def _landmarks(self, encoding: Encoding, origin: int) -> list[tuple[str, int]]:
+        """The words well within the overlap that starts at ``origin``, by place and ids, with the tokens before each.
+
+        The first and the last word may be cut short and are left out. So is one that begins inside a
+        character, which happens where normalising made two of one.
+        """
         # A special token that is cut in two reads as ordinary words, so no landmark lies that near to a cut.
         margin = max((len(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()), default=1)
-        n_tokens, heads, tails = [], [], []
-        for text in rows["text"].to_pylist():
-            encoding = self._tokenizer.encode(text, add_special_tokens=False)
-            head, tail = _landmarks(encoding, (0, self.stride), margin, self.overlap - margin)
-            n_tokens.append(len(encoding))
-            heads.append(list(head.items()))
-            tails.append([(word, len(encoding) - before) for word, before in tail.items()])
-        return [*rows.select(["row", "doc_id", "n_bytes", "begin"]).columns, n_tokens, heads, tails]
-
-
-def _landmarks(encoding: Encoding, origins: tuple[int, ...], low: int, high: int) -> list[dict[str, int]]:
-    """For each origin, the words from ``low`` to ``high`` characters after it, with the tokens before each.
-
-    A word is named by its place and its ids. The first and the last word may be cut short and are left
-    out. So is one that begins inside a character, which happens where normalising made two of one.
-    """
-    ids, offsets = encoding.ids, encoding.offsets
-    firsts = np.flatnonzero(run_heads(np.array(encoding.word_ids, np.int64)))[1:].tolist()
-    starts = np.array([offsets[first][0] for first in firsts], np.int64)
-    found = []
-    for origin in origins:
-        begin, end = np.searchsorted(starts, [origin + low, origin + high])
-        found.append(
-            {
-                f"{offsets[first][0] - origin} {offsets[after - 1][1] - origin} {ids[first:after]}": first
-                for first, after in pairwise(firsts[begin : end + 1])
-                if offsets[first - 1][1] <= offsets[first][0] and offsets[after - 1][1] <= origin + high
-            }
-        )
-    return found
+        ids, offsets, found = encoding.ids, encoding.offsets, []
+        for first, after in pairwise(np.flatnonzero(run_heads(np.array(encoding.word_ids)))[1:].tolist()):
+            start, end = offsets[first][0] - origin, offsets[after - 1][1] - origin
+            if margin <= start < end <= self.overlap - margin and offsets[first - 1][1] <= offsets[first][0]:
+                found.append((f"{start} {end} {ids[first:after]}", first))
+        return found
 
 
 def _splice(windows: DataFrame) -> DataFrame:
