@@ -8,8 +8,8 @@ full sets confirm a link. No list is capped. What keeps the work in proportion i
 - Similar sketches have many values in common, so a document is listed only under the rarest of them.
   That keeps boilerplate out of the lists. A pair is looked at only in the first list that it shares.
 - Lists are worked through in *tiles* of bounded size, which return a spanning forest rather than pairs.
-- A long list is first linked within blocks, which unites a group of near copies in linear time. Only
-  the members that end up outside its largest component are then compared with all of it.
+- A long list is first linked within blocks and to its most typical member, which unites a group of near
+  copies in linear time. Only those that end up outside its largest component are then compared with all.
 """
 
 import math
@@ -159,22 +159,23 @@ def _listed_documents(distinct: DataFrame, scratch: Scratch) -> DataFrame:
 
     Values are ordered by how many sketches hold them. Two sketches with ``needed`` values in common
     share one that is not among the last ``needed - 1`` of either. Values with the same holders are
-    one list, named by a hash of those holders.
+    one list, named by a hash of those holders. ``typicality`` sums the holders of a sketch's values.
     """
     values = distinct.select(*DOCUMENT_KEY, F.explode("sketch").alias("value"))
     name = F.bit_xor(F.xxhash64(*DOCUMENT_KEY))
     lists = values.groupBy("value").agg(F.expr("count(*) AS holders"), name.alias("list"))
     shared = values.join(scratch.store(lists.where("holders > 1")), "value").groupBy(*DOCUMENT_KEY)
-    shared = shared.agg(F.expr("sort_array(collect_list(struct(holders, list))).list AS shared"))
+    rarest_first = F.expr("sort_array(collect_list(struct(holders, list))).list AS shared")
+    shared = shared.agg(rarest_first, F.expr("sum(holders) AS typicality"))
     listed = distinct.join(shared, DOCUMENT_KEY).where("size(shared) >= needed")
     lists = "array_distinct(slice(shared, 1, size(shared) - needed + 1)) AS lists"
-    return scratch.store(listed.selectExpr(*DOCUMENT_KEY, "n_bytes", "sketch", lists))
+    return scratch.store(listed.selectExpr(*DOCUMENT_KEY, "n_bytes", "typicality", "sketch", lists))
 
 
 def _listings(listed: DataFrame) -> DataFrame:
     """Each document under each ``list`` of its own, with those that come ``earlier``."""
     return listed.select("*", F.posexplode("lists").alias("place", "list")).selectExpr(
-        "list", *DOCUMENT_KEY, "n_bytes", "sketch", "slice(lists, 1, place) AS earlier"
+        "list", *DOCUMENT_KEY, "n_bytes", "typicality", "sketch", "slice(lists, 1, place) AS earlier"
     )
 
 
@@ -182,8 +183,12 @@ def _link(
     listings: DataFrame, copies: DataFrame, texts: DataFrame, settings: MinHashSettings, scratch: Scratch
 ) -> DataFrame:
     """Each linked ``node`` with the ``lowest`` one of its component. The links between ``copies`` are known."""
-    sizes = listings.groupBy("list").agg(F.expr("count(*) AS docs"), F.expr("sum(n_bytes) AS n_bytes"))
-    sizes = scratch.store(sizes.where("docs > 1").select("list", settings.blocks("docs", "n_bytes").alias("blocks")))
+    sizes = listings.groupBy("list").agg(
+        F.expr("count(*) AS docs"),
+        settings.blocks("count(*)", "sum(n_bytes)").alias("blocks"),
+        F.expr("max(struct(typicality, variant)).variant AS centre"),
+    )
+    sizes = scratch.store(sizes.where("docs > 1").drop("docs"))
     links = _confirmed(_block_tiles(listings.join(sizes, "list")), texts, settings, scratch)
     lowest = components(copies.union(links), scratch)
     long_lists = sizes.where("blocks > 1")
@@ -196,10 +201,14 @@ def _link(
 
 
 def _block_tiles(members: DataFrame) -> DataFrame:
-    """A short list as one tile. A long one is dealt into blocks twice, so that the blocks overlap."""
-    dealt = members.selectExpr("*", "explode(IF(blocks > 1, array(0, 1), array(0))) AS deal")
-    block = "pmod(xxhash64(list, deal, doc, variant), blocks)"
-    return dealt.selectExpr("*", f"xxhash64(list, deal, {block}) AS tile", "doc AS component", "doc AS side")
+    """A short list as one tile. A long one is dealt into blocks twice, so that the blocks overlap.
+
+    Its ``centre`` joins every block of the first deal: edited copies may resemble their original but not each other.
+    """
+    two_blocks = "transform(array(0, 1), deal -> deal * blocks + pmod(xxhash64(list, deal, variant), blocks))"
+    own_blocks = f"IF(blocks = 1 OR variant = centre, sequence(0, blocks - 1), {two_blocks})"
+    dealt = members.withColumn("block", F.explode(F.expr(own_blocks)))
+    return dealt.selectExpr("*", "xxhash64(list, block) AS tile", "doc AS component", "doc AS side")
 
 
 def _stray_tiles(members: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -235,7 +244,7 @@ def _confirmed(tiles: DataFrame, texts: DataFrame, settings: MinHashSettings, sc
 
     Only the members that the estimates leave with a partner have their text fetched, once per tile.
     """
-    sketched = tiles.select("tile", *DOCUMENT_KEY, "component", "side", "sketch", "earlier")
+    sketched = tiles.select("tile", *DOCUMENT_KEY, "component", "side", "typicality", "sketch", "earlier")
     paired = map_tiles(
         sketched,
         ["tile"],
@@ -258,13 +267,15 @@ def union_estimates(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _estimate_tile(tile: pa.RecordBatch, settings: MinHashSettings, needed: np.ndarray) -> list:
+    # The most typical members are confirmed first, as their links spare the most other comparisons.
+    tile = tile.sort_by([("typicality", "descending"), ("doc", "ascending")])
     component, side = numbers(tile, "component", "side")
     earlier, offsets = flat_list(tile["earlier"])
     lists, columns = np.unique(earlier, return_inverse=True)
     was_in = np.zeros((len(tile), len(lists)), np.float32)
     was_in[np.repeat(np.arange(len(tile)), np.diff(offsets)), columns] = 1
-    is_open = (component[:, None] < component) & (side[:, None] != side) & (was_in @ was_in.T == 0)
-    one, other = np.nonzero(is_open)
+    is_open = (component[:, None] != component) & (side[:, None] != side) & (was_in @ was_in.T == 0)
+    one, other = np.nonzero(np.triu(is_open))
 
     values, offsets = flat_list(tile["sketch"])
     sketches = np.full((len(tile), settings.sketch_size), _NO_VALUE)

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from partsflow.llm import queries
+from partsflow.llm import minhash, queries
 from partsflow.llm.components import components
 from partsflow.llm.minhash import MinHashSettings, drop_near_duplicates, near_duplicate_classes, union_estimates
 from partsflow.sources.scratch import Scratch
@@ -35,6 +35,20 @@ def test_classes_are_those_of_comparing_all_pairs(spark, block_docs):
     assert by_id(classes) == brute_force.near_copy_classes(dict(enumerate(texts)))
 
 
+def test_copies_that_resemble_only_their_original_need_no_second_pass(spark, monkeypatch):
+    original, left_over, stray_tiles = prose(1, 200), [], minhash._stray_tiles
+
+    def counted_tiles(*arguments):
+        tiles = stray_tiles(*arguments)
+        left_over.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(minhash, "_stray_tiles", counted_tiles)
+    docs = documents(spark, [*(edited(original, seed, 5) for seed in range(600)), original])
+    classes = near_duplicate_classes(docs, MinHashSettings(block_docs=32))
+    assert {row.component_id for row in classes.collect()} == {0} and left_over == [0]
+
+
 def test_the_union_sketch_counts_shared_values_among_the_lowest():
     blank = np.iinfo(np.int64).max
     one, other = np.array([[1, 3, 5, 9], [2, 4, blank, blank]]), np.array([[1, 2, 5, 9], [4, blank, blank, blank]])
