@@ -28,7 +28,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # The chunks that a task remembers are hashed again with every portion, so portions are larger than usual.
 ENCODING_PORTION_BYTES = 4 * 2**20
 REMEMBERED_BYTES = 16 * 2**20
-# New chunks are merged so many bytes at a time, which keeps the rounds within the processor's cache.
+# New chunks are merged so many bytes at a time, which keeps the arrays of the merge rounds small.
 MERGED_BYTES = 2**17
 
 _NO_MERGE = np.iinfo(np.int32).max
