@@ -3,8 +3,9 @@ from datetime import date
 import pytest
 
 from partsflow.plans import release
+from partsflow.queries import market, market_sql
 from partsflow.sources.incremental import PartitionedTable
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, connect
 from tests.tables import LONG_AGO, YEAR_END, rule, sources_of, utc
 
 CUTOFFS = [date(2025, month, 1) for month in range(1, 6)]
@@ -53,3 +54,12 @@ def test_a_stricter_check_holds_what_the_usual_one_passes(spark, warehouse):
     log = release.release_metrics(sources_of(spark, TABLES), warehouse, 2025, CUTOFFS[1:2], max_faulty_share=0.009)
     assert_same_rows(log, [(CUTOFFS[1], 100, 1, "held", None, None, None, None)])
     assert not warehouse.exists(f"{release.LIVE_TABLE}_2025")
+
+
+def test_the_query_logs_the_metrics_of_each_live_cutoff(spark, small_folder):
+    log, tables = market.controlled_release(spark, small_folder).orderBy("cutoff").collect(), connect(small_folder)
+    assert [(row.cutoff.year, row.cutoff.month) for row in log[::5]] == [(2025, 4), (2026, 7)] and log[-1].live_cutoff
+    for row in (row for row in log if row.live_cutoff):
+        metrics = market_sql.metrics(loaded=f"loaded_at < TIMESTAMPTZ '{row.live_cutoff}'")
+        totals = tables.sql(f"SELECT count(*), sum(warranty_claim_qty), sum(commercial_sales_qty) FROM ({metrics})")
+        assert_same_rows([row[-3:]], totals.fetchall())
