@@ -34,6 +34,9 @@ from partsflow.sources.scratch import Scratch
 
 _NO_VALUE = np.iinfo(np.int64).max
 _PAIRS_AT_ONCE = 4096
+_SKETCHES = (
+    "doc_id long, doc long, variant long, n_bytes long, n_shingles long, needed int, digest binary, sketch array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -93,23 +96,10 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashS
     """
     texts = keyed_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
-        sketches = scratch.store(
-            map_portions(
-                texts,
-                partial(_sketch, settings=settings),
-                "doc_id long, doc long, variant long, n_bytes long, n_shingles long, needed int, "
-                "digest binary, sketch array<long>",
-            )
-        )
-        linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-        first = F.expr("min(struct(doc, variant, n_bytes, needed, sketch)) AS first")
-        distinct = scratch.store(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
-        copies = linkable.join(distinct.selectExpr("digest", "doc AS lowest"), "digest")
-        copies = copies.selectExpr("doc AS node", "lowest").where("node > lowest")
-        listed = _listed_documents(distinct, scratch)
+        sizes, copies, listed = _screen(texts, settings, scratch)
         candidates = texts.drop("doc_id").dropDuplicates(DOCUMENT_KEY).join(listed.select(DOCUMENT_KEY), DOCUMENT_KEY)
         lowest = _link(_listings(listed), copies, scratch.store(candidates), settings, scratch)
-        members = sketches.join(lowest.toDF("doc_id", "lowest"), "doc_id", "left")
+        members = sizes.join(lowest.toDF("doc_id", "lowest"), "doc_id", "left")
         classes = scratch.keep(members.selectExpr("doc_id", "n_shingles", "coalesce(lowest, doc_id) AS component_id"))
     return classes.withColumn("kept", F.expr("doc_id <=> component_id"))
 
@@ -154,6 +144,22 @@ def _sketch(rows: pa.RecordBatch, settings: MinHashSettings) -> list:
     ]
 
 
+def _screen(texts: DataFrame, settings: MinHashSettings, scratch: Scratch) -> list[DataFrame]:
+    """The size of each row's set, the links between equal sets, and the :func:`_listed_documents`.
+
+    The sketches of all documents are needed only for this, and are deleted before any text is fetched.
+    """
+    with Scratch(texts.sparkSession) as screening:
+        sketches = screening.store(map_portions(texts, partial(_sketch, settings=settings), _SKETCHES))
+        linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+        first = F.expr("min(struct(doc, variant, n_bytes, needed, sketch)) AS first")
+        distinct = screening.store(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
+        equal = linkable.join(distinct.selectExpr("digest", "doc AS lowest"), "digest")
+        copies = equal.selectExpr("doc AS node", "lowest").where("node > lowest")
+        findings = sketches.select("doc_id", "n_shingles"), copies, _listed_documents(distinct, screening)
+        return [scratch.store(rows) for rows in findings]
+
+
 def _listed_documents(distinct: DataFrame, scratch: Scratch) -> DataFrame:
     """The documents that may have a near copy, with their ``sketch`` and the ``lists`` that they must be found in.
 
@@ -169,7 +175,7 @@ def _listed_documents(distinct: DataFrame, scratch: Scratch) -> DataFrame:
     shared = shared.agg(rarest_first, F.expr("sum(holders) AS typicality"))
     listed = distinct.join(shared, DOCUMENT_KEY).where("size(shared) >= needed")
     lists = "array_distinct(slice(shared, 1, size(shared) - needed + 1)) AS lists"
-    return scratch.store(listed.selectExpr(*DOCUMENT_KEY, "n_bytes", "typicality", "sketch", lists))
+    return listed.selectExpr(*DOCUMENT_KEY, "n_bytes", "typicality", "sketch", lists)
 
 
 def _listings(listed: DataFrame) -> DataFrame:
