@@ -207,12 +207,12 @@ def _link(
 
 
 def _block_tiles(members: DataFrame) -> DataFrame:
-    """A short list as one tile. A long one is dealt into blocks twice, so that the blocks overlap.
+    """A short list as one tile, and a long one as one per block.
 
-    Its ``centre`` joins every block of the first deal: edited copies may resemble their original but not each other.
+    The ``centre`` of a list joins every block. That ties the blocks together, and links the edited
+    copies that resemble their original but not each other.
     """
-    two_blocks = "transform(array(0, 1), deal -> deal * blocks + pmod(xxhash64(list, deal, variant), blocks))"
-    own_blocks = f"IF(blocks = 1 OR variant = centre, sequence(0, blocks - 1), {two_blocks})"
+    own_blocks = "IF(variant = centre, sequence(0, blocks - 1), array(pmod(xxhash64(list, variant), blocks)))"
     dealt = members.withColumn("block", F.explode(F.expr(own_blocks)))
     return dealt.selectExpr("*", "xxhash64(list, block) AS tile", "doc AS component", "doc AS side")
 
