@@ -57,7 +57,8 @@ def excise(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 def rewrite(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` with all its columns, less the gathered spans and the rows of which those leave only white space."""
-    marked = docs.select(*document_key(), F.struct("*").alias("row")).join(spans, DOCUMENT_KEY, "left")
+    # The spans grow with the corpus, so they are never broadcast, and a trial run has the plan of a large one.
+    marked = docs.select(*document_key(), F.struct("*").alias("row")).join(spans.hint("merge"), DOCUMENT_KEY, "left")
     untouched, text = F.isnull("removed"), F.col("row.text").cast("string")
     cut = marked.withColumn("text", F.when(untouched, text).otherwise(_kept(text.cast("binary")).cast("string")))
     cut = cut.where(untouched | F.col("text").rlike(r"\S"))
