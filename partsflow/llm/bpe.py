@@ -3,7 +3,7 @@
 Texts are cut before spaces into chunks, and a task encodes each distinct chunk once. The library
 normalises a chunk and splits it into words, as only its own Unicode tables give its exact results.
 The merges run here: the symbols of all words lie in one array, and every round merges the pair of
-lowest rank in every word at once.
+lowest rank in every word at once. A very long word merges in many places per round.
 """
 
 import json
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from partsflow.llm.arrays import offsets_of
+from partsflow.llm.arrays import offsets_of, ranges
 from partsflow.llm.batches import binary_array, flat_bytes, flat_list, list_array, map_portions, portions
 from partsflow.llm.documents import document_texts
 
@@ -94,9 +94,9 @@ def _spellings(definition: dict) -> tuple[pa.Array, bytes]:
 
 
 class Merges:
-    """The merge rules, as sorted pair keys with the rank and the result of each."""
+    """The merge rules, as sorted pair keys with the rank and the result of each. No token has over ``reach`` bytes."""
 
-    def __init__(self, left: np.ndarray, right: np.ndarray, merged: np.ndarray):
+    def __init__(self, left: np.ndarray, right: np.ndarray, merged: np.ndarray, reach: int):
         made_at = np.full(max(left.max(), right.max(), merged.max()) + 1, -1)
         made_at[merged] = np.arange(len(merged))
         if (np.maximum(made_at[left], made_at[right]) >= np.arange(len(merged))).any():
@@ -105,6 +105,7 @@ class Merges:
         self._ranks = np.argsort(keys).astype(np.int32)
         self._keys = keys[self._ranks]
         self._merged = merged.astype(np.int32)
+        self._reach = reach
 
     @staticmethod
     def _key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -116,6 +117,21 @@ class Merges:
         found = np.searchsorted(self._keys, keys).clip(max=len(self._keys) - 1)
         return np.where((self._keys[found] == keys) & ~ends_word[places], self._ranks[found], _NO_MERGE)
 
+    def _lowest_nearby(self, ranks: np.ndarray, word_starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each pair, the lowest rank in a stretch of its word that goes ``reach`` symbols or more either way.
+
+        A pair of that rank need not wait for the rest of its word. An earlier merge further away could only
+        take one of its symbols by growing across the whole stretch, and no token is that long.
+        """
+        n_sections = -(-lengths // self._reach)
+        sections = ranges(np.zeros_like(lengths), n_sections)
+        starts = np.repeat(word_starts, n_sections) + self._reach * sections
+        own, later = np.minimum.reduceat(ranks, starts), np.flatnonzero(sections)
+        nearby = own.copy()
+        nearby[later] = np.minimum(own[later], own[later - 1])
+        nearby[later - 1] = np.minimum(nearby[later - 1], own[later])
+        return np.repeat(nearby, np.diff(starts, append=len(ranks)))
+
     def apply(self, symbols: np.ndarray, ends_word: np.ndarray) -> np.ndarray:
         """Merge words that lie end to end. Each token stands at the place of its first symbol, and -1 elsewhere."""
         symbols, ends_word = symbols.copy(), ends_word.copy()
@@ -123,15 +139,18 @@ class Merges:
         ranks = self._rank_at(places, symbols, ends_word)
         while len(symbols):
             word_starts = np.flatnonzero(np.roll(ends_word, 1))
-            lowest = np.repeat(np.minimum.reduceat(ranks, word_starts), np.diff(word_starts, append=len(symbols)))
+            lengths = np.diff(word_starts, append=len(symbols))
+            lowest = np.repeat(np.minimum.reduceat(ranks, word_starts), lengths)
             going_on = lowest != _NO_MERGE
             finished = np.flatnonzero(~going_on)
             tokens[places[finished]] = symbols[finished]
 
-            pairs = np.flatnonzero(going_on & (ranks == lowest))
-            # Where occurrences overlap, as in "aaa", every other one merges, counting from the left.
+            if lengths.max() > 2 * self._reach:
+                lowest = self._lowest_nearby(ranks, word_starts, lengths)
+            pairs = np.flatnonzero((ranks == lowest) & (ranks != _NO_MERGE))
+            # Where occurrences overlap, as in "aaa", every other one merges, once the leftmost is free to.
             run_starts = np.maximum.accumulate(np.where(np.diff(pairs, prepend=-2) > 1, pairs, 0))
-            pairs = pairs[(pairs - run_starts) % 2 == 0]
+            pairs = pairs[((pairs - run_starts) % 2 == 0) & (ranks[run_starts - 1] != ranks[pairs])]
             symbols[pairs], ends_word[pairs] = self._merged[ranks[pairs]], ends_word[pairs + 1]
             going_on[pairs + 1] = False
 
@@ -167,7 +186,7 @@ class Encoder:
             self._symbol_ids[:, ord(symbol)] = vocabulary[symbol], vocabulary[final]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         rules = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-        self._merges = Merges(*np.array(rules).T)
+        self._merges = Merges(*np.array(rules).T, reach=max(map(len, vocabulary)))
 
         self._forget()
         in_chunks = self.encode(pa.array([_CHUNKING_PROBE]))[0].as_py()

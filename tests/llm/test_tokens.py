@@ -1,8 +1,10 @@
 import hashlib
 import json
 import random
+import string
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -44,6 +46,24 @@ def test_encoder_gives_the_ids_of_the_library(name, texts):
     assert encoder(name).encode(pa.array(texts)).to_pylist() == [library_ids(text, name) for text in texts]
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+@pytest.mark.parametrize("alphabet", ["ab", "aelos", "etaoinshr", ".-=*", "日本語の", ["the", "in", "ha", "o", "ing"]])
+def test_long_words_that_merge_in_many_places_at_once_get_the_ids_of_the_library(name, alphabet):
+    rng = random.Random(3)
+    words = [
+        "".join(rng.choice(alphabet) * rng.choice(repeats) for _ in range(rng.randrange(1, 400)))
+        for repeats in [[1], [1, 2, 3], [1] * 30 + [65, 130, 301]] * 15
+    ]
+    assert encoder(name).encode(pa.array(words)).to_pylist() == [library_ids(word, name) for word in words]
+
+
+def test_a_word_of_any_length_takes_few_merge_steps():
+    word = "".join(random.Random(1).choices(string.ascii_lowercase, k=100_000))
+    with patch.object(bpe.Merges, "_rank_at", autospec=True, side_effect=bpe.Merges._rank_at) as lookups:
+        assert encoder(WORD_BPE).encode(pa.array([word])).to_pylist() == [library_ids(word)]
+    assert lookups.call_count < 300
+
+
 def test_forgetting_known_chunks_changes_no_id(monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 1000)
     for text in (prose(seed, 300) for seed in range(3)):
