@@ -5,19 +5,22 @@ Cauchy-Schwarz the product of two code vectors, scaled, misses the cosine by at
 ``|e1| + |e2| + |e1| * |e2|``. Only pairs that could reach the threshold with that much help are
 computed again in double precision, so no link is lost and none is false.
 
-The vectors of a label are dealt into blocks, and every two blocks make a tile for one task. A tile
-returns a count and a component per vector, never its pairs. Products grow with the square of a label's
-distinct vectors, so labels are the way to keep a large corpus affordable: use cluster ids, for example.
+The vectors of a label are dealt into blocks, and every two blocks make a tile for one task. A block is
+quantised once and travels to its tiles as codes, an eighth of its size. A tile then fetches in full only
+the vectors that may have a partner in it, and returns a count and a component for each, never its pairs.
+Products grow with the square of a label's distinct vectors, so labels are the way to keep a large corpus
+affordable: use cluster ids, for example.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partsflow.llm.batches import map_tiles, numbers
+from partsflow.llm.batches import list_array, map_tiles, numbers
 from partsflow.llm.components import components, lowest_reachable
 from partsflow.operators.joins import join_on
 from partsflow.sources.scratch import Scratch
@@ -31,6 +34,21 @@ _USABLE = (
     "label IS NOT NULL AND forall(vector, value -> abs(value) < double('inf')) AND exists(vector, value -> value <> 0)"
 )
 
+# The vectors of one label and length are a *family*, which is named after the smallest of their ids.
+_TILE = ["family", "low", "high"]
+_CODED_BLOCKS = (
+    "family long, blocks long, block long, "
+    "nodes array<long>, codes array<tinyint>, scales array<float>, errors array<float>"
+)
+
+
+class Quantised(NamedTuple):
+    """The int8 codes, the scale and the length of the error of each of some unit vectors."""
+
+    codes: np.ndarray
+    scales: np.ndarray
+    errors: np.ndarray
+
 
 def embedding_classes(embeddings: DataFrame, threshold: float = 0.93, block_rows: int = 2048) -> DataFrame:
     """Link the rows of equal ``label`` whose ``embedding`` has a cosine of ``threshold`` or more.
@@ -43,22 +61,18 @@ def embedding_classes(embeddings: DataFrame, threshold: float = 0.93, block_rows
     as often as they occur. Rows that share an id are one vector, the greatest by label and values.
     A row with a null id links with nothing, has a null component and is kept.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must lie above 0 and be at most 1")
+    if not 0 < threshold <= 1 or block_rows < 1:
+        raise ValueError("The threshold must lie above 0 and be at most 1, and a block needs at least one row")
     rows = embeddings.selectExpr("CAST(vec_id AS long)", "label", "CAST(embedding AS array<double>) AS vector")
     with Scratch(embeddings.sparkSession) as scratch:
         identified = rows.dropna(subset="vec_id").groupBy("vec_id").agg(F.expr("max(struct(label, vector)) AS row"))
         vectors = scratch.store(identified.select("vec_id", "row.*"))
         equal = vectors.where(_USABLE).groupBy("label", "vector")
         distinct = scratch.store(equal.agg(F.expr("min(vec_id) AS node"), F.expr("count(*) AS copies")))
-        linked = scratch.store(
-            map_tiles(
-                _tiles(distinct, block_rows),
-                ["label", "dimensions", "low", "high"],
-                partial(_link_tile, threshold=threshold),
-                "node long, n_links long, lowest long",
-            )
-        )
+        suspects = scratch.store(_suspects(_coded_blocks(distinct, block_rows), threshold))
+        in_full = suspects.join(distinct.drop("label"), "node")
+        link = partial(_link_tile, threshold=threshold)
+        linked = scratch.store(map_tiles(in_full, _TILE, link, "node long, n_links long, lowest long"))
         lowest = components(linked.where("node <> lowest").select("node", "lowest"), scratch)
         totals = linked.groupBy("node").agg(F.expr("sum(n_links) AS n_links"))
         nodes = distinct.join(totals, "node", "left").join(lowest, "node", "left")
@@ -71,16 +85,24 @@ def embedding_classes(embeddings: DataFrame, threshold: float = 0.93, block_rows
     return classes.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
-def _tiles(distinct: DataFrame, block_rows: int) -> DataFrame:
-    """Each vector once for every tile that its block is a side of."""
+def _coded_blocks(distinct: DataFrame, block_rows: int) -> DataFrame:
+    """One row per block of about ``block_rows`` quantised vectors, with the number of ``blocks`` in its family."""
     group = ["label", "dimensions"]
     vectors = distinct.withColumn("dimensions", F.size("vector"))
-    blocks = vectors.groupBy(*group).agg(F.expr(f"ceil(count(*) / {block_rows}) AS blocks"))
-    return (
-        join_on(vectors, blocks, group)
-        .selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr(*vectors.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
+    families = vectors.groupBy(*group).agg(F.expr("min(node) AS family"), F.expr("count(*) AS members"))
+    families = families.where("members > 1").withColumn("blocks", F.ceil(F.col("members") / block_rows))
+    dealt = join_on(vectors, families, group).selectExpr(
+        "family", "blocks", "pmod(xxhash64(node), blocks) AS block", "node", "vector"
     )
+    return map_tiles(dealt, ["family", "block"], _quantise_block, _CODED_BLOCKS)
+
+
+def _suspects(coded: DataFrame, threshold: float) -> DataFrame:
+    """For each tile, every ``node`` whose codes leave it a possible partner there, with its ``block``."""
+    sides = coded.withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+    sides = sides.selectExpr("* EXCEPT (other)", "least(block, other) AS low", "greatest(block, other) AS high")
+    screen = partial(_screen_tile, threshold=threshold)
+    return map_tiles(sides, _TILE, screen, "family long, low long, high long, block long, node long")
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -89,33 +111,60 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def quantise(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The int8 codes, the scale and the length of the error of each unit vector."""
+def quantise(units: np.ndarray) -> Quantised:
     scales = np.abs(units).max(axis=1) / _LARGEST_CODE
     codes = np.rint(units / scales[:, None]).astype(np.int8)
     errors = np.linalg.norm(units - codes * scales[:, None], axis=1)
-    return codes, scales.astype(np.float32), errors.astype(np.float32)
+    return Quantised(codes, scales.astype(np.float32), errors.astype(np.float32))
 
 
-def cosine_ceilings(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For every pair of unit vectors, a value that their cosine does not exceed."""
-    (left_codes, left_scales, left_errors), (right_codes, right_scales, right_errors) = quantise(left), quantise(right)
+def cosine_ceilings(left: Quantised, right: Quantised) -> np.ndarray:
+    """For every pair of vectors, a value that their cosine does not exceed."""
     # BLAS has no integer product, but floating point gives the exact one while no sum outgrows its mantissa.
-    exact = np.float32 if left.shape[1] * _LARGEST_CODE**2 <= 2**24 else np.float64
-    ceilings = left_codes.astype(exact) @ right_codes.astype(exact).T
-    ceilings *= left_scales[:, None]
-    ceilings *= right_scales
-    ceilings += np.outer(1 + left_errors, 1 + right_errors)
+    exact = np.float32 if left.codes.shape[1] * _LARGEST_CODE**2 <= 2**24 else np.float64
+    ceilings = left.codes.astype(exact) @ right.codes.astype(exact).T
+    ceilings *= left.scales[:, None]
+    ceilings *= right.scales
+    ceilings += np.outer(1 + left.errors, 1 + right.errors)
     ceilings += _ROUNDING - 1
     return ceilings
 
 
+def _units_of(rows: pa.RecordBatch) -> np.ndarray:
+    return unit_vectors(rows["vector"].flatten().to_numpy().reshape(len(rows), -1))
+
+
+def _quantise_block(block: pa.RecordBatch) -> list:
+    arrays = [values.ravel() for values in (*numbers(block, "node"), *quantise(_units_of(block)))]
+    in_one_row = [list_array(np.array([0, len(values)]), values) for values in arrays]
+    return [*block.select(["family", "blocks", "block"])[:1].columns, *in_one_row]
+
+
+def _side(block: pa.RecordBatch) -> tuple[np.ndarray, Quantised]:
+    nodes, codes, scales, errors = (block[name].flatten().to_numpy() for name in ("nodes", *Quantised._fields))
+    return nodes, Quantised(codes.reshape(len(nodes), -1), scales, errors)
+
+
+def _screen_tile(tile: pa.RecordBatch, threshold: float) -> list:
+    (left_nodes, left), (right_nodes, right) = _side(tile[:1]), _side(tile[-1:])
+    possible = cosine_ceilings(left, right) >= threshold
+    if len(tile) == 2:
+        nodes = [left_nodes[possible.any(axis=1)], right_nodes[possible.any(axis=0)]]
+    else:
+        # A block that is alone meets itself, unless no vector was dealt to the other side of its tile.
+        np.fill_diagonal(possible, False)
+        nodes = [left_nodes[possible.any(axis=1) & tile["low"].equals(tile["high"])]]
+    sides = np.repeat(np.arange(len(tile)), list(map(len, nodes)))
+    return [*tile.select([*_TILE, "block"]).take(sides).columns, np.concatenate(nodes)]
+
+
 def _link_tile(tile: pa.RecordBatch, threshold: float) -> list:
+    """Link the suspects of a tile. Their possible pairs are found anew, as a list of those could be quadratic."""
     tile = tile.sort_by("node")
     nodes, copies, block, low, high = numbers(tile, "node", "copies", "block", "low", "high")
-    units = unit_vectors(tile["vector"].flatten().to_numpy().reshape(len(tile), -1))
+    units = _units_of(tile)
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    possible = cosine_ceilings(units[left], units[right]) >= threshold
+    possible = cosine_ceilings(quantise(units[left]), quantise(units[right])) >= threshold
     one, other = np.nonzero(np.triu(possible, 1) if low[0] == high[0] else possible)
     one, other = left[one], right[other]
 

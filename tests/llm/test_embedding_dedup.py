@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from partsflow.llm import queries
-from partsflow.llm.embedding_dedup import cosine_ceilings, embedding_classes, unit_vectors
+from partsflow.llm.embedding_dedup import cosine_ceilings, embedding_classes, quantise, unit_vectors
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.samples import by_id, with_clashing_columns
@@ -30,7 +30,7 @@ def test_ceilings_are_never_below_the_cosine_and_close_above(dimensions):
     rng = np.random.default_rng(dimensions)
     even, spiky = unit_vectors(rng.normal(size=(200, dimensions))), unit_vectors(rng.standard_cauchy((200, dimensions)))
     units = np.vstack([even, spiky])
-    slack = cosine_ceilings(units, units) - units @ units.T
+    slack = cosine_ceilings(quantise(units), quantise(units)) - units @ units.T
     assert slack.min() >= 0 and slack[:200, :200].max() < 0.03
 
 
@@ -44,6 +44,11 @@ def test_links_are_those_of_comparing_all_pairs(spark, block_rows):
     assert by_id(embedding_classes(table(spark, rows), block_rows=block_rows)) == compare_all_pairs(rows)
 
 
+def test_tiles_with_an_empty_side_add_no_links(spark):
+    rows = [(vec_id, [1.0, vec_id / 10], 1) for vec_id in range(12)]
+    assert by_id(embedding_classes(table(spark, rows), block_rows=1)) == compare_all_pairs(rows)
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(unusable, 100)]
