@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode a training corpus.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the tables.
-All but the last return the columns that they were given. An empty table stays empty throughout.
+All but the last return the columns that they were given, whatever their names and types. Texts of any
+length are taken whole, and an empty table stays empty throughout.
 """
 
 import argparse
@@ -15,12 +16,19 @@ from partsflow.sources.scratch import Scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects, which includes null and empty texts. It learns from the folder's labels."""
+    """Drop what the classifier rejects, which includes null and empty texts. It learns from the folder's labels.
+
+    Only the text is judged, so equal texts stay or go together, whatever their ids. A score on the threshold stays.
+    """
     return quality.keep_good(docs, queries.quality_model(spark, sf_dir))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of copies and near copies, that with the smallest id. Rows without an id all stay."""
+    """Keep one row of each class of copies and near copies, that with the smallest id.
+
+    Of rows that share an id, one with the greatest text stays. Rows without an id all stay, and null and
+    blank texts are copies of nothing.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
@@ -28,6 +36,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out the passages that occur earlier, and drop the documents of which nothing is left.
 
     ``n_chars`` follows the text where there is such a column. Null and blank texts pass as they are.
+    Rows without an id come last, and rows that share an id cut nothing from each other.
     """
     cut = sentence_dedup.without_repeated_sentences(docs)
     if "n_chars" not in docs.columns:
@@ -36,7 +45,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its share. Copies keep their id, and texts without words go."""
+    """Drop or repeat documents until each source has its share. Copies keep their id, and texts without words go.
+
+    A null source or id is one like any other. Equal rows are each taken equally often, and at most twice.
+    """
     return mixing.repeat_documents(docs, queries.mix_plan(docs))
 
 

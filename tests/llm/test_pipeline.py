@@ -1,11 +1,65 @@
+from collections import Counter
+
 import pyarrow as pa
+import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from partsflow.llm import bpe, queries
 from partsflow.sources.scratch import materialize
+from tests.comparison import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, edited, prose, texts_in, with_clashing_columns
 
+SHORT, LONG = prose(1, 80) + ".", prose(2, 150_000) + "."
+WORDLESS = [(1, None), (2, ""), (3, " \n"), (None, None)]
+ODD_ROWS = [*WORDLESS, (4, SHORT), (4, SHORT), (5, SHORT), (None, SHORT), (6, LONG)]
+
+
+@pytest.fixture
+def apply_stage(spark, medium_folder):
+    """Run one stage on ids and texts, among columns that are null or have awkward names and types."""
+
+    def apply(stage, rows):
+        schema = queries.read_table(spark, medium_folder, "documents").schema
+        docs = with_clashing_columns(spark.createDataFrame([(*row, None, None, None) for row in rows], schema))
+        docs = docs.selectExpr("*", "map('key', 1) AS `row.text`", "2 AS `_right_source`", "3 AS `two words`")
+        result = stage(spark, docs, medium_folder)
+        assert stage is corpus_pipeline.encode_tokens or result.dtypes == docs.dtypes
+        return result.select(result.columns[:2])
+
+    return apply
+
+
+def test_quality_stage_judges_odd_rows_by_their_text_alone(spark, medium_folder, apply_stage):
+    labels = queries.read_table(spark, medium_folder, "labels").where("quality = 1")
+    texts = texts_in(spark, medium_folder)
+    good = "\n".join(texts[row.doc_id] for row in labels.collect())
+    kept = [(4, good), (4, good), (None, good), (5, good * 3)]
+    assert_same_rows(apply_stage(corpus_pipeline.filter_quality, [(1, None), (2, ""), *kept]), kept)
+
+
+def test_near_copy_stage_keeps_one_of_odd_rows(apply_stage):
+    kept = apply_stage(corpus_pipeline.drop_near_copies, [*ODD_ROWS, (7, "a tie"), (7, "the tie")])
+    assert_same_rows(kept, [*WORDLESS, (4, SHORT), (None, SHORT), (6, LONG), (7, "the tie")])
+
+
+def test_passage_stage_keeps_the_first_of_odd_rows(apply_stage):
+    kept = apply_stage(corpus_pipeline.cut_repeated_passages, ODD_ROWS)
+    assert_same_rows(kept, [*WORDLESS, (4, SHORT), (4, SHORT), (6, LONG)])
+
+
+def test_mixing_stage_takes_odd_rows_once_or_twice(apply_stage):
+    taken = Counter(map(tuple, apply_stage(corpus_pipeline.mix_sources, ODD_ROWS).collect()))
+    assert set(taken) == set(ODD_ROWS) - set(WORDLESS)
+    assert all(count / ODD_ROWS.count(row) in (1, 2) for row, count in taken.items())
+
+
+def test_encoding_stage_encodes_every_odd_row(apply_stage):
+    library = Tokenizer.from_file(bpe.tokenizer_file())
+    expected = [(doc_id, library.encode(text or "", add_special_tokens=False).ids) for doc_id, text in ODD_ROWS]
+    assert_same_rows(apply_stage(corpus_pipeline.encode_tokens, ODD_ROWS), expected)
+
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, medium_folder):
     given = queries.read_table(spark, medium_folder, "documents")
