@@ -3,9 +3,11 @@ import json
 import random
 import string
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -57,6 +59,25 @@ def test_long_words_that_merge_in_many_places_at_once_get_the_ids_of_the_library
     assert encoder(name).encode(pa.array(words)).to_pylist() == [library_ids(word, name) for word in words]
 
 
+@pytest.mark.parametrize("reach", [2, 3, 5])
+def test_merging_in_many_places_equals_merging_the_best_pair_each_time(reach):
+    rng = random.Random(reach)
+    for _ in range(60):
+        tokens, rules = list("abc"), {}
+        for _ in range(60):
+            left, right = rng.choices(range(len(tokens)), k=2)
+            if len(joined := tokens[left] + tokens[right]) <= reach and joined not in tokens:
+                rules[left, right] = len(tokens)
+                tokens.append(joined)
+        word = [symbol for symbol in rng.choices(range(3), k=60) for _ in range(rng.choice([1, 1, 1, 2, 13]))]
+        merges = bpe.Merges(*np.array([(*pair, merged) for pair, merged in rules.items()]).T, reach)
+        found = merges.apply(np.array(word), np.arange(len(word)) == len(word) - 1)
+        while open_pairs := [(rules[pair], place) for place, pair in enumerate(pairwise(word)) if pair in rules]:
+            merged, place = min(open_pairs)
+            word[place : place + 2] = [merged]
+        assert found[found >= 0].tolist() == word
+
+
 def test_a_word_of_any_length_takes_few_merge_steps():
     word = "".join(random.Random(1).choices(string.ascii_lowercase, k=100_000))
     with patch.object(bpe.Merges, "_rank_at", autospec=True, side_effect=bpe.Merges._rank_at) as lookups:
