@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from partsflow.llm.arrays import offsets_of, ranges, run_heads
 from partsflow.llm.batches import (
     arrow_schema,
+    binary_array,
     flat_bytes,
     flat_list,
     list_array,
@@ -47,6 +49,10 @@ _BLOCK_DOCS = 4
 # A list is long if more than one in so many documents of its shard are on it.
 _LONG_LIST_SHARE = 10
 _CEILINGS_AT_ONCE = 2**19
+_QUERIES_AT_ONCE = 1024
+# The more shards a task searches in turn, the higher the thresholds that it brings to each.
+_SHARDS_PER_TASK = 16
+_MIN_TASKS_PER_CORE = 4
 _MERGE_FAN_IN = 1024
 # What a query term takes beside its spelling: an offset, the number of its query and a weight.
 _TERM_OVERHEAD_BYTES = 20
@@ -67,6 +73,16 @@ class Bm25:
     b: float = 0.75
 
 
+class _Queries(NamedTuple):
+    """Queries by number. The terms of each lie between two ``offsets``, as ``codes`` into a weighted vocabulary."""
+
+    numbers: np.ndarray
+    offsets: np.ndarray
+    codes: np.ndarray
+    vocabulary: pa.Array
+    weights: np.ndarray
+
+
 def build_index(docs: DataFrame, shard_postings: int = SHARD_POSTINGS) -> DataFrame:
     """An inverted index of the whole ``text`` of ``docs``, with one row per shard. It is built without a shuffle.
 
@@ -98,8 +114,9 @@ def search(
     documents that share a term are hits, so a null or empty query has none. Each row is answered by
     itself, even if its ``query_id`` is null or repeated.
 
-    Queries are broadcast in blocks of at most ``block_bytes`` and one further query, and every block
-    takes one pass over the index. So memory and disk do not grow with the number of queries.
+    Queries are fetched in blocks of at most ``block_bytes`` and one further query. As many blocks as fit
+    in that size once their terms are coded are broadcast together, and share one pass over the index.
+    So memory and disk do not grow with the number of queries. Time grows with queries times documents.
     """
     if k < 1:
         raise ValueError("At least one hit per query must be asked for")
@@ -107,14 +124,16 @@ def search(
     shard_terms = F.expr("aggregate(lengths, 0L, (total, length) -> total + length)")
     n_docs, n_terms, n_shards = index.agg(F.sum(F.size("lengths")), F.sum(shard_terms), F.count("*")).first()
     mean_length = n_terms / n_docs if n_terms else 1.0
+    fewest_tasks = _MIN_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    shards = index.coalesce(max(fewest_tasks, n_shards // _SHARDS_PER_TASK))
     schema, found = arrow_schema(_HITS), new_scratch_path(spark)
     with Scratch(spark) as scratch:
         numbered, weighted = _weighted_terms(index, queries, n_docs or 0, block_bytes, scratch)
-        for block in range((numbered.agg(F.max("block")).first()[0] or 0) + 1):
-            in_block = F.col("block") == block
-            terms = spark.sparkContext.broadcast(_query_block(weighted.where(in_block)))
+        for blocks, coded in _passes(weighted, (numbered.agg(F.max("block")).first()[0] or 0) + 1, block_bytes):
+            asked = numbered.where(F.col("block").between(blocks[0], blocks[-1]))
+            terms = spark.sparkContext.broadcast(coded)
             best = partial(_search_shards, terms=terms, k=k, bm25=bm25, mean_length=mean_length, schema=schema)
-            hits = _merged(index.mapInArrow(best, _HITS), k, n_shards).join(numbered.where(in_block), "query")
+            hits = _merged(shards.mapInArrow(best, _HITS), k, n_shards).join(asked, "query")
             hits = hits.select("query_id", F.posexplode("hits").alias("place", "hit")).select(
                 "query_id", F.expr("place + 1 AS rank"), "hit.doc_id", (F.col("hit.cost") * -SCORE_UNIT).alias("score")
             )
@@ -174,13 +193,42 @@ def _weighted_terms(
     return numbered, scratch.store(weighted, "block")
 
 
-def _query_block(weighted: DataFrame) -> tuple:
-    """The queries of a block, the offsets of their terms, the terms as places in a vocabulary, and their weights."""
-    rows = weighted.select("query", "term", "weight").toArrow().sort_by("query")
-    queries, coded = rows["query"].to_numpy(), rows["term"].combine_chunks().dictionary_encode()
+def _passes(weighted: DataFrame, n_blocks: int, block_bytes: int) -> Iterator[tuple[range, _Queries]]:
+    """The blocks that share each pass over the index, and their queries."""
+    pending, size = [], 0
+    for block in range(n_blocks):
+        queries = _query_block(weighted.where(F.col("block") == block))
+        n_bytes = sum(part.nbytes for part in queries)
+        if pending and size + n_bytes > block_bytes:
+            yield range(block - len(pending), block), _united(pending)
+            pending, size = [], 0
+        pending.append(queries)
+        size += n_bytes
+    yield range(n_blocks - len(pending), n_blocks), _united(pending)
+
+
+def _query_block(weighted: DataFrame) -> _Queries:
+    terms = weighted.groupBy("term", "weight").agg(F.collect_list("query").alias("queries")).toArrow()
+    vocabulary, weights, askers = (column.combine_chunks() for column in terms.columns)
+    queries, offsets = flat_list(askers)
+    by_query = np.argsort(queries, kind="stable")
+    queries, codes = queries[by_query], np.repeat(np.arange(len(terms), dtype=np.int32), np.diff(offsets))[by_query]
     heads = np.flatnonzero(run_heads(queries))
-    weights = rows["weight"].to_numpy() / SCORE_UNIT
-    return queries[heads], np.append(heads, len(rows)), coded.indices.to_numpy(), coded.dictionary, weights
+    return _Queries(queries[heads], np.append(heads, len(codes)), codes, vocabulary, weights.to_numpy() / SCORE_UNIT)
+
+
+def _united(blocks: Sequence[_Queries]) -> _Queries:
+    numbers, offsets, codes, vocabularies, weights = zip(*blocks)
+    coded = pa.concat_arrays(vocabularies).dictionary_encode()
+    places = coded.indices.to_numpy()
+    starts = offsets_of([len(vocabulary) for vocabulary in vocabularies])
+    return _Queries(
+        np.concatenate(numbers),
+        offsets_of(np.concatenate([np.diff(own) for own in offsets])),
+        np.concatenate([places[start:][own] for start, own in zip(starts, codes)]),
+        coded.dictionary,
+        np.concatenate(weights)[np.unique(places, return_index=True)[1]],
+    )
 
 
 def _merged(hits: DataFrame, k: int, n_shards: int) -> DataFrame:
@@ -201,10 +249,16 @@ def _search_shards(
     scores, doc_ids = np.zeros((len(queries), k)), np.zeros((len(queries), k), np.int64)
     tops = list(map(TopHits, scores, doc_ids))
     for row in (batch[number : number + 1] for batch in batches for number in range(len(batch))):
-        lists = pc.index_in(vocabulary, row["terms"].flatten()).fill_null(-1).to_numpy()[codes]
-        present = np.flatnonzero(lists >= 0)
+        term_lists = pc.index_in(vocabulary, row["terms"].flatten()).fill_null(-1).to_numpy()
         pa.default_memory_pool().release_unused()
-        Shard(row, bm25, mean_length).search(lists[present], weights[present], np.searchsorted(present, offsets), tops)
+        shard = Shard(row, bm25, mean_length)
+        for first in range(0, len(tops), _QUERIES_AT_ONCE):
+            edges = offsets[first : first + _QUERIES_AT_ONCE + 1]
+            asked = codes[edges[0] : edges[-1]]
+            present = np.flatnonzero(term_lists[asked] >= 0)
+            asked, edges = asked[present], np.searchsorted(present, edges - edges[0])
+            shard.search(term_lists[asked], weights[asked], edges, tops[first : first + _QUERIES_AT_ONCE])
+        del shard
     is_hit = scores > 0
     hits = pa.StructArray.from_arrays([-scores[is_hit], doc_ids[is_hit]], ["cost", "doc_id"])
     found = record_batch([queries, list_array(offsets_of(is_hit.sum(axis=1)), hits)], schema)
@@ -244,9 +298,15 @@ class Shard:
         # The documents are renumbered such that every block is one column of a wide array.
         n_blocks = math.ceil(len(lengths) / _BLOCK_DOCS)
         places = np.arange(_BLOCK_DOCS * n_blocks).reshape(_BLOCK_DOCS, -1).T.ravel()[: len(lengths)]
-        self._docs, self._doc_ids = places[docs], np.zeros(_BLOCK_DOCS * n_blocks, np.int64)
+        self._docs = places.astype(np.min_scalar_type(_BLOCK_DOCS * n_blocks))[docs]
+        self._doc_ids = np.zeros(_BLOCK_DOCS * n_blocks, np.int64)
         self._doc_ids[places] = doc_ids
 
+        # Short lists are weighed when first asked for, and kept as bytes that a query only has to join.
+        # A posting is then one number, with its document above the bits for what it adds to the score.
+        self._score_bits = 63 - len(self._doc_ids).bit_length()
+        self._weighed, self._is_weighed = np.empty(len(self._sizes), object), np.zeros(len(self._sizes), bool)
+
         # Long lists are laid out by document, so that any can be looked up in them without searching.
         long = np.flatnonzero(self._sizes.astype(np.int64) * _LONG_LIST_SHARE > len(lengths))
         self._long_columns = np.full(len(self._sizes), -1, np.int32)
@@ -255,68 +315,89 @@ class Shard:
         postings = ranges(self._starts[long], self._sizes[long])
         columns = np.repeat(np.arange(len(long)), self._sizes[long])
         self._long_impacts[self._docs[postings], columns] = self._impacts[postings]
-        self._block_maxima = self._long_impacts.reshape(_BLOCK_DOCS, n_blocks, len(long)).max(axis=0).astype(np.float32)
+        self._rough_impacts = self._long_impacts.astype(np.float32)
+        self._block_maxima = self._rough_impacts.reshape(_BLOCK_DOCS, n_blocks, len(long)).max(axis=0)
 
     def search(self, lists: np.ndarray, weights: np.ndarray, offsets: np.ndarray, tops: Sequence[TopHits]) -> int:
         """Offer each query's ``tops`` every document that can enter them, and return how many were scored in full.
 
-        The ``lists`` of a query's terms and their ``weights`` lie between two of the ``offsets``.
+        The ``lists`` of a query's terms and their ``weights`` lie between two of the ``offsets``. A term must
+        weigh the same in all queries. One whose list maxima never add up to its threshold has no *pivot*, and
+        so no hit in this shard.
         """
         scored, step = 0, max(_CEILINGS_AT_ONCE // max(self._block_maxima.shape), 1)
         for first in range(0, len(tops), step):
             edges = offsets[first : first + step + 1]
             own = slice(edges[0], edges[-1])
-            ceilings = self._block_ceilings(lists[own], weights[own], np.diff(edges))
-            for start, end, by_block, top in zip(edges, edges[1:], ceilings, tops[first : first + step]):
-                scored += self._search_one(lists[start:end], weights[start:end], by_block, top)
+            scored += self._search_some(lists[own], weights[own], edges - edges[0], tops[first : first + step])
         return scored
 
-    def _block_ceilings(self, lists: np.ndarray, weights: np.ndarray, n_terms: np.ndarray) -> np.ndarray:
-        """For each query and block, the most that the long lists can add to the score of a document in it."""
-        columns, queries = self._long_columns[lists], np.repeat(np.arange(len(n_terms)), n_terms)
-        by_list = np.zeros((len(n_terms), self._block_maxima.shape[1]), np.float32)
+    def _search_some(self, lists: np.ndarray, weights: np.ndarray, offsets: np.ndarray, tops: Sequence[TopHits]) -> int:
+        queries, columns = np.repeat(np.arange(len(tops)), np.diff(offsets)), self._long_columns[lists]
+        reach = np.bincount(queries, np.ceil(weights * self._list_maxima[lists]), len(tops))
+        short, long = np.flatnonzero(columns < 0), np.flatnonzero(columns >= 0)
+        postings, edges = self._postings(lists[short], weights[short]), short.searchsorted(offsets).tolist()
+        by_list = np.zeros((len(tops), self._block_maxima.shape[1]))
+        by_list[queries[long], columns[long]] = weights[long]
+        n_long = np.bincount(queries[long], minlength=len(tops))[:, None]
         # Allow for single precision, and below for each term being rounded up to a whole unit.
-        weights = weights * (1 + (n_terms[queries] + 3) * float(np.finfo(np.float32).eps))
-        by_list[queries[columns >= 0], columns[columns >= 0]] = weights[columns >= 0]
-        ceilings = by_list @ self._block_maxima.T
-        ceilings += np.sign(ceilings) * n_terms[:, None].astype(np.float32)
-        return ceilings
-
-    def _search_one(self, lists: np.ndarray, weights: np.ndarray, block_ceilings: np.ndarray, top: TopHits) -> int:
-        """The *pivot* is the first list, in order of their maxima, at which those add up to the threshold.
-
-        A hit must be on the pivot or a list after it, so the long lists before it propose no candidates.
-        Long lists are not read for the others either: a candidate's ceiling takes their maxima in its
-        block. Candidates are scored from the highest ceiling down, while the rising threshold drops the rest.
-        """
-        maxima = np.ceil(weights * self._list_maxima[lists])
-        order = maxima.argsort()
-        pivot = maxima[order].cumsum().searchsorted(top.threshold)
-        if pivot == len(lists):
-            return 0
-        columns = self._long_columns[lists]
-        is_long = columns >= 0
-        partial_scores = self._walk(lists[~is_long], weights[~is_long])
-        columns, weights = columns[is_long], weights[is_long]
-        ceilings = (partial_scores.reshape(_BLOCK_DOCS, -1) + block_ceilings).ravel()
-        if not is_long[order[pivot:]].any():
-            ceilings *= partial_scores > 0
+        rough = (by_list * (1 + (n_long + 3) * float(np.finfo(np.float32).eps))).astype(np.float32)
+        by_block = rough @ self._block_maxima.T
+        by_block += (by_block > 0) * n_long.astype(np.float32)
+        scored = 0
+        for at, top in enumerate(tops):
+            if reach[at] >= top.threshold:
+                partial_scores = self._walk(postings[edges[at] : edges[at + 1]])
+                scored += self._score_candidates(partial_scores, by_block[at], by_list[at], rough[at], top)
+        return scored
 
+    def _score_candidates(
+        self, partial_scores: np.ndarray, by_block: np.ndarray, weights: np.ndarray, rough: np.ndarray, top: TopHits
+    ) -> int:
+        """Long lists are not read: a document's ceiling takes their maxima in its block.
+
+        Candidates are scored from the highest ceiling down, while the rising threshold drops the rest. Each is
+        scored in single precision with the ``rough`` weights first, and exactly only if that leaves it a chance.
+        """
+        ceilings = (partial_scores.reshape(_BLOCK_DOCS, -1) + by_block.astype(np.int64)).ravel()
+        candidates = (ceilings >= int(top.threshold)).nonzero()[0]
         scored, batch = 0, 4 * len(top.scores)
-        while n_candidates := np.count_nonzero(ceilings >= top.threshold):
-            bar = np.partition(ceilings, -batch)[-batch] if n_candidates > batch else top.threshold
-            chosen = np.flatnonzero(ceilings >= bar)
+        while len(candidates):
+            chosen = candidates
+            if len(candidates) > 3 * batch:
+                own = ceilings[candidates]
+                chosen = candidates[own >= np.partition(own, -batch)[-batch]]
+            at_most = partial_scores[chosen] + self._rough_impacts.take(chosen, axis=0) @ rough
+            close = chosen[at_most >= top.threshold - len(weights)]
+            if len(close):
+                added = np.ceil(self._long_impacts.take(close, axis=0) * weights)
+                top.offer(partial_scores[close] + added.sum(axis=1), self._doc_ids[close])
+            scored, batch = scored + len(chosen), 4 * batch
+            if chosen is candidates:
+                break
             ceilings[chosen] = 0
-            added = self._long_impacts.take(chosen[:, None] * self._long_impacts.shape[1] + columns)
-            added *= weights
-            top.offer(partial_scores[chosen] + np.ceil(added, out=added).sum(axis=1), self._doc_ids[chosen])
-            scored, batch = scored + len(chosen), 8 * batch
+            candidates = candidates[ceilings[candidates] >= top.threshold]
         return scored
 
-    def _walk(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def _postings(self, lists: np.ndarray, weights: np.ndarray) -> list[bytes]:
+        """The documents on each of the given lists, with what the list adds to their scores."""
+        is_new = ~self._is_weighed[lists]
+        new, first = np.unique(lists[is_new], return_index=True)
+        sizes = self._sizes[new]
+        places = ranges(self._starts[new], sizes)
+        added = np.ceil(self._impacts[places] * weights[is_new][first].repeat(sizes))
+        if added.max(initial=0) >= 2**self._score_bits:
+            raise OverflowError("A term scores too high for a shard of so many documents; build smaller shards")
+        postings = np.left_shift(self._docs[places], self._score_bits, dtype=np.int64)
+        postings |= added.astype(np.int64)
+        packed = binary_array(offsets_of(sizes) * postings.itemsize, postings.data)
+        self._weighed[new], self._is_weighed[new] = packed.to_numpy(zero_copy_only=False), True
+        return self._weighed[lists].tolist()
+
+    def _walk(self, lists: Sequence[bytes]) -> np.ndarray:
         """What the given lists add to the score of each document."""
-        sizes = self._sizes[lists]
-        postings = ranges(self._starts[lists], sizes)
-        added = self._impacts.take(postings)
-        added *= weights.repeat(sizes)
-        return np.bincount(self._docs.take(postings), np.ceil(added, out=added), len(self._doc_ids))
+        postings, scores = np.frombuffer(bytearray().join(lists), np.int64), np.zeros(len(self._doc_ids), np.int64)
+        docs = postings >> self._score_bits
+        postings &= 2**self._score_bits - 1
+        np.add.at(scores, docs, postings)
+        return scores

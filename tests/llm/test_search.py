@@ -39,6 +39,16 @@ def test_bounds_spare_most_documents_a_full_score(spark):
     assert top.doc_ids[0] == 3 and 10 <= scored <= 200
 
 
+def test_blocks_of_queries_with_common_terms_share_a_pass_over_the_index(spark, monkeypatch):
+    docs = [(number, prose(number, 60)) for number in range(60)]
+    asked = [(number, prose(number % 2, 60)) for number in range(80)]
+    index, sent, broadcast = build_index(documents(spark, [text for _, text in docs])), [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda terms: sent.append(terms) or broadcast(terms))
+    hits = search(index, query_table(spark, asked), k=3, block_bytes=40_000)
+    assert len(sent) == 1 and sum(part.nbytes for part in sent[0]) <= 40_000
+    assert_same_hits(hits, brute_force.best_hits(docs, asked, k=3))
+
+
 def test_empty_tables_give_no_hits(spark):
     asked = query_table(spark, [(1, "word")])
     assert search(build_index(documents(spark, [])), asked).collect() == []
