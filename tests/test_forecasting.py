@@ -205,6 +205,17 @@ def test_searching_longer_changes_no_chosen_form(medium_folder, monkeypatch, mod
     assert len(steady) >= 50 and chosen() == as_shipped
 
 
+def test_small_arima_models_do_not_carry_the_lags_of_large_ones(monkeypatch):
+    series, carried, terms = [simulated([0.5], [], 60, seed) for seed in range(40)], [], arima._errors_and_slopes
+    forms = arima_forms([(4, 3, 1, 1) if at % 10 == 0 else (1, 0, 0, 0) for at in range(40)])
+    in_one_batch = fitted(arima, series, forms)
+    monkeypatch.setattr(arima, "BATCH_WIDTH", 4)
+    monkeypatch.setattr(arima, "_errors_and_slopes", lambda *given: carried.append(len(given[2])) or terms(*given))
+    for apart, together in zip(fitted(arima, series, forms), in_one_batch):
+        np.testing.assert_array_equal(apart, together)
+    assert carried[:10] == [1] * 9 + [9]
+
+
 def test_arima_finds_known_coefficients():
     values = simulated([-0.6], [], 2000, seed=4)
     _, names, forecasts = fitted(arima, [values], arima_forms([(1, 0, 0, 0)]))
