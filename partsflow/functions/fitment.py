@@ -41,17 +41,17 @@ def missing_options(required: Column | str, installed: Column | str) -> Column:
 
 
 def options_satisfied(required: str, installed: str) -> Column:
-    """Every required option is installed.
+    """Every required option is installed."""
+    return F.expr(options_satisfied_sql(required, installed))
 
-    Most rules require one option or none, so those are settled without building a set.
-    """
+
+def options_satisfied_sql(required: str, installed: str) -> str:
+    """Most rules require one option or none, so those are settled without building a set."""
     has_first = f"array_contains({installed}, get({required}, 0))"
-    return F.expr(
-        f"""CASE WHEN {required} IS NULL OR size({required}) = 0 THEN true
-                 WHEN {installed} IS NULL OR NOT {has_first} THEN false
-                 WHEN size({required}) = 1 AND {has_first} THEN true
-                 ELSE size(array_except({required}, {installed})) = 0 END"""
-    )
+    return f"""CASE WHEN {required} IS NULL OR size({required}) = 0 THEN true
+                    WHEN {installed} IS NULL OR NOT {has_first} THEN false
+                    WHEN size({required}) = 1 AND {has_first} THEN true
+                    ELSE size(array_except({required}, {installed})) = 0 END"""
 
 
 def option_text(options: Column | str) -> Column:

@@ -12,6 +12,9 @@ from partsflow.sources.scratch import materialize
 TILE_ROWS = 100_000
 TILE_PAIRS = 100_000
 
+# As many rows as a task can group in memory.
+ROWS_PER_TASK = 1_000_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, taken from file sizes. It is huge where the size is unknown."""
@@ -34,6 +37,22 @@ def spread(rows: DataFrame, *columns: str, bytes_per_task: int = 2**20) -> DataF
     return rows.repartition(cores * max(waves, 1), *columns)
 
 
+def dealt_by_count(rows: DataFrame, *columns: str) -> DataFrame:
+    """Count the rows and repartition them into tasks of a bounded size, for a grouping that keeps most of them.
+
+    Spark would first group them in the tasks that make them, and then size the next ones by compressed bytes.
+    """
+    tasks = rows.count() // ROWS_PER_TASK
+    if tasks < rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(*columns)
+    return rows.repartition(max(tasks, _shuffle_partitions(rows)), *columns)
+
+
+def hashed(lookup: DataFrame) -> DataFrame:
+    """Have a join hold ``lookup``, one row per key, in hash tables, so that its far larger other side is not sorted."""
+    return lookup if is_small(lookup) else lookup.hint("shuffle_hash")
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
 ) -> DataFrame:
@@ -64,7 +83,12 @@ def presence(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS, tile_pairs: int = TILE_PAIRS
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    tile_rows: int = TILE_ROWS,
+    tile_pairs: int = TILE_PAIRS,
+    min_tasks: int = 1,
 ) -> DataFrame:
     """An inner many-to-many join that spreads each heavy key over many tasks.
 
@@ -90,7 +114,7 @@ def tiled_join(
     if is_small(hot_keys):
         hot_keys = F.broadcast(hot_keys)
     tile = ["left_slice", "right_slice"]
-    tasks = max(_shuffle_partitions(left), left.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(_shuffle_partitions(left), left.sparkSession.sparkContext.defaultParallelism, min_tasks)
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_slice = F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"{own}_slices", F.lit(1)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from partsflow.functions.dates import in_year, valid_between, year_end, year_start
 from partsflow.functions.measures import share_pct
-from partsflow.operators.joins import join_on
+from partsflow.operators.joins import dealt_by_count, hashed, join_on
 from partsflow.operators.matching import FITMENT_KEY, distinct_fitments, match
 from partsflow.sources.schemas import MARKET_METRICS, SCHEMAS, require_columns
 
@@ -47,9 +47,15 @@ def fleet_ages(fleet_rows: DataFrame) -> DataFrame:
     )
 
 
-def eligible_fleet(fitments: DataFrame, fleet: DataFrame, year: int) -> DataFrame:
-    """Each distinct fitment with the :func:`fleet_ages` of its vehicle in that market and year."""
-    return join_on(fitments, fleet_ages(fleet_in_year(fleet, year)), VEHICLE_IN_MARKET)
+def eligible_fleet(fitments: DataFrame, fleet: DataFrame, year: int, by_vehicle: bool = False) -> DataFrame:
+    """Each distinct fitment with the :func:`fleet_ages` of its vehicle in that market and year.
+
+    ``by_vehicle`` says that the fitments are partitioned by vehicle and market already, and leaves them there.
+    """
+    ages = fleet_ages(fleet_in_year(fleet, year))
+    if by_vehicle:
+        return fitments.join(hashed(ages), list(VEHICLE_IN_MARKET))
+    return join_on(fitments, ages, VEHICLE_IN_MARKET)
 
 
 def match_fleet(live_rules: DataFrame, vehicles: DataFrame, fleet: DataFrame, year: int) -> DataFrame:
@@ -201,5 +207,6 @@ def calculate_market_metrics(
     Sources are taken as they are: a vehicle with two fleet rows in the year, or an age in two rate
     bands, adds to potential twice. :func:`strict_market_potential` rules that out.
     """
-    eligible = eligible_fleet(distinct_fitments(applicable), fleet, year)
+    fitments = distinct_fitments(dealt_by_count(applicable, *VEHICLE_IN_MARKET))
+    eligible = eligible_fleet(fitments, fleet, year, by_vehicle=True)
     return attach_actuals(market_potential(eligible, replacement_rates), claims, sales, year)

@@ -5,7 +5,9 @@ equal to the vehicle's, and every required option is installed. Text compares ex
 outranks another.
 
 "Null or equal" cannot serve as a join key. So every vehicle is looked up once per lane, with the
-codes that the lane leaves open blanked out, which makes all four lanes a single equi-join.
+codes that the lane leaves open blanked out, which makes all four lanes a single equi-join. Where
+vehicles are many, only their distinct variants (model type, BM and BR) are looked up in that way, and
+each vehicle then meets the rules of its variant once.
 """
 
 import logging
@@ -13,13 +15,22 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partsflow.functions.dates import valid_on
-from partsflow.functions.fitment import LANES, lane_name, lane_number, market_in_scope, option_list, options_satisfied
-from partsflow.operators.joins import is_small, join_on, spread, tiled_join
+from partsflow.functions.fitment import (
+    LANES,
+    lane_name,
+    lane_number,
+    market_in_scope,
+    option_list,
+    options_satisfied,
+    options_satisfied_sql,
+)
+from partsflow.operators.joins import ROWS_PER_TASK, is_small, join_on, mark_present, spread, tiled_join
 from partsflow.sources.schemas import require_columns
+from partsflow.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +46,10 @@ RULE_CONDITIONS = (*VEHICLE_CODES, "required_options")
 MAX_BROADCAST_BYTES = 512 * 2**20
 
 _LOOKUP_KEY = ["model_type", "lane", "bm_key", "br_key"]
+_VARIANT_KEY = ["model_type", "variant"]
+
+# Stored per variant, rules repeat so often that they take many times the size of their files.
+_UNPACKING = 16
 
 
 def active_parts(parts: DataFrame) -> DataFrame:
@@ -92,9 +107,7 @@ def candidates(
     and both option lists. Copies on either side are removed first, so that they do not multiply.
     A side is broadcast only if its size allows; otherwise both are shuffled, with hot keys split.
     """
-    lookups = keyed_rules(rules, rule_columns)
-    builds = vehicles.where("model_type IS NOT NULL").select(*vehicle_columns, *VEHICLE_CODES, "installed_options")
-    builds = builds.distinct()
+    lookups, builds = keyed_rules(rules, rule_columns), _distinct_builds(vehicles, vehicle_columns)
     if is_small(lookups) or (broadcast_rules and _measures_small(lookups)):
         # Spark would give few vehicles to a single task, although each yields many matches.
         if is_small(builds):
@@ -111,6 +124,26 @@ def candidates(
     )
 
 
+def _distinct_builds(vehicles: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return vehicles.where("model_type IS NOT NULL").select(*columns, *VEHICLE_CODES, "installed_options").distinct()
+
+
+def _with_variant(builds: DataFrame) -> DataFrame:
+    """BM and BR as one join key, in which nulls count as equal."""
+    return builds.selectExpr("* EXCEPT (bm_type, br_type)", "array(bm_type, br_type) AS variant")
+
+
+def _rules_by_variant(lookups: DataFrame, builds: DataFrame) -> DataFrame:
+    """Each variant among ``builds``, with its ``build_count``, beside each rule that allows it."""
+    variants = materialize(builds.groupBy(*_VARIANT_KEY).agg(F.expr("count(*) AS build_count")))
+    probes = _probes(variants.selectExpr("*", "variant[0] AS bm_type", "variant[1] AS br_type"))
+    if is_small(lookups):
+        pairs = probes.join(F.broadcast(lookups), _LOOKUP_KEY)
+    else:
+        pairs = tiled_join(probes, materialize(lookups), _LOOKUP_KEY)
+    return pairs.drop("bm_key", "br_key")
+
+
 def _probes(vehicles: DataFrame) -> DataFrame:
     """Each vehicle under its lookup key in every lane. Where it lacks a code, the key is null and finds nothing."""
     return vehicles.selectExpr("*", f"explode(sequence(0, {len(LANES) - 1})) AS lane").selectExpr(
@@ -138,6 +171,54 @@ def match(
     return pairs.where(options_satisfied(*options)).drop(*options)
 
 
+def distinct_matches(
+    rules: DataFrame,
+    vehicles: DataFrame,
+    rule_columns: Sequence[str] = RULE_TRACE,
+    vehicle_columns: Sequence[str] = ("vin",),
+    broadcast_rules: bool = False,
+    few_vehicles: bool = False,
+) -> DataFrame:
+    """The distinct ``vehicle_columns``, market and ``rule_columns`` of :func:`match`.
+
+    Matches far outnumber vehicles and rules, so repeats are prevented rather than shuffled away. A variant's
+    rules that would give the same row become one offer with alternative conditions. Then only a vehicle with
+    several builds can get a row twice. ``few_vehicles`` spares that work where their size cannot be estimated.
+    """
+    identity = [*vehicle_columns, "market_code"]
+    columns = [*identity, *rule_columns]
+    if few_vehicles or is_small(vehicles):
+        return match(rules, vehicles, rule_columns, vehicle_columns, broadcast_rules).select(*columns).distinct()
+    builds = _distinct_builds(vehicles, vehicle_columns)
+    rebuilt = builds.groupBy(*identity).agg(F.expr("count(*) AS build_count")).where("build_count > 1")
+    builds = materialize(_with_variant(mark_present(builds, rebuilt, identity, "may_repeat")))
+    offers = materialize(
+        _rules_by_variant(keyed_rules(rules, rule_columns), builds)
+        .groupBy(*_VARIANT_KEY, "build_count", *rule_columns)
+        .agg(F.expr("collect_list(struct(rule_market, required_options)) AS conditions"))
+    )
+    tasks = (offers.agg(F.sum("build_count")).first()[0] or 0) // ROWS_PER_TASK
+    offers = offers.drop("build_count")
+    if is_small(offers, copies=_UNPACKING) or (broadcast_rules and _measures_small(offers)):
+        tasks = max(tasks, builds.sparkSession.sparkContext.defaultParallelism)
+        pairs = builds.repartition(tasks, *builds.columns).join(F.broadcast(offers), _VARIANT_KEY)
+    else:
+        pairs = tiled_join(builds, offers, _VARIANT_KEY, min_tasks=tasks)
+    matches = pairs.where(_any_condition_holds())
+    repeated = matches.where("may_repeat").select(*columns).distinct()
+    return matches.where("NOT may_repeat").select(*columns).union(repeated)
+
+
+def _any_condition_holds() -> Column:
+    """Most offers have one condition, which is tested without a loop."""
+
+    def holds(condition: str) -> str:
+        in_market = f"{condition}.rule_market IS NULL OR {condition}.rule_market = market_code"
+        return f"({in_market}) AND {options_satisfied_sql(f'{condition}.required_options', 'installed_options')}"
+
+    return F.expr(f"{holds('conditions[0]')} OR size(conditions) > 1 AND exists(conditions, one -> {holds('one')})")
+
+
 def traced_matches(rules: DataFrame, vehicles: DataFrame, broadcast_rules: bool = False) -> DataFrame:
     """The :data:`MATCH_KEY` of every match. Rows may repeat."""
     return match(rules, vehicles, broadcast_rules=broadcast_rules).withColumnsRenamed(TRACE_NAMES).select(*MATCH_KEY)
@@ -145,7 +226,10 @@ def traced_matches(rules: DataFrame, vehicles: DataFrame, broadcast_rules: bool
 
 def union_matches(*match_sets: DataFrame) -> DataFrame:
     """One applicability row per distinct match key in any of the sets."""
-    keys = reduce(DataFrame.union, [matches.select(*MATCH_KEY) for matches in match_sets]).distinct()
+    return _applicable(reduce(DataFrame.union, [matches.select(*MATCH_KEY) for matches in match_sets]).distinct())
+
+
+def _applicable(keys: DataFrame) -> DataFrame:
     return keys.selectExpr(*FITMENT_KEY, "fitment_position", "true AS is_applicable", *TRACE_NAMES.values())
 
 
@@ -165,7 +249,8 @@ def resolve_applicability(
     are few although the files are large; that is checked, and never changes the result.
     """
     require_columns(vehicles, "vehicles")
-    return union_matches(traced_matches(live_rules(parts, fitment_rules, as_of_date), vehicles, broadcast_rules))
+    matches = distinct_matches(live_rules(parts, fitment_rules, as_of_date), vehicles, broadcast_rules=broadcast_rules)
+    return _applicable(matches.withColumnsRenamed(TRACE_NAMES))
 
 
 def distinct_fitments(applicable: DataFrame) -> DataFrame:
@@ -177,4 +262,4 @@ def resolve_fitments(parts: DataFrame, vehicles: DataFrame, fitment_rules: DataF
     """The :func:`distinct_fitments` of :func:`resolve_applicability`, without carrying the rules along."""
     require_columns(vehicles, "vehicles")
     rules = live_rules(parts, fitment_rules, as_of_date)
-    return match(rules, vehicles, ["part_number"]).select(*FITMENT_KEY).distinct()
+    return distinct_matches(rules, vehicles, ["part_number"]).select(*FITMENT_KEY)

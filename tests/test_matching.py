@@ -56,6 +56,21 @@ def test_large_sides_are_shuffled_in_tiles(spark, messy_folder, configure):
     assert_matches_sql(matches, RESOLVE_APPLICABILITY, messy_folder)
 
 
+@pytest.mark.parametrize("broadcast_rules", [False, True])
+def test_only_the_matches_of_rebuilt_vehicles_are_shuffled(spark, configure, broadcast_rules):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    vehicles = [("V1", "DE", "F", "B1", None, ["A", "B"])] * 2 + [("V3", None, "F", None, "B1", None)]
+    vehicles += [("V2", "US", "F", "B1", "R1", ["A"]), ("V2", "US", "F", "B2", "R1", ["B", None])]
+    rules = [rule("X1", "P", model_type="F", required_options=[option]) for option in "CAB"]
+    rules += [rule("X2", "P", model_type="F", **terms) for terms in ({"bm_type": "B1"}, {"market_code": "DE"})]
+    rules += [rule("X3", "P", model_type="F", **terms) for terms in ({"br_type": "B1"}, {"required_options": [None]})]
+    tables = {"parts_master": [("P", True)], "vehicles": vehicles, "fitment_rules": rules}
+    matches = resolve_applicability(*sources_of(spark, tables).tables(*MATCH_SOURCES), YEAR_END, broadcast_rules)
+    assert "Exchange" not in plan_of(matches).partition("Join [model_type")[0]
+    expected = [("V1", "X1"), ("V1", "X2"), ("V2", "X1"), ("V2", "X2"), ("V2", "X3"), ("V3", "X3")]
+    assert_same_rows(matches.select("vin", "matched_rule_id"), expected)
+
+
 def test_few_vehicles_are_broadcast_to_many_rules(spark, messy_folder, monkeypatch):
     monkeypatch.setattr(matching, "is_small", lambda rows, copies=1: "vin" in rows.columns)
     matches = resolve_applicability(*Sources.in_folder(spark, messy_folder).tables(*MATCH_SOURCES), YEAR_END)

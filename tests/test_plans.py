@@ -8,6 +8,7 @@ from partsflow import Sources
 from partsflow.cli import all_queries
 from partsflow.operators import market
 from partsflow.plans import sizing
+from partsflow.sources.scratch import materialize
 from tests.comparison import assert_same_rows, plan_of
 
 LAZY_QUERIES = [
@@ -50,6 +51,14 @@ def test_joining_the_fleet_first_saves_a_shuffle_of_the_fitments(spark, small_fo
     assert_same_rows(fleet_first, fleet_last)
 
 
+def test_the_metrics_shuffle_stored_matches_once_and_do_not_sort_them(spark, small_folder, configure):
+    sources = Sources.in_folder(spark, small_folder)
+    matches = materialize(sizing.year_matches(sources, 2025))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(market.calculate_market_metrics(matches, sources.fleet, sources.rates, sources.claims, None, 2025))
+    assert "ShuffledHashJoin [vin" in plan and not re.search(r"hashpartitioning\(vin#\d+, part_number", plan)
+
+
 def test_model_fits_are_spread_over_the_cores(spark, small_folder):
     assert "REPARTITION_BY_NUM" in plan_of(all_queries()["forecast_auto_ets"](spark, small_folder))
 
