@@ -76,9 +76,14 @@ def mark_present(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: s
     return join_on(rows, present, keys, "left").withColumn(flag, F.isnotnull(flag))
 
 
-def presence(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct key of either side with ``in_left`` and ``in_right``, from a single shuffle."""
+def presence(left: DataFrame, right: DataFrame, keys: Sequence[str], deal_by: Sequence[str] = ()) -> DataFrame:
+    """Each distinct key of either side with ``in_left`` and ``in_right``, from a single shuffle.
+
+    For sides of any size, name some of the keys as ``deal_by``: see :func:`dealt_by_count`.
+    """
     tagged = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    if deal_by:
+        tagged = dealt_by_count(tagged, *deal_by)
     return tagged.groupBy(*keys).agg(F.expr("bool_or(is_left) AS in_left"), F.expr("bool_or(NOT is_left) AS in_right"))
 
 

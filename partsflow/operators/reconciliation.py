@@ -156,7 +156,7 @@ def _judge_directly(parts: DataFrame, vehicles: DataFrame, rules: DataFrame, as_
 
 def match_differences(left: DataFrame, right: DataFrame) -> DataFrame:
     """The match keys on one side only, with ``in_left`` and ``in_right``. Nulls count as equal."""
-    return presence(left, right, MATCH_KEY).where("in_left <> in_right")
+    return presence(left, right, MATCH_KEY, deal_by=("vin", "market_code")).where("in_left <> in_right")
 
 
 def compare_matches(space: CandidateSpace, keyed: DataFrame, exhaustive: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ from itertools import accumulate, groupby
 
 from pyspark.sql import functions as F
 
-from partsflow.operators import rule_analysis
+from partsflow.operators import joins, rule_analysis
 from partsflow.operators.graphs import connected_groups, follow_chains
 from partsflow.operators.joins import join_on, tiled_join
+from partsflow.operators.matching import MATCH_KEY
 from partsflow.operators.ordering import scan_in_order
 from partsflow.operators.part_relations import similar_fitment_parts
+from partsflow.operators.reconciliation import match_differences
 from tests.comparison import assert_same_rows, plan_of
 from tests.tables import frame, rule
 
@@ -33,6 +35,14 @@ def test_the_pairs_of_identical_parts_are_spread_under_default_settings(spark):
     assert sum(per_task) == 3000 * 2999 // 2 and max(per_task) < sum(per_task) / 3
 
 
+def test_more_matches_are_compared_in_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 200)
+    keys = [f"string(id) AS {name}" for name in MATCH_KEY]
+    differences = match_differences(spark.range(3000).selectExpr(*keys), spark.range(2900, 5000).selectExpr(*keys))
+    per_task = [rows for _, rows in differences.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4900 and max(per_task) < 300
+
+
 def test_rules_that_share_an_option_are_not_compared_with_each_other(spark, monkeypatch):
     rules = [rule(f"X{number:05}", "P", required_options=["A", f"B{number}"]) for number in range(20_000)]
     rules.append(rule("Y", "P", required_options=["B7", "A", "B5"]))
