@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from partsflow.functions.dates import in_year, valid_between, year_end, year_start
 from partsflow.functions.measures import share_pct
-from partsflow.operators.joins import dealt_by_count, hashed, join_on
-from partsflow.operators.matching import FITMENT_KEY, distinct_fitments, match
+from partsflow.operators.joins import dealt_by_count, hashed, is_small, join_on
+from partsflow.operators.matching import FITMENT_KEY, distinct_fitments, distinct_matches
 from partsflow.sources.schemas import MARKET_METRICS, SCHEMAS, require_columns
 
 MARKET_PART = ("market_code", "part_number")
@@ -61,13 +61,14 @@ def eligible_fleet(fitments: DataFrame, fleet: DataFrame, year: int, by_vehicle:
 def match_fleet(live_rules: DataFrame, vehicles: DataFrame, fleet: DataFrame, year: int) -> DataFrame:
     """The rows of :func:`eligible_fleet`, for fitments that are still to be matched.
 
-    The vehicles get their ages first and carry them through the match. So the many fitments are shuffled
-    once rather than twice, and a vehicle that is out of the fleet is not matched at all.
+    The vehicles get their ages first and carry them through the match. So the many fitments need no
+    shuffle of their own, and a vehicle that is out of the fleet is not matched at all.
     """
     require_columns(vehicles, "vehicles")
     ages = [AGE, "fleet_rows", "is_current"]
     aged = eligible_fleet(vehicles.select(*SCHEMAS["vehicles"].names), fleet, year)
-    return match(live_rules, aged, ["part_number"], ["vin", *ages]).select(*FITMENT_KEY, *ages).distinct()
+    eligible = distinct_matches(live_rules, aged, ["part_number"], ["vin", *ages], few_vehicles=is_small(vehicles))
+    return eligible.select(*FITMENT_KEY, *ages)
 
 
 def vehicles_in_fleet(vehicles: DataFrame, fleet: DataFrame, year: int) -> DataFrame:

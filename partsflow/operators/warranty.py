@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partsflow.operators.applicability import dated_fitments
-from partsflow.operators.joins import join_on, mark_present
+from partsflow.operators.joins import hashed, join_on, mark_present
 from partsflow.operators.market import (
     AGE,
     APPROVED,
@@ -104,7 +104,7 @@ def _claims_by_age(eligible: DataFrame, claims: DataFrame, measure: Column, by:
     """``vehicles`` and the summed ``claimed`` measure of their own claims, per group and current age."""
     claimed = claims.groupBy(*FITMENT_KEY).agg(measure.alias("claimed"))
     return (
-        join_on(eligible.where("is_current"), claimed, FITMENT_KEY, "left")
+        join_on(eligible.where("is_current"), hashed(claimed), FITMENT_KEY, "left")
         .groupBy(*by, AGE)
         .agg(F.expr("count(*) AS vehicles"), F.expr("coalesce(sum(claimed), 0) AS claimed"))
     )

@@ -6,7 +6,7 @@ import pytest
 
 from partsflow import Sources
 from partsflow.cli import all_queries
-from partsflow.operators import market
+from partsflow.operators import market, warranty
 from partsflow.plans import sizing
 from partsflow.sources.scratch import materialize
 from tests.comparison import assert_same_rows, plan_of
@@ -47,7 +47,7 @@ def test_joining_the_fleet_first_saves_a_shuffle_of_the_fitments(spark, small_fo
     fleet_first = sizing.year_eligible(sources, 2025)
     fleet_last = market.eligible_fleet(sizing.year_fitments(sources, 2025), sources.fleet, 2025)
     after_the_match = [plan_of(rows).partition("Join [model_type")[0] for rows in (fleet_first, fleet_last)]
-    assert [plan.count("Exchange") for plan in after_the_match] == [1, 2]
+    assert [plan.count("Exchange") for plan in after_the_match] == [0, 1]
     assert_same_rows(fleet_first, fleet_last)
 
 
@@ -59,6 +59,17 @@ def test_the_metrics_shuffle_stored_matches_once_and_do_not_sort_them(spark, sma
     assert "ShuffledHashJoin [vin" in plan and not re.search(r"hashpartitioning\(vin#\d+, part_number", plan)
 
 
+@pytest.fixture(scope="module")
+def eligible(spark, small_folder):
+    return materialize(sizing.year_eligible(Sources.in_folder(spark, small_folder), 2025))
+
+
+def test_fitments_are_not_sorted_to_find_their_claims(spark, small_folder, configure, eligible):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    claims = Sources.in_folder(spark, small_folder).claims
+    assert "SortMergeJoin" not in plan_of(warranty.replacement_rate_model(eligible, claims, 2025))
+
+
 def test_model_fits_are_spread_over_the_cores(spark, small_folder):
     assert "REPARTITION_BY_NUM" in plan_of(all_queries()["forecast_auto_ets"](spark, small_folder))
 
