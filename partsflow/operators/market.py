@@ -111,7 +111,7 @@ def attach_rates(aged: DataFrame, rates: DataFrame) -> DataFrame:
     )
     holding = f"filter(bands, band -> {AGE} >= band.age_min_years AND {AGE} <= band.age_max_years)"
     return (
-        join_on(aged, schedules, MARKET_PART, "left")
+        join_on(aged, hashed(schedules), MARKET_PART, "left")
         .withColumn("holding", F.expr(holding))
         .selectExpr(
             *aged.columns,

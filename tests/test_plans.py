@@ -70,6 +70,11 @@ def test_fitments_are_not_sorted_to_find_their_claims(spark, small_folder, confi
     assert "SortMergeJoin" not in plan_of(warranty.replacement_rate_model(eligible, claims, 2025))
 
 
+def test_fitments_are_not_sorted_to_find_their_rates(spark, small_folder, configure, eligible):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert "SortMergeJoin" not in plan_of(market.attach_rates(eligible, Sources.in_folder(spark, small_folder).rates))
+
+
 def test_model_fits_are_spread_over_the_cores(spark, small_folder):
     assert "REPARTITION_BY_NUM" in plan_of(all_queries()["forecast_auto_ets"](spark, small_folder))
 
