@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from partsflow.functions.dates import valid_on
 from partsflow.functions.digests import row_digest
 from partsflow.functions.fitment import lane_name, missing_options, option_set_text, options_satisfied
-from partsflow.operators.joins import join_on
+from partsflow.operators.joins import hashed, join_on
 from partsflow.operators.matching import (
     FITMENT_KEY,
     MATCH_KEY,
@@ -156,13 +156,14 @@ def apply_exclusions(applicable: DataFrame, vehicles: DataFrame, exclusions: Dat
     withdrawn = (
         match(rules_in_force(exclusions, as_of_date), vehicles, ["part_number", "fitment_position", "rule_id"])
         .groupBy(*FITMENT_KEY, "fitment_position")
-        .agg(F.min("rule_id").alias("at_position"))
+        .agg(F.min("rule_id").alias("rule_id"))
+        .groupBy(*FITMENT_KEY)
+        .agg(F.expr("collect_list(struct(fitment_position AS position, rule_id)) AS withdrawals"))
     )
-    everywhere = withdrawn.where("fitment_position IS NULL").selectExpr(*FITMENT_KEY, "at_position AS everywhere")
-    judged = join_on(applicable, withdrawn, [*FITMENT_KEY, "fitment_position"], "left")
+    covering = "filter(withdrawals, one -> one.position IS NULL OR one.position = fitment_position)"
     return (
-        join_on(judged, everywhere, FITMENT_KEY, "left")
-        .withColumn("excluded_by", F.least("at_position", "everywhere"))
+        join_on(applicable, hashed(withdrawn), FITMENT_KEY, "left")
+        .withColumn("excluded_by", F.expr(f"array_min({covering}.rule_id)"))
         .withColumn("is_applicable", F.expr("is_applicable AND excluded_by IS NULL"))
         .select(*applicable.columns, "excluded_by")
     )

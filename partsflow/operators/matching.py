@@ -118,7 +118,8 @@ def candidates(
         probes = F.broadcast(_probes(builds))
         pairs = probes.join(lookups.join(probes, _LOOKUP_KEY, "left_semi"), _LOOKUP_KEY)
     else:
-        pairs = tiled_join(_probes(builds), lookups, _LOOKUP_KEY)
+        builds = materialize(_with_variant(builds))
+        pairs = tiled_join(builds, materialize(_rules_by_variant(lookups, builds).drop("build_count")), _VARIANT_KEY)
     return pairs.where(market_in_scope("rule_market", "market_code")).select(
         *vehicle_columns, *rule_columns, "market_code", "lane", "required_options", "installed_options"
     )

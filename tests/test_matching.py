@@ -11,6 +11,7 @@ from partsflow.operators.rule_analysis import redundant_rules
 from partsflow.plans.sizing import MATCH_SOURCES
 from partsflow.queries.fitment_sql import RESOLVE_APPLICABILITY
 from partsflow.sources.schemas import SchemaError
+from partsflow.sources.scratch import materialize
 from tests import worked_example
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
 from tests.tables import YEAR_END, frame, rule, sources_of
@@ -110,6 +111,15 @@ def test_exclusions_withdraw_only_what_they_cover(spark, example):
     assert_same_rows(withdrawn, [("V4", "X4", "E1"), ("V1", "X2", "E2"), ("V2", "X2", "E3")])
 
 
+def test_matches_meet_their_exclusions_in_one_join(spark, example, configure):
+    matches = materialize(resolve_applicability(*example, YEAR_END))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    exclusions = frame(spark, "fitment_rules", [rule("E1", "P5", bm_type="B2")])
+    judged = apply_exclusions(matches, example[1], exclusions, YEAR_END)
+    assert plan_of(judged).count("Join [coalesce(vin") == 1
+    assert_same_rows(judged.where("NOT is_applicable").select("vin", "excluded_by"), [("V4", "E1")])
+
+
 def test_thousands_of_equal_rules_are_ranked_rather_than_paired(spark):
     ids = [f"X{number:05}" for number in range(20_000)]
     rules = frame(spark, "fitment_rules", [rule(rule_id, "P") for rule_id in ids] + [rule("A", "P", bm_type="B1")])
