@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from partsflow.functions.digests import set_digest
 from partsflow.operators.demand import monthly_sales
 from partsflow.operators.graphs import connected_groups, follow_chains
-from partsflow.operators.joins import join_on, tiled_join
+from partsflow.operators.joins import hashed, join_on, tiled_join
 from partsflow.sources.scratch import materialize
 
 # With 18 bands of 5 hashes, two sets at the threshold share a band with probability 0.9992.
@@ -124,6 +124,8 @@ def _proposed_pairs(sets: DataFrame) -> DataFrame:
 
 def _measured(pairs: DataFrame, fits: DataFrame) -> DataFrame:
     """Count the vehicles that each proposed pair shares, and keep the pairs that reach the threshold."""
+    paired = materialize(pairs.selectExpr("explode(array(part_number_a, part_number_b)) AS part_number").distinct())
+    fits = materialize(fits.join(hashed(paired), "part_number", "left_semi"))
     of_first = tiled_join(fits.withColumnRenamed("part_number", "part_number_a"), pairs, ["part_number_a"])
     return (
         of_first.join(fits.withColumnRenamed("part_number", "part_number_b"), ["part_number_b", "vin"], "left_semi")

@@ -5,7 +5,7 @@ from itertools import accumulate, groupby
 
 from pyspark.sql import functions as F
 
-from partsflow.operators import joins, rule_analysis
+from partsflow.operators import joins, part_relations, rule_analysis
 from partsflow.operators.graphs import connected_groups, follow_chains
 from partsflow.operators.joins import join_on, tiled_join
 from partsflow.operators.matching import MATCH_KEY
@@ -43,6 +43,21 @@ def test_more_matches_are_compared_in_more_tasks_rather_than_larger_ones(spark,
     assert sum(per_task) == 4900 and max(per_task) < 300
 
 
+def test_only_the_vehicles_of_proposed_parts_are_compared(spark, monkeypatch):
+    fits = [(part, f"V{number}") for part, size in (("A", 20), ("B", 19)) for number in range(size)]
+    fits += [("C", f"W{number}") for number in range(500)]
+    shuffled = []
+
+    def counting_join(left, *others):
+        shuffled.extend([left.count()] if "vin" in left.columns else [])
+        return tiled_join(left, *others)
+
+    monkeypatch.setattr(part_relations, "tiled_join", counting_join)
+    similar = similar_fitment_parts(frame(spark, "part_number string, vin string", fits))
+    assert_same_rows(similar, [("A", "B", 19, 0.95)])
+    assert shuffled == [39]
+
+
 def test_rules_that_share_an_option_are_not_compared_with_each_other(spark, monkeypatch):
     rules = [rule(f"X{number:05}", "P", required_options=["A", f"B{number}"]) for number in range(20_000)]
     rules.append(rule("Y", "P", required_options=["B7", "A", "B5"]))
