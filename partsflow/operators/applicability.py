@@ -1,5 +1,6 @@
 """Views of applicability: how it changes over time, which rule governs, and what each vehicle gets."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -76,14 +77,15 @@ def applicability_between_dates(
     )
 
 
-def dated_fitments(parts: DataFrame, vehicles: DataFrame, rules: DataFrame) -> DataFrame:
-    """Fitments at any time, each with a span of days. One fitment's spans may overlap.
+def dated_fitments(parts: DataFrame, vehicles: DataFrame, rules: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Fitments at any time, each with a span of days and its vehicle's ``carried`` columns. Spans may overlap.
 
     Versions of a rule that follow each other with the same conditions are united before matching.
     """
     terms = ["part_number", *RULE_CONDITIONS]
     spans = merge_spans(day_spans(rules_for_parts(rules, active_parts(parts)), *terms), terms)
-    return match(spans, vehicles, ["part_number", "first", "last"]).select(*FITMENT_KEY, "first", "last")
+    matches = match(spans, vehicles, ["part_number", "first", "last"], ["vin", *carried])
+    return matches.select(*FITMENT_KEY, "first", "last", *carried)
 
 
 def fitment_periods(parts: DataFrame, vehicles: DataFrame, rules: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from partsflow.operators.matching import FITMENT_KEY, active_parts
 from partsflow.operators.ordering import last_per_key, scan_in_order
 from partsflow.operators.spans import day_spans, merge_spans
 from partsflow.sources.schemas import SCHEMAS, require_columns
+from partsflow.sources.scratch import materialize
 
 # The latest load wins. The other columns only make the choice between simultaneous rows repeatable.
 VERSION_ORDER = ("loaded_at", "claim_status", "replacement_qty", "claim_date", "vin", "market_code", "part_number")
@@ -73,9 +74,8 @@ def claim_eligibility(
 ) -> DataFrame:
     """A ``verdict`` on each claim, by the fleet and the fitment rules as they stood on the claim's date."""
     identity = ["claim_id", "vin", "market_code", "part_number", "claim_date"]
-    lines = claims.select(*identity).distinct()
-    claimed = lines.select(*VEHICLE_IN_MARKET).distinct()
-    fitments = dated_fitments(parts, join_on(vehicles, claimed, VEHICLE_IN_MARKET, "left_semi"), rules)
+    lines = materialize(claims.select(*identity).distinct())
+    fitments = _possibly_claimed(lines, parts, vehicles, rules)
     claimed_fitments = join_on(fitments, lines.select(*FITMENT_KEY).distinct(), FITMENT_KEY, "left_semi")
 
     lines = mark_present(lines, vehicles, ["vin"], "is_known")
@@ -93,6 +93,17 @@ def claim_eligibility(
     )
 
 
+def _possibly_claimed(claims: DataFrame, parts: DataFrame, vehicles: DataFrame, rules: DataFrame) -> DataFrame:
+    """All dated fitments that have a claim, and few of the many others.
+
+    A vehicle carries one bit in 64 for each part claimed on it, so the rest are dropped before any shuffle.
+    """
+    bit = "shiftleft(1L, pmod(hash(part_number), 64))"
+    claimed = claims.groupBy(*VEHICLE_IN_MARKET).agg(F.expr(f"bit_or({bit}) AS claimed_bits"))
+    fitments = dated_fitments(parts, join_on(vehicles, claimed, VEHICLE_IN_MARKET), rules, ["claimed_bits"])
+    return fitments.where(f"(claimed_bits & {bit}) <> 0").drop("claimed_bits")
+
+
 def _mark_within(claims: DataFrame, spans: DataFrame, keys: tuple[str, ...], flag: str) -> DataFrame:
     """Flag claims dated within a span of their key. Merged spans are disjoint, so no claim is repeated."""
     holds_claim = F.expr("unix_date(claim_date) >= first AND unix_date(claim_date) <= last")

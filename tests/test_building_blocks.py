@@ -5,7 +5,7 @@ from itertools import accumulate, groupby
 
 from pyspark.sql import functions as F
 
-from partsflow.operators import joins, part_relations, rule_analysis
+from partsflow.operators import joins, part_relations, rule_analysis, warranty
 from partsflow.operators.graphs import connected_groups, follow_chains
 from partsflow.operators.joins import join_on, tiled_join
 from partsflow.operators.matching import MATCH_KEY
@@ -58,6 +58,17 @@ def test_only_the_vehicles_of_proposed_parts_are_compared(spark, monkeypatch):
     assert shuffled == [39]
 
 
+def test_few_fitments_without_a_claim_are_kept_for_judging_claims(spark):
+    numbers = [f"P{number}" for number in range(300)]
+    kept = warranty._possibly_claimed(
+        frame(spark, "vin string, market_code string, part_number string", [("V", "DE", "P7"), ("V", "DE", "P8")]),
+        frame(spark, "parts_master", [(number, True) for number in numbers]),
+        frame(spark, "vehicles", [("V", "DE", "F", "B1", "R1", [])]),
+        frame(spark, "fitment_rules", [rule("X", number, model_type="F") for number in numbers]),
+    ).collect()
+    assert {"P7", "P8"} <= {row.part_number for row in kept} and len(kept) < 30
+
+
 def test_rules_that_share_an_option_are_not_compared_with_each_other(spark, monkeypatch):
     rules = [rule(f"X{number:05}", "P", required_options=["A", f"B{number}"]) for number in range(20_000)]
     rules.append(rule("Y", "P", required_options=["B7", "A", "B5"]))
