@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partsflow.functions.digests import row_digest
-from partsflow.functions.fitment import option_set, options_satisfied
-from partsflow.operators.joins import join_on, mark_present, tiled_join
+from partsflow.functions.fitment import lane_number, option_set, options_satisfied
+from partsflow.operators.joins import hashed, join_on, mark_present, tiled_join
 from partsflow.operators.market import VEHICLE_IN_MARKET
 from partsflow.operators.matching import FITMENT_KEY, active_parts, match
-from partsflow.operators.rule_analysis import with_wildcards
 from partsflow.sources.scratch import materialize
 
 PROPOSAL_KEY = ("part_number", "model_type", "bm_type", "br_type")
@@ -22,10 +20,11 @@ def propose_rules(decisions: DataFrame, parts: DataFrame, vehicles: DataFrame, l
     that it would wrongly match. A case with verdicts both ways is no evidence.
     """
     cases = materialize(_configured_cases(decisions, parts, vehicles, live_rules))
-    proposals = _common_options(cases.where("confirmed"))
-    builds = with_wildcards(cases, ["bm_type", "br_type"])
+    gaps = materialize(cases.where("is_gap").select(*PROPOSAL_KEY).distinct())
+    proposals = materialize(_common_options(join_on(cases.where("confirmed"), hashed(gaps), PROPOSAL_KEY, "left_semi")))
+    builds = _in_proposed_lanes(cases, proposals)
     return (
-        join_on(builds, proposals, PROPOSAL_KEY, where=options_satisfied("required_options", "options"))
+        join_on(builds, hashed(proposals), PROPOSAL_KEY, where=options_satisfied("required_options", "options"))
         .withColumn("option_codes", F.array_join("required_options", ","))
         .select(*PROPOSAL_KEY, "option_codes", *VEHICLE_IN_MARKET, "confirmed", "is_gap")
         .distinct()
@@ -38,6 +37,18 @@ def propose_rules(decisions: DataFrame, parts: DataFrame, vehicles: DataFrame, l
     )
 
 
+def _in_proposed_lanes(cases: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Each case once per lane in which its part and model type have a proposal, with the open codes blanked out."""
+    lanes = materialize(proposals.groupBy(*PROPOSAL_KEY[:2]).agg(F.collect_set(lane_number()).alias("lanes")))
+    return (
+        join_on(cases, hashed(lanes), PROPOSAL_KEY[:2])
+        .withColumn("lane", F.explode("lanes"))
+        .withColumn("bm_type", F.expr("IF(lane < 2, bm_type, NULL)"))
+        .withColumn("br_type", F.expr("IF(lane % 2 = 0, br_type, NULL)"))
+        .select(*cases.columns)
+    )
+
+
 def _configured_cases(decisions: DataFrame, parts: DataFrame, vehicles: DataFrame, live_rules: DataFrame) -> DataFrame:
     """Each undisputed verdict on an active part, once for every configuration of its vehicle."""
     verdicts = (
@@ -48,11 +59,12 @@ def _configured_cases(decisions: DataFrame, parts: DataFrame, vehicles: DataFram
     covered = join_on(vehicles, decisions.select("vin").distinct(), ["vin"], "left_semi").dropna(subset="model_type")
     cases = join_on(verdicts, active_parts(parts), ["part_number"], "left_semi")
     cases = mark_present(cases, match(live_rules, covered, ["part_number"]), FITMENT_KEY, "has_rule")
-    vehicle = row_digest(*VEHICLE_IN_MARKET).alias("vehicle")
-    cases = cases.select(vehicle, *FITMENT_KEY, "confirmed", F.expr("confirmed AND NOT has_rule AS is_gap"))
+    cases = materialize(cases.select(*FITMENT_KEY, "confirmed", F.expr("confirmed AND NOT has_rule AS is_gap")))
+    # Within an array, null markets count as equal.
+    vehicle = F.array(*VEHICLE_IN_MARKET).alias("vehicle")
     options = option_set(F.array_compact("installed_options")).alias("options")
     configurations = covered.select(vehicle, *PROPOSAL_KEY[1:], options).distinct()
-    return tiled_join(materialize(cases), configurations, ["vehicle"]).drop("vehicle")
+    return tiled_join(cases.select(vehicle, "*"), configurations, ["vehicle"]).drop("vehicle")
 
 
 def _common_options(confirmed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import accumulate, groupby
 
 from pyspark.sql import functions as F
 
-from partsflow.operators import joins, part_relations, rule_analysis, warranty
+from partsflow.operators import joins, part_relations, rule_analysis, rule_proposals, warranty
 from partsflow.operators.graphs import connected_groups, follow_chains
 from partsflow.operators.joins import join_on, tiled_join
 from partsflow.operators.matching import MATCH_KEY
@@ -69,6 +69,14 @@ def test_few_fitments_without_a_claim_are_kept_for_judging_claims(spark):
     assert {"P7", "P8"} <= {row.part_number for row in kept} and len(kept) < 30
 
 
+def test_cases_are_copied_only_into_lanes_that_have_a_proposal(spark):
+    columns = "part_number string, model_type string, bm_type string, br_type string"
+    cases = frame(spark, columns, [(part, "F", "B1", "R1") for part in "PQS"])
+    proposals = frame(spark, columns, [("P", "F", "B1", "R1"), ("Q", "F", None, "R1"), ("Q", "F", "B2", None)])
+    expected = [("P", "F", "B1", "R1"), ("Q", "F", None, "R1"), ("Q", "F", "B1", None)]
+    assert_same_rows(rule_proposals._in_proposed_lanes(cases, proposals), expected)
+
+
 def test_rules_that_share_an_option_are_not_compared_with_each_other(spark, monkeypatch):
     rules = [rule(f"X{number:05}", "P", required_options=["A", f"B{number}"]) for number in range(20_000)]
     rules.append(rule("Y", "P", required_options=["B7", "A", "B5"]))
