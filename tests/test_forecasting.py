@@ -302,3 +302,11 @@ def test_other_settings_and_column_names(spark, warehouse):
     assert [row.y_hat for row in run.forecast.collect()] == pytest.approx(np.repeat([1, 5, 2, 1], 3))
     folds = [(month_end(17).date(), 4, 0.0), (month_end(19).date(), 4, 0.0)]
     assert_same_rows(run.evaluation.select("cutoff", "n_points", "smape"), folds * 3)
+
+
+def test_a_refused_arima_step_costs_no_new_curvature(monkeypatch):
+    steps, updates, terms, secant = [], [], arima._errors_and_slopes, arima._secant
+    monkeypatch.setattr(arima, "_errors_and_slopes", lambda *given: steps.append(1) or terms(*given))
+    monkeypatch.setattr(arima, "_secant", lambda *given: updates.append(1) or secant(*given))
+    fitted(arima, [simulated([0.5], [], 60, seed=1)], arima_forms([(3, 3, 1, 1)]))
+    assert 0 < len(updates) < len(steps) - 1
