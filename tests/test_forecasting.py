@@ -310,3 +310,12 @@ def test_a_refused_arima_step_costs_no_new_curvature(monkeypatch):
     monkeypatch.setattr(arima, "_secant", lambda *given: updates.append(1) or secant(*given))
     fitted(arima, [simulated([0.5], [], 60, seed=1)], arima_forms([(3, 3, 1, 1)]))
     assert 0 < len(updates) < len(steps) - 1
+
+
+def test_a_lone_series_is_filtered_as_plain_numbers_to_the_same_bits(monkeypatch):
+    chance, kinds, fed_back = np.random.default_rng(5), [], arima._fed_back
+    values, polynomial = chance.normal(size=(60, 40)), {lag: chance.uniform(-0.3, 0.3, 40) for lag in (1, 2, 3)}
+    monkeypatch.setattr(arima, "_fed_back", lambda runs, terms: kinds.append(type(runs[0])) or fed_back(runs, terms))
+    alone = arima._over(values[:, :1], {lag: coefficients[:1] for lag, coefficients in polynomial.items()})
+    np.testing.assert_array_equal(alone, arima._over(values, polynomial)[:, :1])
+    assert kinds == [float, np.ndarray]
