@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 from collections import defaultdict
 from datetime import date
 from itertools import product
@@ -319,3 +320,13 @@ def test_a_lone_series_is_filtered_as_plain_numbers_to_the_same_bits(monkeypatch
     alone = arima._over(values[:, :1], {lag: coefficients[:1] for lag, coefficients in polynomial.items()})
     np.testing.assert_array_equal(alone, arima._over(values, polynomial)[:, :1])
     assert kinds == [float, np.ndarray]
+
+
+def test_the_curvature_is_summed_without_storing_its_products():
+    terms = np.random.default_rng(6).normal(size=(7, 72, 512))
+    tracemalloc.start()
+    curvature = arima._curvature(terms)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_allclose(curvature[..., 3], terms[1:, :, 3] @ terms[1:, :, 3].T)
+    assert peak < terms.nbytes / 4
