@@ -330,3 +330,16 @@ def test_the_curvature_is_summed_without_storing_its_products():
     tracemalloc.stop()
     np.testing.assert_allclose(curvature[..., 3], terms[1:, :, 3] @ terms[1:, :, 3].T)
     assert peak < terms.nbytes / 4
+
+
+def test_the_smoothing_search_skips_trials_that_cannot_gain():
+    tried = []
+
+    def misfit(points, series):
+        tried.extend(map(tuple, points.T.tolist()))
+        return 10 * points[0] + (points[4] - 0.2) ** 2
+
+    best, _ = ets._search(misfit, np.ones((5, 1), bool))
+    assert best[:, 0].tolist() == [0, 0, 0, 1, 0.2]
+    assert tried.count(ets.STARTING_POINTS[0]) == 1
+    assert not [point for point in tried if point[0] == 0 and point[1] > 0]
