@@ -58,17 +58,23 @@ def eligible_fleet(fitments: DataFrame, fleet: DataFrame, year: int, by_vehicle:
     return join_on(fitments, ages, VEHICLE_IN_MARKET)
 
 
-def match_fleet(live_rules: DataFrame, vehicles: DataFrame, fleet: DataFrame, year: int) -> DataFrame:
+def match_fleet(
+    live_rules: DataFrame, vehicles: DataFrame, fleet: DataFrame, year: int, facts: DataFrame | None = None
+) -> DataFrame:
     """The rows of :func:`eligible_fleet`, for fitments that are still to be matched.
 
     The vehicles get their ages first and carry them through the match. So the many fitments need no
     shuffle of their own, and a vehicle that is out of the fleet is not matched at all.
+    The columns of ``facts``, which has at most one row per vehicle and market, are carried along too.
     """
     require_columns(vehicles, "vehicles")
-    ages = [AGE, "fleet_rows", "is_current"]
+    kept = [AGE, "fleet_rows", "is_current"]
     aged = eligible_fleet(vehicles.select(*SCHEMAS["vehicles"].names), fleet, year)
-    eligible = distinct_matches(live_rules, aged, ["part_number"], ["vin", *ages], few_vehicles=is_small(vehicles))
-    return eligible.select(*FITMENT_KEY, *ages)
+    if facts is not None:
+        aged = aged.join(hashed(facts), list(VEHICLE_IN_MARKET), "left")
+        kept += facts.drop(*VEHICLE_IN_MARKET).columns
+    eligible = distinct_matches(live_rules, aged, ["part_number"], ["vin", *kept], few_vehicles=is_small(vehicles))
+    return eligible.select(*FITMENT_KEY, *kept)
 
 
 def vehicles_in_fleet(vehicles: DataFrame, fleet: DataFrame, year: int) -> DataFrame:

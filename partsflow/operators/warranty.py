@@ -31,6 +31,9 @@ MAX_PLAUSIBLE_AGE = 40
 _MAX_SLOPE = 50.0
 _HALVINGS = 60
 
+_PART_BIT = "shiftleft(1L, pmod(hash(part_number), 64))"
+_MAY_BE_CLAIMED = f"(claimed_bits & {_PART_BIT}) <> 0"
+
 
 def current_claims(claims: DataFrame) -> DataFrame:
     """Each claim's current version, with ``version_count``, the number of distinct rows it has had."""
@@ -93,15 +96,18 @@ def claim_eligibility(
     )
 
 
-def _possibly_claimed(claims: DataFrame, parts: DataFrame, vehicles: DataFrame, rules: DataFrame) -> DataFrame:
-    """All dated fitments that have a claim, and few of the many others.
+def claimed_bits(claims: DataFrame) -> DataFrame:
+    """Per vehicle and market, ``claimed_bits`` with one bit in 64 set for each part claimed on it.
 
-    A vehicle carries one bit in 64 for each part claimed on it, so the rest are dropped before any shuffle.
+    Where vehicles carry them through the match, most unclaimed fitments can be dropped before any shuffle.
     """
-    bit = "shiftleft(1L, pmod(hash(part_number), 64))"
-    claimed = claims.groupBy(*VEHICLE_IN_MARKET).agg(F.expr(f"bit_or({bit}) AS claimed_bits"))
-    fitments = dated_fitments(parts, join_on(vehicles, claimed, VEHICLE_IN_MARKET), rules, ["claimed_bits"])
-    return fitments.where(f"(claimed_bits & {bit}) <> 0").drop("claimed_bits")
+    return claims.groupBy(*VEHICLE_IN_MARKET).agg(F.expr(f"bit_or({_PART_BIT}) AS claimed_bits"))
+
+
+def _possibly_claimed(claims: DataFrame, parts: DataFrame, vehicles: DataFrame, rules: DataFrame) -> DataFrame:
+    """All dated fitments that have a claim, and few of the many others."""
+    claimants = join_on(vehicles, claimed_bits(claims), VEHICLE_IN_MARKET)
+    return dated_fitments(parts, claimants, rules, ["claimed_bits"]).where(_MAY_BE_CLAIMED).drop("claimed_bits")
 
 
 def _mark_within(claims: DataFrame, spans: DataFrame, keys: tuple[str, ...], flag: str) -> DataFrame:
@@ -122,11 +128,17 @@ def _claims_by_age(eligible: DataFrame, claims: DataFrame, measure: Column, by:
 
 
 def observed_replacement_rates(eligible: DataFrame, rates: DataFrame, claims: DataFrame, year: int) -> DataFrame:
-    """The claimed quantity per eligible vehicle in each rate band, beside the rate that is assumed for it."""
-    cohorts = _claims_by_age(eligible, approved_claims(claims, year), F.sum("replacement_qty"), MARKET_PART)
-    in_band = F.col(AGE).between(F.col("age_min_years"), F.col("age_max_years"))
+    """The claimed quantity per eligible vehicle in each rate band, beside the rate that is assumed for it.
+
+    If ``eligible`` carries the :func:`claimed_bits` of these claims, only fitments that may have one look it up.
+    """
+    screened = eligible.where(_MAY_BE_CLAIMED) if "claimed_bits" in eligible.columns else eligible
+    claimed = _claims_by_age(screened, approved_claims(claims, year), F.sum("replacement_qty"), MARKET_PART)
+    counted = eligible.where("is_current").groupBy(*MARKET_PART, AGE).agg(F.expr("count(*) AS vehicles"))
+    cohorts = counted.withColumn("claimed", F.lit(0.0)).unionByName(claimed.withColumn("vehicles", F.lit(0)))
     return (
-        join_on(cohorts, rate_bands(rates), MARKET_PART, where=in_band)
+        cohorts.join(hashed(rate_bands(rates)), list(MARKET_PART))
+        .where(F.col(AGE).between(F.col("age_min_years"), F.col("age_max_years")))
         .groupBy(*BAND_KEY)
         .agg(
             F.expr("sum(vehicles) AS vehicle_count"),

@@ -28,8 +28,8 @@ def year_fitments(sources: Sources, year: int) -> DataFrame:
     return matching.resolve_fitments(*sources.tables(*MATCH_SOURCES), year_end(year))
 
 
-def year_eligible(sources: Sources, year: int) -> DataFrame:
-    return market.match_fleet(year_rules(sources, year), sources.vehicles, sources.fleet, year)
+def year_eligible(sources: Sources, year: int, facts: DataFrame | None = None) -> DataFrame:
+    return market.match_fleet(year_rules(sources, year), sources.vehicles, sources.fleet, year, facts)
 
 
 def year_potential(sources: Sources, year: int) -> DataFrame:

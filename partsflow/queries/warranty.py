@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partsflow.functions.dates import year_start
 from partsflow.operators import survival, warranty
+from partsflow.operators.market import approved_claims
 from partsflow.plans.sizing import year_eligible, year_rules
 from partsflow.queries import AS_OF, FIRST_YEAR, YEAR
 from partsflow.sources.inputs import Sources
@@ -23,7 +24,8 @@ def repeat_claims(spark: SparkSession, folder: str) -> DataFrame:
 def observed_replacement_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The replacement rates seen in claims, beside the assumed ones."""
     sources = Sources.in_folder(spark, folder)
-    return warranty.observed_replacement_rates(year_eligible(sources, YEAR), sources.rates, sources.claims, YEAR)
+    eligible = year_eligible(sources, YEAR, warranty.claimed_bits(approved_claims(sources.claims, YEAR)))
+    return warranty.observed_replacement_rates(eligible, sources.rates, sources.claims, YEAR)
 
 
 def replacement_rate_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,9 @@ from partsflow import Sources
 from partsflow.cli import all_queries
 from partsflow.operators import market, warranty
 from partsflow.plans import sizing
+from partsflow.queries import warranty_sql
 from partsflow.sources.scratch import materialize
-from tests.comparison import assert_same_rows, plan_of
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
 
 LAZY_QUERIES = [
     "applicability_between_dates",
@@ -81,3 +82,16 @@ def test_model_fits_are_spread_over_the_cores(spark, small_folder):
 
 def test_each_task_keeps_only_its_best_parts_per_market(spark, small_folder):
     assert re.search("WindowGroupLimit.*Partial", plan_of(all_queries()["uncaptured_top_parts"](spark, small_folder)))
+
+
+@pytest.fixture
+def large_sources(spark, messy_folder, configure) -> Sources:
+    """Sources that get the plans of large ones."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    return Sources.in_folder(spark, messy_folder)
+
+
+def test_only_fitments_that_may_have_a_claim_look_it_up(spark, messy_folder, large_sources):
+    observed = all_queries()["observed_replacement_rates"](spark, messy_folder)
+    assert re.search(r"Join \[model_type.*claimed_bits#\d+L & ", plan_of(observed))
+    assert_matches_sql(observed, warranty_sql.OBSERVED_REPLACEMENT_RATES, messy_folder)
