@@ -91,10 +91,14 @@ def age_cohorts(eligible: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def rate_bands(rates: DataFrame) -> DataFrame:
-    """The active rates per distinct band: their ``rate_rows``, ``summed_rate`` and ``highest_rate``."""
+    """The active rates per distinct band: their ``rate_rows``, ``summed_rate`` and ``highest_rate``.
+
+    They come partitioned by market and part, so gathering or joining them by those needs no further shuffle.
+    """
     require_columns(rates, "replacement_rates")
     return (
         rates.where("is_active AND market_code IS NOT NULL")
+        .repartition(*MARKET_PART)
         .groupBy(*BAND_KEY)
         .agg(
             F.expr("count(*) AS rate_rows"),

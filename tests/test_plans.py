@@ -95,3 +95,8 @@ def test_only_fitments_that_may_have_a_claim_look_it_up(spark, messy_folder, lar
     observed = all_queries()["observed_replacement_rates"](spark, messy_folder)
     assert re.search(r"Join \[model_type.*claimed_bits#\d+L & ", plan_of(observed))
     assert_matches_sql(observed, warranty_sql.OBSERVED_REPLACEMENT_RATES, messy_folder)
+
+
+def test_rates_are_gathered_into_schedules_in_one_shuffle(eligible, large_sources):
+    rated = market.attach_rates(eligible, large_sources.rates)
+    assert len(re.findall(r"Exchange hashpartitioning\((?!coalesce)", plan_of(rated))) == 1
