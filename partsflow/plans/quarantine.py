@@ -1,6 +1,7 @@
 """Sets aside overlapping rate bands and unrated vehicles, instead of counting them twice or as zero."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from partsflow.operators import market, quality
 from partsflow.plans.sizing import year_eligible
@@ -33,7 +34,9 @@ def publish_strict_metrics(sources: Sources, warehouse: Warehouse, year: int) ->
     """Potential and share with each vehicle counted once and only clean rates applied."""
     eligible = year_eligible(sources, year)
     quarantine_overlapping_rates(sources, warehouse)
-    rated = materialize(market.rated_once(eligible, warehouse.read(CLEAN_RATES_TABLE)))
+    rated = market.rated_once(eligible, warehouse.read(CLEAN_RATES_TABLE))
+    # VINs would be most of what is stored, and only the quarantine needs them.
+    rated = materialize(rated.withColumn("vin", F.expr("IF(annual_rate IS NULL, vin, NULL)")))
     tables = {
         UNRATED_VEHICLES_TABLE: quality.unrated_vehicles(rated),
         STRICT_METRICS_TABLE: market.attach_sales(market.strict_market_potential(rated), sources.sales, year),

@@ -7,7 +7,7 @@ import pytest
 from partsflow import Sources
 from partsflow.cli import all_queries
 from partsflow.operators import market, warranty
-from partsflow.plans import sizing
+from partsflow.plans import quarantine, sizing
 from partsflow.queries import warranty_sql
 from partsflow.sources.scratch import materialize
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
@@ -100,3 +100,18 @@ def test_only_fitments_that_may_have_a_claim_look_it_up(spark, messy_folder, lar
 def test_rates_are_gathered_into_schedules_in_one_shuffle(eligible, large_sources):
     rated = market.attach_rates(eligible, large_sources.rates)
     assert len(re.findall(r"Exchange hashpartitioning\((?!coalesce)", plan_of(rated))) == 1
+
+
+def stored_by(module, monkeypatch) -> list:
+    """Fills with the rows that ``module`` stores from now on."""
+    stored = []
+    monkeypatch.setattr(module, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    return stored
+
+
+def test_strict_metrics_store_only_the_vins_that_they_quarantine(spark, messy_folder, warehouse, monkeypatch):
+    stored = stored_by(quarantine, monkeypatch)
+    quarantine.publish_strict_metrics(Sources.in_folder(spark, messy_folder), warehouse, 2025)
+    quarantined = warehouse.read(quarantine.UNRATED_VEHICLES_TABLE).select("vin")
+    assert 0 < quarantined.count() < stored[0].count()
+    assert_same_rows(stored[0].select("vin").dropna(), quarantined)
