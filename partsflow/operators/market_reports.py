@@ -19,6 +19,7 @@ from partsflow.operators.market import (
     sales_in_year,
 )
 from partsflow.operators.matching import FITMENT_KEY
+from partsflow.sources.scratch import materialize
 
 # Sums of doubles differ in their last digits from run to run, which must not decide a ranking.
 RANKING_DECIMALS = 6
@@ -58,13 +59,38 @@ def market_rollup(metrics: DataFrame, eligible: DataFrame) -> DataFrame:
     """The metrics per market, per part and overall.
 
     Quantities add up, and the share is taken from their sums. Vehicles do not add up, since one may
-    be eligible for many parts, so they are counted again from ``eligible``.
+    be eligible for many parts, so they are counted again from ``eligible``, which is best stored first.
     """
     levels = [["market_code"], ["part_number"], []]
     quantities = ("total_market_potential_qty", "warranty_claim_qty", "commercial_sales_qty")
     sums = metrics.groupingSets(levels, *MARKET_PART).agg(*[F.sum(name).alias(name) for name in quantities])
-    vehicles = eligible.groupingSets(levels, *MARKET_PART).agg(F.count_distinct("vin").alias("eligible_vehicle_count"))
-    return join_on(vehicles, sums, MARKET_PART).select(rollup_level(), "*", captured_share())
+    return join_on(_distinct_vehicles(eligible), sums, MARKET_PART).select(rollup_level(), "*", captured_share())
+
+
+def _distinct_vehicles(eligible: DataFrame) -> DataFrame:
+    """The exact number of VINs per market, per part and overall.
+
+    A fitment has one current row, so a part meets a VIN twice only if that is eligible in several markets.
+    Only the fitments of those VINs are shuffled, and all others are counted where they lie.
+    """
+    fitments = eligible.where("is_current").select(*FITMENT_KEY)
+    vehicles = materialize(fitments.select(*VEHICLE_IN_MARKET).distinct())
+    moved = materialize(vehicles.groupBy("vin").agg(F.expr("count(*) AS markets")).where("markets > 1"))
+
+    def counted(rows: DataFrame, *keys: str) -> DataFrame:
+        return (
+            rows.join(moved, "vin", "left")
+            .groupBy(*keys)
+            .agg(F.expr("count(IF(markets IS NULL, vin, NULL)) + count(DISTINCT IF(markets > 1, vin, NULL)) AS vins"))
+        )
+
+    return (
+        vehicles.groupBy("market_code")
+        .agg(F.expr("count(vin) AS vins"))
+        .unionByName(counted(fitments, "part_number"), allowMissingColumns=True)
+        .unionByName(counted(vehicles), allowMissingColumns=True)
+        .selectExpr(*MARKET_PART, "vins AS eligible_vehicle_count")
+    )
 
 
 def rated_fleet_detail(eligible: DataFrame, rates: DataFrame) -> DataFrame:

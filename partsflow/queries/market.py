@@ -6,6 +6,7 @@ from partsflow.operators import fleet, market, market_reports, sketches
 from partsflow.plans import market_history, market_job, quarantine, release, sizing
 from partsflow.queries import CLOSED_AT, FIRST_YEAR, RELEASE_CUTOFFS, YEAR
 from partsflow.sources.inputs import Sources
+from partsflow.sources.scratch import materialize
 from partsflow.sources.warehouse import Warehouse
 
 
@@ -54,7 +55,7 @@ def uncaptured_top_parts(spark: SparkSession, folder: str) -> DataFrame:
 def market_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics per market, per part and for the whole business."""
     sources = Sources.in_folder(spark, folder)
-    eligible = sizing.year_eligible(sources, YEAR)
+    eligible = materialize(sizing.year_eligible(sources, YEAR))
     potential = market.market_potential(eligible, sources.rates)
     metrics = market.attach_actuals(potential, sources.claims, sources.sales, YEAR)
     return market_reports.market_rollup(metrics, eligible)

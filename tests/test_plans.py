@@ -6,11 +6,12 @@ import pytest
 
 from partsflow import Sources
 from partsflow.cli import all_queries
-from partsflow.operators import market, warranty
+from partsflow.operators import market, market_reports, warranty
 from partsflow.plans import quarantine, sizing
 from partsflow.queries import warranty_sql
 from partsflow.sources.scratch import materialize
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
+from tests.tables import frame
 
 LAZY_QUERIES = [
     "applicability_between_dates",
@@ -115,3 +116,14 @@ def test_strict_metrics_store_only_the_vins_that_they_quarantine(spark, messy_fo
     quarantined = warehouse.read(quarantine.UNRATED_VEHICLES_TABLE).select("vin")
     assert 0 < quarantined.count() < stored[0].count()
     assert_same_rows(stored[0].select("vin").dropna(), quarantined)
+
+
+def test_the_rollup_counts_a_moved_vehicle_once_without_copying_fitments_per_level(spark):
+    fitments = [("V1", "P", "DE"), ("V1", "P", "US"), ("V1", "Q", "US"), ("V2", "P", "DE"), ("V2", "Q", "DE")]
+    rows = [(*fitment, True) for fitment in fitments] + [("V2", "P", "DE", False)]
+    eligible = frame(spark, "vin string, part_number string, market_code string, is_current boolean", rows)
+    quantities = [f"1D AS {name}_qty" for name in ("total_market_potential", "warranty_claim", "commercial_sales")]
+    rollup = market_reports.market_rollup(eligible.selectExpr(*market.MARKET_PART, *quantities).distinct(), eligible)
+    assert not re.search("Expand.*vin#", plan_of(rollup))
+    expected = [("DE", None, 2), ("US", None, 1), (None, "P", 2), (None, "Q", 2), (None, None, 2)]
+    assert_same_rows(rollup.select(*market.MARKET_PART, "eligible_vehicle_count"), expected)
