@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partsflow.functions.dates import valid_on
@@ -28,7 +28,7 @@ from partsflow.functions.fitment import (
     options_satisfied,
     options_satisfied_sql,
 )
-from partsflow.operators.joins import ROWS_PER_TASK, is_small, join_on, mark_present, spread, tiled_join
+from partsflow.operators.joins import ROWS_PER_TASK, is_small, join_on, spread, tiled_join
 from partsflow.sources.schemas import require_columns
 from partsflow.sources.scratch import materialize
 
@@ -186,13 +186,10 @@ def distinct_matches(
     rules that would give the same row become one offer with alternative conditions. Then only a vehicle with
     several builds can get a row twice. ``few_vehicles`` spares that work where their size cannot be estimated.
     """
-    identity = [*vehicle_columns, "market_code"]
-    columns = [*identity, *rule_columns]
+    columns = [*vehicle_columns, "market_code", *rule_columns]
     if few_vehicles or is_small(vehicles):
         return match(rules, vehicles, rule_columns, vehicle_columns, broadcast_rules).select(*columns).distinct()
-    builds = _distinct_builds(vehicles, vehicle_columns)
-    rebuilt = builds.groupBy(*identity).agg(F.expr("count(*) AS build_count")).where("build_count > 1")
-    builds = materialize(_with_variant(mark_present(builds, rebuilt, identity, "may_repeat")))
+    builds = materialize(_with_variant(_marked_builds(vehicles, vehicle_columns)))
     offers = materialize(
         _rules_by_variant(keyed_rules(rules, rule_columns), builds)
         .groupBy(*_VARIANT_KEY, "build_count", *rule_columns)
@@ -210,6 +207,21 @@ def distinct_matches(
     return matches.where("NOT may_repeat").select(*columns).union(repeated)
 
 
+def _marked_builds(vehicles: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct builds, with ``may_repeat`` on those of a vehicle that has several.
+
+    That takes one shuffle by vehicle and market, or none if a join has left the rows there.
+    """
+    build = ["model_type", "bm_type", "br_type", "installed_options"]
+    in_order = Window.partitionBy(*columns, "market_code").orderBy(*build)
+    all_rows = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    place = F.rank().over(in_order)
+    is_first = (F.row_number().over(in_order) == place).alias("is_first")
+    may_repeat = ((place > 1) | (F.count("*").over(in_order) < all_rows)).alias("may_repeat")
+    marked = vehicles.where("model_type IS NOT NULL").select(*columns, "market_code", *build, is_first, may_repeat)
+    return marked.where("is_first").drop("is_first")
+
+
 def _any_condition_holds() -> Column:
     """Most offers have one condition, which is tested without a loop."""
 

@@ -6,7 +6,7 @@ import pytest
 
 from partsflow import Sources
 from partsflow.cli import all_queries
-from partsflow.operators import market, market_reports, warranty
+from partsflow.operators import market, market_reports, matching, warranty
 from partsflow.plans import quarantine, sizing
 from partsflow.queries import warranty_sql
 from partsflow.sources.scratch import materialize
@@ -127,3 +127,9 @@ def test_the_rollup_counts_a_moved_vehicle_once_without_copying_fitments_per_lev
     assert not re.search("Expand.*vin#", plan_of(rollup))
     expected = [("DE", None, 2), ("US", None, 1), (None, "P", 2), (None, "Q", 2), (None, None, 2)]
     assert_same_rows(rollup.select(*market.MARKET_PART, "eligible_vehicle_count"), expected)
+
+
+def test_vehicles_are_shuffled_once_to_find_copies_and_rebuilds(large_sources, monkeypatch):
+    stored = stored_by(matching, monkeypatch)
+    sizing.year_matches(large_sources, 2025)
+    assert [plan_of(rows).count("Exchange") for rows in stored if "vin" in rows.columns] == [1]
