@@ -192,6 +192,8 @@ def distinct_matches(
     builds = materialize(_with_variant(_marked_builds(vehicles, vehicle_columns)))
     offers = materialize(
         _rules_by_variant(keyed_rules(rules, rule_columns), builds)
+        # A variant's offers are kept together, where they compress well and are counted without a large shuffle.
+        .repartition(*_VARIANT_KEY)
         .groupBy(*_VARIANT_KEY, "build_count", *rule_columns)
         .agg(F.expr("collect_list(struct(rule_market, required_options)) AS conditions"))
     )

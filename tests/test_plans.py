@@ -133,3 +133,10 @@ def test_vehicles_are_shuffled_once_to_find_copies_and_rebuilds(large_sources, m
     stored = stored_by(matching, monkeypatch)
     sizing.year_matches(large_sources, 2025)
     assert [plan_of(rows).count("Exchange") for rows in stored if "vin" in rows.columns] == [1]
+
+
+def test_the_offers_of_a_variant_are_stored_together(large_sources, monkeypatch):
+    stored = stored_by(matching, monkeypatch)
+    sizing.year_matches(large_sources, 2025)
+    last_shuffle = re.search("Exchange .*", plan_of(stored[-1]))[0]
+    assert "conditions" in stored[-1].columns and re.findall(r"(\w+)#", last_shuffle) == ["model_type", "variant"]
