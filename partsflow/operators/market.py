@@ -50,7 +50,7 @@ def fleet_ages(fleet_rows: DataFrame) -> DataFrame:
 def eligible_fleet(fitments: DataFrame, fleet: DataFrame, year: int, by_vehicle: bool = False) -> DataFrame:
     """Each distinct fitment with the :func:`fleet_ages` of its vehicle in that market and year.
 
-    ``by_vehicle`` says that the fitments are partitioned by vehicle and market already, and leaves them there.
+    ``by_vehicle`` shares one partitioning by vehicle and market with the steps before or after the join.
     """
     ages = fleet_ages(fleet_in_year(fleet, year))
     if by_vehicle:
@@ -69,7 +69,7 @@ def match_fleet(
     """
     require_columns(vehicles, "vehicles")
     kept = [AGE, "fleet_rows", "is_current"]
-    aged = eligible_fleet(vehicles.select(*SCHEMAS["vehicles"].names), fleet, year)
+    aged = eligible_fleet(vehicles.select(*SCHEMAS["vehicles"].names), fleet, year, by_vehicle=True)
     if facts is not None:
         aged = aged.join(hashed(facts), list(VEHICLE_IN_MARKET), "left")
         kept += facts.drop(*VEHICLE_IN_MARKET).columns

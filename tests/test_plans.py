@@ -8,7 +8,7 @@ from partsflow import Sources
 from partsflow.cli import all_queries
 from partsflow.operators import market, market_reports, matching, warranty
 from partsflow.plans import quarantine, sizing
-from partsflow.queries import warranty_sql
+from partsflow.queries import steps_sql, warranty_sql
 from partsflow.sources.scratch import materialize
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
 from tests.tables import frame
@@ -140,3 +140,10 @@ def test_the_offers_of_a_variant_are_stored_together(large_sources, monkeypatch)
     sizing.year_matches(large_sources, 2025)
     last_shuffle = re.search("Exchange .*", plan_of(stored[-1]))[0]
     assert "conditions" in stored[-1].columns and re.findall(r"(\w+)#", last_shuffle) == ["model_type", "variant"]
+
+
+def test_vehicles_stay_where_they_met_the_fleet(messy_folder, large_sources, monkeypatch):
+    stored = stored_by(matching, monkeypatch)
+    assert_matches_sql(sizing.year_potential(large_sources, 2025), steps_sql.MARKET_POTENTIAL, messy_folder)
+    after_the_join, join, _ = plan_of(stored[0]).partition("Join [vin")
+    assert join and "Exchange" not in after_the_join
