@@ -41,6 +41,7 @@ def fleet_ages(fleet_rows: DataFrame) -> DataFrame:
     latest_first = Window.partitionBy(*VEHICLE_IN_MARKET).orderBy(F.desc("valid_from"), F.desc_nulls_last(AGE))
     return (
         fleet_rows.dropna(subset=list(VEHICLE_IN_MARKET))
+        .repartition(*VEHICLE_IN_MARKET)
         .groupBy(*VEHICLE_IN_MARKET, AGE)
         .agg(F.expr("count(*) AS fleet_rows"), F.expr("max(valid_from) AS valid_from"))
         .select(*VEHICLE_IN_MARKET, AGE, "fleet_rows", (F.row_number().over(latest_first) == 1).alias("is_current"))

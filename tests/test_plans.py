@@ -147,3 +147,7 @@ def test_vehicles_stay_where_they_met_the_fleet(messy_folder, large_sources, mon
     assert_matches_sql(sizing.year_potential(large_sources, 2025), steps_sql.MARKET_POTENTIAL, messy_folder)
     after_the_join, join, _ = plan_of(stored[0]).partition("Join [vin")
     assert join and "Exchange" not in after_the_join
+
+
+def test_the_fleet_is_shuffled_once_for_its_ages(large_sources):
+    assert plan_of(market.fleet_ages(large_sources.fleet)).count("Exchange") == 1
