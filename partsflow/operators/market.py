@@ -109,11 +109,14 @@ def rate_bands(rates: DataFrame) -> DataFrame:
     )
 
 
-def attach_rates(aged: DataFrame, rates: DataFrame) -> DataFrame:
+def attach_rates(aged: DataFrame, rates: DataFrame, few_per_part: bool = False) -> DataFrame:
     """Look up each row's market, part and age in the active rates, without adding or losing rows.
 
     ``band_count`` counts the rate rows that hold the age, and ``annual_rate`` sums their rates or is
     null. ``has_rates`` says whether the market and part have any active rate row.
+
+    ``few_per_part`` says that no market and part has many rows, as with :func:`age_cohorts`. That spares
+    the shuffle of the rates which lets Spark split a hot key.
     """
     schedules = (
         rate_bands(rates)
@@ -121,16 +124,16 @@ def attach_rates(aged: DataFrame, rates: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(age_min_years, age_max_years, rate_rows, summed_rate))) AS bands"))
     )
     holding = f"filter(bands, band -> {AGE} >= band.age_min_years AND {AGE} <= band.age_max_years)"
-    return (
-        join_on(aged, hashed(schedules), MARKET_PART, "left")
-        .withColumn("holding", F.expr(holding))
-        .selectExpr(
-            *aged.columns,
-            "bands IS NOT NULL AS has_rates",
-            "coalesce(aggregate(holding.rate_rows, 0L, (total, rows) -> total + rows), 0L) AS band_count",
-            "aggregate(holding.summed_rate, double(NULL), (total, rate) -> coalesce(total + rate, total, rate))"
-            " AS annual_rate",
-        )
+    if few_per_part:
+        scheduled = aged.join(hashed(schedules), list(MARKET_PART), "left")
+    else:
+        scheduled = join_on(aged, hashed(schedules), MARKET_PART, "left")
+    return scheduled.withColumn("holding", F.expr(holding)).selectExpr(
+        *aged.columns,
+        "bands IS NOT NULL AS has_rates",
+        "coalesce(aggregate(holding.rate_rows, 0L, (total, rows) -> total + rows), 0L) AS band_count",
+        "aggregate(holding.summed_rate, double(NULL), (total, rate) -> coalesce(total + rate, total, rate))"
+        " AS annual_rate",
     )
 
 
@@ -142,7 +145,7 @@ def potential_qty() -> Column:
 def market_potential(eligible: DataFrame, rates: DataFrame) -> DataFrame:
     """Distinct eligible vehicles and expected replacements per market and part."""
     return (
-        attach_rates(age_cohorts(eligible), rates)
+        attach_rates(age_cohorts(eligible), rates, few_per_part=True)
         .groupBy(*MARKET_PART)
         .agg(
             F.sum("vehicles").alias("eligible_vehicle_count"),

@@ -151,3 +151,8 @@ def test_vehicles_stay_where_they_met_the_fleet(messy_folder, large_sources, mon
 
 def test_the_fleet_is_shuffled_once_for_its_ages(large_sources):
     assert plan_of(market.fleet_ages(large_sources.fleet)).count("Exchange") == 1
+
+
+def test_potential_is_summed_where_cohorts_meet_their_rates(eligible, large_sources):
+    after_the_join, _, before_it = plan_of(market.market_potential(eligible, large_sources.rates)).partition("Join")
+    assert (after_the_join.count("Exchange"), before_it.count("Exchange")) == (0, 3)
