@@ -8,7 +8,7 @@ from partsflow import Sources
 from partsflow.cli import all_queries
 from partsflow.operators import market, market_reports, matching, warranty
 from partsflow.plans import quarantine, sizing
-from partsflow.queries import steps_sql, warranty_sql
+from partsflow.queries import market_sql, steps_sql, warranty_sql
 from partsflow.sources.scratch import materialize
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
 from tests.tables import frame
@@ -156,3 +156,10 @@ def test_the_fleet_is_shuffled_once_for_its_ages(large_sources):
 def test_potential_is_summed_where_cohorts_meet_their_rates(eligible, large_sources):
     after_the_join, _, before_it = plan_of(market.market_potential(eligible, large_sources.rates)).partition("Join")
     assert (after_the_join.count("Exchange"), before_it.count("Exchange")) == (0, 3)
+
+
+def test_a_restatement_shuffles_vehicles_and_fleet_once_each(spark, messy_folder, large_sources, monkeypatch):
+    stored = stored_by(matching, monkeypatch)
+    restated = all_queries()["restate_late_actuals"](spark, messy_folder)
+    assert_matches_sql(restated, market_sql.RESTATE_LATE_ACTUALS, messy_folder)
+    assert plan_of(stored[0]).count("Exchange") == 2
