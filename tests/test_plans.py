@@ -8,7 +8,7 @@ from partsflow import Sources
 from partsflow.cli import all_queries
 from partsflow.operators import market, market_reports, matching, warranty
 from partsflow.plans import quarantine, sizing
-from partsflow.queries import market_sql, steps_sql, warranty_sql
+from partsflow.queries import market_sql, steps_sql, streams_sql, warranty_sql
 from partsflow.sources.scratch import materialize
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
 from tests.tables import frame
@@ -163,3 +163,10 @@ def test_a_restatement_shuffles_vehicles_and_fleet_once_each(spark, messy_folder
     restated = all_queries()["restate_late_actuals"](spark, messy_folder)
     assert_matches_sql(restated, market_sql.RESTATE_LATE_ACTUALS, messy_folder)
     assert plan_of(stored[0]).count("Exchange") == 2
+
+
+def test_the_share_stream_shuffles_vehicles_and_fleet_once_each(spark, messy_folder, large_sources, monkeypatch):
+    stored = stored_by(matching, monkeypatch)
+    shares = all_queries()["stream_market_share"](spark, messy_folder)
+    assert_matches_sql(shares, streams_sql.STREAM_MARKET_SHARE, messy_folder)
+    assert plan_of(stored[0]).count("Exchange") == 2
