@@ -7,8 +7,8 @@ import pytest
 from partsflow import Sources
 from partsflow.cli import all_queries
 from partsflow.operators import market, market_reports, matching, warranty
-from partsflow.plans import quarantine, sizing
-from partsflow.queries import market_sql, steps_sql, streams_sql, warranty_sql
+from partsflow.plans import quarantine, release, sizing
+from partsflow.queries import RELEASE_CUTOFFS, market_sql, steps_sql, streams_sql, warranty_sql
 from partsflow.sources.scratch import materialize
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
 from tests.tables import frame
@@ -170,3 +170,10 @@ def test_the_share_stream_shuffles_vehicles_and_fleet_once_each(spark, messy_fol
     shares = all_queries()["stream_market_share"](spark, messy_folder)
     assert_matches_sql(shares, streams_sql.STREAM_MARKET_SHARE, messy_folder)
     assert plan_of(stored[0]).count("Exchange") == 2
+
+
+def test_a_release_shuffles_vehicles_and_fleet_once_each(large_sources, warehouse, monkeypatch):
+    stored = stored_by(matching, monkeypatch)
+    log = release.release_metrics(large_sources, warehouse, 2025, RELEASE_CUTOFFS[-1:], max_faulty_share=1)
+    assert log.first().status == "published"
+    assert plan_of(stored[0]).count("Exchange") == 2
