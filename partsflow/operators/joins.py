@@ -15,6 +15,9 @@ TILE_PAIRS = 100_000
 # As many rows as a task can group in memory.
 ROWS_PER_TASK = 1_000_000
 
+# What the optimizer gives as the size of a source that it knows nothing about.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, taken from file sizes. It is huge where the size is unknown."""
@@ -37,6 +40,22 @@ def spread(rows: DataFrame, *columns: str, bytes_per_task: int = 2**20) -> DataF
     return rows.repartition(cores * max(waves, 1), *columns)
 
 
+def tasks_for(*inputs: DataFrame, bytes_per_task: int) -> int | None:
+    """A task for so many bytes of the sources behind ``inputs``, or None if those are small or of unknown size.
+
+    Spark's own number stops at the session's shuffle partitions, so its tasks grow with the input until they spill.
+    """
+    plans = [rows._jdf.queryExecution().optimizedPlan().collectLeaves() for rows in inputs]
+    size = sum(int(str(leaves.apply(at).stats().sizeInBytes())) for leaves in plans for at in range(leaves.size()))
+    tasks = size // bytes_per_task
+    return tasks if size < _UNKNOWN_BYTES and tasks > inputs[0].sparkSession.sparkContext.defaultParallelism else None
+
+
+def dealt(rows: DataFrame, tasks: int | None, *columns: str) -> DataFrame:
+    """Repartition by ``columns`` into ``tasks``, or without them into as many as Spark chooses."""
+    return rows.repartition(tasks, *columns) if tasks else rows.repartition(*columns)
+
+
 def dealt_by_count(rows: DataFrame, *columns: str) -> DataFrame:
     """Count the rows and repartition them into tasks of a bounded size, for a grouping that keeps most of them.
 

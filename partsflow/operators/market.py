@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from partsflow.functions.dates import in_year, valid_between, year_end, year_start
 from partsflow.functions.measures import share_pct
-from partsflow.operators.joins import dealt_by_count, hashed, is_small, join_on
+from partsflow.operators.joins import dealt, dealt_by_count, hashed, is_small, join_on, tasks_for
 from partsflow.operators.matching import FITMENT_KEY, distinct_fitments, distinct_matches
 from partsflow.sources.schemas import MARKET_METRICS, SCHEMAS, require_columns
 
@@ -25,6 +25,12 @@ BAND_KEY = ("part_number", "market_code", "age_min_years", "age_max_years")
 AGE = "vehicle_age_years"
 APPROVED = "APPROVED"
 
+# Sorted and hashed, rows take dozens of times the bytes of their files.
+VEHICLE_BYTES_PER_TASK = 8 * 2**20
+RATE_BYTES_PER_TASK = 4 * 2**20
+
+_AGES_PER_ROW = 16
+
 
 def fleet_in_year(fleet: DataFrame, year: int) -> DataFrame:
     """The active fleet rows that touch any day of the year."""
@@ -32,7 +38,7 @@ def fleet_in_year(fleet: DataFrame, year: int) -> DataFrame:
     return fleet.where(valid_between(year_start(year), year_end(year)))
 
 
-def fleet_ages(fleet_rows: DataFrame) -> DataFrame:
+def fleet_ages(fleet_rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per vehicle, market and age, with the number of ``fleet_rows`` behind it.
 
     ``is_current`` marks exactly one age per vehicle and market: that of the row which began last,
@@ -40,20 +46,22 @@ def fleet_ages(fleet_rows: DataFrame) -> DataFrame:
     """
     latest_first = Window.partitionBy(*VEHICLE_IN_MARKET).orderBy(F.desc("valid_from"), F.desc_nulls_last(AGE))
     return (
-        fleet_rows.dropna(subset=list(VEHICLE_IN_MARKET))
-        .repartition(*VEHICLE_IN_MARKET)
+        dealt(fleet_rows.dropna(subset=list(VEHICLE_IN_MARKET)), tasks, *VEHICLE_IN_MARKET)
         .groupBy(*VEHICLE_IN_MARKET, AGE)
         .agg(F.expr("count(*) AS fleet_rows"), F.expr("max(valid_from) AS valid_from"))
         .select(*VEHICLE_IN_MARKET, AGE, "fleet_rows", (F.row_number().over(latest_first) == 1).alias("is_current"))
     )
 
 
-def eligible_fleet(fitments: DataFrame, fleet: DataFrame, year: int, by_vehicle: bool = False) -> DataFrame:
+def eligible_fleet(
+    fitments: DataFrame, fleet: DataFrame, year: int, by_vehicle: bool = False, tasks: int | None = None
+) -> DataFrame:
     """Each distinct fitment with the :func:`fleet_ages` of its vehicle in that market and year.
 
     ``by_vehicle`` shares one partitioning by vehicle and market with the steps before or after the join.
+    ``tasks`` is the number of its partitions, where that is not the session's.
     """
-    ages = fleet_ages(fleet_in_year(fleet, year))
+    ages = fleet_ages(fleet_in_year(fleet, year), tasks)
     if by_vehicle:
         return fitments.join(hashed(ages), list(VEHICLE_IN_MARKET))
     return join_on(fitments, ages, VEHICLE_IN_MARKET)
@@ -70,7 +78,11 @@ def match_fleet(
     """
     require_columns(vehicles, "vehicles")
     kept = [AGE, "fleet_rows", "is_current"]
-    aged = eligible_fleet(vehicles.select(*SCHEMAS["vehicles"].names), fleet, year, by_vehicle=True)
+    builds = vehicles.select(*SCHEMAS["vehicles"].names)
+    tasks = tasks_for(vehicles, fleet, bytes_per_task=VEHICLE_BYTES_PER_TASK)
+    if not is_small(vehicles):
+        builds = dealt(builds, tasks, *VEHICLE_IN_MARKET)
+    aged = eligible_fleet(builds, fleet, year, by_vehicle=True, tasks=tasks)
     if facts is not None:
         aged = aged.join(hashed(facts), list(VEHICLE_IN_MARKET), "left")
         kept += facts.drop(*VEHICLE_IN_MARKET).columns
@@ -84,22 +96,48 @@ def vehicles_in_fleet(vehicles: DataFrame, fleet: DataFrame, year: int) -> DataF
     return join_on(vehicles, operating, VEHICLE_IN_MARKET, "left_semi")
 
 
-def age_cohorts(eligible: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``fleet_rows`` and ``vehicles`` per market, part and age. A vehicle counts at its current age."""
-    return eligible.groupBy(*MARKET_PART, *by, AGE).agg(
-        F.expr("sum(fleet_rows) AS fleet_rows"), F.expr("count_if(is_current) AS vehicles")
+def age_cohorts(
+    eligible: DataFrame, by: Sequence[str] = (), by_part: bool = False, tasks: int | None = None
+) -> DataFrame:
+    """``fleet_rows`` and ``vehicles`` per market, part and age. A vehicle counts at its current age.
+
+    ``by_part`` also deals them into ``tasks`` by market and part, for a join on those. Cohorts are many and
+    small, so neighbouring ages then go through both shuffles side by side in one row, and get their own afterwards.
+    """
+    keys = [*MARKET_PART, *by]
+    if not by_part:
+        return eligible.groupBy(*keys, AGE).agg(
+            F.expr("sum(fleet_rows) AS fleet_rows"), F.expr("count_if(is_current) AS vehicles")
+        )
+
+    def by_age(column: str) -> Column:
+        sums = [f"sum(IF(place = {place}, {column}, 0))" for place in range(_AGES_PER_ROW)]
+        return F.expr(f"array({', '.join(sums)}) AS {column}_by_age")
+
+    # Unlike the vehicles, the fleet rows beyond them are mostly zeros, which compress to almost nothing.
+    further_rows = "fleet_rows - IF(is_current, 1, 0) AS further_rows"
+    packed = (
+        eligible.selectExpr("*", further_rows, f"coalesce(try_cast(pmod({AGE}, {_AGES_PER_ROW}) AS int), 0) AS place")
+        .groupBy(*keys, F.expr(f"{AGE} - place AS first_age"))
+        .agg(by_age("fleet_rows"), by_age("further_rows"))
+    )
+    vehicles = "fleet_rows - further_rows_by_age[place] AS vehicles"
+    return (
+        dealt(packed, tasks, *MARKET_PART)
+        .selectExpr("*", "posexplode(fleet_rows_by_age) AS (place, fleet_rows)")
+        .where("fleet_rows > 0")
+        .selectExpr(*keys, f"first_age + place AS {AGE}", "fleet_rows", vehicles)
     )
 
 
-def rate_bands(rates: DataFrame) -> DataFrame:
+def rate_bands(rates: DataFrame, tasks: int | None = None) -> DataFrame:
     """The active rates per distinct band: their ``rate_rows``, ``summed_rate`` and ``highest_rate``.
 
     They come partitioned by market and part, so gathering or joining them by those needs no further shuffle.
     """
     require_columns(rates, "replacement_rates")
     return (
-        rates.where("is_active AND market_code IS NOT NULL")
-        .repartition(*MARKET_PART)
+        dealt(rates.where("is_active AND market_code IS NOT NULL"), tasks, *MARKET_PART)
         .groupBy(*BAND_KEY)
         .agg(
             F.expr("count(*) AS rate_rows"),
@@ -109,17 +147,17 @@ def rate_bands(rates: DataFrame) -> DataFrame:
     )
 
 
-def attach_rates(aged: DataFrame, rates: DataFrame, few_per_part: bool = False) -> DataFrame:
+def attach_rates(aged: DataFrame, rates: DataFrame, few_per_part: bool = False, tasks: int | None = None) -> DataFrame:
     """Look up each row's market, part and age in the active rates, without adding or losing rows.
 
     ``band_count`` counts the rate rows that hold the age, and ``annual_rate`` sums their rates or is
     null. ``has_rates`` says whether the market and part have any active rate row.
 
     ``few_per_part`` says that no market and part has many rows, as with :func:`age_cohorts`. That spares
-    the shuffle of the rates which lets Spark split a hot key.
+    the shuffle of the rates which lets Spark split a hot key. ``tasks`` is the number that the rates are dealt into.
     """
     schedules = (
-        rate_bands(rates)
+        rate_bands(rates, tasks)
         .groupBy(*MARKET_PART)
         .agg(F.expr("sort_array(collect_list(struct(age_min_years, age_max_years, rate_rows, summed_rate))) AS bands"))
     )
@@ -144,8 +182,9 @@ def potential_qty() -> Column:
 
 def market_potential(eligible: DataFrame, rates: DataFrame) -> DataFrame:
     """Distinct eligible vehicles and expected replacements per market and part."""
+    tasks = tasks_for(rates, bytes_per_task=RATE_BYTES_PER_TASK)
     return (
-        attach_rates(age_cohorts(eligible), rates, few_per_part=True)
+        attach_rates(age_cohorts(eligible, by_part=True, tasks=tasks), rates, few_per_part=True, tasks=tasks)
         .groupBy(*MARKET_PART)
         .agg(
             F.sum("vehicles").alias("eligible_vehicle_count"),

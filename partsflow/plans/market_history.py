@@ -84,7 +84,7 @@ def restate_late_actuals(sources: Sources, table: KeyedTable, year: int, closed_
     claims, sales = (_loaded(sources, name) for name in ACTUAL_SOURCES)
     lines = approved_claims(claims, year).unionByName(sales_in_year(sales, year), allowMissingColumns=True)
     late = lines.where(F.col("loaded_at") >= closed_at).groupBy(*MARKET_PART).agg(F.count("*").alias("late_rows"))
-    closed = join_on(table.seeded(), late, MARKET_PART)
+    closed = join_on(table.seeded(), materialize(late), MARKET_PART)
     batch_id = table.next_batch()
     table.apply(batch_id, attach_actuals(closed.select(*_POTENTIAL), claims, sales, year))
 

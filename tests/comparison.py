@@ -1,6 +1,7 @@
 """Compares Spark results with those of DuckDB and with each other."""
 
 import math
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
@@ -61,14 +62,26 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def rows_scanned(rows: DataFrame, column: str) -> int:
-    """Run ``rows``, and count what the file scans that read ``column`` took from their files."""
+def _executed_nodes(rows: DataFrame) -> Iterator:
     rows.collect()
-    nodes, count = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
+    nodes = [rows._jdf.queryExecution().executedPlan().executedPlan()]
     while nodes:
         node = nodes.pop()
         children = node.children()
         nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+        yield node
+
+
+def rows_scanned(rows: DataFrame, column: str) -> int:
+    """Run ``rows``, and count what the file scans that read ``column`` took from their files."""
+    count = 0
+    for node in _executed_nodes(rows):
         if node.nodeName().startswith("Scan parquet") and f"{column}#" in node.output().toString():
             count += node.metrics().apply("numOutputRows").value()
     return count
+
+
+def rows_shuffled(rows: DataFrame) -> list[int]:
+    """Run ``rows``, and count what each of their shuffles wrote, the smallest first."""
+    shuffles = [node for node in _executed_nodes(rows) if node.nodeName() == "Exchange"]
+    return sorted(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles)
