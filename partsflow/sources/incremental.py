@@ -165,6 +165,8 @@ class KeyedTable:
         self._changes.add(batch_id, rows)
         if len(self._open_batches()) >= self._batches_per_snapshot:
             self.compact()
+        elif self._open_batches() == [batch_id]:
+            self._define_view("ALTER")
 
     def replace_keys(self, batch_id: int, keys: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of ``keys``."""
@@ -200,20 +202,24 @@ class KeyedTable:
         snapshots = self._snapshots.finished()
         in_snapshot = f"{BATCH_ID} = {snapshots[-1]}" if snapshots else "false"
         is_open = f"{BATCH_ID} > {snapshots[-1]}" if snapshots else "true"
+        # The oldest open batch replaces no other. Often a stream's whole backlog, it is not grouped for nothing.
+        open_batches = self._open_batches()
+        is_later = f"{BATCH_ID} > {open_batches[0]}" if open_batches else "true"
         key = ", ".join(self.key)
         columns = ", ".join([*self.columns, IS_DELETED])
         same_key = " AND ".join(f"kept.{column} <=> newest.{column}" for column in self.key)
         return f"""
             WITH snapshot AS (SELECT * FROM {self._snapshots.name} WHERE {in_snapshot}),
                  changes AS (SELECT * FROM {self._changes.name} WHERE {is_open}),
-                 newest AS (SELECT {key}, max({BATCH_ID}) AS newest_batch FROM changes GROUP BY {key})
-            SELECT {columns} FROM snapshot kept LEFT ANTI JOIN newest ON {same_key}
+                 changed AS (SELECT DISTINCT {key} FROM changes),
+                 later AS (SELECT {key}, max({BATCH_ID}) AS newest_batch FROM changes WHERE {is_later} GROUP BY {key})
+            SELECT {columns} FROM snapshot kept LEFT ANTI JOIN changed newest ON {same_key}
             UNION ALL
-            SELECT {columns} FROM changes kept LEFT ANTI JOIN newest ON {same_key} AND {BATCH_ID} < newest_batch
+            SELECT {columns} FROM changes kept LEFT ANTI JOIN later newest ON {same_key} AND {BATCH_ID} < newest_batch
         """
 
-    def _define_view(self) -> None:
+    def _define_view(self, command: str = "CREATE OR REPLACE") -> None:
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} AS "
+            f"{command} VIEW {self.name} AS "
             f"SELECT {', '.join(self.columns)} FROM ({self._entries_sql()}) WHERE NOT {IS_DELETED}"
         )

@@ -7,7 +7,8 @@ import pytest
 from partsflow import Sources
 from partsflow.operators import joins, market, matching
 from partsflow.plans import market_history, sizing
-from partsflow.queries import CLOSED_AT, market_sql, steps_sql
+from partsflow.queries import CLOSED_AT, market_sql, steps_sql, streams, streams_sql
+from partsflow.sources.incremental import KeyedTable
 from partsflow.sources.scratch import materialize
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, rows_scanned, rows_shuffled
 from tests.tables import frame
@@ -58,3 +59,18 @@ def test_a_restatement_finds_its_late_lines_once(spark, warehouse, messy_folder)
     report = market_history.restate_late_actuals(sources, closed, 2025, CLOSED_AT)
     assert rows_scanned(report, "loaded_at") == 0
     assert_matches_sql(report, market_sql.RESTATE_LATE_ACTUALS, messy_folder)
+
+
+def test_the_backlog_of_the_share_stream_is_read_without_a_shuffle(spark, messy_folder):
+    shares = streams.stream_market_share(spark, messy_folder)
+    assert sum(rows_shuffled(shares)) == 0
+    assert_matches_sql(shares, streams_sql.STREAM_MARKET_SHARE, messy_folder)
+
+
+def test_only_the_keys_of_later_batches_are_shuffled_to_read_a_table(spark, warehouse):
+    backlog = frame(spark, "id int, batch int", [(key, 0) for key in [None, *range(50)]])
+    table = KeyedTable(warehouse, "things", backlog.schema, ["id"])
+    table.apply(0, backlog)
+    table.apply(1, frame(spark, "id int, batch int", [(None, 1), (0, 1)]))
+    assert sum(rows_shuffled(table.current())) == 2
+    assert_same_rows(table.current(), [(None, 1), (0, 1), *[(key, 0) for key in range(1, 50)]])
