@@ -1,7 +1,8 @@
 """Joins and repartitioning that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +68,19 @@ def dealt_by_count(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(max(tasks, _shuffle_partitions(rows)), *columns)
 
 
+@contextmanager
+def held_by_key(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """``rows`` for several joins on ``keys``. Unless small, they are shuffled once and cached until the block ends."""
+    if is_small(rows):
+        yield rows
+        return
+    held = rows.repartition(_shuffle_partitions(rows), *keys).persist()
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
 def hashed(lookup: DataFrame) -> DataFrame:
     """Have a join hold ``lookup``, one row per key, in hash tables, so that its far larger other side is not sorted."""
     return lookup if is_small(lookup) else lookup.hint("shuffle_hash")

@@ -1,6 +1,7 @@
 """Releases the market metrics behind a check of their input, so that readers keep the last good table."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date, datetime, time, timezone
 from fractions import Fraction
 from functools import cache
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partsflow.functions.dates import utc_date
+from partsflow.operators.joins import held_by_key
 from partsflow.operators.market import MARKET_PART, attach_actuals
 from partsflow.plans.market_history import loaded_before
 from partsflow.plans.sizing import ACTUAL_SOURCES, year_potential
@@ -55,22 +57,28 @@ def release_metrics(
     live_table = f"{LIVE_TABLE}_{year}"
     log = PartitionedTable(warehouse, f"{LOG_TABLE}_{year}", T.StructType.fromDDL(_LOG), "attempt", "string")
     daily = materialize(_lines_per_day(sources))
-    potential = cache(lambda: materialize(year_potential(sources, year)))
+    caches = ExitStack()
+
+    @cache
+    def potential() -> DataFrame:
+        return caches.enter_context(held_by_key(materialize(year_potential(sources, year)), *MARKET_PART))
+
     # The log, not the table, says what was live before: a run may have stopped between publishing and logging.
     live_cutoff = log.read().agg(F.max("live_cutoff")).first()[0]
-    for cutoff in cutoffs:
-        if log.has(cutoff.isoformat()):
-            continue
-        new_lines, faulty_lines = _lines_between(daily, live_cutoff, cutoff)
-        passed = new_lines > 0 and Fraction(faulty_lines, new_lines) <= Fraction(str(max_faulty_share))
-        if passed:
-            instant = datetime.combine(cutoff, time(), timezone.utc)
-            claims, sales = (loaded_before(sources, name, instant) for name in ACTUAL_SOURCES)
-            warehouse.overwrite(live_table, attach_actuals(potential(), claims, sales, year))
-            live_cutoff = cutoff
-        live = _totals(warehouse.read(live_table)) if live_cutoff else (None, None, None)
-        outcome = (cutoff, new_lines, faulty_lines, "published" if passed else "held", live_cutoff, *live)
-        log.add(cutoff.isoformat(), one_row(warehouse.spark, _LOG, outcome))
+    with caches:
+        for cutoff in cutoffs:
+            if log.has(cutoff.isoformat()):
+                continue
+            new_lines, faulty_lines = _lines_between(daily, live_cutoff, cutoff)
+            passed = new_lines > 0 and Fraction(faulty_lines, new_lines) <= Fraction(str(max_faulty_share))
+            if passed:
+                instant = datetime.combine(cutoff, time(), timezone.utc)
+                claims, sales = (loaded_before(sources, name, instant) for name in ACTUAL_SOURCES)
+                warehouse.overwrite(live_table, attach_actuals(potential(), claims, sales, year))
+                live_cutoff = cutoff
+            live = _totals(warehouse.read(live_table)) if live_cutoff else (None, None, None)
+            outcome = (cutoff, new_lines, faulty_lines, "published" if passed else "held", live_cutoff, *live)
+            log.add(cutoff.isoformat(), one_row(warehouse.spark, _LOG, outcome))
     return log.read().where(F.col("cutoff").isin(list(cutoffs))).drop("attempt")
 
 

@@ -6,8 +6,8 @@ import pytest
 
 from partsflow import Sources
 from partsflow.operators import joins, market, matching
-from partsflow.plans import market_history, sizing
-from partsflow.queries import CLOSED_AT, market_sql, steps_sql, streams, streams_sql
+from partsflow.plans import market_history, release, sizing
+from partsflow.queries import CLOSED_AT, RELEASE_CUTOFFS, market_sql, steps_sql, streams, streams_sql
 from partsflow.sources.incremental import KeyedTable
 from partsflow.sources.scratch import materialize
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, rows_scanned, rows_shuffled
@@ -74,3 +74,21 @@ def test_only_the_keys_of_later_batches_are_shuffled_to_read_a_table(spark, ware
     table.apply(1, frame(spark, "id int, batch int", [(None, 1), (0, 1)]))
     assert sum(rows_shuffled(table.current())) == 2
     assert_same_rows(table.current(), [(None, 1), (0, 1), *[(key, 0) for key in range(1, 50)]])
+
+
+def test_a_release_shuffles_only_its_claims_and_sales(spark, warehouse, messy_folder, without_broadcasts, monkeypatch):
+    potentials, shuffles = [], []
+
+    def attach_actuals(potential, *actuals):
+        candidate = market.attach_actuals(potential, *actuals)
+        potentials.append(potential)
+        shuffles.append(len(rows_shuffled(candidate)))
+        return candidate
+
+    monkeypatch.setattr(release, "attach_actuals", attach_actuals)
+    sources = Sources.in_folder(spark, messy_folder)
+    release.release_metrics(sources, warehouse, 2025, RELEASE_CUTOFFS[3:5], max_faulty_share=1)
+    assert shuffles == [2, 2]
+    assert not potentials[0].storageLevel.useMemory
+    expected = market_sql.metrics(loaded=f"loaded_at < TIMESTAMPTZ '{RELEASE_CUTOFFS[4]}'")
+    assert_matches_sql(warehouse.read(f"{release.LIVE_TABLE}_2025"), expected, messy_folder)
